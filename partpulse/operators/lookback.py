@@ -1,0 +1,76 @@
+"""Aggregates over the weeks around each as-of week, for any number of as-of weeks in one pass."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
+from partpulse.functions.columns import aggregate, aliased
+from partpulse.periods import Span
+from partpulse.session import shuffle_width
+
+
+class Measure(NamedTuple):
+    """A null-skipping SQL aggregate over the weeks at ``offsets`` from the as-of week.
+
+    Besides the input's columns it may use ``active_week``, the ordinal of each week that has a row.
+    """
+
+    sql: str
+    offsets: Span
+
+
+def look_back(
+    weekly: DataFrame, keys: Sequence[str], as_of: Span, measures: Mapping[str, Measure], reach: int
+) -> DataFrame:
+    """Evaluate ``measures`` per key and as-of ``week_ord``.
+
+    ``weekly`` has at most one row per key and ``week_ord``, so even the busiest key brings no more
+    rows than the calendar has weeks. A key gets a row for every as-of week in which it has a row or
+    had one at most ``reach`` weeks earlier. With a single as-of week every key gets a row.
+    """
+    weekly = weekly.selectExpr("*", "week_ord as active_week")
+    if len(as_of) == 1:
+        return _grouped(weekly, keys, as_of.first, measures)
+    return _sliding(weekly, keys, as_of, measures, reach)
+
+
+def _grouped(weekly: DataFrame, keys: Sequence[str], week: int, measures: Mapping[str, Measure]) -> DataFrame:
+    filtered = {
+        name: f"{sql} filter (where {offsets.shift(week).holds('week_ord')})"
+        for name, (sql, offsets) in measures.items()
+    }
+    # The weeks of a key lie in different tasks, so combining before the shuffle would only widen the rows.
+    return aggregate(weekly.repartition(*keys), keys, week_ord=str(week), **filtered)
+
+
+def _sliding(
+    weekly: DataFrame, keys: Sequence[str], as_of: Span, measures: Mapping[str, Measure], reach: int
+) -> DataFrame:
+    in_time = f"partition by {', '.join(keys)} order by week_ord"
+    values = [name for name in weekly.columns if name not in (*keys, "week_ord")]
+    # This stage multiplies its rows, which adaptive execution cannot foresee when it merges partitions.
+    gaps = weekly.repartition(shuffle_width(weekly.sparkSession), *keys).selectExpr(
+        "*",
+        f"greatest(week_ord + 1, {as_of.first}) as _gap_first",
+        f"least(lead(week_ord) over ({in_time}) - 1, week_ord + {reach}, {as_of.last}) as _gap_last",
+    )
+    # A window yields a result only where there is a row, so quiet as-of weeks get a row of nulls.
+    padded = gaps.selectExpr("*", "explode(sequence(0, greatest(_gap_last - _gap_first + 1, 0))) as _pad").selectExpr(
+        *keys,
+        "if(_pad = 0, week_ord, _gap_first + _pad - 1) as week_ord",
+        *(f"if(_pad = 0, {name}, null) as {name}" for name in values),
+    )
+    windowed = {
+        name: f"{sql} over ({in_time} range between {_bound(offsets.first)} and {_bound(offsets.last)})"
+        for name, (sql, offsets) in measures.items()
+    }
+    return padded.selectExpr(*keys, "week_ord", *aliased(windowed)).where(as_of.holds("week_ord"))
+
+
+def _bound(offset: int) -> str:
+    if offset == 0:
+        return "current row"
+    return f"{-offset} preceding" if offset < 0 else f"{offset} following"
