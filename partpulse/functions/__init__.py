@@ -1 +1 @@
-"""Row-level expressions: name rules, UTC days and exact statistics."""
+"""Row-level expressions: name rules, UTC days, array arithmetic and exact statistics."""

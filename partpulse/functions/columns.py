@@ -2,29 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def aliased(expressions: Mapping[str, str]) -> list[str]:
-    return [f"{sql} as {name}" for name, sql in expressions.items()]
+def record(**fields: Column) -> Column:
+    """A struct with the given field names."""
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
-def aggregate(frame: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
-    """``groupBy(keys).agg(...)`` with the aggregates given as SQL by output name."""
-    return frame.groupBy(*keys).agg(*map(F.expr, aliased(aggregates)))
+def one_row_each(*records: Column) -> Column:
+    """A generator that emits each of the like-shaped ``records`` as a row."""
+    return F.inline(F.array(*records))
 
 
-def computed_once(frame: DataFrame, /, **expressions: str) -> DataFrame:
+def computed_once(frame: DataFrame, /, **columns: Column) -> DataFrame:
     """Add costly columns that later filters read instead of recomputing.
 
     Spark copies the expression of an ordinary column into every filter that mentions it. It leaves
     the output of a generator alone, so the columns are emitted by a generator of one row.
     """
-    return frame.selectExpr("*", f"inline(array(struct({', '.join(aliased(expressions))})))")
+    return frame.select("*", one_row_each(record(**columns)))
 
 
 def conform(frame: DataFrame, schema: str) -> DataFrame:
@@ -33,10 +35,27 @@ def conform(frame: DataFrame, schema: str) -> DataFrame:
     A value that does not fit its type fails the query, whether or not the session is in ANSI mode.
     """
     present = dict(frame.dtypes)
-    columns = {}
-    for field in StructType.fromDDL(schema):
-        name, wanted = field.name, field.dataType.simpleString()
-        failure = f"raise_error(concat('overflow: {name} = ', string({name}), ' does not fit {wanted}'))"
-        checked = f"if({name} is null, null, coalesce(try_cast({name} as {wanted}), {failure}))"
-        columns[name] = name if present[name] == wanted else checked
-    return frame.selectExpr(*aliased(columns))
+    return frame.selectExpr(
+        *(name if present[name] == kind else _checked_cast(name, kind) for name, kind in column_types(schema).items())
+    )
+
+
+def fits(schema: str) -> Column:
+    """The condition that ``conform`` accepts a row."""
+    checks = (f"({name} is null or try_cast({name} as {to}) is not null)" for name, to in column_types(schema).items())
+    return F.expr(" and ".join(checks))
+
+
+def column_types(schema: str) -> dict[str, str]:
+    """The SQL type of every column of the DDL ``schema``, in order."""
+    return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all ``frames``, matched by column name; a column that a frame lacks is null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
+
+
+def _checked_cast(name: str, kind: str) -> str:
+    failure = f"raise_error(concat('overflow: {name} = ', string({name}), ' does not fit {kind}'))"
+    return f"if({name} is null, null, coalesce(try_cast({name} as {kind}), {failure})) as {name}"

@@ -1,25 +1,48 @@
-"""Rules on manufacturer names and part numbers, as SQL expressions."""
+"""Rules on manufacturer names and part numbers."""
+
+from __future__ import annotations
 
 import string
 
-HAS_PAIR = "(part_number != '' and mfr_name is not null)"
-# Names such as '../etc' come from probes of the site's URLs, not from real manufacturers.
-IS_PATH_LIKE = "contains(mfr_name, '../')"
-IS_REPORTABLE = f"({HAS_PAIR} and not {IS_PATH_LIKE})"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 USABLE = "usable"
-# The first reason for which the reports drop a fact. date_ord is null for a day outside the calendar.
-VERDICT = f"""case
-    when date_ord is null then 'no_calendar_day'
-    when part_number is null then 'null_part'
-    when part_number = '' then 'empty_part'
-    when mfr_name is null then 'null_mfr'
-    when {IS_PATH_LIKE} then 'path_like_mfr'
-    else '{USABLE}' end"""
-
-
-def folded(name: str) -> str:
-    """``name`` without outer spaces and with its ASCII letters, but no others, in upper case."""
-    is_ascii = f"octet_length({name}) = char_length({name})"
-    letter_by_letter = f"translate({name}, '{string.ascii_lowercase}', '{string.ascii_uppercase}')"
-    return f"trim(if({is_ascii}, upper({name}), {letter_by_letter}))"
+
+
+def has_pair() -> Column:
+    """The row names a product. A part number of spaces and an empty manufacturer name are names too."""
+    return F.expr("part_number != '' and mfr_name is not null")
+
+
+def is_path_like() -> Column:
+    """The manufacturer name looks like a relative path, as left behind by probes of the site's URLs."""
+    return F.expr("contains(mfr_name, '../')")
+
+
+def is_reportable() -> Column:
+    """Every report accepts the row's names."""
+    return has_pair() & ~is_path_like()
+
+
+def verdict() -> Column:
+    """The first reason for which the reports drop a fact, or ``USABLE``.
+
+    The fact needs a ``date_ord``, which is null for a day outside the calendar.
+    """
+    return (
+        F.when(F.col("date_ord").isNull(), "no_calendar_day")
+        .when(F.col("part_number").isNull(), "null_part")
+        .when(F.col("part_number") == "", "empty_part")
+        .when(F.col("mfr_name").isNull(), "null_mfr")
+        .when(is_path_like(), "path_like_mfr")
+        .otherwise(USABLE)
+    )
+
+
+def folded(column: str) -> Column:
+    """The name without outer spaces and with its ASCII letters, but no others, in upper case."""
+    name = F.col(column)
+    letter_by_letter = F.translate(name, string.ascii_lowercase, string.ascii_uppercase)
+    is_ascii = F.octet_length(name) == F.char_length(name)
+    return F.trim(F.when(is_ascii, F.upper(name)).otherwise(letter_by_letter))

@@ -1,64 +1,112 @@
 """Means and population deviations of click counts, rounded exactly to four places.
 
 The reports compare rounded figures strictly, so an error in the last place can add or drop a row.
-Everything here starts from integer sums, which also makes it independent of row order.
+Everything here starts from integer sums, which also makes it independent of row order. Counts may
+reach about 10^17, where their squares outgrow 38 digits.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from partpulse.functions.columns import computed_once
+from partpulse.functions.arrays import array_sum, let
+from partpulse.functions.columns import computed_once, record
 
-# Squares of ordinary counts add up in 64 bits; only the rare larger count pays for decimal arithmetic.
-_ORDINARY = 2**26
+# The variance times the squared count, which is an integer. A floating-point sum of squares is exact
+# below 2^53, so only histories with millions of clicks in a week pay for a pass in decimals.
+_SPREAD = """if(
+    squares < pow(2, 53),
+    valued_weeks * bigint(squares) - total * total,
+    valued_weeks * aggregate(history, cast(0 as decimal(38)), (sum, x) -> sum + cast(x as decimal(19)) * x)
+        - cast(total as decimal(19)) * total)"""
+# A double holds only the leading digits of a large root; the exact remainder supplies the others.
+_ROOT_FRACTION = "if(root = 0, 0, (spread - cast(root as decimal(19)) * root) / (sqrt(spread) + root))"
+_STDEV = "root div valued_weeks + floor((root % valued_weeks + root_fraction) / valued_weeks * 10000 + 0.5) * 0.0001"
 
 
-def small_square(value: str) -> str:
-    return f"if(abs({value}) < {_ORDINARY}, {value} * {value}, 0)"
+def with_moments(frame: DataFrame) -> DataFrame:
+    """Add the size ``valued_weeks``, sum ``total`` and floating-point sum of ``squares`` of the array ``history``."""
+    return computed_once(
+        frame,
+        valued_weeks=F.expr("size(history)"),
+        total=F.expr("aggregate(history, 0L, (sum, x) -> sum + x)"),
+        squares=F.expr("aggregate(history, 0D, (sum, x) -> sum + pow(x, 2))"),
+    )
 
 
-def large_square(value: str) -> str:
-    return f"if(abs({value}) < {_ORDINARY}, null, cast({value} as decimal(19, 0)) * {value})"
+def with_mean_and_stdev(moments: DataFrame) -> DataFrame:
+    """Add ``historic_mean`` and ``historic_stdev`` to ``with_moments``; both are null for an empty history."""
+    roots = moments.selectExpr(
+        "*",
+        f"if(valued_weeks > 0, {_SPREAD}, null) as spread",
+        "floor(sqrt(spread)) as root",
+        f"{_ROOT_FRACTION} as root_fraction",
+    )
+    figures = computed_once(roots, historic_mean=rounded_ratio("total", "valued_weeks"), historic_stdev=F.expr(_STDEV))
+    return figures.drop("spread", "root", "root_fraction")
 
 
-def sum_skipping_nulls(values: Sequence[str]) -> str:
-    """The sum of the non-null ``values`` of one row; null if there is none."""
-    total = " + ".join(f"coalesce({value}, 0)" for value in values)
-    return f"if(coalesce({', '.join(values)}) is null, null, {total})"
+def with_baseline(frame: DataFrame, history: Column) -> DataFrame:
+    """Add ``historic_mean`` and ``historic_stdev`` of ``history``, an array of counts without nulls."""
+    return with_mean_and_stdev(with_moments(frame.withColumn("history", history)))
 
 
-def rounded_ratio(total: str, count: str) -> str:
-    """``total / count`` of two integers as a decimal of four places, halves rounded away from zero."""
+def rounded_ratio(total: str, count: str) -> Column:
+    """``total / count`` of two integer columns to four places, halves away from zero; null if ``count`` is 0."""
     rest = f"{total} % {count}"
     # trunc(2x) - trunc(x) is x rounded half away from zero.
-    return f"({total} div {count} + ({rest} * 20000 div {count} - {rest} * 10000 div {count}) * 0.0001)"
+    fraction = f"({rest} * 20000 div {count} - {rest} * 10000 div {count}) * 0.0001"
+    return F.expr(f"if({count} = 0, null, {total} div {count} + {fraction})")
 
 
-def with_mean_and_stdev(moments: DataFrame) -> DataFrame:
-    """Add ``historic_mean`` and ``historic_stdev``; both are null where ``total`` is.
+def rounded_share(part: Column, whole: Column) -> Column:
+    """``part / whole`` of two decimal integers with ``0 <= part <= whole``, rounded half up to four places."""
+    twenty_thousandths = F.call_function("div", F.try_multiply(part, F.lit(20_000)), whole)
+    exact = F.shiftright(twenty_thousandths + 1, 1) * F.lit(Decimal("0.0001"))
+    # Where the scaled numerator outgrows 38 digits, a double is as near as one can get.
+    return F.when(whole > 0, F.coalesce(exact, (part.cast("double") / whole.cast("double")).cast("decimal(5,4)")))
+
+
+def exact_square(value: Column) -> Column:
+    """The square of a 64-bit integer, as a decimal."""
+    return value.cast("decimal(19)") * value
+
+
+def exact_spread(values: Column) -> Column:
+    """The population variance of an array of integers times its squared size, as a decimal integer."""
+    squares = array_sum(F.transform(values, exact_square), "decimal(38)")
+    return F.size(values) * squares - exact_square(array_sum(values))
+
+
+def clipped(values: Column, deviations: int) -> Column:
+    """Strip, again and again, the integers that lie more than ``deviations`` from the mean of those that remain.
 
-    ``moments`` has the number of values ``valued_weeks``, their sum ``total``, and the sums
-    ``small_squares`` and ``large_squares``. A floating-point root gives the whole part of the
-    deviation. Its fraction comes from the exact remainder, so all four places hold at any size.
+    Gives a struct of the values ``kept`` and the number of ``rounds`` that removed any.
     """
-    spill = "(total % valued_weeks)"
-    off_centre = f"{spill} * {spill} / valued_weeks"
-    centred = moments.selectExpr(
-        "*",
-        # Squared distances from the truncated mean, in whichever type holds them.
-        f"if(large_squares is null, small_squares - total div valued_weeks * (total + {spill}), null) as _narrow",
-        f"large_squares + small_squares - total div valued_weeks * (cast(total as decimal(19, 0)) + {spill}) as _wide",
-        f"sqrt((coalesce(double(_narrow), double(_wide)) - {off_centre}) / valued_weeks) as _root",
-    )
-    remainder = """coalesce(
-        double(_narrow - valued_weeks * floor(_root) * floor(_root)),
-        double(_wide - cast(floor(_root) as decimal(19, 0)) * floor(_root) * valued_weeks))"""
-    fraction = f"if(_root = 0, 0, ({remainder} - {off_centre}) / valued_weeks / (_root + floor(_root)))"
-    return computed_once(
-        centred,
-        historic_mean=rounded_ratio("total", "valued_weeks"),
-        historic_stdev=f"floor(_root) + floor({fraction} * 10000 + 0.5) * 0.0001",
-    ).drop("_narrow", "_wide", "_root")
+
+    def inliers(kept: Column) -> Column:
+        moments = record(total=array_sum(kept), limit=deviations**2 * exact_spread(kept))
+        return let(moments, lambda m: F.filter(kept, lambda x: exact_square(F.size(kept) * x - m.total) <= m.limit))
+
+    def strip(state: Column, attempt: Column) -> Column:
+        def counted(kept: Column) -> Column:
+            return record(kept=kept, rounds=state.rounds + (F.size(kept) < F.size(state.kept)).cast("int"))
+
+        # No value lies more than sqrt(n - 1) deviations from the mean of n values.
+        may_remove = (state.rounds == attempt) & (F.size(state.kept) > deviations**2 + 1)
+        return F.when(may_remove, let(inliers(state.kept), counted)).otherwise(state)
+
+    return F.aggregate(F.sequence(F.lit(0), F.size(values)), record(kept=values, rounds=F.lit(0)), strip)
+
+
+def poisson_at_least(count: Column, mean: Column) -> Column:
+    """The probability that a Poisson variable with a positive ``mean`` reaches ``count``.
+
+    It is the regularized lower incomplete gamma function, from the mathematics library that ships with Spark.
+    """
+    gamma = F.lit("org.apache.commons.math3.special.Gamma")
+    tail = F.java_method(gamma, F.lit("regularizedGammaP"), count.cast("double"), mean.cast("double"))
+    return F.when(count <= 0, 1.0).otherwise(tail.cast("double"))

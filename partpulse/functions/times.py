@@ -1,10 +1,31 @@
-"""UTC days of timestamps, as SQL expressions that ignore the session's time zone."""
+"""UTC days of timestamps, whatever the session's time zone."""
 
-MICROS_PER_HOUR = 3_600_000_000
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+MICROS_PER_MINUTE = 60_000_000
+MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
+# The nightly reports see the facts loaded before this UTC hour.
+REPORT_HOUR = 6
+
 
-def utc_date(timestamp: str, day_starts_at_hour: int = 0) -> str:
+def utc_date(timestamp: str, day_starts_at_hour: int = 0) -> Column:
     """The UTC date of ``timestamp``, for days that start at the given hour."""
     micros = f"(unix_micros({timestamp}) - {day_starts_at_hour * MICROS_PER_HOUR})"
-    return f"date_from_unix_date(int(({micros} - pmod({micros}, {MICROS_PER_DAY})) div {MICROS_PER_DAY}))"
+    return F.expr(f"date_from_unix_date(int(({micros} - pmod({micros}, {MICROS_PER_DAY})) div {MICROS_PER_DAY}))")
+
+
+def utc_instant(date: dt.date, hour: int = 0) -> Column:
+    """The literal timestamp of ``hour`` UTC on ``date``."""
+    return F.lit(dt.datetime.combine(date, dt.time(hour), dt.UTC))
+
+
+def first_report_date() -> Column:
+    """The date of the first nightly report that sees a fact, by its ``loaded_at``."""
+    return F.date_add(utc_date("loaded_at", REPORT_HOUR), 1)

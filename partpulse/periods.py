@@ -6,6 +6,9 @@ import datetime as dt
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 DAYS_PER_WEEK = 7
 
 
@@ -18,12 +21,16 @@ class Span:
 
     def __post_init__(self) -> None:
         if self.first > self.last:
-            raise ValueError(f"span {self.first}..{self.last} ends before it starts")
+            raise ValueError(f"span {self} ends before it starts")
 
     @classmethod
     def at(cls, ordinal: int) -> Span:
+        """The span of a single ordinal."""
         return cls(ordinal, ordinal)
 
+    def __str__(self) -> str:
+        return f"{self.first}..{self.last}"
+
     def __iter__(self) -> Iterator[int]:
         return iter(range(self.first, self.last + 1))
 
@@ -34,15 +41,22 @@ class Span:
         return self.first <= ordinal <= self.last
 
     def shift(self, by: int) -> Span:
+        """This span moved ``by`` ordinals; offsets shifted by an as-of ordinal become ordinals."""
         return Span(self.first + by, self.last + by)
 
     def reaching(self, offsets: Span) -> Span:
         """Every ordinal that lies at one of ``offsets`` from an ordinal of this span."""
         return Span(self.first + offsets.first, self.last + offsets.last)
 
-    def holds(self, column: str) -> str:
-        """The SQL condition that ``column`` lies in this span."""
-        return f"({column} between {self.first} and {self.last})"
+    def chunks(self, size: int) -> list[Span]:
+        """This span cut into consecutive spans of at most ``size`` ordinals."""
+        if size < 1:
+            raise ValueError(f"cannot cut span {self} into chunks of {size}")
+        return [Span(start, min(start + size - 1, self.last)) for start in range(self.first, self.last + 1, size)]
+
+    def holds(self, column: str) -> Column:
+        """The condition that ``column`` lies in this span."""
+        return F.expr(f"{column} between {self.first} and {self.last}")
 
 
 # Offsets, in weeks, from an as-of week.
@@ -51,6 +65,7 @@ LAST_FOUR_WEEKS = Span(-4, -1)
 FOUR_WEEKS_BEFORE = Span(-8, -5)
 LAST_WEEK = Span.at(-1)
 NEXT_FOUR_WEEKS = Span(0, 3)
+HALF_YEAR_AND_NEXT_FOUR_WEEKS = Span(HALF_YEAR.first, NEXT_FOUR_WEEKS.last)
 
 # The reporting period used where a caller names none.
 REPORT_DATE = dt.date(2025, 8, 29)
@@ -58,5 +73,14 @@ REPORT_WEEK = 451
 REPORT_DAYS = Span(4744, 4990)
 REPORT_WEEKS = Span(417, 451)
 RECORDED_WEEKS = Span(387, 451)
+BACKTEST_WEEKS = Span(417, 448)
+PERSISTENCE_WEEKS = Span(444, 448)
+EARLY_WARNING_WEEK = 447
+NIGHTLY_RUN_DATES = (dt.date(2025, 8, 30), dt.date(2025, 8, 31), dt.date(2025, 9, 1))
 CLICK_LOG_REPORT_DATE = dt.date(2025, 9, 8)
 CLICK_LOG_WEEK = 452
+
+
+def utc_today() -> dt.date:
+    """The run date of a job that is given none."""
+    return dt.datetime.now(dt.UTC).date()

@@ -1,175 +1,138 @@
-"""The integer sums on which a report judges a product, for every as-of week or day at once.
+"""The sums on which a report judges a product, for any number of as-of weeks or days in one pass.
 
 A row of evidence belongs to one key, as-of ordinal and ``report``. It holds:
 
-- ``history_weeks``: the length of the history window
-- ``active_weeks`` and ``valued_weeks``: its weeks with facts, and those with a non-null click sum
-- ``total``, ``small_squares`` and ``large_squares``: the sum of those sums and of their squares
-- ``recent_clicks`` and ``recent_periods``: the sum and number of the non-null recent sums
-- ``recent_drop_in_clicks``: the sum of the earliest recent period with facts minus that of the latest
+- ``direction``, ``lookback`` and ``history_weeks``: the rule's sign, how far back its history starts, and its length
+- ``active_weeks``: the history weeks that have facts
+- ``history``: their non-null click sums, with the moments of ``partpulse.functions.statistics``
+- ``recent_clicks`` and ``recent_periods``: the sum and the number of the non-null recent sums
+- ``recent_drop``: the sum of the earliest of the last four periods that has facts, minus that of the latest
 
-Facts are first summed per key and week, with a map-side combine that absorbs busy products. History
-and recent window then come from the same rows, so they need no join and no second scan.
+It is also still a row of a weekly series (see ``partpulse.operators.series``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from partpulse.functions.columns import aggregate, aliased
-from partpulse.functions.statistics import large_square, small_square, sum_skipping_nulls
-from partpulse.operators.lookback import Measure, look_back
-from partpulse.periods import DAYS_PER_WEEK, Span
+from partpulse.functions.columns import one_row_each, record, union_all
+from partpulse.functions.statistics import with_moments
+from partpulse.operators import series, trailing
+from partpulse.periods import DAYS_PER_WEEK, HALF_YEAR, LAST_FOUR_WEEKS, Span
 from partpulse.plans.rules import RULES, Rule
 from partpulse.sources.calendar import Calendar
 from partpulse.sources.schemas import PAIR
 
-WEEKDAYS = range(DAYS_PER_WEEK)
-# Seven-day buckets are numbered by age: bucket 1 ends the day before the as-of day.
-_BUCKET_AGES = range(1, max(len(rule.recent) for rule in RULES) + 1)
-
-HISTORY_SUMS = {
-    "active_weeks": "count(active_week)",
-    "valued_weeks": "count(clicks)",
-    "total": "sum(clicks)",
-    "small_squares": f"sum({small_square('clicks')})",
-    "large_squares": f"sum({large_square('clicks')})",
-}
-_RECENT_SUMS = {
-    "recent_clicks": "sum(clicks)",
-    "recent_periods": "count(clicks)",
-    "earliest": "min_by(clicks, active_week)",
-    "latest": "max_by(clicks, active_week)",
-}
-
-
-def weekly_totals(facts: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
-    """``clicks`` per key and ``week_ord``; null for a week that has only null clicks."""
-    return aggregate(facts, [*keys, "week_ord"], clicks="sum(clicks)")
-
-
-def weekly_evidence(
-    totals: DataFrame,
-    weeks: Span,
-    rules: Sequence[Rule] = RULES,
-    keys: Sequence[str] = PAIR,
-    extra: Mapping[str, Measure] | None = None,
-    reach: int | None = None,
-) -> DataFrame:
-    """Evidence for the as-of ``weeks`` from ``weekly_totals``, with ``extra`` measures alongside.
-
-    Keys quiet for more than ``reach`` weeks may be left out; by default, those no report can list.
-    """
-    extra = extra or {}
-    measures = dict(extra)
-    per_rule = []
-    for at, rule in enumerate(rules):
-        measures |= _numbered(HISTORY_SUMS, rule.history, at) | _numbered(_RECENT_SUMS, rule.recent, at)
-        recent = {
-            "recent_clicks": f"recent_clicks_{at}",
-            "recent_periods": f"recent_periods_{at}",
-            "recent_drop_in_clicks": f"earliest_{at} - latest_{at}",
-        }
-        per_rule.append(_history_columns(rule, at) | recent)
-    wide = look_back(totals, keys, weeks, measures, reach or max(-rule.recent.first for rule in rules))
-    return wide.selectExpr(*keys, "week_ord", *extra, _one_row_each(per_rule))
-
-
-def daily_evidence(facts: DataFrame, calendar: Calendar, days: Span) -> DataFrame:
-    """Evidence per pair for the as-of ``days``, from facts that carry their calendar ordinals."""
-    weeks = split_weeks(calendar.with_weekday(facts), PAIR)
-    as_of = calendar.weeks_of(days)
-    if len(days) == 1:
-        weekday = str(calendar.weekday_of(days.first))
-        return one_day_evidence(weeks, PAIR, as_of.first, weekday).selectExpr("*", f"{days.first} as date_ord")
-    # History changes once a week, so a row is repeated for its seven days only after the windows have run.
-    each_day = (
-        look_back(weeks, PAIR, as_of, _daily_measures(), len(_BUCKET_AGES))
-        .selectExpr("*", f"explode(sequence(0, {DAYS_PER_WEEK - 1})) as weekday")
-        .selectExpr("*", f"{calendar.week_origin} + {DAYS_PER_WEEK} * week_ord + weekday as date_ord")
-        .where(days.holds("date_ord"))
-    )
-    return _from_buckets(each_day, [*PAIR, "date_ord"], "weekday", subscript="[weekday]")
-
-
-def split_weeks(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Weekly totals that can be cut at any weekday.
-
-    A seven-day bucket is the tail of one calendar week plus the head of the next. ``head[d]`` sums the
-    clicks before weekday ``d`` and ``tail[d]`` the others. ``first_weekday`` and ``last_weekday`` tell
-    a part without facts from one with only null clicks.
-    """
-    return aggregate(
-        facts,
-        [*keys, "week_ord"],
-        clicks="sum(clicks)",
-        first_weekday="min(weekday)",
-        last_weekday="max(weekday)",
-        head=f"array({', '.join(f'sum(clicks) filter (where weekday < {day})' for day in WEEKDAYS)})",
-        tail=f"array({', '.join(f'sum(clicks) filter (where weekday >= {day})' for day in WEEKDAYS)})",
+# The four recent periods, oldest first: calendar weeks, or seven-day buckets that end before the as-of day.
+BUCKETS = Span(0, len(LAST_FOUR_WEEKS) - 1)
+RECENT_DAYS = DAYS_PER_WEEK * len(BUCKETS)
+# A daily report also reads the days of its own week.
+_DAILY_OFFSETS = Span(HALF_YEAR.first, 0)
+
+
+def histories(rows: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """The history half of the evidence: each row of a weekly series, once per rule."""
+    per_rule = (
+        record(
+            report=F.lit(rule.report),
+            direction=F.lit(rule.direction),
+            lookback=F.lit(-rule.history.first),
+            history_weeks=F.lit(len(rule.history)),
+            recent_weeks=F.lit(len(rule.recent)),
+            active_weeks=series.active_weeks(rule.history),
+            history=series.values(rule.history),
+        )
+        for rule in rules
     )
+    return with_moments(rows.select("*", one_row_each(*per_rule)))
 
 
-def one_day_evidence(weeks: DataFrame, keys: Sequence[str], week: int, weekday: str) -> DataFrame:
-    """Evidence from ``split_weeks`` for one day of ``week``; ``weekday`` is a number or a key column."""
-    cut = weeks.selectExpr(
-        *keys,
-        "week_ord",
-        "clicks",
-        "first_weekday",
-        "last_weekday",
-        f"head[{weekday}] as head",
-        f"tail[{weekday}] as tail",
-    )
-    wide = look_back(cut, keys, Span.at(week), _daily_measures(), len(_BUCKET_AGES))
-    return _from_buckets(wide, keys, weekday, subscript="")
+def weekly_evidence(rows: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Evidence for the as-of weeks of a weekly series."""
+    buckets = {f"bucket_{bucket}": series.sum_at(offset) for bucket, offset in enumerate(LAST_FOUR_WEEKS)}
+    bucketed = rows.withColumns(buckets | {"bucket_flags": series.active_flags(LAST_FOUR_WEEKS)})
+    return _with_recent(histories(bucketed, rules))
 
 
-def recent_columns(sums: Sequence[str], have_facts: Sequence[str]) -> dict[str, str]:
-    """The recent part of the evidence from the click sums of consecutive periods, oldest first."""
-    cases = [f"when {has_facts} then {clicks}" for has_facts, clicks in zip(have_facts, sums)]
-    return {
-        "recent_clicks": sum_skipping_nulls(sums),
-        "recent_periods": " + ".join(f"int({clicks} is not null)" for clicks in sums),
-        "recent_drop_in_clicks": f"case {' '.join(cases)} end - case {' '.join(reversed(cases))} end",
-    }
+def day_buckets(facts: DataFrame, calendar: Calendar, day: int) -> DataFrame:
+    """One row per pair of the dated ``facts``, as of one day: a weekly series plus ``bucket_0`` to ``bucket_3``."""
+    week = Span.at(calendar.week_of(day))
+    weeks = week.reaching(HALF_YEAR)
+    bucketed = facts.selectExpr("*", f"int(floor((date_ord - {day - RECENT_DAYS}) / {DAYS_PER_WEEK})) as bucket")
+    extra = [series.sums_by("bucket", BUCKETS).alias("buckets"), series.flags_by("bucket", BUCKETS).alias("bucket_flags")]
+    rows = series.per_as_of_week(series.collect(bucketed, weeks, extra=extra), weeks, week)
+    return rows.selectExpr("*", f"{day} as date_ord", *(f"buckets[{bucket}] as bucket_{bucket}" for bucket in BUCKETS))
 
 
-def _daily_measures() -> dict[str, Measure]:
-    measures = {}
-    for at, rule in enumerate(RULES):
-        measures |= _numbered(HISTORY_SUMS, rule.history, at)
-    for age in _BUCKET_AGES:
-        measures |= _numbered({"tail": "max(tail)", "last_weekday": "max(last_weekday)"}, Span.at(-age), age)
-        measures |= _numbered({"head": "max(head)", "first_weekday": "max(first_weekday)"}, Span.at(1 - age), age)
-    return measures
+def day_evidence(facts: DataFrame, calendar: Calendar, day: int, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Evidence for one as-of day and every pair of the dated ``facts``."""
+    return _with_recent(histories(day_buckets(facts, calendar, day), rules))
 
 
-def _from_buckets(wide: DataFrame, keys: Sequence[str], weekday: str, subscript: str) -> DataFrame:
-    buckets = {}
-    for age in _BUCKET_AGES:
-        tail, head = f"tail_{age}{subscript}", f"head_{age}{subscript}"
-        buckets[f"bucket_{age}"] = f"coalesce({tail} + {head}, {tail}, {head})"
-        buckets[f"has_facts_{age}"] = f"last_weekday_{age} >= {weekday} or first_weekday_{age} < {weekday}"
-    per_rule = [
-        _history_columns(rule, at)
-        | recent_columns([f"bucket_{-week}" for week in rule.recent], [f"has_facts_{-week}" for week in rule.recent])
-        for at, rule in enumerate(RULES)
-    ]
-    return wide.selectExpr("*", *aliased(buckets)).selectExpr(*keys, _one_row_each(per_rule))
+def daily_evidence(facts: DataFrame, calendar: Calendar, days: Span, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Evidence for the as-of ``days``, at least for every pair with recent facts."""
+    if len(days) == 1:
+        weeks = _DAILY_OFFSETS.shift(calendar.week_of(days.first))
+        return day_evidence(calendar.within(facts, weeks), calendar, days.first, rules)
+    parts = []
+    for chunk in day_chunks(calendar, days):
+        blocks = day_blocks(facts, calendar, chunk, PAIR)
+        parts.append(evidence_of_blocks(blocks, calendar, chunk, PAIR, rules))
+    return union_all(parts)
 
 
-def _numbered(aggregates: Mapping[str, str], offsets: Span, number: int) -> dict[str, Measure]:
-    return {f"{name}_{number}": Measure(sql, offsets) for name, sql in aggregates.items()}
+def day_chunks(calendar: Calendar, days: Span) -> list[Span]:
+    """Cut ``days`` into ranges that fit one series together with their history."""
+    weeks = calendar.weeks_of(days).chunks(series.MAX_WEEKS - len(_DAILY_OFFSETS) + 1)
+    return [Span(max(whole.first, days.first), min(whole.last, days.last)) for whole in map(calendar.days_of, weeks)]
 
 
-def _history_columns(rule: Rule, number: int) -> dict[str, str]:
-    sums = {name: f"{name}_{number}" for name in HISTORY_SUMS}
-    return {"report": f"'{rule.report}'", "history_weeks": str(len(rule.history))} | sums
+def day_blocks(facts: DataFrame, calendar: Calendar, days: Span, keys: Sequence[Column | str]) -> DataFrame:
+    """The trailing sums (see ``partpulse.operators.trailing``) that one of the ``day_chunks`` rests on."""
+    weeks = calendar.weeks_of(days).reaching(_DAILY_OFFSETS)
+    return trailing.blocks(calendar.within(facts, weeks), calendar.days_of(weeks).first, keys)
 
 
-def _one_row_each(rows: Sequence[Mapping[str, str]]) -> str:
-    structs = (f"struct({', '.join(aliased(row))})" for row in rows)
-    return f"inline(array({', '.join(structs)}))"
+def evidence_of_blocks(
+    blocks: DataFrame, calendar: Calendar, days: Span, keys: Sequence[str], rules: Sequence[Rule] = RULES
+) -> DataFrame:
+    """Evidence for the as-of ``days`` from their ``day_blocks``; ``week_start`` is the first day of the week."""
+    as_of = calendar.weeks_of(days)
+    weeks = as_of.reaching(_DAILY_OFFSETS)
+    # The place in day_sums at which bucket 0 of a week's first day ends.
+    oldest_end = f"{DAYS_PER_WEEK} * week_place - {RECENT_DAYS - DAYS_PER_WEEK + 1}"
+    per_week = (
+        series.per_as_of_week(trailing.collect(blocks, weeks, keys), weeks, as_of)
+        .where(series.active_weeks(Span(LAST_FOUR_WEEKS.first, 0)) > 0)
+        .selectExpr("* except (day_sums)", f"slice(day_sums, {oldest_end} + 1, {RECENT_DAYS}) as recent_sums")
+        .selectExpr("*", f"{calendar.days_of(weeks).first} + {DAYS_PER_WEEK} * week_place as week_start")
+    )
+    # History changes once a week, so a row is repeated for its seven days only after its moments are known.
+    per_day = histories(per_week, rules).selectExpr("*", f"explode(sequence(0, {DAYS_PER_WEEK - 1})) as weekday")
+    ends = [f"weekday + {DAYS_PER_WEEK * bucket}" for bucket in BUCKETS]
+    bucketed = per_day.selectExpr(
+        "*",
+        "week_start + weekday as date_ord",
+        *(f"recent_sums[{end}] as bucket_{bucket}" for bucket, end in enumerate(ends)),
+    ).withColumn("bucket_flags", trailing.active_flags([f"{oldest_end} + {end}" for end in ends]))
+    return _with_recent(bucketed.where(days.holds("date_ord")))
+
+
+def bucket_drop() -> Column:
+    """The sum of the earliest bucket that has facts minus that of the latest; null if either sum is."""
+    cases = [f"when getbit(bucket_flags, {bucket}) = 1 then bucket_{bucket}" for bucket in BUCKETS]
+    return F.expr(f"case {' '.join(cases)} end - case {' '.join(reversed(cases))} end")
+
+
+def _with_recent(bucketed: DataFrame) -> DataFrame:
+    counted = {f"bucket_{n}": f"recent_weeks >= {len(BUCKETS) - n} and bucket_{n} is not null" for n in BUCKETS}
+    return bucketed.withColumns(
+        {
+            "recent_clicks": F.expr(" + ".join(f"if({counts}, {bucket}, 0)" for bucket, counts in counted.items())),
+            "recent_periods": F.expr(" + ".join(f"if({counts}, 1, 0)" for counts in counted.values())),
+            "recent_drop": bucket_drop(),
+        }
+    )

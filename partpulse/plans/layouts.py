@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from partpulse.functions.columns import conform
 from partpulse.plans.rules import TRENDING, UNDERPERFORMING, Rule
+from partpulse.sources.calendar import Calendar
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,7 @@ UNLIMITED = Width("decimal(24,4)", "bigint")
 
 @dataclass(frozen=True)
 class Layout:
-    """How one report is stored."""
+    """How one report is stored: its table, its names for the historic figures, and its own figures."""
 
     rule: Rule
     table_prefix: str
@@ -47,16 +48,22 @@ class Layout:
     figures: str
 
     def table_name(self, grain: Grain) -> str:
+        """The name of the daily or weekly table."""
         return f"{self.table_prefix}_{grain.name}"
 
     def schema(self, grain: Grain, width: Width = PUBLISHED) -> str:
+        """The DDL of the daily or weekly table."""
         return _schema(grain, width, self.mean, self.stdev, self.figures)
 
-    def rows(self, reports: DataFrame, grain: Grain, width: Width = PUBLISHED) -> DataFrame:
-        """This report's rows of ``reports`` in its table's columns; fails on a figure that does not fit."""
-        own = reports.where(self.rule.applies)
-        named = own.withColumnsRenamed({"historic_mean": self.mean, "historic_stdev": self.stdev})
-        return conform(named, self.schema(grain, width))
+    def own_rows(self, both: DataFrame, grain: Grain, width: Width = PUBLISHED) -> DataFrame:
+        """This report's share of ``labelled`` rows in its table's columns; fails on a figure that does not fit."""
+        named = both.withColumnsRenamed({"historic_mean": self.mean, "historic_stdev": self.stdev})
+        return conform(named.where(self.rule.applies), self.schema(grain, width))
+
+    def as_labelled(self, table: DataFrame) -> DataFrame:
+        """Undo ``own_rows``."""
+        named = table.withColumnsRenamed({self.mean: "historic_mean", self.stdev: "historic_stdev"})
+        return named.withColumn("report", F.lit(self.rule.report))
 
 
 UNDERPERFORMING_LAYOUT = Layout(
@@ -76,24 +83,23 @@ TRENDING_LAYOUT = Layout(
 LAYOUTS = (UNDERPERFORMING_LAYOUT, TRENDING_LAYOUT)
 
 
-def combined_schema(grain: Grain) -> str:
-    """Both reports in one table: the ``report`` column tells them apart and figures it lacks are null."""
-    figures = ", ".join(layout.figures for layout in LAYOUTS)
-    return "report string, " + _schema(grain, PUBLISHED, "historic_mean", "historic_stdev", figures)
-
-
-def combine(tables: Mapping[Layout, DataFrame], grain: Grain) -> DataFrame:
-    """The rows of both report tables in the ``combined_schema``."""
-    first, second = (
-        rows.selectExpr(
-            "*",
-            f"'{layout.rule.report}' as report",
-            f"{layout.mean} as historic_mean",
-            f"{layout.stdev} as historic_stdev",
-        )
-        for layout, rows in tables.items()
+def labelled(reports: DataFrame, calendar: Calendar, grain: Grain) -> DataFrame:
+    """Give listed rows the columns of ``combined_schema``: calendar labels and figures under their published names."""
+    underperforming, trending = UNDERPERFORMING.applies, TRENDING.applies
+    return reports.join(F.broadcast(calendar.labels(grain.ordinal)), grain.ordinal).withColumns(
+        {
+            "recent_mean_clicks_per_week": F.when(underperforming, F.col("recent_value")),
+            "recent_drop_in_clicks": F.when(underperforming, F.col("recent_drop")),
+            "clicks_this_week": F.when(trending, F.col("recent_clicks")),
+            "delta_more_than_one_stddev": F.when(trending, F.col("margin")),
+        }
     )
-    return conform(first.unionByName(second, allowMissingColumns=True), combined_schema(grain))
+
+
+def combined_schema(grain: Grain, width: Width = PUBLISHED) -> str:
+    """Both reports in one table: the ``report`` column tells them apart and figures that it lacks are null."""
+    figures = ", ".join(layout.figures for layout in LAYOUTS)
+    return "report string, " + _schema(grain, width, "historic_mean", "historic_stdev", figures)
 
 
 def _schema(grain: Grain, width: Width, mean: str, stdev: str, figures: str) -> str:

@@ -8,100 +8,88 @@ without facts are left out of every mean; ``confidence`` is the percentage of hi
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from decimal import Decimal
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partpulse.functions.names import HAS_PAIR, IS_PATH_LIKE, IS_REPORTABLE
-from partpulse.operators.lookback import Measure
+from partpulse.functions.names import has_pair, is_path_like, is_reportable
+from partpulse.operators import series
 from partpulse.periods import HALF_YEAR, REPORT_DATE, REPORT_WEEK, Span
-from partpulse.plans.evidence import daily_evidence, weekly_evidence, weekly_totals
-from partpulse.plans.layouts import DAY, TRENDING_LAYOUT, UNDERPERFORMING_LAYOUT, WEEK, Layout
-from partpulse.plans.rules import RULES, TRENDING, UNDERPERFORMING, Rule, listed
+from partpulse.plans.evidence import daily_evidence, weekly_evidence
+from partpulse.plans.layouts import DAY, TRENDING_LAYOUT, UNDERPERFORMING_LAYOUT, WEEK, Layout, labelled
+from partpulse.plans.rules import RULES, UNDERPERFORMING, Rule, each_report, listed
 from partpulse.sources.calendar import Calendar
 from partpulse.sources.warehouse import Warehouse
 
-# Of the four reports only the weekly underperforming one keeps path-like manufacturers.
-WEEKLY_REPORT_ADMITS = f"({UNDERPERFORMING.applies} or not {IS_PATH_LIKE})"
 
+def daily_reports(facts: DataFrame, calendar: Calendar, days: Span, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """One ``scored`` row per ``report``, as-of ``date_ord`` and listed pair, with figures of unlimited size."""
+    evidence = daily_evidence(facts.where(is_reportable()), calendar, days, rules)
+    return listed(evidence.where(calendar.has("date_ord", days)))
 
-def days_read(calendar: Calendar, days: Span) -> Span:
-    """The days whose facts the daily reports of the as-of ``days`` depend on."""
-    return Span(calendar.days_of(calendar.weeks_of(days).reaching(HALF_YEAR)).first, days.last - 1)
 
+def weekly_reports(
+    facts: DataFrame, calendar: Calendar, weeks: Span, rules: Sequence[Rule] = RULES, offsets: Span = HALF_YEAR
+) -> DataFrame:
+    """One ``scored`` row per ``report``, as-of ``week_ord`` and listed pair, with figures of unlimited size.
 
-def daily_reports(facts: DataFrame, calendar: Calendar, days: Span) -> DataFrame:
-    """One row per ``report``, as-of day and listed pair, with figures of unlimited size."""
-    read = calendar.within(facts.where(IS_REPORTABLE), days_read(calendar, days), "date_ord")
-    rows = listed(daily_evidence(read, calendar, days))
-    return _with_figures(rows).join(F.broadcast(calendar.day_labels(days)), "date_ord")
+    Each row is also a row of the pair's weekly series and can look at the weeks at ``offsets``.
+    """
+    rows = series.build(partial(calendar.within, facts.where(has_pair())), weeks, offsets)
+    return weekly_reports_of_series(rows.where(calendar.has("week_ord", weeks)), rules)
 
 
-def weekly_reports(
-    facts: DataFrame,
-    calendar: Calendar,
-    weeks: Span,
-    rules: Sequence[Rule] = RULES,
-    extra: Mapping[str, Measure] | None = None,
+def weekly_reports_of_series(
+    rows: DataFrame, rules: Sequence[Rule] = RULES, deviations: Decimal | int = 1
 ) -> DataFrame:
-    """One row per ``report``, as-of week and listed pair, with figures of unlimited size.
+    """``weekly_reports`` from the weekly series of pairs.
 
-    ``extra`` measures of the pair's weekly ``clicks`` are computed in the same pass.
+    Of the four reports only the weekly underperforming one keeps path-like manufacturers.
     """
-    windows = [window for rule in rules for window in (rule.history, rule.recent)]
-    windows += [measure.offsets for measure in (extra or {}).values()]
-    offsets = Span(min(window.first for window in windows), max(window.last for window in windows))
-    totals = weekly_totals(calendar.within(facts.where(HAS_PAIR), weeks.reaching(offsets)))
-    return weekly_reports_of_totals(totals, calendar, weeks, rules, extra)
-
-
-def weekly_reports_of_totals(
-    totals: DataFrame,
-    calendar: Calendar,
-    weeks: Span,
-    rules: Sequence[Rule] = RULES,
-    extra: Mapping[str, Measure] | None = None,
-) -> DataFrame:
-    """``weekly_reports`` for clicks that are already summed per pair and ``week_ord``."""
-    rows = listed(weekly_evidence(totals, weeks, rules, extra=extra).where(WEEKLY_REPORT_ADMITS))
-    return _with_figures(rows).join(F.broadcast(calendar.week_labels(weeks)), "week_ord")
+    recently_clicked = rows.where(series.valued_weeks(Span(min(rule.recent.first for rule in rules), -1)) > 0)
+    evidence = weekly_evidence(recently_clicked, rules)
+    return listed(evidence.where(UNDERPERFORMING.applies | ~is_path_like()), deviations)
+
+
+def days_and_reports(calendar: Calendar, days: Span) -> DataFrame:
+    """``date_ord``, ``week_ord`` and ``report`` for every as-of day, to show reports that list nothing."""
+    return calendar.frame.where(days.holds("date_ord")).select("date_ord", "week_ord", each_report())
+
+
+def listing_flags() -> list[Column]:
+    """Aggregates over a pair's report rows: ``is_underperforming`` and ``is_trending``."""
+    return [F.bool_or(rule.applies).alias(f"is_{rule.report}") for rule in RULES]
 
 
 def underperforming_day(spark: SparkSession, source: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
-    """Products whose mean over the four seven-day buckets before ``as_of`` is unusually low."""
+    """Products whose mean over the four seven-day buckets before a date is unusually low."""
     return _day_report(Warehouse(spark, source), UNDERPERFORMING_LAYOUT, as_of)
 
 
 def trending_day(spark: SparkSession, source: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
-    """Products whose clicks in the seven days before ``as_of`` are unusually high."""
+    """Products whose clicks in the seven days before a date are unusually high."""
     return _day_report(Warehouse(spark, source), TRENDING_LAYOUT, as_of)
 
 
 def underperforming_week(spark: SparkSession, source: str, week: int = REPORT_WEEK) -> DataFrame:
-    """Products whose mean over the four calendar weeks before ``week`` is unusually low."""
+    """Products whose mean over the four calendar weeks before a week is unusually low."""
     return _week_report(Warehouse(spark, source), UNDERPERFORMING_LAYOUT, week)
 
 
 def trending_week(spark: SparkSession, source: str, week: int = REPORT_WEEK) -> DataFrame:
-    """Products whose clicks in the calendar week before ``week`` are unusually high."""
+    """Products whose clicks in the calendar week before a week are unusually high."""
     return _week_report(Warehouse(spark, source), TRENDING_LAYOUT, week)
 
 
 def _day_report(warehouse: Warehouse, layout: Layout, as_of: dt.date) -> DataFrame:
     calendar = warehouse.calendar
-    return layout.rows(daily_reports(warehouse.facts, calendar, calendar.day_of(as_of)), DAY)
+    rows = daily_reports(warehouse.facts, calendar, Span.at(calendar.day_of(as_of)), [layout.rule])
+    return layout.own_rows(labelled(rows, calendar, DAY), DAY)
 
 
 def _week_report(warehouse: Warehouse, layout: Layout, week: int) -> DataFrame:
-    return layout.rows(weekly_reports(warehouse.facts, warehouse.calendar, Span.at(week), [layout.rule]), WEEK)
-
-
-def _with_figures(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(
-        "* except (recent_drop_in_clicks)",
-        f"if({UNDERPERFORMING.applies}, recent_value, null) as recent_mean_clicks_per_week",
-        f"if({UNDERPERFORMING.applies}, recent_drop_in_clicks, null) as recent_drop_in_clicks",
-        f"if({TRENDING.applies}, recent_clicks, null) as clicks_this_week",
-        f"if({TRENDING.applies}, margin, null) as delta_more_than_one_stddev",
-    )
+    rows = weekly_reports(warehouse.facts, warehouse.calendar, Span.at(week), [layout.rule])
+    return layout.own_rows(labelled(rows, warehouse.calendar, WEEK), WEEK)

@@ -5,10 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from partpulse.functions.statistics import rounded_ratio, with_mean_and_stdev
-from partpulse.periods import HALF_YEAR, LAST_FOUR_WEEKS, LAST_WEEK, Span
+from partpulse.operators import series
+from partpulse.periods import HALF_YEAR, LAST_FOUR_WEEKS, LAST_WEEK, NEXT_FOUR_WEEKS, Span
 
 MIN_CONFIDENCE = 50
 # A product is regular when it has facts in half the weeks of a half year.
@@ -17,7 +19,7 @@ MIN_REGULAR_WEEKS = 13
 
 @dataclass(frozen=True)
 class Rule:
-    """The weeks that a report compares, as offsets from the as-of week.
+    """The weeks that a report compares, as offsets from the as-of week, and the sign of the shift it looks for.
 
     A daily report replaces the ``recent`` weeks by as many seven-day buckets before the as-of day.
     """
@@ -25,54 +27,76 @@ class Rule:
     report: str
     history: Span
     recent: Span
+    direction: int
 
     @property
-    def applies(self) -> str:
-        """The SQL condition that a row belongs to this rule's report."""
-        return f"(report = '{self.report}')"
+    def applies(self) -> Column:
+        """The condition that a row belongs to this rule's report."""
+        return F.expr(f"report = '{self.report}'")
 
 
-UNDERPERFORMING = Rule("underperforming", history=HALF_YEAR, recent=LAST_FOUR_WEEKS)
-TRENDING = Rule("trending", history=Span(HALF_YEAR.first, -2), recent=LAST_WEEK)
+UNDERPERFORMING = Rule("underperforming", history=HALF_YEAR, recent=LAST_FOUR_WEEKS, direction=-1)
+TRENDING = Rule("trending", history=Span(HALF_YEAR.first, -2), recent=LAST_WEEK, direction=1)
 RULES = (UNDERPERFORMING, TRENDING)
-EACH_REPORT = f"explode(array('{UNDERPERFORMING.report}', '{TRENDING.report}')) as report"
 
 
-def _shift(recent: str, mean: str) -> str:
-    """How far ``recent`` lies from ``mean`` in the direction that the row's report looks for."""
-    return f"if({TRENDING.applies}, {recent} - {mean}, {mean} - {recent})"
+def each_report() -> Column:
+    """A generator that repeats a row for each ``report``."""
+    return F.explode(F.lit([rule.report for rule in RULES])).alias("report")
 
 
-def scored(evidence: DataFrame, deviations: Decimal | int = 1) -> DataFrame:
-    """Add the report figures to rows of evidence (see ``partpulse.plans.evidence``).
+def is_regular() -> Column:
+    """On a row of a weekly series: the product has facts in at least half the weeks of the last half year."""
+    return series.active_weeks(HALF_YEAR) >= MIN_REGULAR_WEEKS
 
-    ``margin`` is how far the rounded ``recent_value`` lies beyond the threshold. The report lists
-    the row when it is positive; it is null when either window has no clicks to judge.
-    """
-    allowance = "historic_stdev" if deviations == 1 else f"{deviations} * historic_stdev"
-    return with_mean_and_stdev(
-        evidence.selectExpr("*", f"{rounded_ratio('recent_clicks', 'recent_periods')} as recent_value")
-    ).selectExpr(
+
+def with_confidence(histories: DataFrame) -> DataFrame:
+    """Add ``confidence``, the whole percentage of history weeks that have facts, and ``confidence_met``."""
+    return histories.selectExpr(
         "*",
         "int(active_weeks * 100 div history_weeks) as confidence",
         f"active_weeks * 100 >= {MIN_CONFIDENCE} * history_weeks as confidence_met",
-        f"{_shift('recent_value', 'historic_mean')} - {allowance} as margin",
     )
 
 
-def may_be_listed(deviations: Decimal | int = 1) -> str:
-    """A cheap floating-point test that every listed row passes and most others fail.
+def scored(evidence: DataFrame, deviations: Decimal | int = 1) -> DataFrame:
+    """Add the report figures to rows of evidence (see ``partpulse.plans.evidence``).
 
-    Its slack is far above both the rounding to four places and the error of a double's variance.
+    ``margin`` is how far the rounded ``recent_value`` lies beyond ``deviations`` times ``historic_stdev`` from
+    ``historic_mean``. The report lists the row when it is positive. It is null when either window has no clicks.
     """
-    mean = "(total / valued_weeks)"
-    mean_square = "((small_squares + coalesce(double(large_squares), 0)) / valued_weeks)"
-    stdev = f"sqrt(greatest({mean_square} - {mean} * {mean}, 0))"
-    slack = f"{1 + deviations} * (1e-3 + 1e-6 * sqrt({mean_square}))"
-    margin = f"{_shift('recent_clicks / recent_periods', mean)} - {deviations} * {stdev}"
-    return f"if(valued_weeks > 0 and recent_periods > 0, {margin} > -{slack}, false)"
+    recent = evidence.withColumn("recent_value", rounded_ratio("recent_clicks", "recent_periods"))
+    return with_confidence(with_mean_and_stdev(recent)).withColumn("margin", margin(deviations))
 
 
 def listed(evidence: DataFrame, deviations: Decimal | int = 1) -> DataFrame:
-    """The scored rows that their report lists. Only near misses and hits pay for exact decimals."""
-    return scored(evidence.where(may_be_listed(deviations)), deviations).where("margin > 0")
+    """The ``scored`` rows that their report lists. Only hits and near misses pay for exact decimals."""
+    return scored(evidence.where(_may_be_listed(deviations)), deviations).where("margin > 0")
+
+
+def margin(deviations: Decimal | int) -> Column:
+    """The margin that a ``scored`` row would have at the given multiple of its deviation."""
+    allowance = "historic_stdev" if deviations == 1 else f"{deviations} * historic_stdev"
+    return F.expr(f"if(direction > 0, recent_value - historic_mean, historic_mean - recent_value) - {allowance}")
+
+
+def is_above_threshold(clicks: Column) -> Column:
+    """The trending test of ``clicks`` against a row's own baseline; false where either is missing."""
+    return F.coalesce(clicks > F.col("historic_mean") + F.col("historic_stdev"), F.lit(False))
+
+
+def shift_held() -> Column:
+    """On a weekly report row: the mean of the next four weeks is still on the reported side of its history."""
+    beyond_history = series.total(NEXT_FOUR_WEEKS) - len(NEXT_FOUR_WEEKS) * F.col("historic_mean")
+    return F.signum(beyond_history) == F.col("direction")
+
+
+def _may_be_listed(deviations: Decimal | int) -> str:
+    """A floating-point test that every listed row passes and most others fail.
+
+    Its slack is far above both the rounding to four places and the error of a double's variance.
+    """
+    shift = "direction * (try_divide(recent_clicks, recent_periods) * valued_weeks - total)"
+    stdev = "sqrt(greatest(valued_weeks * squares - pow(total, 2), 0))"
+    slack = f"{1 + deviations} * (1e-3 * valued_weeks + 1e-5 * sqrt(squares))"
+    return f"recent_periods > 0 and valued_weeks > 0 and {shift} > {deviations} * {stdev} - {slack}"

@@ -1,32 +1,41 @@
-"""The Spark session of the command line and the tests. Queries work in any session."""
+"""The Spark session of the command line and the tests. The library itself works in any session."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    # Split a skewed join even where the next operator then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Product series compress so well that a small shuffle can still hold a lot of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every Column operation takes longer than planning a small query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; without ``master`` the one given to ``spark-submit`` applies."""
-    builder = (
-        SparkSession.builder.appName("partpulse")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config(map=dict(settings or {}))
-    )
+    builder = SparkSession.builder.appName("partpulse").config(map={**SESSION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process on this machine."""
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The number of partitions for a shuffle that adaptive execution must not merge.
+    """The number of partitions for a shuffle that adaptive execution cannot or must not merge.
 
     It is the session's setting. Only a local session that left it unset gets one per core.
     """
@@ -34,3 +43,16 @@ def shuffle_width(spark: SparkSession) -> int:
     if is_local(spark) and spark.conf.get(setting, None) is None:
         return spark.sparkContext.defaultParallelism
     return int(spark.conf.get(setting))
+
+
+@contextmanager
+def temporary_defaults(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply, for the length of a ``with`` block, those ``settings`` that the session leaves unset."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, str(settings[name]))
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

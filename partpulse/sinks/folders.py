@@ -1,0 +1,58 @@
+"""Folders on any file system that Spark can reach, and the small notes in which jobs record their progress."""
+
+from __future__ import annotations
+
+import json
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Folder:
+    """A path, reached with the session's Hadoop settings. It need not exist yet."""
+
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    def exists(self) -> bool:
+        """Whether anything is at this path."""
+        files, path = self._resolve()
+        return files.exists(path)
+
+    def names(self) -> list[str]:
+        """The names of the files and folders directly inside."""
+        files, path = self._resolve()
+        return sorted(entry.getPath().getName() for entry in files.listStatus(path)) if files.exists(path) else []
+
+    def write_note(self, name: str, content: Any) -> None:
+        """Store ``content`` as JSON under a name that Spark's readers skip."""
+        files, path = self._note(name)._resolve()
+        stream = files.create(path, True)
+        try:
+            stream.write(json.dumps(content).encode())
+        finally:
+            stream.close()
+
+    def read_note(self, name: str) -> Any:
+        """The content of a note; ``None`` if it was never written or a stop left it empty."""
+        files, path = self._note(name)._resolve()
+        if not files.exists(path) or files.getFileStatus(path).getLen() == 0:
+            return None
+        stream = files.open(path)
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def _note(self, name: str) -> Folder:
+        return self / f"_{name}.json"
+
+    def _resolve(self) -> tuple[Any, Any]:
+        """Hadoop's file system and path objects, for which PySpark has no wrapper."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

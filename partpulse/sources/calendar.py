@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partpulse.periods import DAYS_PER_WEEK, Span
@@ -19,71 +20,115 @@ class CalendarError(ValueError):
     """The date dimension would make the reports count wrongly."""
 
 
+class _Day(NamedTuple):
+    calendar_date: dt.date
+    date_key: dt.date
+    date_ord: int
+    week_ord: int
+
+
 class Calendar:
-    """A date dimension that is known to be small and to hold no day twice."""
+    """A date dimension that is known to be small and to hold no day twice.
+
+    Where a method takes an ``ordinal``, it is one of the column names ``date_ord`` and ``week_ord``.
+    """
 
     def __init__(self, date_dim: DataFrame) -> None:
         self.frame = date_dim
-        rows = date_dim.take(MAX_CALENDAR_DAYS + 1)
+        rows = date_dim.selectExpr(*_Day._fields).take(MAX_CALENDAR_DAYS + 1)
         if len(rows) > MAX_CALENDAR_DAYS:
             raise CalendarError(f"date_dim has more than {MAX_CALENDAR_DAYS} rows")
-        self._days = [row.asDict() for row in rows]
-        for column in ("calendar_date", "date_key", "date_ord"):
-            for value, times in Counter(day[column] for day in self._days).most_common(1):
+        self._days = sorted(map(_Day._make, rows))
+        for column in ("calendar_date", "date_key"):
+            for value, times in Counter(getattr(day, column) for day in self._days).most_common(1):
                 if times > 1:
                     raise CalendarError(f"{column} {value} is in date_dim {times} times")
 
+    def extent(self, ordinal: str) -> Span:
+        """The span from the lowest to the highest value of ``ordinal``."""
+        values = [getattr(day, ordinal) for day in self._days] or [0]
+        return Span(min(values), max(values))
+
     def ordinals(self, ordinal: str, span: Span) -> list[int]:
-        """The values of ``ordinal`` (``date_ord`` or ``week_ord``) in ``span`` that the calendar has."""
-        return sorted({day[ordinal] for day in self._days if day[ordinal] in span})
+        """The values of ``ordinal`` in ``span`` that the calendar has."""
+        return sorted({getattr(day, ordinal) for day in self._days_in(ordinal, span)})
 
-    def day_of(self, date: dt.date) -> Span:
-        """The one-day span of ``date``. An unknown date gets an unknown ordinal, so its reports are empty."""
-        by_date = {day["calendar_date"]: day["date_ord"] for day in self._days}
-        return Span.at(by_date.get(date, min(by_date.values(), default=0) - 1))
+    def dates(self, ordinal: str, span: Span) -> list[dt.date]:
+        """The ``date_key`` of every day whose ``ordinal`` lies in ``span``, in order."""
+        return sorted(day.date_key for day in self._days_in(ordinal, span))
 
-    @cached_property
-    def week_origin(self) -> int:
-        """The ``date_ord`` on which week 0 starts. The two ordinals have unrelated origins."""
-        offsets = [day["date_ord"] - DAYS_PER_WEEK * day["week_ord"] for day in self._days] or [0]
-        if max(offsets) - min(offsets) >= DAYS_PER_WEEK:
-            raise CalendarError("daily figures need weeks of seven consecutive date_ord values")
-        return min(offsets)
+    def has(self, ordinal: str, span: Span) -> Column:
+        """The condition that a row's ``ordinal`` lies both in ``span`` and in the calendar."""
+        missing = set(span).difference(self.ordinals(ordinal, span))
+        return span.holds(ordinal) & ~F.col(ordinal).isin(missing) if missing else span.holds(ordinal)
+
+    def day_of(self, date: dt.date) -> int:
+        """The ``date_ord`` of ``date``. An unknown date gets one before the calendar, so its reports are empty."""
+        known = (day.date_ord for day in self._days if day.calendar_date == date)
+        return next(known, self.extent("date_ord").first - 1)
 
-    def weekday_of(self, date_ord: int) -> int:
-        """The place of a day in its week, from 0."""
-        return (date_ord - self.week_origin) % DAYS_PER_WEEK
+    def week_of(self, date_ord: int) -> int:
+        """The ``week_ord`` of a day. An unknown day gets one before the calendar."""
+        known = (day.week_ord for day in self._days if day.date_ord == date_ord)
+        return next(known, self.extent("week_ord").first - 1)
 
     def weeks_of(self, days: Span) -> Span:
-        return Span(*((day - self.week_origin) // DAYS_PER_WEEK for day in (days.first, days.last)))
+        """The seven-day weeks that ``days`` touch."""
+        return Span(*((day - self._week_origin) // DAYS_PER_WEEK for day in (days.first, days.last)))
 
     def days_of(self, weeks: Span) -> Span:
-        return Span(DAYS_PER_WEEK * weeks.first, DAYS_PER_WEEK * (weeks.last + 1) - 1).shift(self.week_origin)
-
-    def with_weekday(self, dated: DataFrame) -> DataFrame:
-        """Add ``weekday``, the place of each row's day in its week."""
-        return dated.selectExpr("*", f"date_ord - {DAYS_PER_WEEK} * week_ord - ({self.week_origin}) as weekday")
+        """All days of the seven-day ``weeks``."""
+        return Span(DAYS_PER_WEEK * weeks.first, DAYS_PER_WEEK * (weeks.last + 1) - 1).shift(self._week_origin)
 
     def attach(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Give each row the ``date_ord`` and ``week_ord`` of its ``date_key``."""
-        return facts.join(F.broadcast(self.frame.selectExpr("date_key", "date_ord", "week_ord")), "date_key", how)
+        return facts.join(F.broadcast(self.frame.select("date_key", "date_ord", "week_ord")), "date_key", how)
 
     def within(self, facts: DataFrame, span: Span, ordinal: str = "week_ord") -> DataFrame:
         """The rows whose ``ordinal`` lies in ``span``, with both ordinals attached.
 
-        The span is also stated as literal dates, which lets the scan skip partitions and row groups.
+        The span is stated as literal dates, which lets the scan skip partitions and row groups. Where the
+        calendar is seen to count evenly through those dates, the ordinals follow from the date without a join.
         """
-        dates = [day["date_key"] for day in self._days if day[ordinal] in span]
-        bounds = f"date_key between date'{min(dates)}' and date'{max(dates)}'" if dates else "false"
-        return self.attach(facts.where(bounds)).where(span.holds(ordinal))
-
-    def day_labels(self, days: Span) -> DataFrame:
-        """``year``, ``calendar_date`` and ``date_ord`` of the calendar's days in ``days``."""
-        return self.frame.where(days.holds("date_ord")).selectExpr("year", "calendar_date", "date_ord")
-
-    def week_labels(self, weeks: Span) -> DataFrame:
-        """``year``, ``week_desc`` and ``week_ord`` of the calendar's weeks, from each one's earliest day."""
-        latest_first = sorted(self._days, key=lambda day: day["calendar_date"], reverse=True)
-        starts = {day["week_ord"]: day["date_ord"] for day in latest_first if day["week_ord"] in weeks}
-        is_start = f"date_ord in ({', '.join(map(str, starts.values()))})" if starts else "false"
-        return self.frame.where(is_start).selectExpr("year", "week_desc", "week_ord")
+        days = self._days_in(ordinal, span)
+        if not days:
+            return self.attach(facts.where("false"))
+        dates = [day.date_key for day in days]
+        bounded = facts.where(f"date_key between date'{min(dates)}' and date'{max(dates)}'")
+        start = days[0]
+        weekday = DAYS_PER_WEEK - sum(day.week_ord == start.week_ord for day in days)
+        if not all(_counts_evenly(start, weekday, elapsed, day) for elapsed, day in enumerate(days)):
+            return self.attach(bounded).where(span.holds(ordinal))
+        elapsed = f"datediff(date_key, date'{start.date_key}')"
+        return bounded.selectExpr(
+            "*",
+            f"{start.date_ord} + {elapsed} as date_ord",
+            f"{start.week_ord} + int(({weekday} + {elapsed}) div {DAYS_PER_WEEK}) as week_ord",
+        )
+
+    def labels(self, ordinal: str) -> DataFrame:
+        """One row per day or week with the columns that name it in a report; a week takes its earliest day's."""
+        if ordinal == "date_ord":
+            return self.frame.select("year", "calendar_date", "date_ord")
+        starts = {day.week_ord: str(day.date_ord) for day in reversed(self._days)}
+        is_start = f"date_ord in ({', '.join(starts.values()) or 'null'})"
+        return self.frame.where(is_start).select("year", "week_desc", "week_ord")
+
+    def _days_in(self, ordinal: str, span: Span) -> list[_Day]:
+        return [day for day in self._days if getattr(day, ordinal) in span]
+
+    @cached_property
+    def _week_origin(self) -> int:
+        """The ``date_ord`` on which week 0 would start; the two ordinals have unrelated origins."""
+        offsets = [day.date_ord - DAYS_PER_WEEK * day.week_ord for day in self._days] or [0]
+        if max(offsets) - min(offsets) >= DAYS_PER_WEEK:
+            raise CalendarError("reports for a range of days need weeks of seven consecutive date_ord values")
+        return min(offsets)
+
+
+def _counts_evenly(start: _Day, start_weekday: int, elapsed: int, day: _Day) -> bool:
+    return (
+        (day.date_key - start.date_key).days == elapsed
+        and day.date_ord - start.date_ord == elapsed
+        and day.week_ord - start.week_ord == (start_weekday + elapsed) // DAYS_PER_WEEK
+    )

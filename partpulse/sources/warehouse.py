@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from partpulse.functions.names import IS_REPORTABLE
+from partpulse.functions.names import has_pair, is_reportable
 from partpulse.periods import Span
 from partpulse.sources.calendar import Calendar
 from partpulse.sources.schemas import DATES, FACTS, SCHEMAS
@@ -20,25 +20,31 @@ class Warehouse:
         self.root = str(root).rstrip("/")
 
     def read(self, table: str) -> DataFrame:
+        """The table, read with its declared schema."""
         return self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.root}/{table}.parquet")
 
-    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, table: str, files_per_batch: int) -> DataFrame:
         """The table as a stream of its files, those that land later included."""
-        reader = self.spark.readStream.schema(SCHEMAS[table])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+        # Without this option a file is ignored when it is a week older than the newest one.
+        reader = reader.option("maxFileAge", "36500d")
         # The file source accepts a single file only when the path is a pattern.
         return reader.parquet(f"{self.root}/{{{table}.parquet}}")
 
     @cached_property
     def calendar(self) -> Calendar:
+        """The checked date dimension."""
         return Calendar(self.read(DATES))
 
     @cached_property
     def facts(self) -> DataFrame:
+        """The daily click counts, unfiltered."""
         return self.read(FACTS)
 
     def reportable_facts(self, weeks: Span | None = None) -> DataFrame:
         """The facts that every report accepts, with calendar ordinals; of all weeks by default."""
-        facts = self.facts.where(IS_REPORTABLE)
-        return self.calendar.attach(facts) if weeks is None else self.calendar.within(facts, weeks)
+        return self.calendar.within(self.facts.where(is_reportable()), weeks or self.calendar.extent("week_ord"))
+
+    def named_facts(self, weeks: Span) -> DataFrame:
+        """Like ``reportable_facts``, but path-like manufacturers stay."""
+        return self.calendar.within(self.facts.where(has_pair()), weeks)
