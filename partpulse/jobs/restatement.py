@@ -38,10 +38,9 @@ def restate_weekly_reports(spark: SparkSession, source: str, output: str, weeks:
     """
     warehouse, folder = Warehouse(spark, source), output_folder(spark, output)
     tables, journal = ReportTables(folder, WEEK), VersionedTable(folder / JOURNAL_TABLE, _JOURNAL)
-    _apply(journal, tables)
+    left_over = _apply(journal, tables)
     journal.publish(_changes(warehouse, tables.read(weeks), weeks))
-    _apply(journal, tables)
-    return _summary(journal.read())
+    return _summary(left_over.unionByName(_apply(journal, tables)))
 
 
 def weekly_report_restatement(spark: SparkSession, source: str, weeks: Span = REPORT_WEEKS) -> DataFrame:
@@ -61,13 +60,14 @@ def _changes(warehouse: Warehouse, stored: DataFrame, weeks: Span) -> DataFrame:
     return old.join(new, _KEYS, "full").where("not old <=> new").join(corrected_pairs, list(PAIR), "left_semi")
 
 
-def _apply(journal: VersionedTable, tables: ReportTables) -> None:
-    """Apply the journal's last version, unless that was already done in full."""
-    version = journal.current_version()
-    if version > (journal.folder.read_note("applied_version") or 0):
-        changes = journal.read()
-        tables.merge(changes.where("new is not null").select("new.*"), outdated=changes)
-        journal.folder.write_note("applied_version", version)
+def _apply(journal: VersionedTable, tables: ReportTables) -> DataFrame:
+    """Apply and return the changes of the journal's last version; none if that was already done in full."""
+    version, changes = journal.current_version(), journal.read()
+    if version == (journal.folder.read_note("applied_version") or 0):
+        return changes.limit(0)
+    tables.merge(changes.where("new is not null").select("new.*"), outdated=changes)
+    journal.folder.write_note("applied_version", version)
+    return changes
 
 
 def _summary(changes: DataFrame) -> DataFrame:

@@ -66,5 +66,6 @@ def _with_cluster_id(shapes: DataFrame, clusters: int) -> DataFrame:
     # The first centres are drawn by position, so the layout must depend on nothing but the data.
     laid_out = shapes.repartition(1 + count // SHAPES_PER_TASK, *PAIR).sortWithinPartitions(*PAIR)
     features = array_to_vector("shape").alias("features")
-    k_means = KMeans(k=clusters, seed=SEED, maxIter=MAX_ITERATIONS, predictionCol="cluster_id")
+    # The block solver fails when there are fewer different shapes than clusters.
+    k_means = KMeans(k=clusters, seed=SEED, maxIter=MAX_ITERATIONS, solver="row", predictionCol="cluster_id")
     return k_means.fit(laid_out.select(features)).transform(shapes.select("*", features))
