@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partpulse.functions.columns import conform
-from partpulse.functions.names import folded
+from partpulse.functions.names import FOLDED_PAIR, with_folded_names
 from partpulse.operators import series
 from partpulse.operators.chains import follow_links
 from partpulse.operators.groups import with_group_totals
@@ -25,12 +25,11 @@ def uncatalogued_pair_matching(spark: SparkSession, source: str) -> DataFrame:
     """
     warehouse = Warehouse(spark, source)
     catalog = warehouse.read(CATALOG)
-    folded_names = {f"folded_{name}": folded(name) for name in PAIR}
-    names = list(folded_names)
+    names = list(FOLDED_PAIR)
     clicked = warehouse.reportable_facts().groupBy(*PAIR).agg(F.zeroifnull(F.sum("clicks")).alias("total_clicks"))
-    unknown = checkpointed(clicked.join(catalog, list(PAIR), "left_anti").withColumns(folded_names))
+    unknown = checkpointed(with_folded_names(clicked.join(catalog, list(PAIR), "left_anti")))
     entries = (
-        catalog.withColumns(folded_names)
+        with_folded_names(catalog)
         .groupBy(*names)
         .agg(F.count("*").alias("entries"), F.max("product_id").alias("product_id"))
     )

@@ -20,8 +20,9 @@ from partpulse.periods import (
     REPORT_WEEKS,
     Span,
 )
-from partpulse.plans.reports import daily_reports, listing_flags, weekly_reports, weekly_reports_of_series
-from partpulse.plans.rules import TRENDING, UNDERPERFORMING
+from partpulse.plans.evidence import weekly_evidence
+from partpulse.plans.reports import daily_reports, listing_flags, weekly_reports
+from partpulse.plans.rules import TRENDING, UNDERPERFORMING, scored
 from partpulse.sources.schemas import PAIR
 from partpulse.sources.warehouse import Warehouse
 
@@ -91,12 +92,12 @@ def mfr_change_drivers(spark: SparkSession, source: str, week: int = REPORT_WEEK
 def flags_by_demand_class(spark: SparkSession, source: str, week: int = REPORT_WEEK) -> DataFrame:
     """All products ranked by half-year clicks into classes A, B and C, with the weekly reports' flags."""
     rows = series.build(Warehouse(spark, source).reportable_facts, Span.at(week))
-    flags = weekly_reports_of_series(rows).groupBy(*PAIR).agg(*listing_flags())
     clicks = F.col("total_clicks")
-    demand = rows.select(*PAIR, series.total(HALF_YEAR).alias("total_clicks")).where(clicks > 0)
+    in_demand = rows.withColumn("total_clicks", series.total(HALF_YEAR)).where(clicks > 0)
+    flagged = scored(weekly_evidence(in_demand)).groupBy(*PAIR, clicks).agg(*listing_flags())
 
     ordering = Ordering(by=[-clicks, *PAIR])
-    blocks = ordering.in_blocks(demand.join(flags, list(PAIR), "left").fillna(False))
+    blocks = ordering.in_blocks(flagged)
     ranked = ordering.with_running_sums(blocks, demand_rank=F.lit(1), clicks_so_far=clicks)
     clicks_before = F.col("clicks_so_far") - clicks
     scaled_before, market = clicks_before.cast("decimal(20)") * 100, F.col("clicks_so_far_total").cast("decimal(20)")

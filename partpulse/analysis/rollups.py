@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partpulse.functions.columns import conform, union_all
-from partpulse.functions.statistics import with_baseline
 from partpulse.operators import series
 from partpulse.operators.chains import follow_links
 from partpulse.periods import HALF_YEAR, REPORT_WEEK, REPORT_WEEKS, Span
@@ -63,7 +62,7 @@ def owner_group_trending(spark: SparkSession, source: str, week: int = REPORT_WE
         return series.per_active_week(per_mfr.join(members, "mfr_name"), weeks)
 
     rows = series.build(member_clicks, Span.at(week), keys=["owner_id"])
-    demand = with_baseline(rows, series.values(TRENDING.history))
+    demand = series.with_baseline(rows, TRENDING.history)
     demand = demand.withColumn("clicks_this_week", series.sum_at(TRENDING.recent.last))
     groups = members.groupBy("owner_id").agg(F.count("*").alias("members")).join(demand, "owner_id", "left")
     return conform(

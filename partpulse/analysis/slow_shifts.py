@@ -96,13 +96,7 @@ def demand_change_points(spark: SparkSession, source: str, weeks: Span = RECORDE
 
 def _regular_series(warehouse: Warehouse, weeks: Span, regular_in: Span) -> DataFrame:
     """``weekly_clicks`` over ``weeks`` of the products that have enough ``active_weeks`` in ``regular_in``."""
-    return (
-        warehouse.reportable_facts(weeks)
-        .groupBy(*PAIR)
-        .agg(
-            series.sums_by("week_ord", weeks).alias("weekly_clicks"),
-            series.count_periods("week_ord", regular_in).alias("active_weeks"),
-        )
-        .where(F.col("active_weeks") >= MIN_REGULAR_WEEKS)
-        .withColumn("weekly_clicks", nulls_as_zeros("weekly_clicks"))
-    )
+    active_weeks = series.count_periods("week_ord", regular_in).alias("active_weeks")
+    products = series.pivot(warehouse.reportable_facts(weeks), weeks, extra=[active_weeks])
+    regular = products.where(F.col("active_weeks") >= MIN_REGULAR_WEEKS)
+    return regular.select(*PAIR, "active_weeks", nulls_as_zeros("week_sums").alias("weekly_clicks"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from partpulse.functions.arrays import array_sum, nulls_as_zeros, twice_median
 from partpulse.functions.columns import computed_once, conform, one_row_each, record
-from partpulse.functions.names import folded
+from partpulse.functions.names import FOLDED_PAIR, with_folded_names
 from partpulse.functions.statistics import clipped, with_baseline
 from partpulse.operators import series
 from partpulse.periods import LAST_FOUR_WEEKS, REPORT_DATE, REPORT_WEEK, REPORT_WEEKS, Span
@@ -122,12 +122,14 @@ def sigma_clipped_baseline(spark: SparkSession, source: str, week: int = REPORT_
 
 def normalized_name_trending(spark: SparkSession, source: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """The daily trending report with spellings that differ in ASCII case or outer spaces counted as one product."""
+
+    def folded(rows: DataFrame) -> DataFrame:
+        return with_folded_names(rows).drop(*PAIR).withColumnsRenamed(dict(zip(FOLDED_PAIR, PAIR, strict=True)))
+
     warehouse = Warehouse(spark, source)
-    calendar, folded_names = warehouse.calendar, {name: folded(name) for name in PAIR}
-    facts = warehouse.facts.withColumns(folded_names)
-    trending = daily_reports(facts, calendar, Span.at(calendar.day_of(as_of)), [TRENDING])
-    originals = warehouse.facts.select(*PAIR).distinct()
-    spellings = originals.withColumns(folded_names).groupBy(*PAIR).agg(F.count("*").alias("spellings"))
+    calendar = warehouse.calendar
+    trending = daily_reports(folded(warehouse.facts), calendar, Span.at(calendar.day_of(as_of)), [TRENDING])
+    spellings = folded(warehouse.facts.select(*PAIR).distinct()).groupBy(*PAIR).agg(F.count("*").alias("spellings"))
     published_names = {
         "historic_mean": "historic_mean_clicks",
         "historic_stdev": "historic_std_dev",
@@ -144,10 +146,10 @@ def normalized_name_trending(spark: SparkSession, source: str, as_of: dt.date =
 
 def _market_shares(facts: DataFrame, weeks: Span) -> DataFrame:
     """Collected series that hold shares of each week's market total instead of click sums."""
-    collected = series.collect(facts.fillna(0, "clicks"), weeks)
-    market = series.per_active_week(collected, weeks).agg(series.sums_by("week_ord", weeks))
-    shares = F.zip_with("week_sums", "market_sums", lambda own, total: F.when(total > 0, own / total))
-    return collected.withColumn("market_sums", market.scalar()).withColumn("week_sums", shares)
+    market = dict(facts.groupBy("week_ord").agg(F.sum("clicks")).collect())
+    totals = F.lit([float(market.get(week) or 0) for week in weeks])
+    shares = F.zip_with("week_sums", totals, lambda own, total: F.when(total > 0, own / total))
+    return series.collect(facts.fillna(0, "clicks"), weeks).withColumn("week_sums", shares)
 
 
 def _mean(values: str) -> Column:

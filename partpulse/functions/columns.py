@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 def record(**fields: Column) -> Column:
     """A struct with the given field names."""
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
+    return F.named_struct(*(part for name, value in fields.items() for part in (F.lit(name), value)))
 
 
 def one_row_each(*records: Column) -> Column:

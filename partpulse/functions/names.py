@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from partpulse.functions.columns import computed_once
+from partpulse.sources.schemas import PAIR
+
 USABLE = "usable"
+FOLDED_PAIR = ("folded_mfr_name", "folded_part_number")
 
 
 def has_pair() -> Column:
@@ -40,8 +44,12 @@ def verdict() -> Column:
     )
 
 
-def folded(column: str) -> Column:
-    """The name without outer spaces and with its ASCII letters, but no others, in upper case."""
+def with_folded_names(frame: DataFrame) -> DataFrame:
+    """Add ``FOLDED_PAIR``: both names without outer spaces and with ASCII letters, but no others, in upper case."""
+    return computed_once(frame, **dict(zip(FOLDED_PAIR, map(_folded, PAIR), strict=True)))
+
+
+def _folded(column: str) -> Column:
     name = F.col(column)
     letter_by_letter = F.translate(name, string.ascii_lowercase, string.ascii_uppercase)
     is_ascii = F.octet_length(name) == F.char_length(name)

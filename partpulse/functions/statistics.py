@@ -3,6 +3,9 @@
 The reports compare rounded figures strictly, so an error in the last place can add or drop a row.
 Everything here starts from integer sums, which also makes it independent of row order. Counts may
 reach about 10^17, where their squares outgrow 38 digits.
+
+The *moments* of a ``history``, an array of counts without nulls, are three columns: its size ``valued_weeks``,
+its sum ``total``, and its sum of ``squares`` as a double. The last is null where a double may not be exact.
 """
 
 from __future__ import annotations
@@ -15,10 +18,13 @@ from pyspark.sql import functions as F
 from partpulse.functions.arrays import array_sum, let
 from partpulse.functions.columns import computed_once, record
 
-# The variance times the squared count, which is an integer. A floating-point sum of squares is exact
-# below 2^53, so only histories with millions of clicks in a week pay for a pass in decimals.
+# A double holds every integer below this.
+EXACT_DOUBLES = 2**53
+
+# The variance times the squared count, which is an integer. Only histories with millions of clicks
+# in a week pay for a pass in decimals.
 _SPREAD = """if(
-    squares < pow(2, 53),
+    squares is not null,
     valued_weeks * bigint(squares) - total * total,
     valued_weeks * aggregate(history, cast(0 as decimal(38)), (sum, x) -> sum + cast(x as decimal(19)) * x)
         - cast(total as decimal(19)) * total)"""
@@ -27,18 +33,18 @@ _ROOT_FRACTION = "if(root = 0, 0, (spread - cast(root as decimal(19)) * root) /
 _STDEV = "root div valued_weeks + floor((root % valued_weeks + root_fraction) / valued_weeks * 10000 + 0.5) * 0.0001"
 
 
-def with_moments(frame: DataFrame) -> DataFrame:
-    """Add the size ``valued_weeks``, sum ``total`` and floating-point sum of ``squares`` of the array ``history``."""
-    return computed_once(
-        frame,
-        valued_weeks=F.expr("size(history)"),
-        total=F.expr("aggregate(history, 0L, (sum, x) -> sum + x)"),
-        squares=F.expr("aggregate(history, 0D, (sum, x) -> sum + pow(x, 2))"),
-    )
+def moments_of(history: str) -> dict[str, Column]:
+    """The moments, by column name, of the array that the SQL expression ``history`` gives."""
+    if_exact = f"sum -> if(sum < {EXACT_DOUBLES}, sum, null)"
+    return {
+        "valued_weeks": F.expr(f"size({history})"),
+        "total": F.expr(f"aggregate({history}, 0L, (sum, x) -> sum + x)"),
+        "squares": F.expr(f"aggregate({history}, 0D, (sum, x) -> sum + pow(x, 2), {if_exact})"),
+    }
 
 
 def with_mean_and_stdev(moments: DataFrame) -> DataFrame:
-    """Add ``historic_mean`` and ``historic_stdev`` to ``with_moments``; both are null for an empty history."""
+    """Add ``historic_mean`` and ``historic_stdev`` to a ``history`` with moments; both are null if it is empty."""
     roots = moments.selectExpr(
         "*",
         f"if(valued_weeks > 0, {_SPREAD}, null) as spread",
@@ -50,8 +56,8 @@ def with_mean_and_stdev(moments: DataFrame) -> DataFrame:
 
 
 def with_baseline(frame: DataFrame, history: Column) -> DataFrame:
-    """Add ``historic_mean`` and ``historic_stdev`` of ``history``, an array of counts without nulls."""
-    return with_mean_and_stdev(with_moments(frame.withColumn("history", history)))
+    """Add ``history``, its moments, and its ``historic_mean`` and ``historic_stdev``."""
+    return with_mean_and_stdev(computed_once(frame.withColumn("history", history), **moments_of("history")))
 
 
 def rounded_ratio(total: str, count: str) -> Column:

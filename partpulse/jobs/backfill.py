@@ -12,8 +12,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from partpulse.periods import REPORT_DAYS, REPORT_WEEKS, Span
-from partpulse.plans.layouts import DAY, WEEK, Grain, labelled
-from partpulse.plans.reports import daily_reports, weekly_reports
+from partpulse.plans.layouts import DAY, WEEK, Grain
+from partpulse.plans.reports import labelled_reports
 from partpulse.sinks.folders import Folder
 from partpulse.sinks.report_tables import ReportTables
 from partpulse.sinks.scratch import output_folder
@@ -25,8 +25,6 @@ log = logging.getLogger(__name__)
 WEEKS_PER_BATCH = 36
 DAYS_PER_BATCH = 252
 
-_REPORTS = {DAY: daily_reports, WEEK: weekly_reports}
-
 
 def backfill_days(
     spark: SparkSession, source: str, output: str, days: Span, batch_size: int = DAYS_PER_BATCH
@@ -66,8 +64,7 @@ def _backfill(warehouse: Warehouse, output: Folder, grain: Grain, ordinals: Span
     was_stopped = progress is not None and progress["finished_through"] < ordinals.last
     remaining = Span(progress["finished_through"] + 1, ordinals.last) if was_stopped else ordinals
     for batch in remaining.chunks(batch_size):
-        reports = _REPORTS[grain](warehouse.facts, calendar, batch)
-        tables.replace_range(labelled(reports, calendar, grain), batch)
+        tables.replace_range(labelled_reports(warehouse.facts, calendar, grain, batch), batch)
         output.write_note(note, {"finished_through": batch.last})
         log.info("finished %s %s of %s", grain.ordinal, batch, ordinals)
     return calendar.ordinals(grain.ordinal, ordinals)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from partpulse.functions.columns import conform
 from partpulse.periods import REPORT_WEEK, Span
-from partpulse.plans.layouts import LAYOUTS, UNLIMITED, WEEK, Layout, combined_schema, labelled
-from partpulse.plans.reports import weekly_reports
+from partpulse.plans.layouts import LAYOUTS, UNLIMITED, WEEK, Layout, combined_schema
+from partpulse.plans.reports import labelled_reports
 from partpulse.session import shuffle_width
 from partpulse.sinks.scratch import checkpointed, output_folder
 from partpulse.sinks.tables import Table
@@ -36,7 +36,7 @@ def mfr_report_export(
 ) -> DataFrame:
     """Write one week's reports as CSV files per manufacturer in place of the last delivery; return the manifest."""
     folder, warehouse = output_folder(spark, output), Warehouse(spark, source)
-    reports = labelled(weekly_reports(warehouse.facts, warehouse.calendar, Span.at(week)), warehouse.calendar, WEEK)
+    reports = labelled_reports(warehouse.facts, warehouse.calendar, WEEK, Span.at(week))
     rows = checkpointed(conform(reports, combined_schema(WEEK, UNLIMITED)))
     for layout in LAYOUTS:
         own = layout.own_rows(rows, WEEK, UNLIMITED).withColumn("mfr", folder_name())

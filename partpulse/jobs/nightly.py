@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from partpulse.functions.names import is_reportable
 from partpulse.functions.times import REPORT_HOUR, utc_instant
-from partpulse.periods import HALF_YEAR, NIGHTLY_RUN_DATES, Span, utc_today
-from partpulse.plans.layouts import DAY, labelled
-from partpulse.plans.reports import daily_reports
+from partpulse.periods import LOOK_BACK_DAYS, NIGHTLY_RUN_DATES, Span, utc_today
+from partpulse.plans.layouts import DAY
+from partpulse.plans.reports import labelled_reports
 from partpulse.sinks.folders import Folder
 from partpulse.sinks.report_tables import ReportTables
 from partpulse.sinks.scratch import output_folder
@@ -24,8 +24,6 @@ from partpulse.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 INTAKE_TABLE = "nightly_facts"
-# No report looks further back than its history and the days of its own week.
-LOOK_BACK = dt.timedelta(weeks=len(HALF_YEAR) + 1)
 
 
 class FactIntake:
@@ -50,7 +48,8 @@ class FactIntake:
         runs = self.runs()
         if runs and run_date < runs[0]:
             raise ValueError(f"facts are kept for runs from {runs[0]} on, not for {run_date}; use a backfill")
-        visible = (F.col("loaded_at") < utc_instant(run_date, REPORT_HOUR)) & (F.col("date_key") > run_date - LOOK_BACK)
+        in_reach = F.col("date_key") > run_date - dt.timedelta(LOOK_BACK_DAYS)
+        visible = in_reach & (F.col("loaded_at") < utc_instant(run_date, REPORT_HOUR))
         if not runs or run_date > runs[-1]:
             unseen = facts.where(F.col("loaded_at") >= utc_instant(runs[-1], REPORT_HOUR)) if runs else facts
             Table(self._folder_of(run_date), SCHEMAS[FACTS]).replace(unseen.where(visible & is_reportable()))
@@ -75,7 +74,7 @@ def run_night(spark: SparkSession, source: str, output: str, run_date: dt.date |
     facts = FactIntake(folder / INTAKE_TABLE).advance(warehouse.facts, run_date)
     day = Span.at(calendar.day_of(run_date))
     tables = ReportTables(folder, DAY)
-    tables.replace_range(labelled(daily_reports(facts, calendar, day), calendar, DAY), day)
+    tables.replace_range(labelled_reports(facts, calendar, DAY, day), day)
     log.info("finished the reports of %s", run_date)
     return tables
 

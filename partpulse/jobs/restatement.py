@@ -10,8 +10,8 @@ from partpulse.functions.names import has_pair
 from partpulse.jobs.backfill import backfill_weeks
 from partpulse.operators.joins import narrow_to
 from partpulse.periods import HALF_YEAR, REPORT_WEEKS, Span
-from partpulse.plans.layouts import WEEK, combined_schema, labelled
-from partpulse.plans.reports import weekly_reports
+from partpulse.plans.layouts import WEEK, combined_schema
+from partpulse.plans.reports import labelled_reports
 from partpulse.sinks.report_tables import ReportTables
 from partpulse.sinks.scratch import checkpointed, output_folder
 from partpulse.sinks.tables import VersionedTable
@@ -55,7 +55,7 @@ def _changes(warehouse: Warehouse, stored: DataFrame, weeks: Span) -> DataFrame:
     winning = checkpointed(winners(calendar.within(warehouse.read(CORRECTIONS).where(has_pair()), weeks_read)))
     corrected_pairs = winning.select(*PAIR).distinct()
     facts = corrected_facts(narrow_to(warehouse.facts, corrected_pairs), winning)
-    fresh = conform(labelled(weekly_reports(facts, calendar, weeks), calendar, WEEK), combined_schema(WEEK))
+    fresh = conform(labelled_reports(facts, calendar, WEEK, weeks), combined_schema(WEEK))
     old, new = stored.select(*_KEYS, F.struct("*").alias("old")), fresh.select(*_KEYS, F.struct("*").alias("new"))
     return old.join(new, _KEYS, "full").where("not old <=> new").join(corrected_pairs, list(PAIR), "left_semi")
 

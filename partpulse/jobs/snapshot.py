@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from partpulse.periods import CLICK_LOG_REPORT_DATE, REPORT_DATE, Span, utc_today
-from partpulse.plans.layouts import DAY, labelled
-from partpulse.plans.reports import daily_reports
+from partpulse.plans.layouts import DAY
+from partpulse.plans.reports import labelled_reports
 from partpulse.sinks.folders import Folder
 from partpulse.sinks.report_tables import ReportTables
 from partpulse.sinks.scratch import output_folder
@@ -60,5 +60,5 @@ def click_log_to_reports(spark: SparkSession, source: str, run_date: dt.date = C
 def _replace_reports(facts: DataFrame, calendar: Calendar, output: Folder, run_date: dt.date | None) -> ReportTables:
     day = Span.at(calendar.day_of(run_date or utc_today()))
     tables = ReportTables(output, DAY)
-    tables.replace(labelled(daily_reports(facts, calendar, day), calendar, DAY))
+    tables.replace(labelled_reports(facts, calendar, DAY, day))
     return tables

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partpulse.functions.columns import computed_once
-from partpulse.functions.statistics import with_moments
 from partpulse.models.linear import fit_linear, fit_logistic
 from partpulse.operators import series
 from partpulse.periods import (
@@ -23,6 +22,7 @@ from partpulse.periods import (
     REPORT_WEEK,
     Span,
 )
+from partpulse.plans.evidence import histories
 from partpulse.plans.reports import weekly_reports, weekly_reports_of_series
 from partpulse.plans.rules import TRENDING, UNDERPERFORMING, is_regular, shift_held
 from partpulse.sinks.scratch import checkpointed
@@ -94,8 +94,8 @@ def underperformance_early_warning(
         return F.coalesce(F.arrays_overlap("listed_weeks", ahead), F.lit(False))
 
     fine = rows.where(is_regular()).join(listings, list(PAIR), "left").where(~is_listed(0, 0))
-    outcomes = fine.withColumns({"listed_later": is_listed(1, horizon), "history": series.values(HALF_YEAR)})
-    scored = _with_probability(with_moments(outcomes), "listed_later", training, Span.at(week))
+    outcomes = histories(fine, [UNDERPERFORMING]).withColumn("listed_later", is_listed(1, horizon))
+    scored = _with_probability(outcomes, "listed_later", training, Span.at(week))
     return scored.select(*PAIR, "listed_later", "probability")
 
 
@@ -113,9 +113,8 @@ def _with_probability(rows: DataFrame, label: str, training: Span, predicted: Sp
 
 
 def _demand_features() -> dict[str, Column]:
-    """Logarithmic or bounded descriptions of a series row with the moments of a history."""
-    mean = F.zeroifnull(F.try_divide("total", "valued_weeks"))
-    stdev = _root(F.try_divide("squares", "valued_weeks") - mean * mean)
+    """Logarithmic or bounded descriptions of a row of ``histories``."""
+    mean, stdev = F.zeroifnull("rough_mean"), F.zeroifnull("rough_stdev")
     features = {
         "log_mean": _log(mean),
         "log_stdev": _log(stdev),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from partpulse.functions.arrays import array_sum, nulls_as_zeros
 from partpulse.functions.columns import computed_once, union_all
+from partpulse.functions.statistics import EXACT_DOUBLES, moments_of, with_mean_and_stdev
 from partpulse.periods import HALF_YEAR, Span
 from partpulse.session import shuffle_width
 from partpulse.sources.schemas import PAIR
@@ -53,16 +54,35 @@ def slide(
 
 def collect(facts: DataFrame, weeks: Span, keys: Sequence[str] = PAIR, extra: Sequence[Column] = ()) -> DataFrame:
     """One row per key with ``week_sums``, ``week_flags`` and any ``extra`` aggregates. Works on streams too."""
-    return facts.groupBy(*keys).agg(
-        sums_by("week_ord", weeks).alias("week_sums"), flags_by("week_ord", weeks).alias("week_flags"), *extra
-    )
+    return pivot(facts, weeks, keys, [flags_by("week_ord", weeks).alias("week_flags"), *extra])
+
+
+def pivot(facts: DataFrame, weeks: Span, keys: Sequence[str] = PAIR, extra: Sequence[Column] = ()) -> DataFrame:
+    """One row per key with the array ``week_sums`` of any number of ``weeks``, and any ``extra`` aggregates."""
+    # Facts come in date order. If each new week began a sum that no earlier row had used, the JVM would
+    # recompile the aggregation every time. So each key's weeks are rotated by its hash, and rotated back.
+    turn = f"pmod(hash({keys[-1]}), {len(weeks)})"
+    slot = F.when(weeks.holds("week_ord"), F.expr(f"(week_ord - {weeks.first} + {turn}) % {len(weeks)}"))
+    slotted = facts.withColumn("slot", slot).groupBy(*keys)
+    rotated = slotted.agg(sums_by("slot", weeks.shift(-weeks.first)).alias("week_sums"), *extra)
+    return rotated.withColumn("week_sums", F.expr(f"slice(concat(week_sums, week_sums), {turn} + 1, {len(weeks)})"))
 
 
 def per_as_of_week(collected: DataFrame, weeks: Span, as_of: Span) -> DataFrame:
     """Repeat each series, collected over ``weeks``, for every ``week_ord`` of ``as_of``."""
-    week_ord = str(as_of.first) if len(as_of) == 1 else f"explode(sequence({as_of.first}, {as_of.last}))"
-    repeated = _with_values(collected).selectExpr("*", f"{week_ord} as week_ord")
-    return repeated.selectExpr("*", f"week_ord - {weeks.first} as week_place")
+    # The nulls are dropped once per series; value_flags tells which weeks the remaining values belong to.
+    prepared = computed_once(
+        collected,
+        week_values=F.expr("array_compact(week_sums)"),
+        value_flags=F.expr("aggregate(reverse(week_sums), 0L, (flags, x) -> shiftleft(flags, 1) | nvl2(x, 1L, 0L))"),
+    )
+    if len(as_of) == 1:
+        return prepared.selectExpr("*", f"{as_of.first} as week_ord", f"{as_of.first - weeks.first} as week_place")
+    return (
+        prepared.withColumns({"running_totals": _running_sums("x"), "running_squares": _running_sums("pow(x, 2)")})
+        .selectExpr("*", f"explode(sequence({as_of.first}, {as_of.last})) as week_ord")
+        .selectExpr("*", f"week_ord - {weeks.first} as week_place")
+    )
 
 
 def per_active_week(collected: DataFrame, weeks: Span) -> DataFrame:
@@ -115,8 +135,7 @@ def sums_or_zeros(offsets: Span) -> Column:
 
 def values(offsets: Span) -> Column:
     """Like ``sums``, without the nulls."""
-    earlier = f"bit_count({_bits_before('value_flags', offsets.first)})"
-    return F.expr(f"slice(week_values, {earlier} + 1, bit_count({_bits('value_flags', offsets)}))")
+    return F.expr(_values(offsets))
 
 
 def total(offsets: Span) -> Column:
@@ -124,6 +143,29 @@ def total(offsets: Span) -> Column:
     return array_sum(values(offsets))
 
 
+def moments(rows: DataFrame, offsets: Span) -> dict[str, Column]:
+    """For ``rows``, the weeks' non-null sums as a history with its moments (see ``partpulse.functions.statistics``).
+
+    Where many as-of weeks share a series, the moments are differences of its running sums.
+    """
+    history = values(offsets)
+    if "running_totals" not in rows.columns:
+        return {"history": history, **moments_of(_values(offsets))}
+    start, end = _values_before(offsets.first), _values_before(offsets.last + 1)
+    squares = f"if(running_squares[{end}] < {EXACT_DOUBLES}, running_squares[{end}] - running_squares[{start}], null)"
+    return {
+        "history": history,
+        "valued_weeks": valued_weeks(offsets),
+        "total": F.expr(f"running_totals[{end}] - running_totals[{start}]"),
+        "squares": F.expr(squares),
+    }
+
+
+def with_baseline(rows: DataFrame, offsets: Span) -> DataFrame:
+    """Add ``historic_mean`` and ``historic_stdev`` of the weeks' non-null sums."""
+    return with_mean_and_stdev(computed_once(rows, **moments(rows, offsets)))
+
+
 def valued_weeks(offsets: Span) -> Column:
     """How many of the weeks have a non-null click sum."""
     return F.expr(f"bit_count({_bits('value_flags', offsets)})")
@@ -157,7 +199,20 @@ def _bits_before(flags: str, offset: int) -> str:
     return f"({flags} & ~shiftleft(-1L, week_place + {offset}))"
 
 
-def _with_values(collected: DataFrame) -> DataFrame:
-    """Drop the nulls once per series; ``value_flags`` locates each week among the values that remain."""
-    value_flags = "aggregate(reverse(week_sums), 0L, (flags, x) -> shiftleft(flags, 1) | if(x is null, 0L, 1L))"
-    return computed_once(collected, week_values=F.array_compact("week_sums"), value_flags=F.expr(value_flags))
+def _values(offsets: Span) -> str:
+    return f"slice(week_values, {_values_before(offsets.first)} + 1, bit_count({_bits('value_flags', offsets)}))"
+
+
+def _values_before(offset: int) -> str:
+    return f"bit_count({_bits_before('value_flags', offset)})"
+
+
+def _running_sums(term: str) -> Column:
+    """0, followed by the cumulative sums of ``term`` over the values ``x`` of a series.
+
+    Appending to an array copies it, so the sums are built in a few passes that each double their reach.
+    """
+    terms = f"concat(array(0), transform(week_values, x -> {term}))"
+    doubled = "transform(sums, (own, at) -> if(at < reach, own, own + sums[at - reach]))"
+    one_pass = f"(sums, reach) -> if(reach < size(sums), {doubled}, sums)"
+    return F.expr(f"aggregate(array(1, 2, 4, 8, 16, 32), {terms}, {one_pass})")

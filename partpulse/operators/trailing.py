@@ -24,13 +24,12 @@ _SEVEN_BITS = 2**DAYS_PER_WEEK - 1
 def blocks(facts: DataFrame, first_day: int, keys: Sequence[Column | str]) -> DataFrame:
     """One row per key and ``block``, from facts whose ``date_ord`` is ``first_day`` or later.
 
-    ``day_sums[i]`` covers the seven days that end on the block's ``i``-th day. Bits ``i`` to ``i + 6`` of
-    ``day_flags`` tell which of those days have facts.
+    ``block`` is the ``date_ord`` of the block's first day. ``day_sums[i]`` covers the seven days that end ``i`` days
+    after it. Bits ``i`` to ``i + 6`` of ``day_flags`` tell which of those days have facts.
     """
-    day = f"(date_ord - {first_day})"
-    placed = facts.selectExpr(
-        "*", f"explode(sequence(int({day} div {BLOCK_DAYS}), int(({day} + {_OVERLAP}) div {BLOCK_DAYS}))) as block"
-    ).selectExpr("*", f"{day} - {BLOCK_DAYS} * block + {_OVERLAP} as slot")
+    own_block = f"date_ord - (date_ord - {first_day}) % {BLOCK_DAYS}"
+    reached = facts.selectExpr("*", f"explode(sequence({own_block}, date_ord + {_OVERLAP}, {BLOCK_DAYS})) as block")
+    placed = reached.selectExpr("*", f"date_ord - block + {_OVERLAP} as slot")
     sums = (f"sum(clicks) filter (where slot >= {at} and slot <= {at + _OVERLAP})" for at in range(BLOCK_DAYS))
     return placed.groupBy(*keys, "block").agg(
         F.expr(f"array({', '.join(sums)}) as day_sums"), F.expr("bit_or(shiftleft(1L, slot)) as day_flags")
@@ -45,33 +44,33 @@ def add_up(block_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def per_day(block_rows: DataFrame, first_day: int, keys: Sequence[str]) -> DataFrame:
+def per_day(block_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``clicks_7d`` and ``active_days`` per key and ``date_ord`` whose seven days have a fact."""
     days = block_rows.selectExpr("*", "posexplode(day_sums) as (place, clicks_7d)")
     return days.selectExpr(
         *keys,
-        f"{first_day} + {BLOCK_DAYS} * block + place as date_ord",
+        "block + place as date_ord",
         "clicks_7d",
         f"bit_count(shiftright(day_flags, place) & {_SEVEN_BITS}) as active_days",
     ).where("active_days > 0")
 
 
-def collect(block_rows: DataFrame, weeks: Span, keys: Sequence[str]) -> DataFrame:
-    """Join the blocks of each key, which start on the first day of ``weeks``, into one row.
+def collect(block_rows: DataFrame, days: Span, keys: Sequence[str]) -> DataFrame:
+    """Join the blocks of each key into one row that runs through ``days``, which are whole calendar weeks.
 
-    ``day_sums`` then runs through all those days. The row is also a collected weekly series
-    (see ``partpulse.operators.series``), because every seventh trailing sum is a calendar week.
+    The row is also a collected weekly series (see ``partpulse.operators.series``), because every
+    seventh trailing sum is that of a calendar week.
     """
-    every_block = f"sequence(0, {(DAYS_PER_WEEK * len(weeks) - 1) // BLOCK_DAYS})"
-    week_ends = f"sequence({_OVERLAP}, {DAYS_PER_WEEK * len(weeks) - 1}, {DAYS_PER_WEEK})"
     # A fixed width, because the rows are multiplied next, which adaptive execution cannot foresee.
-    by_key = block_rows.repartition(shuffle_width(block_rows.sparkSession), *keys).groupBy(*keys)
-    joined = by_key.agg(F.expr("map_from_entries(collect_list((block, (day_sums, day_flags)))) as by_block")).selectExpr(
+    by_key = block_rows.repartition(shuffle_width(block_rows.sparkSession), *keys).groupBy(*reversed(keys))
+    found = by_key.agg(F.expr("map_from_entries(collect_list((block, (day_sums, day_flags)))) as found"))
+    starts, no_sums = f"sequence({days.first}, {days.last}, {BLOCK_DAYS})", f"array_repeat(null, {BLOCK_DAYS})"
+    joined = found.selectExpr(
         *keys,
-        f"flatten(transform({every_block}, b -> coalesce(by_block[b].day_sums, array_repeat(null, {BLOCK_DAYS}))))"
-        " as day_sums",
-        f"transform({every_block}, b -> coalesce(by_block[b].day_flags, 0)) as day_flags",
+        f"flatten(transform({starts}, block -> coalesce(found[block].day_sums, {no_sums}))) as day_sums",
+        f"transform({starts}, block -> coalesce(found[block].day_flags, 0)) as day_flags",
     )
+    week_ends = f"sequence({_OVERLAP}, {len(days) - 1}, {DAYS_PER_WEEK})"
     week_flags = f"aggregate(reverse({week_ends}), 0L, (flags, day) -> shiftleft(flags, 1) | {_has_facts('day')})"
     return computed_once(
         joined, week_sums=F.expr(f"transform({week_ends}, day -> day_sums[day])"), week_flags=F.expr(week_flags)

@@ -66,6 +66,8 @@ FOUR_WEEKS_BEFORE = Span(-8, -5)
 LAST_WEEK = Span.at(-1)
 NEXT_FOUR_WEEKS = Span(0, 3)
 HALF_YEAR_AND_NEXT_FOUR_WEEKS = Span(HALF_YEAR.first, NEXT_FOUR_WEEKS.last)
+# No daily report looks further back than its history and the days of its own week.
+LOOK_BACK_DAYS = DAYS_PER_WEEK * (len(HALF_YEAR) + 1)
 
 # The reporting period used where a caller names none.
 REPORT_DATE = dt.date(2025, 8, 29)

@@ -5,6 +5,7 @@ A row of evidence belongs to one key, as-of ordinal and ``report``. It holds:
 - ``direction``, ``lookback`` and ``history_weeks``: the rule's sign, how far back its history starts, and its length
 - ``active_weeks``: the history weeks that have facts
 - ``history``: their non-null click sums, with the moments of ``partpulse.functions.statistics``
+- ``rough_mean`` and ``rough_stdev``: their figures as doubles; the deviation is null for very large sums
 - ``recent_clicks`` and ``recent_periods``: the sum and the number of the non-null recent sums
 - ``recent_drop``: the sum of the earliest of the last four periods that has facts, minus that of the latest
 
@@ -18,8 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partpulse.functions.columns import one_row_each, record, union_all
-from partpulse.functions.statistics import with_moments
+from partpulse.functions.columns import computed_once, one_row_each, record, union_all
 from partpulse.operators import series, trailing
 from partpulse.periods import DAYS_PER_WEEK, HALF_YEAR, LAST_FOUR_WEEKS, Span
 from partpulse.plans.rules import RULES, Rule
@@ -43,11 +43,15 @@ def histories(rows: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
             history_weeks=F.lit(len(rule.history)),
             recent_weeks=F.lit(len(rule.recent)),
             active_weeks=series.active_weeks(rule.history),
-            history=series.values(rule.history),
+            **series.moments(rows, rule.history),
         )
         for rule in rules
     )
-    return with_moments(rows.select("*", one_row_each(*per_rule)))
+    return computed_once(
+        rows.select("*", one_row_each(*per_rule)),
+        rough_mean=F.expr("try_divide(total, valued_weeks)"),
+        rough_stdev=F.expr("try_divide(sqrt(valued_weeks * bigint(squares) - try_multiply(total, total)), valued_weeks)"),
+    )
 
 
 def weekly_evidence(rows: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -105,7 +109,7 @@ def evidence_of_blocks(
     # The place in day_sums at which bucket 0 of a week's first day ends.
     oldest_end = f"{DAYS_PER_WEEK} * week_place - {RECENT_DAYS - DAYS_PER_WEEK + 1}"
     per_week = (
-        series.per_as_of_week(trailing.collect(blocks, weeks, keys), weeks, as_of)
+        series.per_as_of_week(trailing.collect(blocks, calendar.days_of(weeks), keys), weeks, as_of)
         .where(series.active_weeks(Span(LAST_FOUR_WEEKS.first, 0)) > 0)
         .selectExpr("* except (day_sums)", f"slice(day_sums, {oldest_end} + 1, {RECENT_DAYS}) as recent_sums")
         .selectExpr("*", f"{calendar.days_of(weeks).first} + {DAYS_PER_WEEK} * week_place as week_start")

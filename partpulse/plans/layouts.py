@@ -83,10 +83,10 @@ TRENDING_LAYOUT = Layout(
 LAYOUTS = (UNDERPERFORMING_LAYOUT, TRENDING_LAYOUT)
 
 
-def labelled(reports: DataFrame, calendar: Calendar, grain: Grain) -> DataFrame:
+def labelled(reports: DataFrame, calendar: Calendar, grain: Grain, as_of: Span) -> DataFrame:
     """Give listed rows the columns of ``combined_schema``: calendar labels and figures under their published names."""
     underperforming, trending = UNDERPERFORMING.applies, TRENDING.applies
-    return reports.join(F.broadcast(calendar.labels(grain.ordinal)), grain.ordinal).withColumns(
+    return calendar.with_labels(reports, grain.ordinal, as_of).withColumns(
         {
             "recent_mean_clicks_per_week": F.when(underperforming, F.col("recent_value")),
             "recent_drop_in_clicks": F.when(underperforming, F.col("recent_drop")),

@@ -35,7 +35,7 @@ def rolling_7d_clicks(spark: SparkSession, source: str) -> DataFrame:
     warehouse = Warehouse(spark, source)
     days = warehouse.calendar.extent("date_ord")
     blocks = trailing.blocks(warehouse.reportable_facts(), days.first, PAIR)
-    return trailing.per_day(blocks, days.first, PAIR).where(warehouse.calendar.has("date_ord", days))
+    return trailing.per_day(blocks, PAIR).where(warehouse.calendar.has("date_ord", days))
 
 
 def history_baselines(spark: SparkSession, source: str, weeks: Span = REPORT_WEEKS) -> DataFrame:

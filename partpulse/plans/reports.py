@@ -19,7 +19,7 @@ from partpulse.functions.names import has_pair, is_path_like, is_reportable
 from partpulse.operators import series
 from partpulse.periods import HALF_YEAR, REPORT_DATE, REPORT_WEEK, Span
 from partpulse.plans.evidence import daily_evidence, weekly_evidence
-from partpulse.plans.layouts import DAY, TRENDING_LAYOUT, UNDERPERFORMING_LAYOUT, WEEK, Layout, labelled
+from partpulse.plans.layouts import DAY, TRENDING_LAYOUT, UNDERPERFORMING_LAYOUT, WEEK, Grain, Layout, labelled
 from partpulse.plans.rules import RULES, UNDERPERFORMING, Rule, each_report, listed
 from partpulse.sources.calendar import Calendar
 from partpulse.sources.warehouse import Warehouse
@@ -54,14 +54,22 @@ def weekly_reports_of_series(
     return listed(evidence.where(UNDERPERFORMING.applies | ~is_path_like()), deviations)
 
 
+def labelled_reports(
+    facts: DataFrame, calendar: Calendar, grain: Grain, as_of: Span, rules: Sequence[Rule] = RULES
+) -> DataFrame:
+    """The daily or weekly reports of the ``as_of`` ordinals, ``labelled`` for storing."""
+    reports = daily_reports if grain is DAY else weekly_reports
+    return labelled(reports(facts, calendar, as_of, rules), calendar, grain, as_of)
+
+
 def days_and_reports(calendar: Calendar, days: Span) -> DataFrame:
     """``date_ord``, ``week_ord`` and ``report`` for every as-of day, to show reports that list nothing."""
     return calendar.frame.where(days.holds("date_ord")).select("date_ord", "week_ord", each_report())
 
 
 def listing_flags() -> list[Column]:
-    """Aggregates over a pair's report rows: ``is_underperforming`` and ``is_trending``."""
-    return [F.bool_or(rule.applies).alias(f"is_{rule.report}") for rule in RULES]
+    """Aggregates over a pair's ``scored`` rows: ``is_underperforming`` and ``is_trending``."""
+    return [(F.count_if(rule.applies & (F.col("margin") > 0)) > 0).alias(f"is_{rule.report}") for rule in RULES]
 
 
 def underperforming_day(spark: SparkSession, source: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
@@ -85,11 +93,10 @@ def trending_week(spark: SparkSession, source: str, week: int = REPORT_WEEK) ->
 
 
 def _day_report(warehouse: Warehouse, layout: Layout, as_of: dt.date) -> DataFrame:
-    calendar = warehouse.calendar
-    rows = daily_reports(warehouse.facts, calendar, Span.at(calendar.day_of(as_of)), [layout.rule])
-    return layout.own_rows(labelled(rows, calendar, DAY), DAY)
+    day = Span.at(warehouse.calendar.day_of(as_of))
+    return layout.own_rows(labelled_reports(warehouse.facts, warehouse.calendar, DAY, day, [layout.rule]), DAY)
 
 
 def _week_report(warehouse: Warehouse, layout: Layout, week: int) -> DataFrame:
-    rows = weekly_reports(warehouse.facts, warehouse.calendar, Span.at(week), [layout.rule])
-    return layout.own_rows(labelled(rows, warehouse.calendar, WEEK), WEEK)
+    rows = labelled_reports(warehouse.facts, warehouse.calendar, WEEK, Span.at(week), [layout.rule])
+    return layout.own_rows(rows, WEEK)

@@ -94,9 +94,8 @@ def shift_held() -> Column:
 def _may_be_listed(deviations: Decimal | int) -> str:
     """A floating-point test that every listed row passes and most others fail.
 
-    Its slack is far above both the rounding to four places and the error of a double's variance.
+    Its slack is far above both the rounding to four places and the error of a double.
     """
-    shift = "direction * (try_divide(recent_clicks, recent_periods) * valued_weeks - total)"
-    stdev = "sqrt(greatest(valued_weeks * squares - pow(total, 2), 0))"
-    slack = f"{1 + deviations} * (1e-3 * valued_weeks + 1e-5 * sqrt(squares))"
-    return f"recent_periods > 0 and valued_weeks > 0 and {shift} > {deviations} * {stdev} - {slack}"
+    shift = "direction * (try_divide(recent_clicks, recent_periods) - rough_mean)"
+    slack = f"{1 + deviations} * 1e-3 + 1e-12 * abs(rough_mean)"
+    return f"{shift} > {deviations} * coalesce(rough_stdev, 0) - ({slack})"

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from partpulse.functions.columns import conform, one_row_each, record
 from partpulse.functions.names import verdict
-from partpulse.functions.statistics import with_baseline
 from partpulse.functions.times import utc_date
 from partpulse.operators import series
 from partpulse.periods import DAYS_PER_WEEK, HALF_YEAR, REPORT_DAYS, REPORT_WEEKS, Span
@@ -124,7 +123,7 @@ def report_range_check(spark: SparkSession, source: str, weeks: Span = REPORT_WE
     """Products whose half-year mean or deviation would overflow a report table once they are listed."""
     rows = series.build(Warehouse(spark, source).named_facts, weeks)
     # Neither figure can exceed the largest weekly sum.
-    large = with_baseline(rows.where(series.largest_magnitude() >= PUBLISHED_LIMIT), series.values(HALF_YEAR))
+    large = series.with_baseline(rows.where(series.largest_magnitude() >= PUBLISHED_LIMIT), HALF_YEAR)
     at_risk = large.where(F.greatest(F.abs("historic_mean"), "historic_stdev") >= PUBLISHED_LIMIT)
     return conform(
         at_risk.groupBy(*PAIR).agg(

@@ -15,7 +15,7 @@ from partpulse.functions.columns import union_all
 from partpulse.functions.names import is_reportable
 from partpulse.functions.times import first_report_date
 from partpulse.operators import trailing
-from partpulse.periods import DAYS_PER_WEEK, REPORT_DAYS, Span
+from partpulse.periods import DAYS_PER_WEEK, LOOK_BACK_DAYS, REPORT_DAYS, Span
 from partpulse.plans.evidence import day_blocks, day_chunks, evidence_of_blocks
 from partpulse.plans.reports import days_and_reports
 from partpulse.plans.rules import UNDERPERFORMING, listed
@@ -64,12 +64,13 @@ def known_and_final_reports(facts: DataFrame, calendar: Calendar, days: Span) ->
 
 
 def _per_view(arrivals: DataFrame) -> DataFrame:
-    """Repeat each block for every view that sees it. A view ends before ``view_end``; the final one never does."""
+    """Repeat each block for every view that needs it. A view ends before ``view_end``; the final one never does."""
     by_pair = arrivals.repartition(shuffle_width(arrivals.sparkSession), *PAIR)
     starts = F.sort_array(F.collect_set("arrival").over(Window.partitionBy(*PAIR)))
     return (
         by_pair.withColumn("starts", starts)
         .selectExpr("*", "posexplode(starts) as (place, view_start)")
-        .where("view_start >= arrival")
         .selectExpr("*", "get(starts, place + 1) as view_end")
+        .where("view_start >= arrival")
+        .where(f"view_end is null or block between view_start - {trailing.BLOCK_DAYS + LOOK_BACK_DAYS} and view_end")
     )

@@ -16,6 +16,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Product series compress so well that a small shuffle can still hold a lot of work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Products far outnumber the slots of the first-level hash map, so looking there first is wasted.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every Column operation takes longer than planning a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -25,6 +25,8 @@ class _Day(NamedTuple):
     date_key: dt.date
     date_ord: int
     week_ord: int
+    year: int
+    week_desc: str
 
 
 class Calendar:
@@ -106,13 +108,17 @@ class Calendar:
             f"{start.week_ord} + int(({weekday} + {elapsed}) div {DAYS_PER_WEEK}) as week_ord",
         )
 
-    def labels(self, ordinal: str) -> DataFrame:
-        """One row per day or week with the columns that name it in a report; a week takes its earliest day's."""
-        if ordinal == "date_ord":
-            return self.frame.select("year", "calendar_date", "date_ord")
-        starts = {day.week_ord: str(day.date_ord) for day in reversed(self._days)}
-        is_start = f"date_ord in ({', '.join(starts.values()) or 'null'})"
-        return self.frame.where(is_start).select("year", "week_desc", "week_ord")
+    def with_labels(self, rows: DataFrame, ordinal: str, span: Span) -> DataFrame:
+        """Name the days or weeks of rows whose ``ordinal`` lies in ``span``; drop those that the calendar lacks.
+
+        A day gets ``year`` and ``calendar_date``. A week gets the ``year`` and ``week_desc`` of its earliest day.
+        """
+        labels = ["year", "calendar_date" if ordinal == "date_ord" else "week_desc"]
+        earliest = {getattr(day, ordinal): day for day in reversed(self._days_in(ordinal, span))}
+        if len(span) == 1 and earliest:
+            return rows.withColumns({label: F.lit(getattr(earliest[span.first], label)) for label in labels})
+        chosen = ", ".join(str(day.date_ord) for day in earliest.values()) or "null"
+        return rows.join(F.broadcast(self.frame.where(f"date_ord in ({chosen})").select(ordinal, *labels)), ordinal)
 
     def _days_in(self, ordinal: str, span: Span) -> list[_Day]:
         return [day for day in self._days if getattr(day, ordinal) in span]

@@ -29,22 +29,25 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The fields are null unless it is ``ok``.
     """
     text = F.col("line_text")
-    raw_fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    body = lines.where(F.col("line_no") != HEADER_LINE)
-    split = computed_once(body, raw_fields=F.when(text.rlike(_LINE), raw_fields))
-
-    date_text, mfr_name, part_number, count_text = (_unquoted(F.get("raw_fields", at)) for at in range(len(FIELDS)))
-    date_key = F.when(date_text.rlike(_DATE), date_text.try_cast("date"))
-    clicks = F.when(count_text.rlike(_COUNT), count_text.try_cast("bigint"))
+    with_quotes = F.when(text.rlike(_LINE), F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1))
+    raw_fields = F.when(text.contains('"'), with_quotes).otherwise(F.split(text, ","))
+    split = computed_once(lines.where(F.col("line_no") != HEADER_LINE), raw_fields=raw_fields)
+    texts = computed_once(split, **{name: _unquoted(F.get("raw_fields", at)) for at, name in enumerate(FIELDS)})
+    date_text, count_text = F.col("date_key"), F.col("clicks")
+    typed = computed_once(
+        texts,
+        date=F.when(date_text.rlike(_DATE), date_text.try_cast("date")),
+        count=F.when(count_text.rlike(_COUNT), count_text.try_cast("bigint")),
+    )
     status = (
-        F.when(F.col("raw_fields").isNull(), "bad_fields")
-        .when(date_key.isNull(), "bad_date")
-        .when(count_text.isNotNull() & clicks.isNull(), "bad_clicks")
+        F.when(~F.size("raw_fields").eqNullSafe(len(FIELDS)), "bad_fields")
+        .when(F.col("date").isNull(), "bad_date")
+        .when(count_text.isNotNull() & F.col("count").isNull(), "bad_clicks")
         .otherwise(OK)
     )
-    values = zip(FIELDS, (date_key, mfr_name, part_number, clicks), strict=True)
-    typed = {name: F.when(F.col("status") == OK, value) for name, value in values}
-    return split.withColumn("status", status).withColumns(typed).drop("raw_fields")
+    values = zip(FIELDS, ("date", "mfr_name", "part_number", "count"), strict=True)
+    accepted = {name: F.when(F.col("status") == OK, F.col(value)) for name, value in values}
+    return typed.withColumn("status", status).withColumns(accepted).drop("raw_fields", "date", "count")
 
 
 def _unquoted(field: Column) -> Column:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partpulse.functions.names import is_reportable
-from partpulse.functions.statistics import with_baseline
 from partpulse.functions.times import utc_date
 from partpulse.operators import series
 from partpulse.operators.ordering import Ordering
@@ -64,7 +63,7 @@ def trending_thresholds(warehouse: Warehouse, week: int) -> DataFrame:
     rows = series.build(warehouse.reportable_facts, Span.at(week + 1), TRENDING.history)
     regular = rows.where(series.active_weeks(TRENDING.history) >= MIN_REGULAR_WEEKS)
     threshold = F.col("historic_mean") + F.col("historic_stdev")
-    return with_baseline(regular, series.values(TRENDING.history)).select(*PAIR, threshold.alias("threshold")).dropna()
+    return series.with_baseline(regular, TRENDING.history).select(*PAIR, threshold.alias("threshold")).dropna()
 
 
 def crossings(clicks: DataFrame, thresholds: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def stream_weekly_reports(
 
     def store(changed_series: DataFrame, _: int) -> None:
         reports = weekly_reports_of_series(series.per_as_of_week(changed_series, weeks, as_of))
-        rows = checkpointed(conform(labelled(reports, calendar, WEEK), oversized.schema))
+        rows = checkpointed(conform(labelled(reports, calendar, WEEK, as_of), oversized.schema))
         outdated = changed_series.select(each_report(), F.lit(week).alias("week_ord"), *PAIR)
         publishable = fits(combined_schema(WEEK))
         tables.merge(rows.where(publishable), outdated)

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
@@ -94,6 +95,12 @@ def frame_of(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> Data
     return spark.createDataFrame(_table_of(columns, rows))
 
 
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 class Stopped(Exception):
     """Stands for the loss of the process that runs a job."""
 
