@@ -14,16 +14,9 @@ from partpulse.functions.columns import computed_once, one_row_each, record
 from partpulse.functions.statistics import poisson_at_least
 from partpulse.operators import series
 from partpulse.operators.ordering import Ordering
-from partpulse.periods import (
-    BACKTEST_WEEKS,
-    HALF_YEAR_AND_NEXT_FOUR_WEEKS,
-    NEXT_FOUR_WEEKS,
-    REPORT_WEEK,
-    REPORT_WEEKS,
-    Span,
-)
+from partpulse.periods import BACKTEST_WEEKS, NEXT_FOUR_WEEKS, REPORT_WEEK, REPORT_WEEKS, Span
 from partpulse.plans.reports import weekly_reports, weekly_reports_of_series
-from partpulse.plans.rules import RULES, TRENDING, margin, shift_held
+from partpulse.plans.rules import RULES, TRENDING, margin, shift_held, weeks_read
 from partpulse.sources.schemas import PAIR
 from partpulse.sources.warehouse import Warehouse
 
@@ -36,7 +29,7 @@ def trend_follow_through(spark: SparkSession, source: str, weeks: Span = BACKTES
     """A backtest by report and confidence: how often the reported shift held over the next four weeks."""
     warehouse = Warehouse(spark, source)
     return (
-        weekly_reports(warehouse.facts, warehouse.calendar, weeks, offsets=HALF_YEAR_AND_NEXT_FOUR_WEEKS)
+        weekly_reports(warehouse.facts, warehouse.calendar, weeks, also_see=NEXT_FOUR_WEEKS)
         .groupBy("report", "confidence")
         .agg(
             F.count("*").alias("listed_rows"),
@@ -57,8 +50,7 @@ def rule_parameter_sweep(
     """The size of the weekly reports under other history lengths and deviation multiples, from one scan."""
     settings = list(product(RULES, lookbacks))
     rules = [replace(rule, history=Span(-lookback, rule.history.last)) for rule, lookback in settings]
-    offsets = Span(min(min(rule.history.first, rule.recent.first) for rule in rules), -1)
-    rows = series.build(Warehouse(spark, source).named_facts, weeks, offsets)
+    rows = series.build(Warehouse(spark, source).named_facts, weeks, weeks_read(rules))
     # Whatever a larger multiple lists, the smallest lists too.
     tests = (record(multiplier=F.lit(multiple), passes=margin(multiple) > 0) for multiple in multipliers)
     keys = ["report", "lookback", "multiplier"]
@@ -91,7 +83,7 @@ def trending_significance(spark: SparkSession, source: str, week: int = REPORT_W
     history, last_week = TRENDING.history.shift(week), TRENDING.recent.shift(week)
     clicked = (
         Warehouse(spark, source)
-        .reportable_facts(Span(history.first, last_week.last))
+        .reportable_facts(Span.covering(history, last_week))
         .groupBy(*PAIR)
         .agg(
             (series.clicks_in(history) / len(history)).alias("expected_clicks"),

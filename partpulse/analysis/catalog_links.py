@@ -55,7 +55,7 @@ def replacement_chain_demand(spark: SparkSession, source: str, week: int = REPOR
     catalog = warehouse.read(CATALOG)
     earlier, recent = FOUR_WEEKS_BEFORE.shift(week), LAST_FOUR_WEEKS.shift(week)
     demand = (
-        warehouse.reportable_facts(Span(earlier.first, recent.last))
+        warehouse.reportable_facts(Span.covering(earlier, recent))
         .groupBy(*PAIR)
         .agg(series.clicks_in(earlier).alias("own_earlier"), series.clicks_in(recent).alias("own_recent"))
         .join(current_entries(catalog), list(PAIR))

@@ -41,9 +41,9 @@ def year_over_year_check(spark: SparkSession, source: str, week: int = REPORT_WE
         return F.when(rule.applies & (series.valued_weeks(offsets) > 0), series.total(offsets))
 
     warehouse = Warehouse(spark, source)
-    offsets = Span(LAST_FOUR_WEEKS.first - WEEKS_PER_YEAR, LAST_FOUR_WEEKS.last)
+    last_year = LAST_FOUR_WEEKS.shift(-WEEKS_PER_YEAR)
     return (
-        weekly_reports(warehouse.facts, warehouse.calendar, Span.at(week), offsets=offsets)
+        weekly_reports(warehouse.facts, warehouse.calendar, Span.at(week), also_see=last_year)
         .select("report", *PAIR, "recent_clicks", F.coalesce(*map(year_ago, RULES)).alias("year_ago_clicks"))
         .withColumn("year_ratio", F.try_divide("recent_clicks", "year_ago_clicks"))
     )

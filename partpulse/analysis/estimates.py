@@ -37,11 +37,13 @@ def approx_active_products(spark: SparkSession, source: str, weeks: Span = REPOR
     seen_from = F.sequence(
         F.greatest(week - HALF_YEAR.last, F.lit(weeks.first)), F.least(week - HALF_YEAR.first, F.lit(weeks.last))
     )
+    # A sketch's estimate can depend on the order in which it was filled; that of a union of two does not.
+    estimate = F.hll_sketch_estimate(F.hll_union("pairs", "pairs"))
     return (
         with_market.withColumn("week_ord", F.explode(seen_from))
         .groupBy("week_ord", "mfr_name")
         .agg(*merged)
-        .select("week_ord", "mfr_name", "fact_rows", F.hll_sketch_estimate("pairs").alias("approx_pairs"))
+        .select("week_ord", "mfr_name", "fact_rows", estimate.alias("approx_pairs"))
     )
 
 
@@ -82,6 +84,7 @@ def sampled_report_sizes(
     sample = Table(output_folder(spark, output) / SAMPLE_TABLE, SCHEMAS[FACTS])
     sample.replace(warehouse.facts.where(F.pmod(F.xxhash64(*PAIR), one_in) == 0))
     keys = ["date_ord", "report"]
-    counts = daily_reports(sample.read(), warehouse.calendar, days).groupBy(*keys).agg(F.count("*").alias("sample_rows"))
+    reports = daily_reports(sample.read(), warehouse.calendar, days)
+    counts = reports.groupBy(*keys).agg(F.count("*").alias("sample_rows"))
     every_day = days_and_reports(warehouse.calendar, days).join(counts, keys, "left").fillna(0)
     return every_day.select(*keys, "sample_rows", (F.col("sample_rows") * one_in).alias("estimated_rows"))

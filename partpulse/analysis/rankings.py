@@ -76,7 +76,7 @@ def mfr_change_drivers(spark: SparkSession, source: str, week: int = REPORT_WEEK
     earlier, recent = FOUR_WEEKS_BEFORE.shift(week), LAST_FOUR_WEEKS.shift(week)
     changes = (
         Warehouse(spark, source)
-        .reportable_facts(Span(earlier.first, recent.last))
+        .reportable_facts(Span.covering(earlier, recent))
         .groupBy(*PAIR)
         .agg(series.clicks_in(earlier).alias("earlier_clicks"), series.clicks_in(recent).alias("recent_clicks"))
         .withColumn("click_change", F.col("recent_clicks") - F.col("earlier_clicks"))

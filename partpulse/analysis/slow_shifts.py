@@ -54,7 +54,7 @@ def cumulative_decline_alarms(spark: SparkSession, source: str, weeks: Span = RE
     This is a one-sided CUSUM chart: half a deviation is forgiven each week, and an alarm restarts the score.
     """
     baseline = HALF_YEAR.shift(weeks.first)
-    products = _regular_series(Warehouse(spark, source), Span(baseline.first, weeks.last), regular_in=baseline)
+    products = _regular_series(Warehouse(spark, source), Span.covering(baseline, weeks), regular_in=baseline)
     stdev = F.col("historic_stdev")
     followed = computed_once(
         with_baseline(products, F.slice("weekly_clicks", 1, len(baseline))).where(stdev > 0),

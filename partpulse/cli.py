@@ -32,7 +32,7 @@ def date(text: str) -> dt.date:
 
 _FORMATS = {Span: {"type": span, "metavar": "FIRST..LAST"}, dt.date: {"type": date, "metavar": "YYYY-MM-DD"}}
 _HELP = {
-    "source": "folder of the input tables",
+    "source": "folder of the input tables, or catalog:NAMESPACE",
     "output": "folder of the tables that the job maintains",
     "poll_seconds": "keep running, and look for new files this often",
 }

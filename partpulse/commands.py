@@ -1,4 +1,4 @@
-"""Everything that can be run by name. Each function takes a session and the folder of the input tables first."""
+"""Everything that can be run by name. Each function takes a session and the source of the input tables first."""
 
 from __future__ import annotations
 

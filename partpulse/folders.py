@@ -24,6 +24,11 @@ class Folder:
         files, path = self._resolve()
         return files.exists(path)
 
+    def is_file(self) -> bool:
+        """Whether the path turns out to name a single file."""
+        files, path = self._resolve()
+        return files.isFile(path)
+
     def names(self) -> list[str]:
         """The names of the files and folders directly inside."""
         files, path = self._resolve()

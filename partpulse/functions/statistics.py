@@ -43,6 +43,16 @@ def moments_of(history: str) -> dict[str, Column]:
     }
 
 
+def with_rough_figures(moments: DataFrame) -> DataFrame:
+    """Add ``rough_mean`` and ``rough_stdev`` as cheap doubles. The deviation is null where ``squares`` is."""
+    spread = "valued_weeks * bigint(squares) - try_multiply(total, total)"
+    return computed_once(
+        moments,
+        rough_mean=F.expr("try_divide(total, valued_weeks)"),
+        rough_stdev=F.expr(f"try_divide(sqrt({spread}), valued_weeks)"),
+    )
+
+
 def with_mean_and_stdev(moments: DataFrame) -> DataFrame:
     """Add ``historic_mean`` and ``historic_stdev`` to a ``history`` with moments; both are null if it is empty."""
     roots = moments.selectExpr(

@@ -11,10 +11,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from partpulse.folders import Folder
 from partpulse.periods import REPORT_DAYS, REPORT_WEEKS, Span
 from partpulse.plans.layouts import DAY, WEEK, Grain
 from partpulse.plans.reports import labelled_reports
-from partpulse.sinks.folders import Folder
 from partpulse.sinks.report_tables import ReportTables
 from partpulse.sinks.scratch import output_folder
 from partpulse.sources.warehouse import Warehouse

@@ -9,12 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partpulse.folders import Folder
 from partpulse.functions.names import is_reportable
 from partpulse.functions.times import REPORT_HOUR, utc_instant
 from partpulse.periods import LOOK_BACK_DAYS, NIGHTLY_RUN_DATES, Span, utc_today
 from partpulse.plans.layouts import DAY
 from partpulse.plans.reports import labelled_reports
-from partpulse.sinks.folders import Folder
 from partpulse.sinks.report_tables import ReportTables
 from partpulse.sinks.scratch import output_folder
 from partpulse.sinks.tables import Table

@@ -6,10 +6,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from partpulse.folders import Folder
 from partpulse.periods import CLICK_LOG_REPORT_DATE, REPORT_DATE, Span, utc_today
 from partpulse.plans.layouts import DAY
 from partpulse.plans.reports import labelled_reports
-from partpulse.sinks.folders import Folder
 from partpulse.sinks.report_tables import ReportTables
 from partpulse.sinks.scratch import output_folder
 from partpulse.sinks.tables import Table

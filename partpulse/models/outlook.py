@@ -15,7 +15,6 @@ from partpulse.operators import series
 from partpulse.periods import (
     EARLY_WARNING_WEEK,
     HALF_YEAR,
-    HALF_YEAR_AND_NEXT_FOUR_WEEKS,
     LAST_FOUR_WEEKS,
     NEXT_FOUR_WEEKS,
     PERSISTENCE_WEEKS,
@@ -74,7 +73,7 @@ def trend_persistence_model(
     warehouse = Warehouse(spark, source)
     training = _training_weeks(weeks.first, training_weeks)
     trending = weekly_reports(
-        warehouse.facts, warehouse.calendar, Span(training.first, weeks.last), [TRENDING], HALF_YEAR_AND_NEXT_FOUR_WEEKS
+        warehouse.facts, warehouse.calendar, Span.covering(training, weeks), [TRENDING], also_see=NEXT_FOUR_WEEKS
     )
     scored = _with_probability(trending.withColumn("persisted", shift_held()), "persisted", training, weeks)
     return scored.select("week_ord", *PAIR, "persisted", "probability")

@@ -77,7 +77,8 @@ def _search_blocks(batches: Iterator[pa.RecordBatch], count: int, block_rows: in
         rows = np.arange(len(ids))
         for _ in range(min(count, len(ids) - 1)):
             best = similarity.argmax(axis=1)
-            yield pa.record_batch({"id": ids, "neighbour_id": ids[best], "similarity": similarity[rows, best].clip(-1, 1)})
+            cosine = similarity[rows, best].clip(-1, 1)
+            yield pa.record_batch({"id": ids, "neighbour_id": ids[best], "similarity": cosine})
             similarity[rows, best] = -np.inf
 
 

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from partpulse.session import shuffle_width
 from partpulse.sinks.scratch import checkpointed
 
 
@@ -54,8 +55,9 @@ class Ordering:
         keys = ["block", *self.group]
         per_block = blocks.groupBy(*keys).agg(*subtotals)
         spanning = per_block.select(*keys, *carried, F.count("*").over(self._whole_group).alias("blocks"))
+        one_block_per_task = blocks.repartitionById(shuffle_width(blocks.sparkSession), "block")
         # Only a block's first and last group can reach into another block, which bounds the broadcast.
-        return blocks.join(F.broadcast(spanning.where("blocks > 1").drop("blocks")), keys, "left")
+        return one_block_per_task.join(F.broadcast(spanning.where("blocks > 1").drop("blocks")), keys, "left")
 
     @property
     def _whole_group(self) -> WindowSpec:

@@ -3,8 +3,15 @@
 A series is built by a single hash aggregation of fixed width. Its map-side combine absorbs busy
 products, and no later step joins, sorts or scans the facts again, however many as-of weeks there are.
 
-``build`` gives one row per key and as-of ``week_ord``. Read such a row through the functions in the
-second half of this module, which take weeks as offsets from the as-of week.
+``build`` gives one row per key and as-of ``week_ord``. Read such a row through the functions in the last
+part of this module, which take weeks as offsets from the as-of week. These are the columns behind them,
+for a product with 5 clicks, no facts, only null clicks and 2 clicks in the four weeks before its as-of week:
+
+    week_sums    [5, null, null, 2]  the click sum of each week, oldest first
+    week_flags   0b1101              bit i is set if week i has facts
+    week_values  [5, 2]              the sums that are not null
+    value_flags  0b1001              bit i is set if week i has such a sum
+    week_place   4                   the index that the as-of week would have in week_sums
 """
 
 from __future__ import annotations
@@ -25,6 +32,9 @@ from partpulse.sources.schemas import PAIR
 MAX_WEEKS = 63
 
 
+# Building series
+
+
 def build(
     facts_in: Callable[[Span], DataFrame], as_of: Span, offsets: Span = HALF_YEAR, keys: Sequence[str] = PAIR
 ) -> DataFrame:
@@ -70,7 +80,6 @@ def pivot(facts: DataFrame, weeks: Span, keys: Sequence[str] = PAIR, extra: Sequ
 
 def per_as_of_week(collected: DataFrame, weeks: Span, as_of: Span) -> DataFrame:
     """Repeat each series, collected over ``weeks``, for every ``week_ord`` of ``as_of``."""
-    # The nulls are dropped once per series; value_flags tells which weeks the remaining values belong to.
     prepared = computed_once(
         collected,
         week_values=F.expr("array_compact(week_sums)"),
@@ -94,14 +103,17 @@ def per_active_week(collected: DataFrame, weeks: Span) -> DataFrame:
     )
 
 
+# Aggregates over facts
+
+
 def sums_by(period: str, span: Span) -> Column:
-    """An aggregate: the array of click sums for each value of ``period`` in ``span``, null where there is none."""
+    """The array of click sums for each value of ``period`` in ``span``, null where there is none."""
     sums = (f"sum(clicks) filter (where {period} = {value})" for value in span)
     return F.expr(f"array({', '.join(sums)})")
 
 
 def flags_by(period: str, span: Span) -> Column:
-    """An aggregate: an integer whose bit ``i`` tells whether a row has ``period`` equal to ``span.first + i``."""
+    """An integer whose bit ``i`` tells whether a row has ``period`` equal to ``span.first + i``."""
     if len(span) > MAX_WEEKS:
         raise ValueError(f"span {span} is longer than {MAX_WEEKS}")
     in_span = f"{period} between {span.first} and {span.last}"
@@ -109,15 +121,18 @@ def flags_by(period: str, span: Span) -> Column:
 
 
 def clicks_in(weeks: Span) -> Column:
-    """An aggregate: the clicks of the rows whose ``week_ord`` lies in ``weeks``; 0 if there are none."""
+    """The clicks of the rows whose ``week_ord`` lies in ``weeks``; 0 if there are none."""
     return F.zeroifnull(F.sum(F.when(weeks.holds("week_ord"), F.col("clicks"))))
 
 
 def count_periods(period: str, span: Span) -> Column:
-    """An aggregate: the number of different values of ``period`` in a ``span`` of any length."""
+    """The number of different values of ``period`` in a ``span`` of any length."""
     return sum(F.bit_count(flags_by(period, chunk)) for chunk in span.chunks(MAX_WEEKS))
 
 
+# Reading a row of a series
+
+
 def sum_at(offset: int) -> Column:
     """The click sum of one week; null if it has no facts or only null clicks."""
     return F.expr(f"week_sums[week_place + {offset}]")

@@ -28,6 +28,11 @@ class Span:
         """The span of a single ordinal."""
         return cls(ordinal, ordinal)
 
+    @classmethod
+    def covering(cls, *spans: Span) -> Span:
+        """The shortest span that holds all ``spans``."""
+        return cls(min(span.first for span in spans), max(span.last for span in spans))
+
     def __str__(self) -> str:
         return f"{self.first}..{self.last}"
 
@@ -65,7 +70,6 @@ LAST_FOUR_WEEKS = Span(-4, -1)
 FOUR_WEEKS_BEFORE = Span(-8, -5)
 LAST_WEEK = Span.at(-1)
 NEXT_FOUR_WEEKS = Span(0, 3)
-HALF_YEAR_AND_NEXT_FOUR_WEEKS = Span(HALF_YEAR.first, NEXT_FOUR_WEEKS.last)
 # No daily report looks further back than its history and the days of its own week.
 LOOK_BACK_DAYS = DAYS_PER_WEEK * (len(HALF_YEAR) + 1)
 

@@ -6,7 +6,8 @@ A row of evidence belongs to one key, as-of ordinal and ``report``. It holds:
 - ``active_weeks``: the history weeks that have facts
 - ``history``: their non-null click sums, with the moments of ``partpulse.functions.statistics``
 - ``rough_mean`` and ``rough_stdev``: their figures as doubles; the deviation is null for very large sums
-- ``recent_clicks`` and ``recent_periods``: the sum and the number of the non-null recent sums
+- ``bucket_0`` to ``bucket_3``: the click sums of the last four periods, oldest first
+- ``recent_clicks`` and ``recent_periods``: the sum and the number of the non-null ones that the rule looks at
 - ``recent_drop``: the sum of the earliest of the last four periods that has facts, minus that of the latest
 
 It is also still a row of a weekly series (see ``partpulse.operators.series``).
@@ -19,10 +20,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partpulse.functions.columns import computed_once, one_row_each, record, union_all
+from partpulse.functions.columns import one_row_each, record, union_all
+from partpulse.functions.statistics import with_rough_figures
 from partpulse.operators import series, trailing
 from partpulse.periods import DAYS_PER_WEEK, HALF_YEAR, LAST_FOUR_WEEKS, Span
-from partpulse.plans.rules import RULES, Rule
+from partpulse.plans.rules import RULES, Rule, weeks_read
 from partpulse.sources.calendar import Calendar
 from partpulse.sources.schemas import PAIR
 
@@ -47,11 +49,7 @@ def histories(rows: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
         )
         for rule in rules
     )
-    return computed_once(
-        rows.select("*", one_row_each(*per_rule)),
-        rough_mean=F.expr("try_divide(total, valued_weeks)"),
-        rough_stdev=F.expr("try_divide(sqrt(valued_weeks * bigint(squares) - try_multiply(total, total)), valued_weeks)"),
-    )
+    return with_rough_figures(rows.select("*", one_row_each(*per_rule)))
 
 
 def weekly_evidence(rows: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -61,31 +59,30 @@ def weekly_evidence(rows: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame
     return _with_recent(histories(bucketed, rules))
 
 
-def day_buckets(facts: DataFrame, calendar: Calendar, day: int) -> DataFrame:
-    """One row per pair of the dated ``facts``, as of one day: a weekly series plus ``bucket_0`` to ``bucket_3``."""
-    week = Span.at(calendar.week_of(day))
-    weeks = week.reaching(HALF_YEAR)
-    bucketed = facts.selectExpr("*", f"int(floor((date_ord - {day - RECENT_DAYS}) / {DAYS_PER_WEEK})) as bucket")
-    extra = [series.sums_by("bucket", BUCKETS).alias("buckets"), series.flags_by("bucket", BUCKETS).alias("bucket_flags")]
-    rows = series.per_as_of_week(series.collect(bucketed, weeks, extra=extra), weeks, week)
-    return rows.selectExpr("*", f"{day} as date_ord", *(f"buckets[{bucket}] as bucket_{bucket}" for bucket in BUCKETS))
-
-
 def day_evidence(facts: DataFrame, calendar: Calendar, day: int, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Evidence for one as-of day and every pair of the dated ``facts``."""
-    return _with_recent(histories(day_buckets(facts, calendar, day), rules))
+    week = Span.at(calendar.week_of(day))
+    weeks = week.reaching(weeks_read(rules))
+    bucketed = facts.selectExpr("*", f"int(floor((date_ord - {day - RECENT_DAYS}) / {DAYS_PER_WEEK})) as bucket")
+    sums, flags = series.sums_by("bucket", BUCKETS), series.flags_by("bucket", BUCKETS)
+    collected = series.collect(bucketed, weeks, extra=[sums.alias("buckets"), flags.alias("bucket_flags")])
+    rows = series.per_as_of_week(collected, weeks, week).selectExpr(
+        "*", f"{day} as date_ord", *(f"buckets[{bucket}] as bucket_{bucket}" for bucket in BUCKETS)
+    )
+    return _with_recent(histories(rows, rules))
 
 
 def daily_evidence(facts: DataFrame, calendar: Calendar, days: Span, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Evidence for the as-of ``days``, at least for every pair with recent facts."""
+    if weeks_read(rules).first not in HALF_YEAR:
+        raise ValueError("daily reports look back half a year at most")
     if len(days) == 1:
         weeks = _DAILY_OFFSETS.shift(calendar.week_of(days.first))
         return day_evidence(calendar.within(facts, weeks), calendar, days.first, rules)
-    parts = []
-    for chunk in day_chunks(calendar, days):
-        blocks = day_blocks(facts, calendar, chunk, PAIR)
-        parts.append(evidence_of_blocks(blocks, calendar, chunk, PAIR, rules))
-    return union_all(parts)
+    return union_all(
+        evidence_of_blocks(day_blocks(facts, calendar, chunk, PAIR), calendar, chunk, PAIR, rules)
+        for chunk in day_chunks(calendar, days)
+    )
 
 
 def day_chunks(calendar: Calendar, days: Span) -> list[Span]:
@@ -125,18 +122,14 @@ def evidence_of_blocks(
     return _with_recent(bucketed.where(days.holds("date_ord")))
 
 
-def bucket_drop() -> Column:
-    """The sum of the earliest bucket that has facts minus that of the latest; null if either sum is."""
-    cases = [f"when getbit(bucket_flags, {bucket}) = 1 then bucket_{bucket}" for bucket in BUCKETS]
-    return F.expr(f"case {' '.join(cases)} end - case {' '.join(reversed(cases))} end")
-
-
 def _with_recent(bucketed: DataFrame) -> DataFrame:
+    """Add the recent half of the evidence; bit ``n`` of ``bucket_flags`` tells whether ``bucket_n`` has facts."""
     counted = {f"bucket_{n}": f"recent_weeks >= {len(BUCKETS) - n} and bucket_{n} is not null" for n in BUCKETS}
+    if_active = [f"when getbit(bucket_flags, {n}) = 1 then bucket_{n}" for n in BUCKETS]
     return bucketed.withColumns(
         {
             "recent_clicks": F.expr(" + ".join(f"if({counts}, {bucket}, 0)" for bucket, counts in counted.items())),
             "recent_periods": F.expr(" + ".join(f"if({counts}, 1, 0)" for counts in counted.values())),
-            "recent_drop": bucket_drop(),
+            "recent_drop": F.expr(f"case {' '.join(if_active)} end - case {' '.join(reversed(if_active))} end"),
         }
     )

@@ -26,7 +26,11 @@ def weekly_pair_clicks(spark: SparkSession, source: str) -> DataFrame:
         Warehouse(spark, source)
         .reportable_facts()
         .groupBy(*PAIR, "week_ord")
-        .agg(F.sum("clicks").alias("clicks_per_week"), active_days.alias("active_days"), F.count("*").alias("fact_rows"))
+        .agg(
+            F.sum("clicks").alias("clicks_per_week"),
+            active_days.alias("active_days"),
+            F.count("*").alias("fact_rows"),
+        )
     )
 
 

@@ -15,29 +15,30 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partpulse.functions.names import has_pair, is_path_like, is_reportable
+from partpulse.functions.names import has_pair, is_path_like
 from partpulse.operators import series
-from partpulse.periods import HALF_YEAR, REPORT_DATE, REPORT_WEEK, Span
+from partpulse.periods import LAST_WEEK, REPORT_DATE, REPORT_WEEK, Span
 from partpulse.plans.evidence import daily_evidence, weekly_evidence
 from partpulse.plans.layouts import DAY, TRENDING_LAYOUT, UNDERPERFORMING_LAYOUT, WEEK, Grain, Layout, labelled
-from partpulse.plans.rules import RULES, UNDERPERFORMING, Rule, each_report, listed
+from partpulse.plans.rules import RULES, Rule, each_report, listed, weeks_read
 from partpulse.sources.calendar import Calendar
 from partpulse.sources.warehouse import Warehouse
 
 
 def daily_reports(facts: DataFrame, calendar: Calendar, days: Span, rules: Sequence[Rule] = RULES) -> DataFrame:
     """One ``scored`` row per ``report``, as-of ``date_ord`` and listed pair, with figures of unlimited size."""
-    evidence = daily_evidence(facts.where(is_reportable()), calendar, days, rules)
-    return listed(evidence.where(calendar.has("date_ord", days)))
+    evidence = daily_evidence(facts.where(has_pair()), calendar, days, rules).where(calendar.has("date_ord", days))
+    return listed(_drop_path_like(evidence, kept_by={rule.report for rule in rules if rule.daily_keeps_path_like}))
 
 
 def weekly_reports(
-    facts: DataFrame, calendar: Calendar, weeks: Span, rules: Sequence[Rule] = RULES, offsets: Span = HALF_YEAR
+    facts: DataFrame, calendar: Calendar, weeks: Span, rules: Sequence[Rule] = RULES, also_see: Span = LAST_WEEK
 ) -> DataFrame:
     """One ``scored`` row per ``report``, as-of ``week_ord`` and listed pair, with figures of unlimited size.
 
-    Each row is also a row of the pair's weekly series and can look at the weeks at ``offsets``.
+    Each row is also a row of the pair's weekly series, which reaches the offsets ``also_see`` besides the rules' own.
     """
+    offsets = Span.covering(also_see, weeks_read(rules))
     rows = series.build(partial(calendar.within, facts.where(has_pair())), weeks, offsets)
     return weekly_reports_of_series(rows.where(calendar.has("week_ord", weeks)), rules)
 
@@ -45,13 +46,10 @@ def weekly_reports(
 def weekly_reports_of_series(
     rows: DataFrame, rules: Sequence[Rule] = RULES, deviations: Decimal | int = 1
 ) -> DataFrame:
-    """``weekly_reports`` from the weekly series of pairs.
-
-    Of the four reports only the weekly underperforming one keeps path-like manufacturers.
-    """
-    recently_clicked = rows.where(series.valued_weeks(Span(min(rule.recent.first for rule in rules), -1)) > 0)
-    evidence = weekly_evidence(recently_clicked, rules)
-    return listed(evidence.where(UNDERPERFORMING.applies | ~is_path_like()), deviations)
+    """``weekly_reports`` from the weekly series of pairs."""
+    recently_clicked = rows.where(series.valued_weeks(Span.covering(*(rule.recent for rule in rules))) > 0)
+    kept_by = {rule.report for rule in rules if rule.weekly_keeps_path_like}
+    return listed(_drop_path_like(weekly_evidence(recently_clicked, rules), kept_by), deviations)
 
 
 def labelled_reports(
@@ -92,6 +90,10 @@ def trending_week(spark: SparkSession, source: str, week: int = REPORT_WEEK) ->
     return _week_report(Warehouse(spark, source), TRENDING_LAYOUT, week)
 
 
+def _drop_path_like(evidence: DataFrame, kept_by: set[str]) -> DataFrame:
+    return evidence.where(F.col("report").isin(kept_by) | ~is_path_like() if kept_by else ~is_path_like())
+
+
 def _day_report(warehouse: Warehouse, layout: Layout, as_of: dt.date) -> DataFrame:
     day = Span.at(warehouse.calendar.day_of(as_of))
     return layout.own_rows(labelled_reports(warehouse.facts, warehouse.calendar, DAY, day, [layout.rule]), DAY)

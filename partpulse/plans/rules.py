@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -22,12 +23,19 @@ class Rule:
     """The weeks that a report compares, as offsets from the as-of week, and the sign of the shift it looks for.
 
     A daily report replaces the ``recent`` weeks by as many seven-day buckets before the as-of day.
+    Path-like manufacturers are left out of a report unless its flag keeps them.
     """
 
     report: str
     history: Span
     recent: Span
     direction: int
+    daily_keeps_path_like: bool = False
+    weekly_keeps_path_like: bool = False
+
+    def __post_init__(self) -> None:
+        if self.recent.first not in LAST_FOUR_WEEKS or self.recent.last != LAST_WEEK.last or self.history.last >= 0:
+            raise ValueError("a rule compares the last one to four weeks with a history before the as-of week")
 
     @property
     def applies(self) -> Column:
@@ -35,11 +43,18 @@ class Rule:
         return F.expr(f"report = '{self.report}'")
 
 
-UNDERPERFORMING = Rule("underperforming", history=HALF_YEAR, recent=LAST_FOUR_WEEKS, direction=-1)
+UNDERPERFORMING = Rule(
+    "underperforming", history=HALF_YEAR, recent=LAST_FOUR_WEEKS, direction=-1, weekly_keeps_path_like=True
+)
 TRENDING = Rule("trending", history=Span(HALF_YEAR.first, -2), recent=LAST_WEEK, direction=1)
 RULES = (UNDERPERFORMING, TRENDING)
 
 
+def weeks_read(rules: Sequence[Rule]) -> Span:
+    """The offsets that a weekly series must reach to be judged by ``rules``."""
+    return Span.covering(LAST_FOUR_WEEKS, *(rule.history for rule in rules))
+
+
 def each_report() -> Column:
     """A generator that repeats a row for each ``report``."""
     return F.explode(F.lit([rule.report for rule in RULES])).alias("report")

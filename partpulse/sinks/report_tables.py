@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from partpulse.folders import Folder
 from partpulse.functions.columns import conform, union_all
 from partpulse.periods import Span
 from partpulse.plans.layouts import LAYOUTS, Grain, combined_schema
-from partpulse.sinks.folders import Folder
 from partpulse.sinks.scratch import checkpointed
 from partpulse.sinks.tables import PartitionedTable
 from partpulse.sources.schemas import PAIR

@@ -7,8 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from partpulse.folders import Folder
 from partpulse.session import is_local
-from partpulse.sinks.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -7,10 +7,10 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from partpulse.folders import Folder
 from partpulse.functions.columns import column_types, conform
 from partpulse.operators.joins import join_null_safe
 from partpulse.session import shuffle_width, temporary_defaults
-from partpulse.sinks.folders import Folder
 
 
 class Table:
@@ -23,13 +23,13 @@ class Table:
 
     def read(self) -> DataFrame:
         """The stored rows; none if the table was never written."""
-        spark, types = self.folder.spark, column_types(self.schema)
         if not self.folder.exists():
-            return spark.range(0).selectExpr(*(f"cast(null as {kind}) as {name}" for name, kind in types.items()))
+            return self._no_rows()
+        spark = self.folder.spark
         # By default Spark lists the partitions with one task each.
         listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": shuffle_width(spark)}
         with temporary_defaults(spark, listing):
-            return spark.read.schema(self.schema).parquet(self.folder.path).selectExpr(*types)
+            return conform(spark.read.schema(self.schema).parquet(self.folder.path), self.schema)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -39,6 +39,10 @@ class Table:
         """Add ``rows`` to the table."""
         self._writer(rows).mode("append").parquet(self.folder.path)
 
+    def _no_rows(self) -> DataFrame:
+        columns = (f"cast(null as {kind}) as {name}" for name, kind in column_types(self.schema).items())
+        return self.folder.spark.range(0).selectExpr(*columns)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = conform(rows, self.schema).write
         return writer.partitionBy(self.partition_by) if self.partition_by else writer
@@ -58,7 +62,7 @@ class PartitionedTable(Table):
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[object]) -> None:
         """Make ``rows``, which should be cheap to read again, the content of the partitions ``values``."""
-        self.finish_rewrite()
+        self._publish_staged()
         self._overwrite(rows, {str(value) for value in values})
 
     def merge(self, rows: DataFrame, keys: Sequence[str], outdated: DataFrame | None = None) -> None:
@@ -76,17 +80,16 @@ class PartitionedTable(Table):
         Spark removes a partition before it moves the new files in. The new rows are therefore staged
         first, so that after a stop the next write can complete the change and no row is lost.
         """
-        self.finish_rewrite()
+        self._publish_staged()
         values = self._values_in(touching)
-        rows = change(self.read().where(F.col(self.partition_by).cast("string").isin(values)))
-        if values.isdisjoint(self.partitions()):
-            self._overwrite(rows, values)
-            return
-        self._staged.replace(rows)
-        self.folder.write_note("staged_partitions", sorted(values))
-        self.finish_rewrite()
-
-    def finish_rewrite(self) -> None:
+        if values & self.partitions():
+            self._staged.replace(change(self.read().where(F.col(self.partition_by).cast("string").isin(values))))
+            self.folder.write_note("staged_partitions", sorted(values))
+            self._publish_staged()
+        elif values:
+            self._overwrite(change(self._no_rows()), values)
+
+    def _publish_staged(self) -> None:
         """Publish staged rows, if there are any that were not yet published in full."""
         if values := self.folder.read_note("staged_partitions"):
             self._overwrite(self._staged.read(), set(values))
@@ -100,7 +103,7 @@ class PartitionedTable(Table):
             rows = rows.repartitionByRange(shuffle_width(self.folder.spark), self.partition_by, F.hash(*rows.columns))
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
         for value in sorted(emptied):
-            nothing = conform(rows, self.schema).drop(self.partition_by).limit(0)
+            nothing = self._no_rows().drop(self.partition_by)
             nothing.write.mode("overwrite").parquet((self.folder / f"{self.partition_by}={value}").path)
 
     def _values_in(self, rows: DataFrame) -> set[str]:
@@ -122,8 +125,8 @@ class VersionedTable:
 
     def current_version(self) -> int:
         """The number of the last complete version; 0 before the first."""
-        complete = (number for number in reversed(self._numbers()) if self._version(number).folder.read_note("complete"))
-        return next(complete, 0)
+        latest_first = reversed(self._numbers())
+        return next((number for number in latest_first if self._version(number).folder.read_note("complete")), 0)
 
     def read(self) -> DataFrame:
         """The rows of the last complete version."""

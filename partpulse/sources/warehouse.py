@@ -1,35 +1,49 @@
-"""Access to the input tables, each a Parquet file or folder named ``<table>.parquet`` below one root."""
+"""Access to the input tables, as Parquet below one folder or as tables of a Spark catalog."""
 
 from __future__ import annotations
 
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from partpulse.folders import Folder
+from partpulse.functions.columns import column_types, conform
 from partpulse.functions.names import has_pair, is_reportable
 from partpulse.periods import Span
 from partpulse.sources.calendar import Calendar
 from partpulse.sources.schemas import DATES, FACTS, SCHEMAS
 
+CATALOG_PREFIX = "catalog:"
+
 
 class Warehouse:
-    """The input tables below ``root``, which may be on any file system that Spark can read."""
+    """The input tables of a ``source``.
+
+    That is a folder, on any file system that Spark can read, with a file or folder ``<table>.parquet`` for each
+    table. Or it is ``catalog:<namespace>`` for the tables ``<namespace>.<table>`` that the session knows.
+    """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, source: str) -> None:
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        self.source = str(source)
 
     def read(self, table: str) -> DataFrame:
-        """The table, read with its declared schema."""
-        return self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.root}/{table}.parquet")
+        """The table in its declared schema. A column that it lacks is null."""
+        if name := self._catalog_name(table):
+            return self._as_declared(self.spark.read.table(name), table)
+        return self.spark.read.schema(SCHEMAS[table]).parquet(self._folder(table).path)
 
     def stream(self, table: str, files_per_batch: int) -> DataFrame:
         """The table as a stream of its files, those that land later included."""
-        reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-        # Without this option a file is ignored when it is a week older than the newest one.
-        reader = reader.option("maxFileAge", "36500d")
-        # The file source accepts a single file only when the path is a pattern.
-        return reader.parquet(f"{self.root}/{{{table}.parquet}}")
+        # By default a file is ignored when it is a week older than the newest one.
+        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        if name := self._catalog_name(table):
+            return self._as_declared(reader.table(name), table)
+        folder = self._folder(table)
+        # A single file can only be streamed through a pattern, which would hide a folder's partition columns.
+        path = f"{folder.path[:-1]}[{folder.path[-1]}]" if folder.is_file() else folder.path
+        return reader.schema(SCHEMAS[table]).parquet(path)
 
     @cached_property
     def calendar(self) -> Calendar:
@@ -48,3 +62,16 @@ class Warehouse:
     def named_facts(self, weeks: Span) -> DataFrame:
         """Like ``reportable_facts``, but path-like manufacturers stay."""
         return self.calendar.within(self.facts.where(has_pair()), weeks)
+
+    def _folder(self, table: str) -> Folder:
+        return Folder(self.spark, self.source) / f"{table}.parquet"
+
+    def _catalog_name(self, table: str) -> str | None:
+        in_catalog = self.source.startswith(CATALOG_PREFIX)
+        return f"{self.source.removeprefix(CATALOG_PREFIX)}.{table}" if in_catalog else None
+
+    @staticmethod
+    def _as_declared(rows: DataFrame, table: str) -> DataFrame:
+        named = rows.toDF(*map(str.lower, rows.columns))
+        absent = {column: F.lit(None) for column in column_types(SCHEMAS[table]) if column not in named.columns}
+        return conform(named.withColumns(absent), SCHEMAS[table])

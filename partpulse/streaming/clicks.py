@@ -56,7 +56,8 @@ def stream_click_rollup(
     clicks = unique_clicks(Warehouse(spark, source).stream(CLICK_LOG, files_per_batch))
     # A late click is a group of its own, so one stream and one record of seen clicks serve both tables.
     late_click = F.when(is_too_late(), F.struct(*clicks.columns)).alias("late_click")
-    counts = clicks.groupBy(utc_date("clicked_at").alias("date_key"), *PAIR, late_click).agg(F.count("*").alias("clicks"))
+    date_key = utc_date("clicked_at").alias("date_key")
+    counts = clicks.groupBy(date_key, *PAIR, late_click).agg(F.count("*").alias("clicks"))
 
     def store(batch: DataFrame, _: int) -> None:
         facts.merge(batch.where(F.col("late_click").isNull()), DAY_AND_PAIR)

@@ -10,8 +10,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from partpulse.folders import Folder
 from partpulse.session import is_local, shuffle_width, temporary_defaults
-from partpulse.sinks.folders import Folder
 from partpulse.sinks.tables import Table
 
 FILES_PER_BATCH = 1_000

@@ -7,7 +7,8 @@ import random
 
 from tests.support import date_of, fact, instant, weekly_facts
 
-MANUFACTURERS = ["Acme", "acme ", "ACME", "Acne", "", " ", "a/../b", "a./b", 'Q "x", Ltd', "Größe", "電子", "𝒵ed", "ｚed", None]
+LOOKALIKES = ["Acme", "acme ", "ACME", "Acne"]
+MANUFACTURERS = [*LOOKALIKES, "", " ", "a/../b", "a./b", 'Q "x", Ltd', "Größe", "電子", "𝒵ed", "ｚed", None]
 PARTS = ["P1", "p1", " P1", "P11", "P2", "007", "7", " ", "", "µ,1", "𝒫1", "ß1", "line\nbreak", "X" * 300, None]
 OWNERS = {1: None, 2: 1, 3: 2, 4: 99, 5: 7, 7: 8, 8: 9, 9: 7, 10: 10, 11: 4}
 # Hours from the start of a fact's day until it is loaded; a report at 06:00 the next day just misses 30.
@@ -68,7 +69,8 @@ def _facts_of(rng: random.Random, pair: tuple, largest: int) -> list[tuple]:
     for day in range(first, last):
         if rng.random() < density:
             clicks = largest if rng.random() < 0.003 else rng.randint(floor, ceiling)
-            rows.append(fact(date_of(387, day), *pair, None if rng.random() < null_share else clicks, rng.choice(LOAD_HOURS)))
+            clicks = None if rng.random() < null_share else clicks
+            rows.append(fact(date_of(387, day), *pair, clicks, rng.choice(LOAD_HOURS)))
     return rows
 
 
@@ -97,4 +99,6 @@ def _catalog(rng: random.Random, pairs: list[tuple]) -> list[tuple]:
     named = [pair for pair in pairs if None not in pair]
     successors = [None] * 8 + list(range(70))
     categories = ["resistor", "diode", "", "old/../new", None]
-    return [(key, *rng.choice(named), rng.choice(categories), f"item {key}", rng.choice(successors)) for key in range(60)]
+    return [
+        (key, *rng.choice(named), rng.choice(categories), f"item {key}", rng.choice(successors)) for key in range(60)
+    ]

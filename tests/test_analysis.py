@@ -27,6 +27,7 @@ from tests.support import (
     date_of,
     defined_rows,
     duck,
+    fact,
     in_order,
     rows_of,
     write_warehouse,
@@ -44,7 +45,8 @@ def pair_totals(source):
 
 def test_uncatalogued_pairs_find_all_entries_within_one_edit(spark, source):
     def fold(pair):
-        return [name.strip(" ").translate(str.maketrans(string.ascii_lowercase, string.ascii_uppercase)) for name in pair]
+        to_upper = str.maketrans(string.ascii_lowercase, string.ascii_uppercase)
+        return [name.strip(" ").translate(to_upper) for name in pair]
 
     catalog = duck(source).sql("SELECT (mfr_name, part_number), product_id FROM part_catalog").fetchall()
     entries, known = [(fold(pair), key) for pair, key in catalog], dict(catalog)
@@ -95,6 +97,16 @@ def test_active_product_estimates(spark, source):
     assert all(abs(row[3] - len(pairs[row[:2]])) <= max(2, 0.05 * len(pairs[row[:2]])) for row in actual)
 
 
+def test_repeated_and_reordered_facts_do_not_move_an_estimate(spark, tmp_path):
+    facts = [fact(date_of(425 + part % 26), "m", str(part), 1) for part in range(12_000)]
+    once, twice = (
+        rows_of(approx_active_products(spark, write_warehouse(tmp_path / name, mfr_part_aggr=rows)).drop("fact_rows"))
+        for name, rows in (("once", facts), ("twice", facts[::-1] + facts))
+    )
+    assert once == twice
+    assert once[-1][-1] == pytest.approx(12_000, rel=0.05)
+
+
 def test_quantile_estimates(spark, source):
     values = defaultdict(list)
     for (mfr_name, _), sums in brute_force.weekly_sums(source).items():

@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.errors import PySparkException
 
+from partpulse.folders import Folder
 from partpulse.jobs import snapshot
 from partpulse.jobs.backfill import backfill_days, backfill_weeks
 from partpulse.jobs.delivery import mfr_report_export, read_delivery
@@ -18,7 +19,6 @@ from partpulse.jobs.restatement import restate_weekly_reports
 from partpulse.periods import Span
 from partpulse.plans.layouts import DAY, TRENDING_LAYOUT, UNDERPERFORMING_LAYOUT, WEEK
 from partpulse.plans.reports import trending_week, underperforming_week
-from partpulse.sinks.folders import Folder
 from partpulse.sinks.report_tables import ReportTables
 from partpulse.sinks.tables import PartitionedTable, Table
 from tests.support import (
@@ -159,7 +159,8 @@ def test_a_stopped_restatement_ends_equal_to_a_backfill_of_the_corrected_facts(s
     with stopping_at(PartitionedTable, "merge", call=2), pytest.raises(Stopped):
         restate_weekly_reports(spark, source, output, weeks)
     changes = restate_weekly_reports(spark, source, output, weeks)
-    assert rows_of(changes.select("part_number", "change")) == [(name, name) for name in ("added", "changed", "removed")]
+    expected = [(change, change) for change in ("added", "changed", "removed")]
+    assert rows_of(changes.select("part_number", "change")) == expected
     assert restate_weekly_reports(spark, source, output, weeks).isEmpty()
 
     backfill_weeks(spark, write_warehouse(tmp_path / "new", mfr_part_aggr=new_facts), str(tmp_path / "fresh"), weeks)

@@ -88,7 +88,8 @@ def test_models_without_training_rows_fall_back_to_plain_guesses(spark, tmp_path
 
 def test_clusters_are_tight_and_do_not_depend_on_the_order_of_facts(spark, sample, tmp_path):
     rows, regular = rows_of(demand_shape_clusters(spark, sample)), brute_force.regular_series(sample, HALF_YEAR)
-    assert {row[:2]: row[2] for row in rows} == {pair: sum(values) for pair, values in regular.items() if sum(values) > 0}
+    clicked = {pair: sum(values) for pair, values in regular.items() if sum(values) > 0}
+    assert {row[:2]: row[2] for row in rows} == clicked
     shapes, own = np.array([np.divide(regular[row[:2]], row[2]) for row in rows]), np.array([row[3] for row in rows])
     centres = np.array([shapes[own == cluster].mean(axis=0) for cluster in range(8)])
     distances = np.linalg.norm(shapes[:, None] - centres, axis=2)
@@ -116,11 +117,11 @@ def test_neighbours_have_their_true_correlations(spark, awkward_and_large):
 def traffic(tmp_path_factory):
     """A made-up click log: people who click in short visits, one crawler and one visitor who repeats a product."""
     rng, clicks = random.Random(0), []
-    for visitor in [*range(300), *[KEEN_PERSON] * 40, None]:
+    for visitor in [*range(200), *range(100), *[KEEN_PERSON] * 40, None]:
         hour, part = rng.uniform(0, 166), rng.randrange(500)
         for _ in range(rng.randint(1, 7)):
             hour, part = hour + rng.expovariate(40), rng.choice([part, rng.randrange(500), rng.randrange(500)])
-            clicks.append((hour, visitor and visitor % 200 if visitor != KEEN_PERSON else visitor, str(part)))
+            clicks.append((hour, visitor, str(part)))
     clicks += [(step / 2, CRAWLER, str(step)) for step in range(300)]
     clicks += [(9 + step / 3_600, REPEATER, "pushed") for step in range(30)]
     clicks += [(visitor, visitor, "liked") for visitor in range(30)]
@@ -134,7 +135,8 @@ def traffic(tmp_path_factory):
 
 def test_automated_visitors_are_told_from_people_who_click_a_lot(spark, traffic):
     visitors = {row.visitor_id: row for row in automated_traffic_scoring(spark, traffic).collect()}
-    assert {key: row.kind for key, row in visitors.items() if row.is_automated} == {CRAWLER: "crawler", REPEATER: "repeater"}
+    automated = {key: row.kind for key, row in visitors.items() if row.is_automated}
+    assert automated == {CRAWLER: "crawler", REPEATER: "repeater"}
     assert visitors[KEEN_PERSON].clicks > 4 * visitors[REPEATER].clicks
     assert visitors[CRAWLER][1:4] == (300, 300, 150)
 

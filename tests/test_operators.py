@@ -67,13 +67,15 @@ def test_poisson_tails(spark):
 
 @pytest.mark.parametrize("group", [[], ["name"]])
 def test_running_aggregates_equal_plain_windows(spark, rng, group):
-    rows = [(rng.choice(["hot"] * 40 + list("abcxyz")), rng.randint(0, 9), key, rng.randint(-5, 99)) for key in range(500)]
+    names = ["hot"] * 40 + list("abcxyz")
+    rows = [(rng.choice(names), rng.randint(0, 9), key, rng.randint(-5, 99)) for key in range(500)]
     frame = frame_of(spark, "name string, score int, key int, value bigint", rows)
     ordering = Ordering(by=[-F.col("score"), "key"], group=group)
     with temporary_defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         blocks = ordering.in_blocks(frame)
     assert blocks.where("name = 'hot'").select("block").distinct().count() > 2
-    actual = ordering.with_least_from_here(ordering.with_running_sums(blocks, sum=F.col("value")), "least", F.col("value"))
+    summed = ordering.with_running_sums(blocks, sum=F.col("value"))
+    actual = ordering.with_least_from_here(summed, "least", F.col("value"))
 
     whole = Window.partitionBy(*group)
     expected = frame.select(
@@ -96,7 +98,8 @@ def test_group_totals_are_the_same_by_broadcast_and_by_window(spark, rng, larges
 
 
 def test_narrowing_broadcasts_only_what_is_measured_to_be_small(spark):
-    rows, wanted = frame_of(spark, "name string", zip(["a", "b", None])), frame_of(spark, "name string", zip(["a", None]))
+    rows = frame_of(spark, "name string", zip(["a", "b", None]))
+    wanted = frame_of(spark, "name string", zip(["a", None]))
     assert rows_of(narrow_to(rows, wanted)) == [("a",), (None,)]
     assert narrow_to(rows, wanted, max_bytes=10) is rows
 

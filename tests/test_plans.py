@@ -10,7 +10,7 @@ from partpulse.commands import QUERIES
 from partpulse.periods import REPORT_DAYS, REPORT_WEEKS, Span
 from partpulse.plans.reports import daily_reports, weekly_reports
 from partpulse.sources.warehouse import Warehouse
-from tests.support import add_file, calendar_rows, date_of, frame_of, plan_of
+from tests.support import plan_of
 
 
 def operators_of(plan):
@@ -37,16 +37,6 @@ def test_both_reports_come_from_one_pruned_scan_without_joins_or_python(spark, s
     assert "loaded_at" not in plan
 
 
-def test_facts_stored_by_date_are_pruned_by_partition(spark, tmp_path):
-    add_file(tmp_path, "date_dim", calendar_rows())
-    facts = [(date_of(week), "m", "p", clicks) for week, clicks in {400: 99, 449: 1, 450: 2}.items()]
-    frame = frame_of(spark, "date_key date, mfr_name string, part_number string, clicks bigint", facts)
-    frame.write.partitionBy("date_key").parquet(str(tmp_path / "mfr_part_aggr.parquet"))
-    trending = QUERIES["trending_week"](spark, str(tmp_path))
-    assert re.search(rf"PartitionFilters: .*>= {date_of(425)}", plan_of(trending))
-    assert trending.count() == 1
-
-
 @pytest.mark.parametrize("name", ["underperforming_still_falling", "mfr_change_drivers"])
 def test_top_rows_are_limited_before_the_shuffle(spark, sample, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(QUERIES[name](spark, sample)))

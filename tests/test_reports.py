@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -17,6 +18,7 @@ from partpulse.plans.reports import (
     underperforming_week,
     weekly_reports,
 )
+from partpulse.plans.rules import TRENDING, UNDERPERFORMING
 from partpulse.session import temporary_defaults
 from partpulse.sources.calendar import CalendarError
 from partpulse.sources.warehouse import Warehouse
@@ -109,6 +111,14 @@ def test_on_a_monday_daily_reports_equal_weekly_ones_but_for_path_like_names(spa
     assert daily | {("a/../b", "falling"): daily["m", "falling"]} == underperforming
 
 
+def test_a_rule_decides_whether_path_like_names_stay(spark, cases):
+    warehouse = Warehouse(spark, cases)
+    rules = [replace(UNDERPERFORMING, daily_keeps_path_like=True, weekly_keeps_path_like=False), TRENDING]
+    daily = daily_reports(warehouse.facts, warehouse.calendar, Span.at(ordinal_of(MONDAY)), rules)
+    weekly = weekly_reports(warehouse.facts, warehouse.calendar, Span.at(WEEK), rules)
+    assert [rows.where("mfr_name = 'a/../b'").count() for rows in (daily, weekly)] == [1, 0]
+
+
 def test_an_as_of_outside_the_calendar_lists_nothing(spark, cases):
     assert trending_day(spark, cases, dt.date(2040, 1, 1)).isEmpty()
     assert underperforming_week(spark, cases, 9_000).isEmpty()

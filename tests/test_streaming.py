@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from partpulse.commands import QUERIES
-from partpulse.sinks.folders import Folder
+from partpulse.folders import Folder
 from partpulse.streaming import runner
 from partpulse.streaming.alerts import stream_threshold_alerts
 from partpulse.streaming.clicks import stream_click_rollup

@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from partpulse.folders import Folder
 from partpulse.sinks import scratch
-from partpulse.sinks.folders import Folder
 from partpulse.sinks.tables import PartitionedTable, VersionedTable
 from tests.support import Stopped, frame_of, rows_of, stopping_at
 
