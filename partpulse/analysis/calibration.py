@@ -56,7 +56,7 @@ def rule_parameter_sweep(
     keys = ["report", "lookback", "multiplier"]
     counts = (
         weekly_reports_of_series(rows, rules, min(multipliers))
-        .select(*PAIR, "report", "lookback", "confidence_met", one_row_each(*tests))
+        .select(*PAIR, "report", F.abs("history_first").alias("lookback"), "confidence_met", one_row_each(*tests))
         .where("passes")
         .groupBy(*PAIR, *keys)
         .agg(F.count("*").alias("listed_rows"), F.count_if("confidence_met").alias("confident_rows"))

@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partpulse.functions.arrays import array_sum, nulls_as_zeros, twice_median
-from partpulse.functions.columns import computed_once, conform, one_row_each, record
+from partpulse.functions.columns import computed_once, conform
 from partpulse.functions.names import FOLDED_PAIR, with_folded_names
 from partpulse.functions.statistics import clipped, with_baseline
 from partpulse.operators import series
-from partpulse.periods import LAST_FOUR_WEEKS, REPORT_DATE, REPORT_WEEK, REPORT_WEEKS, Span
+from partpulse.periods import REPORT_DATE, REPORT_WEEK, REPORT_WEEKS, Span
 from partpulse.plans.reports import daily_reports, weekly_reports_of_series
-from partpulse.plans.rules import MIN_REGULAR_WEEKS, RULES, TRENDING, is_above_threshold
+from partpulse.plans.rules import MIN_REGULAR_WEEKS, OWN_HISTORY, OWN_RECENT, TRENDING, each_rule, is_above_threshold
 from partpulse.sources.schemas import PAIR
 from partpulse.sources.warehouse import Warehouse
 
@@ -43,19 +43,10 @@ def market_adjusted_reports(spark: SparkSession, source: str, weeks: Span = REPO
     """Both weekly reports on each product's share of all clicks, so a holiday does not flag the whole market."""
     warehouse = Warehouse(spark, source)
     rows = series.slide(lambda span: _market_shares(warehouse.reportable_facts(span), span), weeks)
-    per_rule = (
-        record(
-            report=F.lit(rule.report),
-            direction=F.lit(rule.direction),
-            history=series.values(rule.history),
-            recent=series.values(rule.recent),
-        )
-        for rule in RULES
-    )
     windows = (
-        rows.where(series.valued_weeks(LAST_FOUR_WEEKS) > 0)
-        .select("week_ord", *PAIR, one_row_each(*per_rule))
-        .where((F.size("history") > 0) & (F.size("recent") > 0))
+        rows.select("*", each_rule())
+        .where((series.valued_weeks(OWN_RECENT) > 0) & (series.valued_weeks(OWN_HISTORY) > 0))
+        .withColumns({"history": series.values(OWN_HISTORY), "recent": series.values(OWN_RECENT)})
     )
     mean = F.col("mean_share")
     shift = F.col("direction") * (F.col("recent_share") - mean)

@@ -19,7 +19,7 @@ from partpulse.analysis import (
 from partpulse.jobs import backfill, delivery, fact_tables, nightly, restatement, snapshot
 from partpulse.models import outlook, shapes, traffic
 from partpulse.plans import measures, reports
-from partpulse.quality import agreement, inputs, late_rows
+from partpulse.quality import agreement, inputs, late_rows, repeated_rows
 from partpulse.streaming import alerts, clicks, overrides
 from partpulse.streaming import reports as streamed_reports
 
@@ -48,6 +48,7 @@ QUERIES = _by_name(
     measures.rolling_7d_clicks,
     measures.history_baselines,
     measures.recent_buckets_28d,
+    measures.recent_calendar_weeks,
     measures.pair_scores_day,
     backfill.daily_backfill,
     backfill.weekly_backfill,
@@ -66,6 +67,7 @@ QUERIES = _by_name(
     inputs.daily_volume_monitor,
     inputs.report_range_check,
     late_rows.late_rows_report_drift,
+    repeated_rows.repeated_rows_report_impact,
     blind_spots.silent_pairs,
     blind_spots.new_pairs,
     calibration.trend_follow_through,

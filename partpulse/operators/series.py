@@ -17,11 +17,12 @@ for a product with 5 clicks, no facts, only null clicks and 2 clicks in the four
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partpulse.functions.arrays import array_sum, nulls_as_zeros
+from partpulse.functions.arrays import nulls_as_zeros
 from partpulse.functions.columns import computed_once, union_all
 from partpulse.functions.statistics import EXACT_DOUBLES, moments_of, with_mean_and_stdev
 from partpulse.periods import HALF_YEAR, Span
@@ -32,6 +33,16 @@ from partpulse.sources.schemas import PAIR
 MAX_WEEKS = 63
 
 
+class OffsetColumns(NamedTuple):
+    """The names of two columns that give each row its own first and last offset."""
+
+    first: str
+    last: str
+
+
+Offsets = Span | OffsetColumns
+
+
 # Building series
 
 
@@ -148,52 +159,51 @@ def sums_or_zeros(offsets: Span) -> Column:
     return nulls_as_zeros(sums(offsets))
 
 
-def values(offsets: Span) -> Column:
+def values(offsets: Offsets) -> Column:
     """Like ``sums``, without the nulls."""
     return F.expr(_values(offsets))
 
 
-def total(offsets: Span) -> Column:
+def total(offsets: Offsets) -> Column:
     """The clicks of the weeks together; 0 if there are none."""
-    return array_sum(values(offsets))
+    return F.expr(f"aggregate({_values(offsets)}, 0L, (sum, x) -> sum + x)")
 
 
-def moments(rows: DataFrame, offsets: Span) -> dict[str, Column]:
+def moments(rows: DataFrame, offsets: Offsets) -> dict[str, Column]:
     """For ``rows``, the weeks' non-null sums as a history with its moments (see ``partpulse.functions.statistics``).
 
     Where many as-of weeks share a series, the moments are differences of its running sums.
     """
-    history = values(offsets)
     if "running_totals" not in rows.columns:
-        return {"history": history, **moments_of(_values(offsets))}
-    start, end = _values_before(offsets.first), _values_before(offsets.last + 1)
+        return {"history": values(offsets), **moments_of(_values(offsets))}
+    start, end = _value_bounds(offsets)
     squares = f"if(running_squares[{end}] < {EXACT_DOUBLES}, running_squares[{end}] - running_squares[{start}], null)"
     return {
-        "history": history,
+        "history": values(offsets),
         "valued_weeks": valued_weeks(offsets),
         "total": F.expr(f"running_totals[{end}] - running_totals[{start}]"),
         "squares": F.expr(squares),
     }
 
 
-def with_baseline(rows: DataFrame, offsets: Span) -> DataFrame:
+def with_baseline(rows: DataFrame, offsets: Offsets) -> DataFrame:
     """Add ``historic_mean`` and ``historic_stdev`` of the weeks' non-null sums."""
     return with_mean_and_stdev(computed_once(rows, **moments(rows, offsets)))
 
 
-def valued_weeks(offsets: Span) -> Column:
+def valued_weeks(offsets: Offsets) -> Column:
     """How many of the weeks have a non-null click sum."""
     return F.expr(f"bit_count({_bits('value_flags', offsets)})")
 
 
-def active_weeks(offsets: Span) -> Column:
+def active_weeks(offsets: Offsets) -> Column:
     """How many of the weeks have facts, those with 0 or null clicks included."""
     return F.expr(f"bit_count({_bits('week_flags', offsets)})")
 
 
-def active_flags(offsets: Span) -> Column:
-    """An integer whose bit ``i`` tells whether the ``i``-th of the weeks has facts."""
-    return F.expr(_bits("week_flags", offsets))
+def has_facts_at(offset: int) -> Column:
+    """Whether one week has facts."""
+    return F.expr(f"getbit(week_flags, week_place + {offset}) = 1")
 
 
 def last_active_week(offset: int) -> Column:
@@ -203,23 +213,26 @@ def last_active_week(offset: int) -> Column:
 
 def largest_magnitude() -> Column:
     """The greatest absolute click sum in the whole series. A filter on it runs once per key."""
-    return F.expr("greatest(array_max(week_sums), -array_min(week_sums))")
+    return F.expr("greatest(array_max(week_values), -array_min(week_values))")
 
 
-def _bits(flags: str, offsets: Span) -> str:
-    return f"(shiftright({flags}, week_place + {offsets.first}) & {2 ** len(offsets) - 1})"
+def _bits_before(flags: str, offset: int | str) -> str:
+    return f"({flags} & ~shiftleft(-1L, week_place + {offset}))"
 
 
-def _bits_before(flags: str, offset: int) -> str:
-    return f"({flags} & ~shiftleft(-1L, week_place + {offset}))"
+def _bits(flags: str, offsets: Offsets) -> str:
+    through_last = _bits_before(flags, f"{offsets.last} + 1")
+    return f"shiftright({through_last}, week_place + {offsets.first})"
 
 
-def _values(offsets: Span) -> str:
-    return f"slice(week_values, {_values_before(offsets.first)} + 1, bit_count({_bits('value_flags', offsets)}))"
+def _value_bounds(offsets: Offsets) -> list[str]:
+    """Where the weeks' values start and end in ``week_values``."""
+    return [f"bit_count({_bits_before('value_flags', edge)})" for edge in (offsets.first, f"{offsets.last} + 1")]
 
 
-def _values_before(offset: int) -> str:
-    return f"bit_count({_bits_before('value_flags', offset)})"
+def _values(offsets: Offsets) -> str:
+    start, end = _value_bounds(offsets)
+    return f"slice(week_values, {start} + 1, {end} - {start})"
 
 
 def _running_sums(term: str) -> Column:

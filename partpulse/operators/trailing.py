@@ -71,17 +71,33 @@ def collect(block_rows: DataFrame, days: Span, keys: Sequence[str]) -> DataFrame
         f"transform({starts}, block -> coalesce(found[block].day_flags, 0)) as day_flags",
     )
     week_ends = f"sequence({_OVERLAP}, {len(days) - 1}, {DAYS_PER_WEEK})"
-    week_flags = f"aggregate(reverse({week_ends}), 0L, (flags, day) -> shiftleft(flags, 1) | {_has_facts('day')})"
+    has_facts = _any_of_seven(f"day_flags[day div {BLOCK_DAYS}]", f"day % {BLOCK_DAYS}")
+    week_flags = f"aggregate(reverse({week_ends}), 0L, (flags, day) -> shiftleft(flags, 1) | bigint({has_facts}))"
     return computed_once(
         joined, week_sums=F.expr(f"transform({week_ends}, day -> day_sums[day])"), week_flags=F.expr(week_flags)
     )
 
 
-def active_flags(last_days: Sequence[str]) -> Column:
-    """On a collected row: bit ``i`` tells whether the seven days ending at place ``last_days[i]`` have facts."""
-    return F.expr(" | ".join(f"shiftleft({_has_facts(day)}, {bit})" for bit, day in enumerate(last_days)))
+def keep_days(collected: DataFrame, start: str, length: int) -> DataFrame:
+    """Cut collected rows down to ``length`` days, at most a block, from the place that the SQL ``start`` gives."""
+    block, within = f"({start}) div {BLOCK_DAYS}", f"({start}) % {BLOCK_DAYS}"
+    next_block = f"shiftleft(coalesce(get(day_flags, int({block}) + 1), 0), {BLOCK_DAYS} - {within})"
+    return computed_once(
+        collected,
+        kept_sums=F.expr(f"slice(day_sums, {start} + 1, {length})"),
+        kept_flags=F.expr(f"shiftright(day_flags[{block}], {within}) | {next_block}"),
+    )
+
+
+def sum_at(place: str) -> Column:
+    """After ``keep_days``: the clicks of the seven days that end at ``place`` among the kept days."""
+    return F.expr(f"kept_sums[{place}]")
+
+
+def has_facts_at(place: str) -> Column:
+    """After ``keep_days``: whether the seven days that end at ``place`` among the kept days have facts."""
+    return F.expr(_any_of_seven("kept_flags", place))
 
 
-def _has_facts(last_day: str) -> str:
-    flags = f"shiftright(day_flags[({last_day}) div {BLOCK_DAYS}], ({last_day}) % {BLOCK_DAYS})"
-    return f"if(({flags} & {_SEVEN_BITS}) = 0, 0L, 1L)"
+def _any_of_seven(flags: str, place: str) -> str:
+    return f"(shiftright({flags}, {place}) & {_SEVEN_BITS}) != 0"

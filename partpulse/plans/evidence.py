@@ -2,12 +2,13 @@
 
 A row of evidence belongs to one key, as-of ordinal and ``report``. It holds:
 
-- ``direction``, ``lookback`` and ``history_weeks``: the rule's sign, how far back its history starts, and its length
+- the direction and windows of the report's rule (see ``partpulse.plans.rules.each_rule``)
 - ``active_weeks``: the history weeks that have facts
 - ``history``: their non-null click sums, with the moments of ``partpulse.functions.statistics``
 - ``rough_mean`` and ``rough_stdev``: their figures as doubles; the deviation is null for very large sums
 - ``bucket_0`` to ``bucket_3``: the click sums of the last four periods, oldest first
-- ``recent_clicks`` and ``recent_periods``: the sum and the number of the non-null ones that the rule looks at
+- ``active_buckets``: how many of those periods have facts
+- ``recent_clicks`` and ``recent_periods``: the sum and the number of the non-null buckets that the rule looks at
 - ``recent_drop``: the sum of the earliest of the last four periods that has facts, minus that of the latest
 
 It is also still a row of a weekly series (see ``partpulse.operators.series``).
@@ -20,11 +21,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partpulse.functions.columns import one_row_each, record, union_all
+from partpulse.functions.columns import computed_once, union_all
 from partpulse.functions.statistics import with_rough_figures
 from partpulse.operators import series, trailing
 from partpulse.periods import DAYS_PER_WEEK, HALF_YEAR, LAST_FOUR_WEEKS, Span
-from partpulse.plans.rules import RULES, Rule, weeks_read
+from partpulse.plans.rules import OWN_HISTORY, RULES, Rule, each_rule, weeks_read
 from partpulse.sources.calendar import Calendar
 from partpulse.sources.schemas import PAIR
 
@@ -37,26 +38,15 @@ _DAILY_OFFSETS = Span(HALF_YEAR.first, 0)
 
 def histories(rows: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The history half of the evidence: each row of a weekly series, once per rule."""
-    per_rule = (
-        record(
-            report=F.lit(rule.report),
-            direction=F.lit(rule.direction),
-            lookback=F.lit(-rule.history.first),
-            history_weeks=F.lit(len(rule.history)),
-            recent_weeks=F.lit(len(rule.recent)),
-            active_weeks=series.active_weeks(rule.history),
-            **series.moments(rows, rule.history),
-        )
-        for rule in rules
-    )
-    return with_rough_figures(rows.select("*", one_row_each(*per_rule)))
+    per_rule = rows.select("*", each_rule(rules))
+    sums = {"active_weeks": series.active_weeks(OWN_HISTORY), **series.moments(rows, OWN_HISTORY)}
+    return with_rough_figures(computed_once(per_rule, **sums))
 
 
 def weekly_evidence(rows: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Evidence for the as-of weeks of a weekly series."""
-    buckets = {f"bucket_{bucket}": series.sum_at(offset) for bucket, offset in enumerate(LAST_FOUR_WEEKS)}
-    bucketed = rows.withColumns(buckets | {"bucket_flags": series.active_flags(LAST_FOUR_WEEKS)})
-    return _with_recent(histories(bucketed, rules))
+    buckets = [(series.sum_at(offset), series.has_facts_at(offset)) for offset in LAST_FOUR_WEEKS]
+    return _with_recent(histories(rows, rules), buckets)
 
 
 def day_evidence(facts: DataFrame, calendar: Calendar, day: int, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -66,10 +56,9 @@ def day_evidence(facts: DataFrame, calendar: Calendar, day: int, rules: Sequence
     bucketed = facts.selectExpr("*", f"int(floor((date_ord - {day - RECENT_DAYS}) / {DAYS_PER_WEEK})) as bucket")
     sums, flags = series.sums_by("bucket", BUCKETS), series.flags_by("bucket", BUCKETS)
     collected = series.collect(bucketed, weeks, extra=[sums.alias("buckets"), flags.alias("bucket_flags")])
-    rows = series.per_as_of_week(collected, weeks, week).selectExpr(
-        "*", f"{day} as date_ord", *(f"buckets[{bucket}] as bucket_{bucket}" for bucket in BUCKETS)
-    )
-    return _with_recent(histories(rows, rules))
+    rows = series.per_as_of_week(collected, weeks, week).withColumn("date_ord", F.lit(day))
+    buckets = [(F.expr(f"buckets[{n}]"), F.expr(f"getbit(bucket_flags, {n}) = 1")) for n in BUCKETS]
+    return _with_recent(histories(rows, rules), buckets)
 
 
 def daily_evidence(facts: DataFrame, calendar: Calendar, days: Span, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -103,33 +92,38 @@ def evidence_of_blocks(
     """Evidence for the as-of ``days`` from their ``day_blocks``; ``week_start`` is the first day of the week."""
     as_of = calendar.weeks_of(days)
     weeks = as_of.reaching(_DAILY_OFFSETS)
-    # The place in day_sums at which bucket 0 of a week's first day ends.
-    oldest_end = f"{DAYS_PER_WEEK} * week_place - {RECENT_DAYS - DAYS_PER_WEEK + 1}"
+    days_read = calendar.days_of(weeks)
     per_week = (
-        series.per_as_of_week(trailing.collect(blocks, calendar.days_of(weeks), keys), weeks, as_of)
+        series.per_as_of_week(trailing.collect(blocks, days_read, keys), weeks, as_of)
         .where(series.active_weeks(Span(LAST_FOUR_WEEKS.first, 0)) > 0)
-        .selectExpr("* except (day_sums)", f"slice(day_sums, {oldest_end} + 1, {RECENT_DAYS}) as recent_sums")
-        .selectExpr("*", f"{calendar.days_of(weeks).first} + {DAYS_PER_WEEK} * week_place as week_start")
+        .selectExpr("*", f"{days_read.first} + {DAYS_PER_WEEK} * week_place as week_start")
     )
+    # The buckets of a week's seven days end on 28 consecutive days; bucket 0 of its first day ends on the first.
+    oldest_end = f"week_start - {RECENT_DAYS} + {DAYS_PER_WEEK - 1}"
+    recent = trailing.keep_days(per_week, start=f"{oldest_end} - {days_read.first}", length=RECENT_DAYS)
     # History changes once a week, so a row is repeated for its seven days only after its moments are known.
-    per_day = histories(per_week, rules).selectExpr("*", f"explode(sequence(0, {DAYS_PER_WEEK - 1})) as weekday")
+    per_day = (
+        histories(recent, rules)
+        .selectExpr("*", f"explode(sequence(0, {DAYS_PER_WEEK - 1})) as weekday")
+        .selectExpr("*", "week_start + weekday as date_ord")
+        .where(days.holds("date_ord"))
+    )
     ends = [f"weekday + {DAYS_PER_WEEK * bucket}" for bucket in BUCKETS]
-    bucketed = per_day.selectExpr(
-        "*",
-        "week_start + weekday as date_ord",
-        *(f"recent_sums[{end}] as bucket_{bucket}" for bucket, end in enumerate(ends)),
-    ).withColumn("bucket_flags", trailing.active_flags([f"{oldest_end} + {end}" for end in ends]))
-    return _with_recent(bucketed.where(days.holds("date_ord")))
-
-
-def _with_recent(bucketed: DataFrame) -> DataFrame:
-    """Add the recent half of the evidence; bit ``n`` of ``bucket_flags`` tells whether ``bucket_n`` has facts."""
-    counted = {f"bucket_{n}": f"recent_weeks >= {len(BUCKETS) - n} and bucket_{n} is not null" for n in BUCKETS}
-    if_active = [f"when getbit(bucket_flags, {n}) = 1 then bucket_{n}" for n in BUCKETS]
-    return bucketed.withColumns(
+    return _with_recent(per_day, [(trailing.sum_at(end), trailing.has_facts_at(end)) for end in ends])
+
+
+def _with_recent(rows: DataFrame, buckets: Sequence[tuple[Column, Column]]) -> DataFrame:
+    """Add the recent half of the evidence, given each bucket's click sum and whether it has facts."""
+    columns = {}
+    for n, (clicks, has_facts) in enumerate(buckets):
+        columns |= {f"bucket_{n}": clicks, f"has_facts_{n}": has_facts}
+    counts = [f"recent_first <= {offset} and bucket_{n} is not null" for n, offset in enumerate(LAST_FOUR_WEEKS)]
+    if_active = [f"when has_facts_{n} then bucket_{n}" for n in BUCKETS]
+    return rows.withColumns(columns).withColumns(
         {
-            "recent_clicks": F.expr(" + ".join(f"if({counts}, {bucket}, 0)" for bucket, counts in counted.items())),
-            "recent_periods": F.expr(" + ".join(f"if({counts}, 1, 0)" for counts in counted.values())),
+            "active_buckets": F.expr(" + ".join(f"int(has_facts_{n})" for n in BUCKETS)),
+            "recent_clicks": F.expr(" + ".join(f"if({counts[n]}, bucket_{n}, 0)" for n in BUCKETS)),
+            "recent_periods": F.expr(" + ".join(f"if({counts[n]}, 1, 0)" for n in BUCKETS)),
             "recent_drop": F.expr(f"case {' '.join(if_active)} end - case {' '.join(reversed(if_active))} end"),
         }
     )

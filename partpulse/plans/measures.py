@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,8 @@ from partpulse.functions.columns import conform
 from partpulse.functions.names import is_reportable
 from partpulse.functions.statistics import rounded_ratio, with_mean_and_stdev
 from partpulse.operators import series, trailing
-from partpulse.periods import REPORT_DATE, REPORT_WEEKS, Span
-from partpulse.plans.evidence import RECENT_DAYS, day_evidence, histories
+from partpulse.periods import LAST_FOUR_WEEKS, REPORT_DATE, REPORT_WEEK, REPORT_WEEKS, Span
+from partpulse.plans.evidence import RECENT_DAYS, day_evidence, histories, weekly_evidence
 from partpulse.plans.rules import UNDERPERFORMING, scored, with_confidence
 from partpulse.sources.schemas import PAIR
 from partpulse.sources.warehouse import Warehouse
@@ -58,15 +59,13 @@ def recent_buckets_28d(spark: SparkSession, source: str, as_of: dt.date = REPORT
     calendar = warehouse.calendar
     day = calendar.day_of(as_of)
     facts = calendar.within(warehouse.facts.where(is_reportable()), Span(day - RECENT_DAYS, day - 1), "date_ord")
-    figures = {
-        "active_buckets": F.bit_count("bucket_flags"),
-        "recent_mean": rounded_ratio("recent_clicks", "recent_periods"),
-    }
-    return conform(
-        day_evidence(facts, calendar, day, [UNDERPERFORMING]).withColumns(figures),
-        "mfr_name string, part_number string, bucket_0 bigint, bucket_1 bigint, bucket_2 bigint, bucket_3 bigint, "
-        "active_buckets int, recent_mean decimal(20,4), recent_drop bigint",
-    )
+    return _bucket_figures(day_evidence(facts, calendar, day, [UNDERPERFORMING]))
+
+
+def recent_calendar_weeks(spark: SparkSession, source: str, week: int = REPORT_WEEK) -> DataFrame:
+    """Every product's last four calendar weeks side by side, oldest first, with their mean and drop."""
+    rows = series.build(Warehouse(spark, source).reportable_facts, Span.at(week), LAST_FOUR_WEEKS)
+    return _bucket_figures(weekly_evidence(rows, [replace(UNDERPERFORMING, history=LAST_FOUR_WEEKS)]))
 
 
 def pair_scores_day(spark: SparkSession, source: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
@@ -81,3 +80,11 @@ def pair_scores_day(spark: SparkSession, source: str, as_of: dt.date = REPORT_DA
     )
     z_score = F.expr("try_divide(double(recent_value - historic_mean), double(historic_stdev))")
     return scored(evidence).select("report", *PAIR, outcome.alias("outcome"), z_score.alias("z_score"))
+
+
+def _bucket_figures(evidence: DataFrame) -> DataFrame:
+    return conform(
+        evidence.withColumn("recent_mean", rounded_ratio("recent_clicks", "recent_periods")),
+        "mfr_name string, part_number string, bucket_0 bigint, bucket_1 bigint, bucket_2 bigint, bucket_3 bigint, "
+        "active_buckets int, recent_mean decimal(20,4), recent_drop bigint",
+    )

@@ -20,7 +20,7 @@ from partpulse.operators import series
 from partpulse.periods import LAST_WEEK, REPORT_DATE, REPORT_WEEK, Span
 from partpulse.plans.evidence import daily_evidence, weekly_evidence
 from partpulse.plans.layouts import DAY, TRENDING_LAYOUT, UNDERPERFORMING_LAYOUT, WEEK, Grain, Layout, labelled
-from partpulse.plans.rules import RULES, Rule, each_report, listed, weeks_read
+from partpulse.plans.rules import RULES, Rule, each_rule, listed, weeks_read
 from partpulse.sources.calendar import Calendar
 from partpulse.sources.warehouse import Warehouse
 
@@ -62,7 +62,8 @@ def labelled_reports(
 
 def days_and_reports(calendar: Calendar, days: Span) -> DataFrame:
     """``date_ord``, ``week_ord`` and ``report`` for every as-of day, to show reports that list nothing."""
-    return calendar.frame.where(days.holds("date_ord")).select("date_ord", "week_ord", each_report())
+    per_rule = calendar.frame.where(days.holds("date_ord")).select("*", each_rule())
+    return per_rule.select("date_ord", "week_ord", "report")
 
 
 def listing_flags() -> list[Column]:

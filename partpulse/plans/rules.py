@@ -49,15 +49,25 @@ UNDERPERFORMING = Rule(
 TRENDING = Rule("trending", history=Span(HALF_YEAR.first, -2), recent=LAST_WEEK, direction=1)
 RULES = (UNDERPERFORMING, TRENDING)
 
+# The windows of a row's own rule, after ``each_rule``.
+OWN_HISTORY = series.OffsetColumns("history_first", "history_last")
+OWN_RECENT = series.OffsetColumns("recent_first", "recent_last")
+
 
 def weeks_read(rules: Sequence[Rule]) -> Span:
     """The offsets that a weekly series must reach to be judged by ``rules``."""
     return Span.covering(LAST_FOUR_WEEKS, *(rule.history for rule in rules))
 
 
-def each_report() -> Column:
-    """A generator that repeats a row for each ``report``."""
-    return F.explode(F.lit([rule.report for rule in RULES])).alias("report")
+def each_rule(rules: Sequence[Rule] = RULES) -> Column:
+    """A generator that repeats a row for each rule, with its ``report``, ``direction`` and windows as columns."""
+    rows = (
+        f"struct('{rule.report}' as report, {rule.direction} as direction, "
+        f"{rule.history.first} as history_first, {rule.history.last} as history_last, "
+        f"{rule.recent.first} as recent_first, {rule.recent.last} as recent_last)"
+        for rule in rules
+    )
+    return F.expr(f"inline(array({', '.join(rows)}))")
 
 
 def is_regular() -> Column:
@@ -69,8 +79,8 @@ def with_confidence(histories: DataFrame) -> DataFrame:
     """Add ``confidence``, the whole percentage of history weeks that have facts, and ``confidence_met``."""
     return histories.selectExpr(
         "*",
-        "int(active_weeks * 100 div history_weeks) as confidence",
-        f"active_weeks * 100 >= {MIN_CONFIDENCE} * history_weeks as confidence_met",
+        "int(active_weeks * 100 div (history_last - history_first + 1)) as confidence",
+        f"confidence >= {MIN_CONFIDENCE} as confidence_met",
     )
 
 

@@ -11,7 +11,7 @@ from partpulse.operators import series
 from partpulse.periods import HALF_YEAR, REPORT_WEEK, Span
 from partpulse.plans.layouts import UNLIMITED, WEEK, combined_schema, labelled
 from partpulse.plans.reports import weekly_reports_of_series
-from partpulse.plans.rules import each_report
+from partpulse.plans.rules import each_rule
 from partpulse.sinks.report_tables import ReportTables
 from partpulse.sinks.scratch import checkpointed, output_folder
 from partpulse.sinks.tables import PartitionedTable
@@ -44,10 +44,10 @@ def stream_weekly_reports(
     def store(changed_series: DataFrame, _: int) -> None:
         reports = weekly_reports_of_series(series.per_as_of_week(changed_series, weeks, as_of))
         rows = checkpointed(conform(labelled(reports, calendar, WEEK, as_of), oversized.schema))
-        outdated = changed_series.select(each_report(), F.lit(week).alias("week_ord"), *PAIR)
+        outdated = changed_series.select(each_rule(), F.lit(week).alias("week_ord"), *PAIR)
         publishable = fits(combined_schema(WEEK))
         tables.merge(rows.where(publishable), outdated)
-        oversized.merge(rows.where(~publishable), outdated.columns, outdated)
+        oversized.merge(rows.where(~publishable), ["report", *tables.keys], outdated)
 
     facts = calendar.within(warehouse.stream(FACTS, files_per_batch).where(has_pair()), weeks)
     run_stream(series.collect(facts, weeks), folder / f"_weekly_reports_{week}", store, poll_seconds)
