@@ -13,7 +13,7 @@ from partpulse.functions.columns import conform, one_row_each, record
 from partpulse.periods import REPORT_DAYS, REPORT_WEEKS, Span
 from partpulse.plans.reports import daily_reports, weekly_reports
 from partpulse.plans.rules import RULES, TRENDING, UNDERPERFORMING
-from partpulse.sources.schemas import PAIR
+from partpulse.sources.schemas import PAIR, PART_FIRST
 from partpulse.sources.warehouse import Warehouse
 
 COOLDOWN_DAYS = 14
@@ -41,7 +41,7 @@ def flagged_in_both_reports(spark: SparkSession, source: str, days: Span = REPOR
 
 def daily_report_changes(spark: SparkSession, source: str, days: Span = REPORT_DAYS) -> DataFrame:
     """A change feed: the products that entered or left each daily report since the day before."""
-    day, in_time = F.col("date_ord"), Window.partitionBy(*PAIR, "report").orderBy("date_ord")
+    day, in_time = F.col("date_ord"), Window.partitionBy(*PART_FIRST, "report").orderBy("date_ord")
     edges = _daily(spark, source, days).select(
         "report",
         *PAIR,
@@ -63,8 +63,8 @@ def alerts_with_cooldown(
         is_suppressed = day < F.try_element_at(alerts, F.lit(-1)) + cooldown_days
         return F.when(is_suppressed, alerts).otherwise(F.concat(alerts, F.array(day)))
 
-    confident = _daily(spark, source, days).where("confidence_met")
-    per_pair = confident.groupBy(*PAIR, "report").agg(F.sort_array(F.collect_list("date_ord")).alias("listed_days"))
+    confident = _daily(spark, source, days).where("confidence_met").groupBy(*PART_FIRST, "report")
+    per_pair = confident.agg(F.sort_array(F.collect_list("date_ord")).alias("listed_days"))
     alert_days = F.aggregate("listed_days", F.array().cast("array<int>"), add_if_due)
     alert_day = F.col("date_ord")
     held_back = F.filter("listed_days", lambda day: (day > alert_day) & (day < alert_day + cooldown_days))
@@ -75,7 +75,7 @@ def alerts_with_cooldown(
 
 def flag_episodes(spark: SparkSession, source: str, weeks: Span = REPORT_WEEKS) -> DataFrame:
     """Unbroken runs of weeks in which a report listed a product, each with its week of greatest margin."""
-    week, in_time = F.col("week_ord"), Window.partitionBy(*PAIR, "report").orderBy("week_ord")
+    week, in_time = F.col("week_ord"), Window.partitionBy(*PART_FIRST, "report").orderBy("week_ord")
     # Week and row number rise together for as long as a run lasts.
     numbered = _weekly(spark, source, weeks).withColumn("episode", week - F.row_number().over(in_time))
     episodes = numbered.groupBy(*PAIR, "report", "episode").agg(

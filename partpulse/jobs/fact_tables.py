@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partpulse.folders import Folder
 from partpulse.functions.columns import union_all
 from partpulse.functions.names import USABLE, verdict
 from partpulse.operators.joins import narrow_to
@@ -66,7 +67,12 @@ def fact_corrections_merge(spark: SparkSession, source: str, output: str | None
     folder, warehouse = output_folder(spark, output), Warehouse(spark, source)
     corrections = warehouse.read(CORRECTIONS)
     Table(folder / BAD_CORRECTIONS_TABLE, SCHEMAS[CORRECTIONS]).replace(corrections.where(~is_valid()).distinct())
-    merged = VersionedTable(folder / MERGED_FACTS_TABLE, f"{DAILY_CLICKS}, origin string, month date", "month")
+    merged = merged_facts(folder)
     rows = corrected_facts(warehouse.facts, winners(corrections))
     merged.publish(rows.withColumn("month", F.trunc("date_key", "month")))
     return merged.read().drop("month")
+
+
+def merged_facts(output: Folder) -> VersionedTable:
+    """The table that ``fact_corrections_merge`` maintains in ``output``; read it through this."""
+    return VersionedTable(output / MERGED_FACTS_TABLE, f"{DAILY_CLICKS}, origin string, month date", "month")

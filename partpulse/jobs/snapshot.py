@@ -58,7 +58,7 @@ def click_log_to_reports(spark: SparkSession, source: str, run_date: dt.date = C
 
 
 def _replace_reports(facts: DataFrame, calendar: Calendar, output: Folder, run_date: dt.date | None) -> ReportTables:
-    day = Span.at(calendar.day_of(run_date or utc_today()))
+    day = calendar.day_of(run_date or utc_today())
     tables = ReportTables(output, DAY)
-    tables.replace(labelled_reports(facts, calendar, DAY, day))
+    tables.reset_to(labelled_reports(facts, calendar, DAY, Span.at(day)), day)
     return tables

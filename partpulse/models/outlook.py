@@ -104,15 +104,15 @@ def _training_weeks(first_predicted: int, count: int) -> Span:
 
 
 def _with_probability(rows: DataFrame, label: str, training: Span, predicted: Span) -> DataFrame:
-    features = _demand_features()
+    features = _demand_features(rows)
     wanted = rows.where(training.holds("week_ord") | predicted.holds("week_ord"))
     examples = checkpointed(wanted.withColumns(features).select("week_ord", *PAIR, label, *features))
     model = fit_logistic(examples.where(training.holds("week_ord")), list(features), label)
     return examples.where(predicted.holds("week_ord")).withColumn("probability", model.probability())
 
 
-def _demand_features() -> dict[str, Column]:
-    """Logarithmic or bounded descriptions of a row of ``histories``."""
+def _demand_features(rows: DataFrame) -> dict[str, Column]:
+    """Logarithmic or bounded descriptions of ``rows`` of ``histories``."""
     mean, stdev = F.zeroifnull("rough_mean"), F.zeroifnull("rough_stdev")
     features = {
         "log_mean": _log(mean),
@@ -123,9 +123,10 @@ def _demand_features() -> dict[str, Column]:
         "weeks_above_mean": F.size(F.filter("history", lambda clicks: clicks > mean)),
     }
     for window in LEVEL_WINDOWS:
-        features[f"level_{-window.first}"] = _log(series.total(window) / len(window))
+        features[f"level_{-window.first}"] = _log(series.moments(rows, window)["total"] / len(window))
     for window in SHIFT_WINDOWS:
-        recent = F.zeroifnull(F.try_divide(series.total(window), series.valued_weeks(window)))
+        moments = series.moments(rows, window)
+        recent = F.zeroifnull(F.try_divide(moments["total"], moments["valued_weeks"]))
         features[f"shift_{len(window)}"] = _bounded((recent - mean) / (stdev + 0.5), MAX_SHIFT)
     return features
 

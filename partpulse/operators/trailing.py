@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from partpulse.functions.columns import computed_once
 from partpulse.periods import DAYS_PER_WEEK, Span
-from partpulse.session import shuffle_width
 
 # With the six days before it, a block fits the bits of one 64-bit integer.
 BLOCK_DAYS = 8 * DAYS_PER_WEEK
@@ -61,9 +60,8 @@ def collect(block_rows: DataFrame, days: Span, keys: Sequence[str]) -> DataFrame
     The row is also a collected weekly series (see ``partpulse.operators.series``), because every
     seventh trailing sum is that of a calendar week.
     """
-    # A fixed width, because the rows are multiplied next, which adaptive execution cannot foresee.
-    by_key = block_rows.repartition(shuffle_width(block_rows.sparkSession), *keys).groupBy(*reversed(keys))
-    found = by_key.agg(F.expr("map_from_entries(collect_list((block, (day_sums, day_flags)))) as found"))
+    by_block = F.expr("map_from_entries(collect_list((block, (day_sums, day_flags))))")
+    found = block_rows.groupBy(*keys).agg(by_block.alias("found"))
     starts, no_sums = f"sequence({days.first}, {days.last}, {BLOCK_DAYS})", f"array_repeat(null, {BLOCK_DAYS})"
     joined = found.selectExpr(
         *keys,

@@ -26,8 +26,9 @@ from partpulse.functions.statistics import with_rough_figures
 from partpulse.operators import series, trailing
 from partpulse.periods import DAYS_PER_WEEK, HALF_YEAR, LAST_FOUR_WEEKS, Span
 from partpulse.plans.rules import OWN_HISTORY, RULES, Rule, each_rule, weeks_read
+from partpulse.session import shuffle_width
 from partpulse.sources.calendar import Calendar
-from partpulse.sources.schemas import PAIR
+from partpulse.sources.schemas import PAIR, PART_FIRST
 
 # The four recent periods, oldest first: calendar weeks, or seven-day buckets that end before the as-of day.
 BUCKETS = Span(0, len(LAST_FOUR_WEEKS) - 1)
@@ -69,7 +70,7 @@ def daily_evidence(facts: DataFrame, calendar: Calendar, days: Span, rules: Sequ
         weeks = _DAILY_OFFSETS.shift(calendar.week_of(days.first))
         return day_evidence(calendar.within(facts, weeks), calendar, days.first, rules)
     return union_all(
-        evidence_of_blocks(day_blocks(facts, calendar, chunk, PAIR), calendar, chunk, PAIR, rules)
+        evidence_of_blocks(day_blocks(facts, calendar, chunk), calendar, chunk, rules)
         for chunk in day_chunks(calendar, days)
     )
 
@@ -80,21 +81,26 @@ def day_chunks(calendar: Calendar, days: Span) -> list[Span]:
     return [Span(max(whole.first, days.first), min(whole.last, days.last)) for whole in map(calendar.days_of, weeks)]
 
 
-def day_blocks(facts: DataFrame, calendar: Calendar, days: Span, keys: Sequence[Column | str]) -> DataFrame:
-    """The trailing sums (see ``partpulse.operators.trailing``) that one of the ``day_chunks`` rests on."""
+def day_blocks(facts: DataFrame, calendar: Calendar, days: Span, extra_keys: Sequence[Column] = ()) -> DataFrame:
+    """The trailing sums (see ``partpulse.operators.trailing``) of pairs that one of the ``day_chunks`` rests on.
+
+    They are partitioned by pair, so that nothing done per pair afterwards needs another shuffle.
+    """
     weeks = calendar.weeks_of(days).reaching(_DAILY_OFFSETS)
-    return trailing.blocks(calendar.within(facts, weeks), calendar.days_of(weeks).first, keys)
+    blocks = trailing.blocks(calendar.within(facts, weeks), calendar.days_of(weeks).first, [*PAIR, *extra_keys])
+    # A fixed width, because the rows are multiplied next, which adaptive execution cannot foresee.
+    return blocks.repartition(shuffle_width(facts.sparkSession), *PAIR)
 
 
 def evidence_of_blocks(
-    blocks: DataFrame, calendar: Calendar, days: Span, keys: Sequence[str], rules: Sequence[Rule] = RULES
+    blocks: DataFrame, calendar: Calendar, days: Span, rules: Sequence[Rule] = RULES, extra_keys: Sequence[str] = ()
 ) -> DataFrame:
     """Evidence for the as-of ``days`` from their ``day_blocks``; ``week_start`` is the first day of the week."""
     as_of = calendar.weeks_of(days)
     weeks = as_of.reaching(_DAILY_OFFSETS)
     days_read = calendar.days_of(weeks)
     per_week = (
-        series.per_as_of_week(trailing.collect(blocks, days_read, keys), weeks, as_of)
+        series.per_as_of_week(trailing.collect(blocks, days_read, [*PART_FIRST, *extra_keys]), weeks, as_of)
         .where(series.active_weeks(Span(LAST_FOUR_WEEKS.first, 0)) > 0)
         .selectExpr("*", f"{days_read.first} + {DAYS_PER_WEEK} * week_place as week_start")
     )

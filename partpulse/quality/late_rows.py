@@ -19,9 +19,8 @@ from partpulse.periods import DAYS_PER_WEEK, LOOK_BACK_DAYS, REPORT_DAYS, Span
 from partpulse.plans.evidence import day_blocks, day_chunks, evidence_of_blocks
 from partpulse.plans.reports import days_and_reports
 from partpulse.plans.rules import UNDERPERFORMING, listed
-from partpulse.session import shuffle_width
 from partpulse.sources.calendar import Calendar
-from partpulse.sources.schemas import PAIR
+from partpulse.sources.schemas import PAIR, PART_FIRST
 from partpulse.sources.warehouse import Warehouse
 
 
@@ -32,16 +31,19 @@ def late_rows_report_drift(spark: SparkSession, source: str, days: Span = REPORT
     rows = union_all(known_and_final_reports(warehouse.facts, calendar, chunk) for chunk in day_chunks(calendar, days))
     drop = F.when(UNDERPERFORMING.applies, F.col("recent_drop")).alias("recent_drop")
     figures = F.struct("historic_mean", "historic_stdev", "confidence", "recent_value", drop)
-    per_pair = rows.groupBy("date_ord", "report", *PAIR).agg(
-        F.max(F.when(F.col("is_known"), figures)).alias("known"),
-        F.max(F.when(F.col("is_final"), figures)).alias("final"),
-    )
-    known, final = F.col("known"), F.col("final")
-    counts = per_pair.groupBy("date_ord", "report").agg(
-        F.count_if(known.isNotNull() & final.isNotNull()).alias("in_both"),
-        F.count_if(final.isNull()).alias("only_known"),
-        F.count_if(known.isNull()).alias("only_final"),
-        F.count_if(known != final).alias("changed"),
+    # A final row is itself the known one, or follows the row of the view that knew the day, or has none.
+    same_listing = Window.partitionBy(*PART_FIRST, "date_ord", "report").orderBy("is_final")
+    as_known = F.when(F.col("is_known") & F.col("is_final"), figures).otherwise(F.lag(figures).over(same_listing))
+    in_both = F.count("differs")
+    counts = (
+        rows.withColumn("differs", as_known != figures)
+        .groupBy("date_ord", "report")
+        .agg(
+            in_both.alias("in_both"),
+            (F.count_if("is_known") - in_both).alias("only_known"),
+            (F.count_if("is_final") - in_both).alias("only_final"),
+            F.count_if("differs").alias("changed"),
+        )
     )
     return days_and_reports(calendar, days).drop("week_ord").join(counts, ["date_ord", "report"], "left").fillna(0)
 
@@ -51,10 +53,10 @@ def known_and_final_reports(facts: DataFrame, calendar: Calendar, days: Span) ->
     delayed = facts.where(is_reportable()).withColumn("delay", F.datediff(first_report_date(), "date_key"))
     # The first as-of day that sees the fact. Facts seen in time all count as there from the start.
     arrival = F.expr(f"if(delay <= 1, {days.first}, least(greatest(date_ord + delay, {days.first}), {days.last + 1}))")
-    arrivals = day_blocks(delayed, calendar, days, [*PAIR, arrival.alias("arrival")])
+    arrivals = day_blocks(delayed, calendar, days, extra_keys=[arrival.alias("arrival")])
 
-    view = [*PAIR, "view_start", "view_end"]
-    evidence = evidence_of_blocks(trailing.add_up(_per_view(arrivals), view), calendar, days, view)
+    view = ["view_start", "view_end"]
+    evidence = evidence_of_blocks(trailing.add_up(_per_view(arrivals), [*PAIR, *view]), calendar, days, extra_keys=view)
     is_final, is_known = F.col("view_end").isNull(), F.col("date_ord") >= F.col("view_start")
     # The first condition is implied by the second, but already applies before a week's history is summed.
     week_in_view = F.expr(f"week_start + {DAYS_PER_WEEK} > view_start and week_start < view_end")
@@ -65,10 +67,9 @@ def known_and_final_reports(facts: DataFrame, calendar: Calendar, days: Span) ->
 
 def _per_view(arrivals: DataFrame) -> DataFrame:
     """Repeat each block for every view that needs it. A view ends before ``view_end``; the final one never does."""
-    by_pair = arrivals.repartition(shuffle_width(arrivals.sparkSession), *PAIR)
-    starts = F.sort_array(F.collect_set("arrival").over(Window.partitionBy(*PAIR)))
+    starts = F.sort_array(F.collect_set("arrival").over(Window.partitionBy(*PART_FIRST)))
     return (
-        by_pair.withColumn("starts", starts)
+        arrivals.withColumn("starts", starts)
         .selectExpr("*", "posexplode(starts) as (place, view_start)")
         .selectExpr("*", "get(starts, place + 1) as view_end")
         .where("view_start >= arrival")

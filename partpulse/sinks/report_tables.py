@@ -34,11 +34,11 @@ class ReportTables:
         rows = conform(both, combined_schema(self.grain))
         return rows.where(ordinals.holds(self.grain.ordinal)) if ordinals else rows
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of both tables."""
+    def reset_to(self, rows: DataFrame, ordinal: int) -> None:
+        """Make the ``rows`` of one as-of day or week the whole content of both tables."""
         checked = self._checked(rows)
         for layout, table in self.tables.items():
-            table.replace(layout.own_rows(checked, self.grain))
+            table.reset_to(layout.own_rows(checked, self.grain), ordinal)
 
     def replace_range(self, rows: DataFrame, ordinals: Span) -> None:
         """Make ``rows`` the content of the given as-of days or weeks, and leave all others alone."""

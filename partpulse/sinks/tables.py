@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -41,7 +41,8 @@ class Table:
 
     def _no_rows(self) -> DataFrame:
         columns = (f"cast(null as {kind}) as {name}" for name, kind in column_types(self.schema).items())
-        return self.folder.spark.range(0).selectExpr(*columns)
+        # The limit lets the optimizer see that there are no rows, and drop any join with them.
+        return self.folder.spark.range(0).selectExpr(*columns).limit(0)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = conform(rows, self.schema).write
@@ -60,10 +61,17 @@ class PartitionedTable(Table):
         prefix = f"{self.partition_by}="
         return {name.removeprefix(prefix) for name in self.folder.names() if name.startswith(prefix)}
 
-    def replace_partitions(self, rows: DataFrame, values: Iterable[object]) -> None:
+    def reset_to(self, rows: DataFrame, value: object) -> None:
+        """Make ``rows``, which all belong to the partition ``value``, the whole content of the table."""
+        self.replace(rows)
+        self._keep_schema(value)
+
+    def replace_partitions(self, rows: DataFrame, values: Collection[object]) -> None:
         """Make ``rows``, which should be cheap to read again, the content of the partitions ``values``."""
         self._publish_staged()
-        self._overwrite(rows, {str(value) for value in values})
+        names = {str(value) for value in values}
+        self._overwrite(rows, names)
+        self._keep_schema(min(names))
 
     def merge(self, rows: DataFrame, keys: Sequence[str], outdated: DataFrame | None = None) -> None:
         """Store ``rows`` in place of the rows with the same ``keys``, or with those of ``outdated`` if given.
@@ -103,8 +111,16 @@ class PartitionedTable(Table):
             rows = rows.repartitionByRange(shuffle_width(self.folder.spark), self.partition_by, F.hash(*rows.columns))
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
         for value in sorted(emptied):
-            nothing = self._no_rows().drop(self.partition_by)
-            nothing.write.mode("overwrite").parquet((self.folder / f"{self.partition_by}={value}").path)
+            self._write_empty(value)
+
+    def _keep_schema(self, value: object) -> None:
+        """Without rows Spark writes no file, and other readers could not tell the table's columns."""
+        if not self.partitions():
+            self._write_empty(value)
+
+    def _write_empty(self, value: object) -> None:
+        partition = self.folder / f"{self.partition_by}={value}"
+        self._no_rows().drop(self.partition_by).write.mode("overwrite").parquet(partition.path)
 
     def _values_in(self, rows: DataFrame) -> set[str]:
         return {value for (value,) in rows.selectExpr(f"string({self.partition_by})").distinct().collect()}

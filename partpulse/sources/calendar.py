@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections import Counter
 from functools import cached_property
 from typing import NamedTuple
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 
 from partpulse.periods import DAYS_PER_WEEK, Span
 
+log = logging.getLogger(__name__)
+
 # About five centuries. The bound is what makes it safe to collect and broadcast the calendar.
 MAX_CALENDAR_DAYS = 200_000
 
@@ -66,8 +69,11 @@ class Calendar:
 
     def day_of(self, date: dt.date) -> int:
         """The ``date_ord`` of ``date``. An unknown date gets one before the calendar, so its reports are empty."""
-        known = (day.date_ord for day in self._days if day.calendar_date == date)
-        return next(known, self.extent("date_ord").first - 1)
+        for day in self._days:
+            if day.calendar_date == date:
+                return day.date_ord
+        log.warning("%s is not in date_dim, so nothing is reported for it", date)
+        return self.extent("date_ord").first - 1
 
     def week_of(self, date_ord: int) -> int:
         """The ``week_ord`` of a day. An unknown day gets one before the calendar."""

@@ -30,4 +30,7 @@ SCHEMAS = {
 # A product is a pair of names; a daily count is keyed by its day and pair.
 PAIR = ("mfr_name", "part_number")
 DAY_AND_PAIR = ("date_key", *PAIR)
+# Where Spark must sort by pair, the more varied name first settles most comparisons at once.
+PART_FIRST = ("part_number", "mfr_name")
+
 DAILY_CLICKS = "date_key date, mfr_name string, part_number string, clicks bigint"

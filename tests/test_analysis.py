@@ -85,6 +85,12 @@ def test_significance(spark, source):
     assert len({row[-2:] for row in actual}) == len({row[-2] for row in actual})
 
 
+def test_significance_stays_a_probability_for_huge_counts(spark, awkward_and_large):
+    rows = rows_of(trending_significance(spark, awkward_and_large))
+    assert max(row[3] for row in rows) > 10**10
+    assert all(1e-9 <= p_value <= q_value <= 1 for *_, p_value, q_value in rows)
+
+
 def test_active_product_estimates(spark, source):
     pairs, fact_rows = defaultdict(set), Counter()
     for mfr_name, part_number, week, _, _, count in defined_rows(source, "weekly_pair_clicks"):

@@ -50,7 +50,9 @@ def test_a_snapshot_replaces_everything_and_defaults_to_today(spark, tmp_path, o
     snapshot.rebuild_daily_reports(spark, source, output)
     assert [row[2] for row in stored(spark, output, DAY)] == [date_of(430, 1)]
     snapshot.rebuild_daily_reports(spark, source, output, dt.date(2040, 1, 1))
-    assert stored(spark, output, DAY) == []
+    for layout in (UNDERPERFORMING_LAYOUT, TRENDING_LAYOUT):
+        plain = spark.read.parquet(f"{output}/{layout.table_name(DAY)}")
+        assert (plain.count(), len(plain.columns)) == (0, 11)
 
 
 def test_an_overflow_leaves_the_last_snapshot_in_place(spark, tmp_path, output):
