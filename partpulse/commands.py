@@ -35,6 +35,7 @@ JOBS = _by_name(
     backfill.backfill_days,
     backfill.backfill_weeks,
     nightly.run_night,
+    restatement.restate_daily_reports,
     restatement.restate_weekly_reports,
 )
 

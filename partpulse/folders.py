@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Any
 
@@ -29,10 +30,10 @@ class Folder:
         files, path = self._resolve()
         return files.isFile(path)
 
-    def names(self) -> list[str]:
-        """The names of the files and folders directly inside."""
-        files, path = self._resolve()
-        return sorted(entry.getPath().getName() for entry in files.listStatus(path)) if files.exists(path) else []
+    def names(self, pattern: str = "*") -> Iterator[str]:
+        """The names directly inside that match a Hadoop glob pattern, in order. Each one is fetched when needed."""
+        files, matching = (self / pattern)._resolve()
+        return (entry.getPath().getName() for entry in files.globStatus(matching) or ())
 
     def write_note(self, name: str, content: Any) -> None:
         """Store ``content`` as JSON under a name that Spark's readers skip."""
@@ -59,5 +60,5 @@ class Folder:
 
     def _resolve(self) -> tuple[Any, Any]:
         """Hadoop's file system and path objects, for which PySpark has no wrapper."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

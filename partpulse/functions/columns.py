@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Iterable, Mapping
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,7 +46,8 @@ def fits(schema: str) -> Column:
     return F.expr(" and ".join(checks))
 
 
-def column_types(schema: str) -> dict[str, str]:
+@cache
+def column_types(schema: str) -> Mapping[str, str]:
     """The SQL type of every column of the DDL ``schema``, in order."""
     return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
 

@@ -39,7 +39,7 @@ class FactIntake:
 
     def runs(self) -> list[dt.date]:
         """The dates of the runs whose facts are completely taken in, oldest first."""
-        names = (name for name in self.folder.names() if name.startswith(self._PREFIX))
+        names = self.folder.names(f"{self._PREFIX}*")
         dates = (dt.date.fromisoformat(name.removeprefix(self._PREFIX)) for name in names)
         return [date for date in dates if self._folder_of(date).read_note("complete")]
 

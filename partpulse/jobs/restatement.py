@@ -1,16 +1,21 @@
-"""Bring stored weekly reports in line with corrected facts."""
+"""Bring stored reports in line with corrected facts.
+
+Only corrected pairs are judged again. The changes go to a journal before they are applied, so a run that
+was stopped is completed by the next one, and the rows as they were published stay on record.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partpulse.folders import Folder
 from partpulse.functions.columns import conform
 from partpulse.functions.names import has_pair
 from partpulse.jobs.backfill import backfill_weeks
 from partpulse.operators.joins import narrow_to
-from partpulse.periods import HALF_YEAR, REPORT_WEEKS, Span
-from partpulse.plans.layouts import WEEK, combined_schema
+from partpulse.periods import HALF_YEAR, LOOK_BACK_DAYS, REPORT_WEEKS, Span
+from partpulse.plans.layouts import DAY, WEEK, Grain, combined_schema
 from partpulse.plans.reports import labelled_reports
 from partpulse.sinks.report_tables import ReportTables
 from partpulse.sinks.scratch import checkpointed, output_folder
@@ -19,28 +24,18 @@ from partpulse.sources.corrections import corrected_facts, winners
 from partpulse.sources.schemas import CORRECTIONS, PAIR
 from partpulse.sources.warehouse import Warehouse
 
-JOURNAL_TABLE = "weekly_report_changes"
+# The ordinals, as offsets from a report's own, in which a correction can change it.
+_REACH = {DAY: Span(-LOOK_BACK_DAYS, -1), WEEK: HALF_YEAR}
 
-_KEYS = ["report", "week_ord", *PAIR]
-_KEY_COLUMNS = "report string, week_ord int, mfr_name string, part_number string"
-_JOURNAL = f"{_KEY_COLUMNS}, old struct<{combined_schema(WEEK)}>, new struct<{combined_schema(WEEK)}>"
-_SUMMARY = (
-    f"{_KEY_COLUMNS}, change string, old_mean decimal(20,4), new_mean decimal(20,4), "
-    "old_recent decimal(20,4), new_recent decimal(20,4)"
-)
 
+def restate_daily_reports(spark: SparkSession, source: str, output: str, days: Span) -> DataFrame:
+    """Insert, update and delete the stored daily report rows that corrections change, and list them."""
+    return _restate(Warehouse(spark, source), output_folder(spark, output), DAY, days)
 
-def restate_weekly_reports(spark: SparkSession, source: str, output: str, weeks: Span) -> DataFrame:
-    """Insert, update and delete the stored weekly report rows that corrections change, and list them.
 
-    Only corrected pairs are judged again. The changes go to a journal before they are applied, so a run
-    that was stopped is completed by the next one, and the rows as they were published stay on record.
-    """
-    warehouse, folder = Warehouse(spark, source), output_folder(spark, output)
-    tables, journal = ReportTables(folder, WEEK), VersionedTable(folder / JOURNAL_TABLE, _JOURNAL)
-    left_over = _apply(journal, tables)
-    journal.publish(_changes(warehouse, tables.read(weeks), weeks))
-    return _summary(left_over.unionByName(_apply(journal, tables)))
+def restate_weekly_reports(spark: SparkSession, source: str, output: str, weeks: Span) -> DataFrame:
+    """Insert, update and delete the stored weekly report rows that corrections change, and list them."""
+    return _restate(Warehouse(spark, source), output_folder(spark, output), WEEK, weeks)
 
 
 def weekly_report_restatement(spark: SparkSession, source: str, weeks: Span = REPORT_WEEKS) -> DataFrame:
@@ -50,14 +45,27 @@ def weekly_report_restatement(spark: SparkSession, source: str, weeks: Span = RE
     return restate_weekly_reports(spark, source, output, weeks)
 
 
-def _changes(warehouse: Warehouse, stored: DataFrame, weeks: Span) -> DataFrame:
-    calendar, weeks_read = warehouse.calendar, weeks.reaching(HALF_YEAR)
-    winning = checkpointed(winners(calendar.within(warehouse.read(CORRECTIONS).where(has_pair()), weeks_read)))
+def _restate(warehouse: Warehouse, output: Folder, grain: Grain, as_of: Span) -> DataFrame:
+    tables, row = ReportTables(output, grain), f"struct<{combined_schema(grain)}>"
+    journal = VersionedTable(
+        output / f"report_changes_{grain.name}",
+        f"report string, {grain.ordinal} int, mfr_name string, part_number string, old {row}, new {row}",
+    )
+    left_over = _apply(journal, tables)
+    journal.publish(_changes(warehouse, tables, as_of))
+    return _summary(left_over.unionByName(_apply(journal, tables)))
+
+
+def _changes(warehouse: Warehouse, tables: ReportTables, as_of: Span) -> DataFrame:
+    calendar, grain, keys = warehouse.calendar, tables.grain, ["report", *tables.keys]
+    corrections = warehouse.read(CORRECTIONS).where(has_pair())
+    winning = checkpointed(winners(calendar.within(corrections, as_of.reaching(_REACH[grain]), grain.ordinal)))
     corrected_pairs = winning.select(*PAIR).distinct()
     facts = corrected_facts(narrow_to(warehouse.facts, corrected_pairs), winning)
-    fresh = conform(labelled_reports(facts, calendar, WEEK, weeks), combined_schema(WEEK))
-    old, new = stored.select(*_KEYS, F.struct("*").alias("old")), fresh.select(*_KEYS, F.struct("*").alias("new"))
-    return old.join(new, _KEYS, "full").where("not old <=> new").join(corrected_pairs, list(PAIR), "left_semi")
+    fresh = conform(labelled_reports(facts, calendar, grain, as_of), combined_schema(grain))
+    old = tables.read(as_of).select(*keys, F.struct("*").alias("old"))
+    new = fresh.select(*keys, F.struct("*").alias("new"))
+    return old.join(new, keys, "full").where("not old <=> new").join(corrected_pairs, list(PAIR), "left_semi")
 
 
 def _apply(journal: VersionedTable, tables: ReportTables) -> DataFrame:
@@ -71,15 +79,16 @@ def _apply(journal: VersionedTable, tables: ReportTables) -> DataFrame:
 
 
 def _summary(changes: DataFrame) -> DataFrame:
-    def recent(side: str) -> Column:
-        return F.coalesce(f"{side}.recent_mean_clicks_per_week", f"{side}.clicks_this_week")
+    def figure(side: str, *names: str) -> Column:
+        return F.coalesce(*(F.col(side)[name].cast("decimal(20,4)") for name in names))
 
+    recent = ("recent_mean_clicks_per_week", "clicks_this_week")
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
     figures = {
         "change": change,
-        "old_mean": F.col("old.historic_mean"),
-        "new_mean": F.col("new.historic_mean"),
-        "old_recent": recent("old"),
-        "new_recent": recent("new"),
+        "old_mean": figure("old", "historic_mean"),
+        "new_mean": figure("new", "historic_mean"),
+        "old_recent": figure("old", *recent),
+        "new_recent": figure("new", *recent),
     }
-    return conform(changes.withColumns(figures), _SUMMARY)
+    return changes.withColumns(figures).drop("old", "new")

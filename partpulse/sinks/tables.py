@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -56,11 +56,6 @@ class PartitionedTable(Table):
         super().__init__(folder, schema, partition_by)
         self._staged = Table(folder / "_staged", schema)
 
-    def partitions(self) -> set[str]:
-        """The stored partition values, as text."""
-        prefix = f"{self.partition_by}="
-        return {name.removeprefix(prefix) for name in self.folder.names() if name.startswith(prefix)}
-
     def reset_to(self, rows: DataFrame, value: object) -> None:
         """Make ``rows``, which all belong to the partition ``value``, the whole content of the table."""
         self.replace(rows)
@@ -90,7 +85,7 @@ class PartitionedTable(Table):
         """
         self._publish_staged()
         values = self._values_in(touching)
-        if values & self.partitions():
+        if any(self._stored(values)):
             self._staged.replace(change(self.read().where(F.col(self.partition_by).cast("string").isin(values))))
             self.folder.write_note("staged_partitions", sorted(values))
             self._publish_staged()
@@ -104,7 +99,7 @@ class PartitionedTable(Table):
             self.folder.write_note("staged_partitions", [])
 
     def _overwrite(self, rows: DataFrame, values: set[str]) -> None:
-        replaced = values & self.partitions()
+        replaced = set(self._stored(values))
         emptied = replaced - self._values_in(rows) if replaced else set()
         if len(values) > 1:
             # Few files per partition, while a large partition is still written by many tasks.
@@ -115,13 +110,18 @@ class PartitionedTable(Table):
 
     def _keep_schema(self, value: object) -> None:
         """Without rows Spark writes no file, and other readers could not tell the table's columns."""
-        if not self.partitions():
+        if not any(self.folder.names(f"{self.partition_by}=*")):
             self._write_empty(value)
 
     def _write_empty(self, value: object) -> None:
         partition = self.folder / f"{self.partition_by}={value}"
         self._no_rows().drop(self.partition_by).write.mode("overwrite").parquet(partition.path)
 
+    def _stored(self, values: set[str]) -> Iterator[str]:
+        """Those of the partition ``values`` that exist."""
+        prefix, any_value = f"{self.partition_by}=", "{" + ",".join(sorted(values)) + "}"
+        return (name.removeprefix(prefix) for name in self.folder.names(prefix + any_value))
+
     def _values_in(self, rows: DataFrame) -> set[str]:
         return {value for (value,) in rows.selectExpr(f"string({self.partition_by})").distinct().collect()}
 
@@ -155,8 +155,7 @@ class VersionedTable:
         version.folder.write_note("complete", True)
 
     def _numbers(self) -> list[int]:
-        names = self.folder.names()
-        return sorted(int(name.removeprefix(self._PREFIX)) for name in names if name.startswith(self._PREFIX))
+        return sorted(int(name.removeprefix(self._PREFIX)) for name in self.folder.names(f"{self._PREFIX}*"))
 
     def _version(self, number: int) -> Table:
         return Table(self.folder / f"{self._PREFIX}{number:06}", self.schema, self.partition_by)

@@ -15,7 +15,7 @@ from partpulse.jobs.backfill import backfill_days, backfill_weeks
 from partpulse.jobs.delivery import mfr_report_export, read_delivery
 from partpulse.jobs.fact_tables import clean_fact_table, fact_corrections_merge, fact_export_load
 from partpulse.jobs.nightly import run_night
-from partpulse.jobs.restatement import restate_weekly_reports
+from partpulse.jobs.restatement import restate_daily_reports, restate_weekly_reports
 from partpulse.periods import Span
 from partpulse.plans.layouts import DAY, TRENDING_LAYOUT, UNDERPERFORMING_LAYOUT, WEEK
 from partpulse.plans.reports import trending_week, underperforming_week
@@ -169,6 +169,15 @@ def test_a_stopped_restatement_ends_equal_to_a_backfill_of_the_corrected_facts(s
     assert stored(spark, output, WEEK) == stored(spark, tmp_path / "fresh", WEEK)
 
 
+def test_restated_days_equal_the_reports_of_the_corrected_facts(spark, awkward, tmp_path, output):
+    days = Span(4853, 4859)
+    backfill_days(spark, awkward, output, days)
+    assert not restate_daily_reports(spark, awkward, output, days).isEmpty()
+    merged = [fact(*row[:4]) for row in defined_rows(awkward, "fact_corrections_merge")]
+    expected = defined_rows(write_warehouse(tmp_path, mfr_part_aggr=merged), "daily_backfill")
+    assert stored(spark, output, DAY) == [row for row in expected if row[3] in days]
+
+
 def test_a_delivery_keeps_any_name_inside_its_root_and_reads_back_unchanged(spark, tmp_path):
     # Hostile names, made up for the test.
     names = ["", " ", " a ", "A", "a", "../../up", 'q"",\\"', "电", "电" * 900, "x\ny", "x\r\ny", "x\ry", "#", "a=b%2F"]

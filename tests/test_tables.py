@@ -22,11 +22,11 @@ def table(spark, output):
 
 
 def test_a_merge_inserts_updates_and_deletes_only_in_its_own_partitions(spark, table):
-    untouched = (table.folder / "week_ord=3").names()
+    untouched = list((table.folder / "week_ord=3").names())
     rows = frame_of(spark, SCHEMA, [(1, None, 20), (4, "b", 5)])
     table.merge(rows, KEYS, outdated=rows.union(frame_of(spark, SCHEMA, [(2, "a", None)])))
     assert rows_of(table.read()) == [(1, "a", 1), (1, None, 20), (3, "a", 4), (4, "b", 5)]
-    assert (table.folder / "week_ord=3").names() == untouched
+    assert list((table.folder / "week_ord=3").names()) == untouched
 
 
 def test_a_partition_lost_in_the_middle_of_a_merge_is_restored(spark, table):
