@@ -67,17 +67,20 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
     signature = inspect.signature(function, eval_str=True)
     _, *parameters = signature.parameters.values()
     for parameter in parameters:
-        kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
-        is_list = get_origin(parameter.annotation) is Sequence
-        default = None if parameter.default is parameter.empty else parameter.default
-        shown_default = " ".join(map(str, default if is_list else [default]))
-        command.add_argument(
-            f"--{parameter.name.replace('_', '-')}",
-            **_FORMATS.get(kind, {"type": kind}),
-            nargs="+" if is_list else None,
-            required=parameter.default is parameter.empty,
-            default=default,
-            help=_HELP.get(parameter.name) if default is None else f"default: {shown_default}",
-        )
+        command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option_settings(parameter))
     if signature.return_annotation is DataFrame:
         command.add_argument("--save", metavar="FOLDER", help="write all returned rows to this new Parquet folder")
+
+
+def _option_settings(parameter: inspect.Parameter) -> dict[str, object]:
+    kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
+    if kind is bool:
+        return {"action": argparse.BooleanOptionalAction, "default": parameter.default}
+    is_list = get_origin(parameter.annotation) is Sequence
+    settings = {"type": kind, "nargs": "+" if is_list else None, "help": _HELP.get(parameter.name)}
+    if parameter.default is parameter.empty:
+        settings["required"] = True
+    elif parameter.default is not None:
+        shown = " ".join(map(str, parameter.default)) if is_list else parameter.default
+        settings |= {"default": parameter.default, "help": f"default: {shown}"}
+    return settings | _FORMATS.get(kind, {})

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from partpulse.folders import Folder
+from partpulse.models.traffic import clicks_of_people
 from partpulse.periods import CLICK_LOG_REPORT_DATE, REPORT_DATE, Span, utc_today
 from partpulse.plans.layouts import DAY
 from partpulse.plans.reports import labelled_reports
@@ -33,16 +34,18 @@ def rebuild_daily_reports(
 
 
 def rebuild_with_click_log(
-    spark: SparkSession, source: str, output: str, run_date: dt.date | None = None
+    spark: SparkSession, source: str, output: str, run_date: dt.date | None = None, people_only: bool = False
 ) -> ReportTables:
     """Count the click log into daily facts, then replace both daily report tables; by default for today in UTC.
 
     The log holds every click that the fact table lacks. Its counts are a table of their own that each run
-    replaces, so they are added once however often the job runs.
+    replaces, so they are added once however often the job runs. All clicks count, unless ``people_only``
+    leaves out those of visitors that ``automated_traffic_scoring`` finds to be automated.
     """
     warehouse, folder = Warehouse(spark, source), output_folder(spark, output)
     click_facts = Table(folder / CLICK_FACTS_TABLE, DAILY_CLICKS)
-    click_facts.replace(daily_counts(distinct_clicks(warehouse.read(CLICK_LOG))))
+    log = warehouse.read(CLICK_LOG)
+    click_facts.replace(daily_counts(clicks_of_people(log) if people_only else distinct_clicks(log)))
     facts = with_click_facts(warehouse.facts, click_facts.read())
     return _replace_reports(facts, warehouse.calendar, folder, run_date)
 

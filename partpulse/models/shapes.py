@@ -19,7 +19,10 @@ from partpulse.sources.warehouse import Warehouse
 
 SEED = 7
 MAX_ITERATIONS = 15
-SHAPES_PER_TASK = 25_000
+# Few shapes are still spread over some tasks; many get as many tasks as they need.
+MIN_SHAPES_PER_TASK = 25_000
+MAX_SHAPES_PER_TASK = 1_000_000
+PREFERRED_TASKS = 64
 
 
 def similar_demand_neighbours(spark: SparkSession, source: str, week: int = REPORT_WEEK, top: int = 5) -> DataFrame:
@@ -64,7 +67,8 @@ def _with_cluster_id(shapes: DataFrame, clusters: int) -> DataFrame:
     if count == 0:
         return shapes.withColumn("cluster_id", F.lit(0))
     # The first centres are drawn by position, so the layout must depend on nothing but the data.
-    laid_out = shapes.repartition(1 + count // SHAPES_PER_TASK, *PAIR).sortWithinPartitions(*PAIR)
+    tasks = 1 + max(min(count // MIN_SHAPES_PER_TASK, PREFERRED_TASKS), count // MAX_SHAPES_PER_TASK)
+    laid_out = shapes.repartition(tasks, *PAIR).sortWithinPartitions(*PAIR)
     features = array_to_vector("shape").alias("features")
     # The block solver fails when there are fewer different shapes than clusters.
     k_means = KMeans(k=clusters, seed=SEED, maxIter=MAX_ITERATIONS, solver="row", predictionCol="cluster_id")

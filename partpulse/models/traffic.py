@@ -41,11 +41,12 @@ PRIOR_ODDS = 0.01
 # The free parameters of a visitor's own mix, which are charged as in the Bayesian information criterion.
 MIX_PARAMETERS = 5
 MIN_SHARE = 1e-3
+SALTS = 256
 
 
 def automated_traffic_scoring(spark: SparkSession, source: str) -> DataFrame:
     """Every known visitor's likelihood of being automated, and their kind: person, crawler or repeater."""
-    return score_visitors(distinct_clicks(Warehouse(spark, source).read(CLICK_LOG), "visitor_id", "clicked_at"))
+    return score_visitors(_visitor_clicks(Warehouse(spark, source).read(CLICK_LOG)))
 
 
 def trending_without_automated_traffic(
@@ -55,16 +56,11 @@ def trending_without_automated_traffic(
     warehouse = Warehouse(spark, source)
     calendar = warehouse.calendar
     day = calendar.day_of(as_of)
-    clicks = distinct_clicks(warehouse.read(CLICK_LOG), "visitor_id", "clicked_at")
+    clicks = _visitor_clicks(warehouse.read(CLICK_LOG))
     facts = with_click_facts(warehouse.facts, daily_counts(clicks))
-    automated = (
-        calendar.within(clicks, Span(day - DAYS_PER_WEEK, day - 1), "date_ord")
-        .groupBy(*PAIR, "visitor_id")
-        .agg(F.count("*").alias("clicks"))
-        .join(score_visitors(clicks).where("is_automated"), "visitor_id", "left_semi")
-        .groupBy(*PAIR)
-        .agg(F.sum("clicks").alias("automated_clicks"))
-    )
+    this_week = calendar.within(clicks, Span(day - DAYS_PER_WEEK, day - 1), "date_ord")
+    by_pair = _join_automated(this_week, clicks, "left_semi").groupBy(*PAIR)
+    automated = by_pair.agg(F.count("*").alias("automated_clicks"))
     trending = daily_reports(facts, calendar, Span.at(day), [TRENDING]).join(automated, list(PAIR), "left")
     figures = {
         "clicks_this_week": F.col("recent_clicks"),
@@ -78,6 +74,12 @@ def trending_without_automated_traffic(
     )
 
 
+def clicks_of_people(log: DataFrame) -> DataFrame:
+    """The ``distinct_clicks`` of a click log without those of automated visitors. Anonymous clicks stay."""
+    clicks = _visitor_clicks(log)
+    return _join_automated(clicks, clicks, "left_anti")
+
+
 def score_visitors(clicks: DataFrame) -> DataFrame:
     """Score the visitors of ``distinct_clicks``. Anonymous clicks cannot be attributed and are left out."""
     profiles = checkpointed(_profiles(clicks.where(F.col("visitor_id").isNotNull())))
@@ -102,6 +104,18 @@ def score_visitors(clicks: DataFrame) -> DataFrame:
     )
 
 
+def _visitor_clicks(log: DataFrame) -> DataFrame:
+    return distinct_clicks(log, "visitor_id", "clicked_at")
+
+
+def _join_automated(some_clicks: DataFrame, all_clicks: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join with the automated visitors, salted because one crawler can make much of the log."""
+    automated = score_visitors(all_clicks).where("is_automated")
+    with_every_salt = automated.select("visitor_id", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    salted = some_clicks.withColumn("salt", F.pmod(F.hash("click_id"), SALTS))
+    return salted.join(with_every_salt, ["visitor_id", "salt"], how).drop("salt")
+
+
 def _profiles(clicks: DataFrame) -> DataFrame:
     """Per visitor: clicks, different products, and different time slots of each length."""
     second = F.unix_seconds("clicked_at")

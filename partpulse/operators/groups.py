@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# No group beyond the largest ones can hold more than a ten-thousandth of the rows.
-LARGEST_GROUPS = 10_000
+# A group left to one task thus has at most this many rows, or at most a ten-thousandth of all rows.
+SMALL_GROUP_ROWS = 10_000
+MAX_LARGE_GROUPS = 10_000
 
 
 def top_per_group(
@@ -22,15 +23,15 @@ def top_per_group(
     return numbered.where(F.col(rank) <= count)
 
 
-def with_group_totals(frame: DataFrame, key: str, /, largest: int = LARGEST_GROUPS, **totals: str) -> DataFrame:
+def with_group_totals(frame: DataFrame, key: str, /, small: int = SMALL_GROUP_ROWS, **totals: str) -> DataFrame:
     """Add, for each ``name=column``, the sum of the column over the rows with the same ``key``; null if that is.
 
-    A plain window would move each group to one task. The ``largest`` groups get their totals by broadcast
-    instead and stay spread out; only the others go through the window. ``frame`` is read twice.
+    A plain window would move each group to one task. Groups of more than ``small`` rows get their totals by
+    broadcast instead and stay spread out; only the others go through the window. ``frame`` is read twice.
     """
     sums = [F.sum(column).alias(name) for name, column in totals.items()]
     groups = frame.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("group_size"), *sums)
-    large_groups = groups.orderBy(F.desc("group_size"), key).limit(largest)
+    large_groups = groups.where(F.col("group_size") > small).orderBy(F.desc("group_size"), key).limit(MAX_LARGE_GROUPS)
     is_settled = F.col("group_size").isNotNull() | F.col(key).isNull()
     small_group = Window.partitionBy(key, F.when(is_settled, F.xxhash64(*frame.columns)))
     filled = {

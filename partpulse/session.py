@@ -18,6 +18,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Products far outnumber the slots of the first-level hash map, so looking there first is wasted.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Backfills and streams repeat many plans, whose generated code the default cache cannot hold.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every Column operation takes longer than planning a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 
@@ -14,13 +15,18 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> Folder:
-    """The folder that the session names for checkpoints. Only a local session may leave it unset."""
+    """The folder that the session names for checkpoints.
+
+    Only a local session may leave it unset, and then gets a new folder that lasts as long as the process.
+    """
     context = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if path is None:
         if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        path = tempfile.mkdtemp(prefix="partpulse-")
+        temporary = tempfile.TemporaryDirectory(prefix="partpulse-", ignore_cleanup_errors=True)
+        atexit.register(temporary.cleanup)
+        path = temporary.name
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(path)
     return Folder(spark, path)

@@ -32,6 +32,11 @@ def test_options_get_the_types_of_their_parameters():
     assert (options.weeks, options.lookbacks, options.multipliers) == (Span(3, 9), [6, 9], [Decimal("2.5")])
 
 
+def test_a_boolean_parameter_is_a_flag():
+    line = ["rebuild_with_click_log", "--source", "s", "--output", "o"]
+    assert [cli.build_parser().parse_args(line + flag).people_only for flag in ([], ["--people-only"])] == [False, True]
+
+
 def test_a_range_that_runs_backwards_is_refused(capsys):
     with pytest.raises(SystemExit, match="2"):
         cli.main(["backfill_days", "--source", "s", "--output", "o", "--days", "9..3"])

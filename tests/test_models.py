@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from partpulse.jobs.snapshot import rebuild_with_click_log
 from partpulse.models.outlook import next_week_forecast, trend_persistence_model, underperformance_early_warning
 from partpulse.models.shapes import demand_shape_clusters, similar_demand_neighbours
 from partpulse.models.traffic import automated_traffic_scoring, trending_without_automated_traffic
@@ -144,3 +145,11 @@ def test_automated_visitors_are_told_from_people_who_click_a_lot(spark, traffic)
 def test_a_trend_made_by_one_automated_visitor_does_not_hold(spark, traffic):
     expected = [("m", "liked", 30, 0, 3, True), ("m", "pushed", 30, 30, 3, False)]
     assert rows_of(trending_without_automated_traffic(spark, traffic)) == expected
+
+
+def test_automated_clicks_can_be_kept_out_of_the_reports(spark, traffic, output):
+    tables = rebuild_with_click_log(spark, traffic, output, date_of(453), people_only=True)
+    assert rows_of(tables.read().select("part_number", "clicks_this_week")) == [("liked", 30)]
+    of_people = f"visitor_id IS NULL OR visitor_id NOT IN ({CRAWLER}, {REPEATER})"
+    expected = duck(traffic).sql(f"SELECT count(DISTINCT click_id) FROM part_click_log WHERE {of_people}").fetchall()
+    assert rows_of(spark.read.parquet(f"{output}/click_log_facts").selectExpr("sum(clicks)")) == expected

@@ -87,13 +87,13 @@ def test_running_aggregates_equal_plain_windows(spark, rng, group):
     assert rows_of(actual.select("key", "sum", "sum_total", "least")) == rows_of(expected)
 
 
-@pytest.mark.parametrize("largest", [1, 100])
-def test_group_totals_are_the_same_by_broadcast_and_by_window(spark, rng, largest):
+@pytest.mark.parametrize("small", [0, 60, 200])
+def test_group_totals_are_the_same_by_broadcast_and_by_window(spark, rng, small):
     rows = [(rng.choice([1, 1, 1, 2, 3, None]), key, rng.randint(0, 9)) for key in range(200)]
     totals = Counter()
     for group, _, value in rows:
         totals[group] += value
-    actual = with_group_totals(frame_of(spark, "group int, key int, value int", rows), "group", largest, total="value")
+    actual = with_group_totals(frame_of(spark, "group int, key int, value int", rows), "group", small, total="value")
     assert rows_of(actual) == in_order((*row, row[0] and totals[row[0]]) for row in rows)
 
 
