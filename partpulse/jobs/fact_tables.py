@@ -10,7 +10,7 @@ from partpulse.functions.columns import union_all
 from partpulse.functions.names import USABLE, verdict
 from partpulse.operators.joins import narrow_to
 from partpulse.sinks.scratch import checkpointed, output_folder
-from partpulse.sinks.tables import Table, VersionedTable
+from partpulse.sinks.tables import AppendTable, Table, VersionedTable
 from partpulse.sources import exports
 from partpulse.sources.corrections import corrected_facts, is_valid, winners
 from partpulse.sources.schemas import CORRECTIONS, DAILY_CLICKS, EXPORT_LINES, FACTS, SCHEMAS
@@ -23,6 +23,7 @@ BAD_FACTS_TABLE = "quarantined_facts"
 MERGED_FACTS_TABLE = "merged_facts"
 BAD_CORRECTIONS_TABLE = "quarantined_corrections"
 
+EXPORTED_FACTS = f"line_id bigint, file_name string, line_no int, {DAILY_CLICKS}"
 CLEAN_FACTS = "date_key date, date_ord int, week_ord int, mfr_name string, part_number string, clicks bigint"
 
 
@@ -33,8 +34,8 @@ def fact_export_load(spark: SparkSession, source: str, output: str | None = None
     stopped is completed by the next. Returns every line of both tables with its status.
     """
     folder, lines = output_folder(spark, output), Warehouse(spark, source).read(EXPORT_LINES)
-    facts = Table(folder / EXPORTED_FACTS_TABLE, f"line_id bigint, file_name string, line_no int, {DAILY_CLICKS}")
-    quarantine = Table(folder / BAD_LINES_TABLE, f"{SCHEMAS[EXPORT_LINES]}, status string")
+    facts = AppendTable(folder / EXPORTED_FACTS_TABLE, EXPORTED_FACTS)
+    quarantine = AppendTable(folder / BAD_LINES_TABLE, f"{SCHEMAS[EXPORT_LINES]}, status string")
     if facts.folder.exists():
         loaded = union_all([facts.read(), quarantine.read()]).select("file_name", "line_no")
         lines = lines.join(narrow_to(loaded, lines.select("file_name").distinct()), loaded.columns, "left_anti")

@@ -92,7 +92,8 @@ def trending_week(spark: SparkSession, source: str, week: int = REPORT_WEEK) ->
 
 
 def _drop_path_like(evidence: DataFrame, kept_by: set[str]) -> DataFrame:
-    return evidence.where(F.col("report").isin(kept_by) | ~is_path_like() if kept_by else ~is_path_like())
+    # Without a report that keeps such names, the condition reaches the scan.
+    return evidence.where(F.col("report").isin(kept_by) | ~is_path_like())
 
 
 def _day_report(warehouse: Warehouse, layout: Layout, as_of: dt.date) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Collection, Iterator, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -35,10 +36,6 @@ class Table:
         """Make ``rows`` the whole content of the table."""
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.folder.path)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` to the table."""
-        self._writer(rows).mode("append").parquet(self.folder.path)
-
     def _no_rows(self) -> DataFrame:
         columns = (f"cast(null as {kind}) as {name}" for name, kind in column_types(self.schema).items())
         # The limit lets the optimizer see that there are no rows, and drop any join with them.
@@ -50,7 +47,7 @@ class Table:
 
 
 class PartitionedTable(Table):
-    """A table split by a date or calendar ordinal, in which a change rewrites only the partitions it touches."""
+    """A table split by a date, ordinal or id, in which a change rewrites only the partitions it touches."""
 
     def __init__(self, folder: Folder, schema: str, partition_by: str) -> None:
         super().__init__(folder, schema, partition_by)
@@ -126,6 +123,21 @@ class PartitionedTable(Table):
         return {value for (value,) in rows.selectExpr(f"string({self.partition_by})").distinct().collect()}
 
 
+class AppendTable(PartitionedTable):
+    """A table that only grows, by one ``load_id`` partition at a time.
+
+    Spark's own append would also commit whatever files an earlier, killed append left behind.
+    """
+
+    def __init__(self, folder: Folder, schema: str) -> None:
+        super().__init__(folder, f"{schema}, load_id string", "load_id")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows``, matched by column name: all of them or none."""
+        load_id = str(uuid.uuid4())
+        self.replace_partitions(rows.withColumn("load_id", F.lit(load_id)), [load_id])
+
+
 class VersionedTable:
     """A table that is replaced at one stroke: every write is a new version, and readers see the last complete one.
 
@@ -151,7 +163,7 @@ class VersionedTable:
     def publish(self, rows: DataFrame) -> None:
         """Write ``rows`` as the next version and then put it in use."""
         version = self._version(max(self._numbers(), default=0) + 1)
-        version.append(rows)
+        version.replace(rows)
         version.folder.write_note("complete", True)
 
     def _numbers(self) -> list[int]:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from partpulse.folders import Folder
 from partpulse.functions.columns import column_types, conform
@@ -29,7 +28,7 @@ class Warehouse:
         self.source = str(source)
 
     def read(self, table: str) -> DataFrame:
-        """The table in its declared schema. A column that it lacks is null."""
+        """The table in its declared schema."""
         if name := self._catalog_name(table):
             return self._as_declared(self.spark.read.table(name), table)
         return self.spark.read.schema(SCHEMAS[table]).parquet(self._folder(table).path)
@@ -72,6 +71,7 @@ class Warehouse:
 
     @staticmethod
     def _as_declared(rows: DataFrame, table: str) -> DataFrame:
+        """A catalog table may lack declared columns, such as load times; only what needs them then fails."""
         named = rows.toDF(*map(str.lower, rows.columns))
-        absent = {column: F.lit(None) for column in column_types(SCHEMAS[table]) if column not in named.columns}
-        return conform(named.withColumns(absent), SCHEMAS[table])
+        declared = column_types(SCHEMAS[table]).items()
+        return conform(named, ", ".join(f"{column} {kind}" for column, kind in declared if column in named.columns))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
+import shutil
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -20,7 +22,7 @@ from partpulse.periods import Span
 from partpulse.plans.layouts import DAY, TRENDING_LAYOUT, UNDERPERFORMING_LAYOUT, WEEK
 from partpulse.plans.reports import trending_week, underperforming_week
 from partpulse.sinks.report_tables import ReportTables
-from partpulse.sinks.tables import PartitionedTable, Table
+from partpulse.sinks.tables import AppendTable, PartitionedTable
 from tests.support import (
     Stopped,
     add_file,
@@ -119,12 +121,21 @@ def test_a_night_cannot_run_before_its_facts_are_complete(spark, awkward, output
 
 
 def test_a_stopped_export_load_is_completed_and_a_repeated_one_adds_nothing(spark, awkward, output):
-    with stopping_at(Table, "append", call=2), pytest.raises(Stopped):
+    with stopping_at(AppendTable, "append", call=2), pytest.raises(Stopped):
         fact_export_load(spark, awkward, output)
     for _ in range(2):
         assert rows_of(fact_export_load(spark, awkward, output)) == defined_rows(awkward, "fact_export_load")
     quarantined = spark.read.parquet(f"{output}/quarantined_export_lines").where("line_no = 10")
-    assert rows_of(quarantined) == [(110, "shop.csv", 10, "2025-02-29,a,b,x", "bad_date")]
+    assert rows_of(quarantined.drop("load_id")) == [(110, "shop.csv", 10, "2025-02-29,a,b,x", "bad_date")]
+
+
+def test_files_that_a_killed_load_left_uncommitted_are_not_picked_up(spark, awkward, tmp_path, output):
+    fact_export_load(spark, awkward, str(tmp_path / "killed"))
+    left_over = Path(output) / "exported_facts/_temporary/0/task_202501010000_0001_m_000000"
+    left_over.mkdir(parents=True)
+    for file in (tmp_path / "killed/exported_facts").rglob("*.parquet"):
+        shutil.copy(file, left_over)
+    assert rows_of(fact_export_load(spark, awkward, output)) == defined_rows(awkward, "fact_export_load")
 
 
 def test_clean_and_quarantined_facts_together_are_the_input(spark, awkward, output):

@@ -37,6 +37,10 @@ def test_both_reports_come_from_one_pruned_scan_without_joins_or_python(spark, s
     assert "loaded_at" not in plan
 
 
+def test_path_like_names_are_dropped_at_the_scan_where_no_report_keeps_them(spark, sample):
+    assert "Not(StringContains(mfr_name,../))" in plan_of(QUERIES["trending_week"](spark, sample))
+
+
 @pytest.mark.parametrize("name", ["underperforming_still_falling", "mfr_change_drivers"])
 def test_top_rows_are_limited_before_the_shuffle(spark, sample, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(QUERIES[name](spark, sample)))
