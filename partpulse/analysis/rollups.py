@@ -25,10 +25,10 @@ def mfr_weekly_scorecard(spark: SparkSession, source: str, weeks: Span = REPORT_
     listings = {f"{rule.report}_pairs": F.count_if(rule.applies) for rule in RULES}
     listings |= {f"confident_{rule.report}": F.count_if(rule.applies & F.col("confidence_met")) for rule in RULES}
     halves = [(rows.where(series.active_weeks(HALF_YEAR) > 0), activity), (weekly_reports_of_series(rows), listings)]
-    counted = union_all(
+    counted = (
         half.groupBy(*keys).agg(*(count.alias(name) for name, count in counts.items())) for half, counts in halves
     )
-    with_market = counted.groupingSets([keys, ["week_ord"]], *keys)
+    with_market = union_all(counted, fill_missing=True).groupingSets([keys, ["week_ord"]], *keys)
     return with_market.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in activity | listings))
 
 

@@ -52,9 +52,9 @@ def column_types(schema: str) -> Mapping[str, str]:
     return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all ``frames``, matched by column name; a column that a frame lacks is null."""
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """The rows of all ``frames``, matched by column name. With ``fill_missing`` a column that one lacks is null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=fill_missing), frames)
 
 
 def _checked_cast(name: str, kind: str) -> str:

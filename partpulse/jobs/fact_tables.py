@@ -37,12 +37,12 @@ def fact_export_load(spark: SparkSession, source: str, output: str | None = None
     facts = AppendTable(folder / EXPORTED_FACTS_TABLE, EXPORTED_FACTS)
     quarantine = AppendTable(folder / BAD_LINES_TABLE, f"{SCHEMAS[EXPORT_LINES]}, status string")
     if facts.folder.exists():
-        loaded = union_all([facts.read(), quarantine.read()]).select("file_name", "line_no")
+        loaded = union_all(table.read().select("file_name", "line_no") for table in (facts, quarantine))
         lines = lines.join(narrow_to(loaded, lines.select("file_name").distinct()), loaded.columns, "left_anti")
     parsed = checkpointed(exports.parse_lines(lines))
     facts.append(parsed.where(F.col("status") == exports.OK))
     quarantine.append(parsed.where(F.col("status") != exports.OK))
-    every_line = union_all([facts.read().withColumn("status", F.lit(exports.OK)), quarantine.read()])
+    every_line = union_all([facts.read().withColumn("status", F.lit(exports.OK)), quarantine.read()], fill_missing=True)
     return every_line.select("line_id", "file_name", "status", *exports.FIELDS)
 
 

@@ -61,15 +61,17 @@ def slide(
     series_of: Callable[[Span], DataFrame], as_of: Span, offsets: Span = HALF_YEAR, keys: Sequence[str] = PAIR
 ) -> DataFrame:
     """``build`` for a caller who ``collect``s the series itself. A range too long for one series gets several."""
+    if len(as_of) == 1:
+        weeks = as_of.reaching(offsets)
+        return as_of_week(series_of(weeks), weeks, as_of.first)
     parts = []
     for chunk in as_of.chunks(MAX_WEEKS - len(offsets) + 1):
         weeks = chunk.reaching(offsets)
         collected = series_of(weeks)
-        if len(chunk) > 1:
-            # The next stage multiplies its rows, which adaptive execution cannot foresee when it merges
-            # partitions. With the keys in the aggregation's own order Spark would drop this step as redundant.
-            collected = collected.repartition(shuffle_width(collected.sparkSession), *reversed(keys))
-        parts.append(per_as_of_week(collected, weeks, chunk))
+        # The next stage multiplies its rows, which adaptive execution cannot foresee when it merges
+        # partitions. With the keys in the aggregation's own order Spark would drop this step as redundant.
+        spread_out = collected.repartition(shuffle_width(collected.sparkSession), *reversed(keys))
+        parts.append(per_as_of_week(spread_out, weeks, chunk))
     return union_all(parts)
 
 
@@ -89,17 +91,16 @@ def pivot(facts: DataFrame, weeks: Span, keys: Sequence[str] = PAIR, extra: Sequ
     return rotated.withColumn("week_sums", F.expr(f"slice(concat(week_sums, week_sums), {turn} + 1, {len(weeks)})"))
 
 
+def as_of_week(collected: DataFrame, weeks: Span, week: int) -> DataFrame:
+    """Each series, collected over ``weeks``, as seen from one ``week``."""
+    return _with_values(collected).selectExpr("*", f"{week} as week_ord", f"{week - weeks.first} as week_place")
+
+
 def per_as_of_week(collected: DataFrame, weeks: Span, as_of: Span) -> DataFrame:
     """Repeat each series, collected over ``weeks``, for every ``week_ord`` of ``as_of``."""
-    prepared = computed_once(
-        collected,
-        week_values=F.expr("array_compact(week_sums)"),
-        value_flags=F.expr("aggregate(reverse(week_sums), 0L, (flags, x) -> shiftleft(flags, 1) | nvl2(x, 1L, 0L))"),
-    )
-    if len(as_of) == 1:
-        return prepared.selectExpr("*", f"{as_of.first} as week_ord", f"{as_of.first - weeks.first} as week_place")
     return (
-        prepared.withColumns({"running_totals": _running_sums("x"), "running_squares": _running_sums("pow(x, 2)")})
+        _with_values(collected)
+        .withColumns({"running_totals": _running_sums("x"), "running_squares": _running_sums("pow(x, 2)")})
         .selectExpr("*", f"explode(sequence({as_of.first}, {as_of.last})) as week_ord")
         .selectExpr("*", f"week_ord - {weeks.first} as week_place")
     )
@@ -235,6 +236,14 @@ def _values(offsets: Offsets) -> str:
     return f"slice(week_values, {start} + 1, {end} - {start})"
 
 
+def _with_values(collected: DataFrame) -> DataFrame:
+    return computed_once(
+        collected,
+        week_values=F.expr("array_compact(week_sums)"),
+        value_flags=F.expr("aggregate(reverse(week_sums), 0L, (flags, x) -> shiftleft(flags, 1) | nvl2(x, 1L, 0L))"),
+    )
+
+
 def _running_sums(term: str) -> Column:
     """0, followed by the cumulative sums of ``term`` over the values ``x`` of a series.
 

@@ -52,12 +52,12 @@ def weekly_evidence(rows: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame
 
 def day_evidence(facts: DataFrame, calendar: Calendar, day: int, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Evidence for one as-of day and every pair of the dated ``facts``."""
-    week = Span.at(calendar.week_of(day))
-    weeks = week.reaching(weeks_read(rules))
+    week = calendar.week_of(day)
+    weeks = weeks_read(rules).shift(week)
     bucketed = facts.selectExpr("*", f"int(floor((date_ord - {day - RECENT_DAYS}) / {DAYS_PER_WEEK})) as bucket")
     sums, flags = series.sums_by("bucket", BUCKETS), series.flags_by("bucket", BUCKETS)
     collected = series.collect(bucketed, weeks, extra=[sums.alias("buckets"), flags.alias("bucket_flags")])
-    rows = series.per_as_of_week(collected, weeks, week).withColumn("date_ord", F.lit(day))
+    rows = series.as_of_week(collected, weeks, week).withColumn("date_ord", F.lit(day))
     buckets = [(F.expr(f"buckets[{n}]"), F.expr(f"getbit(bucket_flags, {n}) = 1")) for n in BUCKETS]
     return _with_recent(histories(rows, rules), buckets)
 

@@ -30,8 +30,8 @@ class ReportTables:
 
     def read(self, ordinals: Span | None = None) -> DataFrame:
         """The rows of both tables in the combined schema; of all as-of days or weeks by default."""
-        both = union_all(layout.as_labelled(table.read()) for layout, table in self.tables.items())
-        rows = conform(both, combined_schema(self.grain))
+        both = (layout.as_labelled(table.read()) for layout, table in self.tables.items())
+        rows = conform(union_all(both, fill_missing=True), combined_schema(self.grain))
         return rows.where(ordinals.holds(self.grain.ordinal)) if ordinals else rows
 
     def reset_to(self, rows: DataFrame, ordinal: int) -> None:

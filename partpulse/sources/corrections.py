@@ -33,7 +33,8 @@ def corrected_facts(facts: DataFrame, winning: DataFrame) -> DataFrame:
         [
             facts.selectExpr(*DAY_AND_PAIR, "clicks as counted", "true as is_fact"),
             winning.selectExpr(*DAY_AND_PAIR, "clicks as restated", f"op = '{UPSERT}' as is_upsert"),
-        ]
+        ],
+        fill_missing=True,
     )
     per_key = both.groupBy(*DAY_AND_PAIR).agg(
         F.sum("counted").alias("counted"),

@@ -42,7 +42,7 @@ def stream_weekly_reports(
     oversized = PartitionedTable(folder / OVERSIZED_TABLE, combined_schema(WEEK, UNLIMITED), "week_ord")
 
     def store(changed_series: DataFrame, _: int) -> None:
-        reports = weekly_reports_of_series(series.per_as_of_week(changed_series, weeks, as_of))
+        reports = weekly_reports_of_series(series.as_of_week(changed_series, weeks, week))
         rows = checkpointed(conform(labelled(reports, calendar, WEEK, as_of), oversized.schema))
         outdated = changed_series.select(each_rule(), F.lit(week).alias("week_ord"), *PAIR)
         publishable = fits(combined_schema(WEEK))

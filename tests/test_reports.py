@@ -160,10 +160,11 @@ def test_a_long_range_of_days_equals_its_single_days(spark, awkward_and_large):
         assert alone == [row for row in together if row[0] == day]
 
 
-def test_a_long_range_of_weeks_equals_its_single_weeks(spark, awkward_and_large):
+@pytest.mark.parametrize(("weeks", "checked"), [(Span(390, 452), [390, 427, 428, 452]), (Span(390, 428), [428])])
+def test_a_long_range_of_weeks_equals_its_single_weeks(spark, awkward_and_large, weeks, checked):
     warehouse, columns = Warehouse(spark, awkward_and_large), ["week_ord", *FIGURES]
-    together = rows_of(weekly_reports(warehouse.facts, warehouse.calendar, Span(390, 452)).select(columns))
-    for week in (390, 427, 428, 452):
+    together = rows_of(weekly_reports(warehouse.facts, warehouse.calendar, weeks).select(columns))
+    for week in checked:
         alone = rows_of(weekly_reports(warehouse.facts, warehouse.calendar, Span.at(week)).select(columns))
         assert alone
         assert alone == [row for row in together if row[0] == week]
