@@ -35,15 +35,19 @@ class Folder:
         files, matching = (self / pattern)._resolve()
         return (entry.getPath().getName() for entry in files.globStatus(matching) or ())
 
-    def write_note(self, name: str, content: Any) -> None:
-        """Store ``content`` as JSON under a name that Spark's readers skip."""
-        files, path = self._note(name)._resolve()
+    def write_bytes(self, content: bytes) -> None:
+        """Make this path a file that holds ``content``."""
+        files, path = self._resolve()
         stream = files.create(path, True)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_note(self, name: str, content: Any) -> None:
+        """Store ``content`` as JSON under a name that Spark's readers skip."""
+        self._note(name).write_bytes(json.dumps(content).encode())
+
     def read_note(self, name: str) -> Any:
         """The content of a note; ``None`` if it was never written or a stop left it empty."""
         files, path = self._note(name)._resolve()

@@ -4,11 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 64 * 2**20
-_BYTES_PER_FIELD = 24
+from partpulse.session import shuffle_width
+
+# The size of a key filter in 64-bit words. It lets about one in a hundred other rows through at 20 million keys,
+# and one in ten at 50 million.
+FILTER_WORDS = 2**22
+_BITS_PER_KEY = 3
+# A key left unsalted thus has at most this many rows, or at most a ten-thousandth of all rows.
+ROWS_PER_SALT = 250
+MAX_SALTED_KEYS = 10_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -18,14 +25,42 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(other_names), same, how).drop(*other_names.values())
 
 
-def narrow_to(rows: DataFrame, wanted: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """At least those ``rows`` that agree with a row of ``wanted`` in all its columns, without a shuffle.
+def narrow_to(rows: DataFrame, wanted: DataFrame, words: int = FILTER_WORDS) -> DataFrame:
+    """The ``rows`` that agree with a row of ``wanted`` in all its columns, and a few others, without a shuffle.
+
+    ``wanted``, whatever its size, is folded into a blocked Bloom filter of at most ``words`` words. That is
+    broadcast and thins the rows as they are read. Null equals null. An exact join has to follow.
+    """
+    word, bits = _filter_position([F.col(name).cast(rows.schema[name].dataType) for name in wanted.columns], words)
+    key_filter = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    all_set = (word == F.col("filter_word")) & (F.col("filter_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(key_filter), all_set, "left_semi")
+
+
+def _filter_position(key: Sequence[Column], words: int) -> tuple[Column, Column]:
+    """A key's word in a Bloom filter, and its bits in that word."""
+    digest = F.xxhash64(*key)
+    bits = F.lit(0).cast("long")
+    for index in range(_BITS_PER_KEY):
+        bit = F.shiftrightunsigned(digest, 58 - 6 * index).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    return F.pmod(digest, F.lit(words)), bits
+
+
+def key_salts(counts: DataFrame, key: str, count: str = "count") -> DataFrame:
+    """For ``salted_join``: the most frequent keys of ``counts``, and over how many ``salts`` to spread each."""
+    frequent = counts.where(F.col(count) > ROWS_PER_SALT).orderBy(F.desc(count), key).limit(MAX_SALTED_KEYS)
+    salts = F.least(F.ceil(F.col(count) / ROWS_PER_SALT), F.lit(shuffle_width(counts.sparkSession)))
+    return frequent.select(key, salts.cast("int").alias("salts"))
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, salts: DataFrame, how: str = "inner") -> DataFrame:
+    """An inner or left join on ``key`` in which the ``rows`` of a frequent key are spread over many tasks.
 
-    ``wanted`` is measured first. If it is small it is broadcast and other rows are dropped as they are read.
-    Otherwise all rows stay: a shuffled join would send a hot key to one task, so the caller aggregates first.
+    ``salts`` comes from ``key_salts``, which bounds its size. Rows are dealt by a hash of all their columns,
+    and only the ``lookup`` rows of frequent keys are copied.
     """
-    sizes = (f"{_BYTES_PER_FIELD}L + coalesce(octet_length(string({column})), 0)" for column in wanted.columns)
-    (size,) = wanted.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()
-    if size > max_bytes:
-        return rows
-    return join_null_safe(rows, F.broadcast(wanted), wanted.columns, "left_semi")
+    count = F.coalesce("salts", F.lit(1))
+    dealt = rows.join(F.broadcast(salts), key, "left").withColumn("salt", F.pmod(F.hash(*rows.columns), count))
+    copied = lookup.join(F.broadcast(salts), key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), count - 1)))
+    return dealt.drop("salts").join(copied.drop("salts"), [key, "salt"], how).drop("salt")
