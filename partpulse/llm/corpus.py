@@ -57,8 +57,8 @@ def with_fields(frame: DataFrame, record: Column) -> DataFrame:
 
 def with_results(docs: DataFrame, results: DataFrame) -> DataFrame:
     """Add the other columns of ``results``, which has at most one row for each ``document`` key; else nulls."""
-    name = unused_name(docs, "result")
+    key, result = unused_name(docs, "document"), unused_name(docs, "result")
+    packed = results.select(F.col("document").alias(key), F.struct("*").dropFields("document").alias(result))
     # Hashing the narrow side spares sorting the texts.
-    packed = results.select(F.struct("*").alias(name)).hint("shuffle_hash")
-    joined = docs.join(packed, document_key() == F.col(name)["document"], "left")
-    return with_fields(joined, F.col(name).dropFields("document")).drop(name)
+    joined = docs.withColumn(key, document_key()).join(packed.hint("shuffle_hash"), key, "left")
+    return with_fields(joined, F.col(result)).drop(key, result)

@@ -6,12 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partpulse.llm.corpus import is_held_out, read_table
+from partpulse.llm.decontamination import Decontaminator
 from partpulse.llm.language_id import LanguageModel, identify_languages
+from partpulse.llm.line_dedup import remove_repeated_lines
+from partpulse.llm.line_quality import QualityModel, score_quality
+from partpulse.llm.near_duplicates import NearDuplicates
 from partpulse.llm.personal_data import BASE_KINDS, find_personal_data
 from partpulse.llm.piece_dropout import encode
 from partpulse.llm.piece_model import PieceModel
+from partpulse.llm.sharding import Sharder, long_lines
 from partpulse.llm.token_counts import PieceAutomaton, count_tokens
 
+MIN_GOOD_SCORE = 0.3
+
 
 def dropout_encodings(spark: SparkSession, source: str, model_path: str | None = None) -> DataFrame:
     """Every document's SentencePiece ids under merge dropout, and whether they decode to its text."""
@@ -48,3 +55,38 @@ def personal_data_findings(spark: SparkSession, source: str) -> DataFrame:
         F.sha2(listed(of_kind(*BASE_KINDS)), 256).alias("base_sha256"),
         listed(F.col("pii_spans")).alias("spans"),
     )
+
+
+def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's text without the long runs of lines that came earlier, and the numbers of the lines cut."""
+    cleaned = remove_repeated_lines(read_table(spark, source, "documents"))
+    return cleaned.select("doc_id", "text", F.size("removed_lines").alias("n_removed_lines"), "removed_lines")
+
+
+def near_duplicate_classes(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's class of exact and near copies, named after its first document."""
+    return NearDuplicates().classes(read_table(spark, source, "documents")).select("doc_id", "class_id", "is_first")
+
+
+def document_quality(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's quality, by a model that has not seen the labels of those ``held_out``."""
+    docs, labels = read_table(spark, source, "documents"), read_table(spark, source, "labels")
+    scored = score_quality(docs, QualityModel.fit(docs, labels.where(~is_held_out())))
+    predicted = (F.col("score") >= MIN_GOOD_SCORE).cast("int")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each document is contaminated, and with which benchmark items."""
+    docs, benchmark = read_table(spark, source, "documents"), read_table(spark, source, "benchmark")
+    return Decontaminator().find_leaks(docs, benchmark).select("doc_id", "contaminated", "leaks")
+
+
+def shard_manifest(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's place in 16 shards of near-equal bytes, which keep copies and shared paragraphs together.
+
+    ``law`` names what is balanced. ``grown_shard`` is null, because one more shard would need a new plan.
+    """
+    manifest = Sharder().plan(read_table(spark, source, "documents"), long_lines())
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return manifest.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
