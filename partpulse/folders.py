@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -35,6 +37,17 @@ class Folder:
         files, matching = (self / pattern)._resolve()
         return (entry.getPath().getName() for entry in files.globStatus(matching) or ())
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[Folder]:
+        """Make a subfolder with a new name, and remove it with its content when the ``with`` block ends."""
+        subfolder = self / f"temporary-{uuid.uuid4().hex}"
+        files, path = subfolder._resolve()
+        files.mkdirs(path)
+        try:
+            yield subfolder
+        finally:
+            files.delete(path, True)
+
     def write_bytes(self, content: bytes) -> None:
         """Make this path a file that holds ``content``."""
         files, path = self._resolve()

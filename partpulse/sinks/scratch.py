@@ -5,6 +5,8 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,8 @@ from partpulse.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that the session names for checkpoints.
@@ -45,6 +49,16 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 
 def written(frame: DataFrame) -> DataFrame:
     """Like ``checkpointed``, but as Parquet, whose true size Spark knows when it plans a join."""
-    path = output_folder(frame.sparkSession).path
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return _stored_in(output_folder(frame.sparkSession), frame)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like ``written`` whose tables end with the ``with`` block. Checkpoint what must outlive it."""
+    with shared_folder(spark).temporary_subfolder() as folder:
+        yield lambda frame: _stored_in(folder / uuid.uuid4().hex, frame)
+
+
+def _stored_in(folder: Folder, frame: DataFrame) -> DataFrame:
+    frame.write.parquet(folder.path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)

@@ -53,6 +53,15 @@ def test_scratch_output_lies_in_the_folder_that_the_session_names(spark):
     assert scratch.output_folder(spark).path.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_scratch_tables_end_with_their_block(spark):
+    shared = scratch.shared_folder(spark)
+    before = set(shared.names())
+    with scratch.scratch_tables(spark) as stored:
+        result = scratch.checkpointed(stored(spark.range(3)))
+        assert set(shared.names()) > before
+    assert (set(shared.names()), result.count()) == (before, 3)
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "spark.checkpoint.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
