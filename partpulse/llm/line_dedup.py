@@ -19,7 +19,7 @@ from partpulse.functions.arrays import let
 from partpulse.functions.columns import computed_once, record
 from partpulse.llm.corpus import document_key, text_or_empty, with_results
 from partpulse.operators.joins import key_salts, salted_join
-from partpulse.sinks.scratch import written
+from partpulse.sinks.scratch import Store, checkpointed, scratch_tables
 
 MIN_LINES = 3
 MIN_CHARS = 200
@@ -39,11 +39,12 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars
     if min_lines < 1:
         raise ValueError("a run has at least one line")
     windows = _Windows(min_lines, min_chars)
-    lines = written(_line_hashes(docs))
-    matched = lines.join(_shared_fingerprints(lines, windows), "document")
-    extended = written(matched.select("document", F.inline(F.flatten(F.transform("positions", windows.around)))))
-    removed = F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last")))))
-    cuts = _later_copies(extended).groupBy("document").agg(removed.alias("removed_lines"))
+    with scratch_tables(docs.sparkSession) as stored:
+        lines = stored(_line_hashes(docs))
+        matched = lines.join(_shared_fingerprints(lines, windows, stored), "document")
+        extended = stored(matched.select("document", F.inline(F.flatten(F.transform("positions", windows.around)))))
+        removed = F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last")))))
+        cuts = checkpointed(_later_copies(extended, stored).groupBy("document").agg(removed.alias("removed_lines")))
 
     def remaining(all_lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "removed_lines")
@@ -107,17 +108,17 @@ class _Windows:
         return reduce(operator.and_, beats, fits & self._is_long(at, offsets) & is_shortest)
 
 
-def _shared_fingerprints(lines: DataFrame, windows: _Windows) -> DataFrame:
+def _shared_fingerprints(lines: DataFrame, windows: _Windows, stored: Store) -> DataFrame:
     """Per document, the ``positions`` of those of its fingerprints that occur anywhere else."""
     placed = F.transform("hashes", lambda line_hash, at: record(fingerprint=line_hash, at=at))
     fingerprints = lines.select("document", F.inline(F.filter(placed, lambda _, at: windows.selects(at))))
-    shared = written(fingerprints.groupBy("fingerprint").count().where("count > 1"))
+    shared = stored(fingerprints.groupBy("fingerprint").count().where("count > 1"))
     matches = salted_join(fingerprints, shared.drop("count"), "fingerprint", key_salts(shared, "fingerprint"))
     return matches.groupBy("document").agg(F.collect_list("at").alias("positions"))
 
 
-def _later_copies(windows: DataFrame) -> DataFrame:
+def _later_copies(windows: DataFrame, stored: Store) -> DataFrame:
     place = F.struct("document", "first")
-    repeated = written(windows.groupBy("run").agg(F.min(place).alias("earliest"), F.count("*").alias("count")))
+    repeated = stored(windows.groupBy("run").agg(F.min(place).alias("earliest"), F.count("*").alias("count")))
     compared = salted_join(windows, repeated.where("count > 1"), "run", key_salts(repeated, "run"))
     return compared.where(place > F.col("earliest"))

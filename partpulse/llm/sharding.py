@@ -19,7 +19,7 @@ from partpulse.functions.columns import record
 from partpulse.llm.corpus import document_key, id_of, text_or_empty, with_results
 from partpulse.operators.joins import key_salts, salted_join
 from partpulse.operators.ordering import Ordering
-from partpulse.sinks.scratch import checkpointed, written
+from partpulse.sinks.scratch import Store, checkpointed, scratch_tables
 
 # Requests of like gain are admitted in this many lots, so that a quota needs no sorting of units.
 _LOTS = 256
@@ -53,19 +53,21 @@ class Sharder:
         text = text_or_empty()
         size, checksum = (F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32")
         keys = F.transform(F.array_compact(link_keys), lambda key: F.xxhash64(key)).alias("keys")
-        rows = written(docs.select(document_key().alias("document"), size, checksum, keys))
+        order = Ordering([F.xxhash64("document"), "document"], group=["shard"])
+        with scratch_tables(docs.sparkSession) as stored:
+            rows = stored(docs.select(document_key().alias("document"), size, checksum, keys))
+            numbered = order.with_running_sums(order.in_blocks(self._with_shards(rows, stored)), rows=F.lit(1))
+        doc_id, slot = id_of(F.col("document")).alias("doc_id"), (F.col("rows") - 1).alias("slot")
+        return numbered.select(doc_id, "size", "text_crc32", "shard", slot, "document")
+
+    def _with_shards(self, rows: DataFrame, stored: Store) -> DataFrame:
         total, count = rows.agg(F.zeroifnull(F.sum("size")), F.count("*")).first()
         share = total / self.shards
         rows = self._with_units(rows, share)
-        units = written(rows.groupBy("unit").agg(F.sum("size").alias("weight"), F.count("*").alias("count")))
-        placed, loads = self._propagate(self._dealt(units), _edges(rows), share)
+        units = stored(rows.groupBy("unit").agg(F.sum("size").alias("weight"), F.count("*").alias("count")))
+        placed, loads = self._propagate(self._dealt(units), _edges(rows, stored), share, stored)
         levelled = self._levelled(placed, [load - share for load in loads], light=total // max(count, 1))
-
-        sharded = salted_join(rows.drop("keys"), levelled, "unit", key_salts(units, "unit"))
-        order = Ordering([F.xxhash64("document"), "document"], group=["shard"])
-        numbered = order.with_running_sums(order.in_blocks(sharded), rows=F.lit(1))
-        doc_id, slot = id_of(F.col("document")).alias("doc_id"), (F.col("rows") - 1).alias("slot")
-        return numbered.select(doc_id, "size", "text_crc32", "shard", slot, "document")
+        return salted_join(rows.drop("keys"), levelled, "unit", key_salts(units, "unit"))
 
     def _with_units(self, rows: DataFrame, share: float) -> DataFrame:
         """Add each row's ``unit``. The copies of a text that outweigh a shard make several linked units."""
@@ -90,14 +92,14 @@ class Sharder:
         shard = F.coalesce("shard", F.pmod(F.xxhash64("unit"), F.lit(self.shards)).cast("int"))
         return units.join(F.broadcast(dealt), "unit", "left").select("unit", "weight", shard.alias("shard"))
 
-    def _propagate(self, units: DataFrame, edges: DataFrame, share: float) -> tuple[DataFrame, list[int]]:
+    def _propagate(self, units: DataFrame, edges: DataFrame, share: float, stored: Store) -> tuple[DataFrame, list]:
         """The units after all passes, with their ``degree``, and each shard's load. Only linked units take part."""
         degrees = edges.groupBy("unit").agg(F.count("*").alias("degree"))
-        units = written(units.join(degrees, "unit", "left").fillna({"degree": 0}))
+        units = stored(units.join(degrees, "unit", "left").fillna({"degree": 0}))
         linked, loads = units.where("degree > 0"), self._sums(units.select("shard", "weight"))
         salts = checkpointed(key_salts(linked, "unit", "degree").toDF("neighbour", "salts"))
         for turn in range(self.passes):
-            requests = written(self._requests(linked, edges, salts, turn))
+            requests = stored(self._requests(linked, edges, salts, turn))
             admitted = checkpointed(self._admitted(requests, [share * (1 + self.slack) - load for load in loads]))
             decided = requests.join(F.broadcast(admitted), ["target", "level", "lot"], "left")
             moves = decided.where("is_admitted").selectExpr("stack(2, target, weight, shard, -weight)")
@@ -159,13 +161,13 @@ def write_shards(docs: DataFrame, manifest: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
-def _edges(rows: DataFrame) -> DataFrame:
+def _edges(rows: DataFrame, stored: Store) -> DataFrame:
     """Each link both ways, as ``unit`` and ``neighbour``. The units with one key are all linked to the least of them."""
-    holders = written(rows.select("unit", F.explode("keys").alias("key")).distinct())
+    holders = stored(rows.select("unit", F.explode("keys").alias("key")).distinct())
     counted = holders.groupBy("key").agg(F.min("unit").alias("hub"), F.count("*").alias("count"))
-    hubs = written(counted.where("count > 1"))
+    hubs = stored(counted.where("count > 1"))
     spokes = salted_join(holders, hubs, "key", key_salts(hubs, "key")).where("unit != hub").select("unit", "hub")
-    return written(spokes.distinct().selectExpr("stack(2, unit, hub, hub, unit) as (unit, neighbour)"))
+    return stored(spokes.distinct().selectExpr("stack(2, unit, hub, hub, unit) as (unit, neighbour)"))
 
 
 def _by_shard(values: Sequence[float], shard: str) -> Column:
