@@ -6,23 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partpulse.operators.joins import ROWS_PER_SALT, key_salts, salted_join
-from partpulse.sinks.scratch import written
+from partpulse.sinks.scratch import Store
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, stored: Store) -> DataFrame:
     """From links of a ``node`` to a smaller ``parent``, one link for each such node to the least of its component.
 
     Every pass points each node at its least parent's least parent, and hooks its other parents to its least one.
-    That halves the depth of the trees, and only nodes that are out of place are looked up.
+    That halves the depth of the trees, and only nodes that are out of place are looked up. The passes and the
+    result are ``stored`` tables.
     """
     while True:
-        links = written(links.where("node != parent").distinct())
+        links = stored(links.where("node != parent").distinct())
         ends = links.selectExpr("stack(2, node, parent, parent, null) as (node, parent)")
         nodes = ends.groupBy("node").agg(
             F.min("parent").alias("least"), F.count("parent").alias("parents"), F.count("*").alias("count")
         )
         is_misplaced = F.expr("parents > 0 and count > 1")
-        notable = written(nodes.where(is_misplaced | (F.col("count") > ROWS_PER_SALT)))
+        notable = stored(nodes.where(is_misplaced | (F.col("count") > ROWS_PER_SALT)))
         misplaced = notable.where(is_misplaced).select("node", "least")
         if misplaced.isEmpty():
             return links

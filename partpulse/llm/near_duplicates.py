@@ -5,8 +5,9 @@ with the same least member, their *pivot*, make one neighbourhood. A task links
 returns one row for each, never pairs.
 
 A crowded neighbourhood is cut into blocks that each get a copy of the pivot. That settles a group of near copies of
-any size in linear work. The *strays*, members that did not join the pivot, then meet every block, so that no link is
-lost; that work grows with their number times the size of their neighbourhood, and is spread over many tasks.
+any size in linear work. A crowd that only shares a passage drops out next: texts with too many shingles of their own
+can have no link. The remaining *strays*, which did not join the pivot, meet every block so that no link is lost.
+That work grows with their number times the size of their neighbourhood, and is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -21,10 +22,11 @@ from pyspark.sql import functions as F
 from partpulse.llm.batches import annotate
 from partpulse.llm.components import connected_components
 from partpulse.llm.corpus import document_key, id_of, text_or_empty, unused_name, with_results
+from partpulse.llm.lonely_shingles import lonely_weights
 from partpulse.llm.prob_minhash import WeightedShingles
 from partpulse.llm.words import SHINGLE_WORDS
 from partpulse.operators.joins import key_salts, narrow_to, salted_join
-from partpulse.sinks.scratch import written
+from partpulse.sinks.scratch import Store, checkpointed, scratch_tables
 
 # A candidate is verified unless its estimate lies this many standard errors below the threshold.
 _ESTIMATE_ERRORS = 4.5
@@ -69,63 +71,68 @@ class NearDuplicates:
         """The key of each ``document`` and of the ``first`` of its class."""
         keyed = docs.select(document_key().alias("document"), text_or_empty().alias("text"))
         signed = annotate(keyed, self._signatures, "signature binary")
-        rows = written(signed.select("document", F.unhex(F.sha2("text", 256)).alias("digest"), "signature"))
-        one_each = F.min("document").alias("document"), F.first("signature").alias("signature")
-        texts = written(rows.groupBy("digest").agg(*one_each, F.count("*").alias("count")))
+        with scratch_tables(docs.sparkSession) as stored:
+            rows = stored(signed.select("document", F.unhex(F.sha2("text", 256)).alias("digest"), "signature"))
+            one_each = F.min("document").alias("document"), F.first("signature").alias("signature")
+            texts = stored(rows.groupBy("digest").agg(*one_each, F.count("*").alias("count")))
 
-        links = self._links(self._candidates(keyed, texts))
-        roots = connected_components(links).withColumnRenamed("node", "document")
-        firsts = texts.join(roots, "document", "left").select("digest", F.coalesce("parent", "document").alias("first"))
-        copies = rows.select("document", "digest").distinct()
-        return salted_join(copies, firsts, "digest", key_salts(texts, "digest")).drop("digest")
+            links = self._links(self._candidates(keyed, texts, stored), stored)
+            roots = connected_components(links, stored).withColumnRenamed("node", "document")
+            firsts = texts.join(roots, "document", "left").selectExpr("digest", "coalesce(parent, document) as first")
+            copies = rows.select("document", "digest").distinct()
+            return checkpointed(salted_join(copies, firsts, "digest", key_salts(texts, "digest")).drop("digest"))
 
     def _signatures(self, texts: list[str]) -> list[list[bytes]]:
         signatures = WeightedShingles(texts, self.shingle_words).signatures(self.bands * self.band_registers)
         return [[signature.tobytes() for signature in signatures]]
 
-    def _candidates(self, keyed: DataFrame, texts: DataFrame) -> DataFrame:
+    def _candidates(self, keyed: DataFrame, texts: DataFrame, stored: Store) -> DataFrame:
         """The distinct texts that share a bucket, with their signature, their size as ``load`` and their ``pivots``."""
         width = 2 * self.band_registers
         bands = (F.xxhash64(F.lit(at), F.substring("signature", at * width + 1, width)) for at in range(self.bands))
         buckets = texts.select(_member(), F.explode(F.array(*bands)).alias("bucket"))
         sizes = buckets.groupBy("bucket").agg(F.min("member").alias("pivot"), F.count("*").alias("count"))
-        shared = written(sizes.where("count > 1"))
+        shared = stored(sizes.where("count > 1"))
         met = salted_join(buckets, shared.drop("count"), "bucket", key_salts(shared, "bucket"))
-        members = written(met.groupBy("member").agg(F.collect_set("pivot").alias("pivots")))
+        members = stored(met.groupBy("member").agg(F.collect_set("pivot").alias("pivots")))
 
         signed = texts.select("document", "signature", _member()).join(members, "member").drop("member")
         likely = narrow_to(keyed.select("*", _member()), members.select("member")).dropDuplicates(["document"])
-        return written(likely.join(signed, "document").withColumn("load", F.octet_length("text") + _BYTES_PER_TEXT))
+        return stored(likely.join(signed, "document").withColumn("load", F.octet_length("text") + _BYTES_PER_TEXT))
 
-    def _links(self, candidates: DataFrame) -> DataFrame:
+    def _links(self, candidates: DataFrame, stored: Store) -> DataFrame:
         """Enough verified links, from a ``node`` to a smaller ``parent``, to connect each class."""
         neighbours = candidates.select("document", "load", F.explode("pivots").alias("pivot"))
         sizes = neighbours.groupBy("pivot").agg(self._blocks(F.lit(True)).alias("blocks"), F.count("*").alias("count"))
-        crowded = written(sizes.where("blocks > 1"))
+        crowded = stored(sizes.where("blocks > 1"))
         sized = salted_join(neighbours, crowded, "pivot", key_salts(crowded, "pivot"), "left").fillna({"blocks": 1})
         own_block = F.array(F.pmod(F.hash("document"), "blocks"))
         tiles = F.when(F.col("with_pivot"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own_block)
-        linked = self._link_tiles(sized.withColumn("with_pivot", _member() == F.col("pivot")), tiles, candidates)
+        marked = sized.withColumn("with_pivot", _member() == F.col("pivot"))
+        linked = stored(self._link_tiles(marked, tiles, candidates))
         if not crowded.isEmpty():
-            linked = linked.unionByName(self._link_strays(linked.where("blocks > 1"), candidates))
+            linked = linked.unionByName(self._link_strays(linked.where("blocks > 1"), candidates, stored))
         return linked.select(F.col("document").alias("node"), "parent")
 
-    def _link_strays(self, linked: DataFrame, candidates: DataFrame) -> DataFrame:
+    def _link_strays(self, linked: DataFrame, candidates: DataFrame, stored: Store) -> DataFrame:
         """Each block of strays meets all blocks of its neighbourhood. Those that joined the pivot need not meet."""
-        neighbours = linked.select("pivot", "document", "load", "with_pivot").distinct()
+        crowd = linked.select("pivot", "document", "load", "with_pivot", _member()).distinct()
+        lonely = lonely_weights(stored(candidates.join(crowd, "member", "left_semi")), self.shingle_words)
+        loners = lonely.where(F.col("lonely_weight") > 1 - self.threshold + _ROUNDING)
+        neighbours = stored(crowd.join(loners, "member", "left_anti"))
         is_stray = ~F.col("with_pivot")
         sizes = neighbours.groupBy("pivot").agg(
             self._blocks(is_stray).alias("stray_blocks"),
             (self._blocks(is_stray) + self._blocks(~is_stray)).alias("blocks"),
             F.count("*").alias("count"),
         )
-        unsettled = written(sizes.where("stray_blocks > 0"))
+        unsettled = stored(sizes.where("stray_blocks > 0"))
         strays, blocks, lot = F.col("stray_blocks"), F.col("blocks"), F.hash("document")
         own = F.when(is_stray, F.pmod(lot, strays)).otherwise(strays + F.pmod(lot, blocks - strays))
         others = F.sequence(F.lit(0), F.when(is_stray, blocks).otherwise(strays) - 1)
         tiles = F.transform(others, lambda other: F.least(own, other) * blocks + F.greatest(own, other))
         sized = salted_join(neighbours, unsettled, "pivot", key_salts(unsettled, "pivot"))
-        return self._link_tiles(sized, tiles, candidates)
+        return stored(self._link_tiles(sized, tiles, candidates))
 
     def _blocks(self, condition: Column) -> Column:
         return F.ceil(F.sum(F.when(condition, F.col("load")).otherwise(0)) / self.block_bytes)
@@ -144,7 +151,7 @@ class NearDuplicates:
             joined = tile.select(narrow[:-1]).append_column("with_pivot", [np.isin(parents, parents[has_pivot])])
             return joined.append_column("parent", tile["document"].take(parents))
 
-        return written(filled.groupBy("pivot", "tile").applyInArrow(link_tile, schema))
+        return filled.groupBy("pivot", "tile").applyInArrow(link_tile, schema)
 
     def _local_classes(self, texts: list[str], packed: list[bytes], are_linked: np.ndarray) -> np.ndarray:
         """For each text the first one that it is connected to, given some that are known to be linked."""
@@ -171,5 +178,5 @@ class NearDuplicates:
 
 
 def _member() -> Column:
-    """A short stand-in for the key of a document. Two that share one merely become candidates together."""
+    """A short stand-in for the key of a document."""
     return F.xxhash64("document").alias("member")

@@ -10,9 +10,11 @@ import pytest
 
 from partpulse.llm.components import connected_components
 from partpulse.llm.corpus import read_table
+from partpulse.llm.lonely_shingles import lonely_weights
 from partpulse.llm.near_duplicates import NearDuplicates
 from partpulse.llm.prob_minhash import WeightedShingles
 from partpulse.llm.queries import near_duplicate_classes
+from partpulse.sinks.scratch import written
 from tests.llm.support import edited, in_order, numbered, prose, shingles, table
 
 
@@ -75,6 +77,17 @@ def test_classes_equal_those_of_all_pairs_whatever_the_block_size(spark, block_b
     assert all(row.is_first == (row.class_id == row.doc_id) for row in rows)
 
 
+def test_lonely_weights_equal_a_count_of_all_shingles(spark):
+    rng = random.Random(17)
+    template = prose(rng, 40)
+    texts = [f"{template} {prose(rng, length)} " * rng.randint(1, 2) for length in range(60)] + [template, "", "a b"]
+    weighted = [weights(text) for text in texts]
+    holders = Counter(shingle for own in weighted for shingle in own)
+    expected = [sum(own[key] for key in own if holders[key] == 1) / sum(own.values()) for own in weighted]
+    found = dict(lonely_weights(numbered(spark, texts).toDF("member", "text"), 5).collect())
+    assert [found.get(member, 0) for member in range(len(texts))] == pytest.approx(expected)
+
+
 def test_one_row_of_each_class_stays(spark):
     fourteen = [f"w{n}" for n in range(14)]
     rows = [(None, "One  two"), (3, "one two"), (3, "one two"), (3, "other"), (4, None), (5, ""), (None, "alone")]
@@ -88,7 +101,7 @@ def test_one_row_of_each_class_stays(spark):
 def test_components_of_a_shuffled_path_and_a_star_around_its_largest_node(spark):
     path = random.Random(7).sample(range(60), 60)
     links = [(max(pair), min(pair)) for pair in pairwise(path)] + [(2000, leaf) for leaf in range(1000, 1600)]
-    found = dict(connected_components(table(spark, links * 2, "node long, parent long")).collect())
+    found = dict(connected_components(table(spark, links * 2, "node long, parent long"), written).collect())
     assert found == dict.fromkeys(range(1, 60), 0) | dict.fromkeys([*range(1001, 1600), 2000], 1000)
 
 
