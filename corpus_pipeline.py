@@ -18,7 +18,7 @@ from partpulse.llm.near_duplicates import NearDuplicates
 from partpulse.llm.piece_dropout import encode
 from partpulse.llm.piece_model import PieceModel
 from partpulse.session import build_session
-from partpulse.sinks.scratch import written
+from partpulse.sinks.scratch import scratch_tables, written
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -68,9 +68,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``. Each result is stored in the shared folder and read again."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with scratch_tables(spark) as stored:
+        for stage in earlier:
+            docs = stored(stage(spark, docs, sf_dir))
+        return written(last(spark, docs, sf_dir))
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
