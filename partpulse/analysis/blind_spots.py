@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partpulse.functions.columns import conform
-from partpulse.functions.statistics import rounded_ratio
+from partpulse.functions.statistics import with_mean_and_stdev
 from partpulse.operators import series
 from partpulse.periods import HALF_YEAR, LAST_FOUR_WEEKS, REPORT_WEEKS, Span
 from partpulse.plans.evidence import histories
@@ -19,12 +19,9 @@ def silent_pairs(spark: SparkSession, source: str, weeks: Span = REPORT_WEEKS) -
     """Regularly clicked products without any fact in the last four weeks."""
     rows = series.build(Warehouse(spark, source).reportable_facts, weeks)
     silent = rows.where(is_regular() & (series.active_weeks(LAST_FOUR_WEEKS) == 0))
-    figures = {
-        "last_active_week": series.last_active_week(HALF_YEAR.last),
-        "historic_mean": rounded_ratio("total", "valued_weeks"),
-    }
+    baselines = with_confidence(with_mean_and_stdev(histories(silent, [UNDERPERFORMING])))
     return conform(
-        with_confidence(histories(silent, [UNDERPERFORMING])).withColumns(figures),
+        baselines.withColumn("last_active_week", series.last_active_week(HALF_YEAR.last)),
         "week_ord int, mfr_name string, part_number string, last_active_week int, confidence int, "
         "historic_mean decimal(20,4)",
     )

@@ -13,6 +13,26 @@ def array_sum(values: Column | str, kind: str = "bigint") -> Column:
     return F.aggregate(values, F.expr(f"cast(0 as {kind})"), lambda total, value: total + value)
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element combined with all before it, such as the cumulative sums.
+
+    Appending to an array copies it, so the result is built in a few passes that each double their reach.
+    """
+
+    def one_pass(partial: Column, reach: Column) -> Column:
+        def extended(own: Column, at: Column) -> Column:
+            return F.when(at < reach, own).otherwise(combine(own, partial[at - reach]))
+
+        return F.when(reach < F.size(partial), F.transform(partial, extended)).otherwise(partial)
+
+    return F.aggregate(powers_of_two(), values, one_pass)
+
+
+def powers_of_two() -> Column:
+    """The array of all powers of two that are an ``int``, ascending."""
+    return F.expr(f"array{tuple(2**power for power in range(31))}")
+
+
 def nulls_as_zeros(values: Column | str) -> Column:
     """The array with 0 in place of every null."""
     return F.transform(values, lambda value: F.coalesce(value, F.lit(0)))

@@ -1,11 +1,11 @@
 """Means and population deviations of click counts, rounded exactly to four places.
 
 The reports compare rounded figures strictly, so an error in the last place can add or drop a row.
-Everything here starts from integer sums, which also makes it independent of row order. Counts may
-reach about 10^17, where their squares outgrow 38 digits.
+The exact figures start from integer sums, and hold for any 64-bit counts.
 
 The *moments* of a ``history``, an array of counts without nulls, are three columns: its size ``valued_weeks``,
-its sum ``total``, and its sum of ``squares`` as a double. The last is null where a double may not be exact.
+and its ``total`` and sum of ``squares`` as doubles. Both are exact while the squares stay below ``EXACT_DOUBLES``.
+Only histories with millions of clicks in a week are read again, and pay for decimals.
 """
 
 from __future__ import annotations
@@ -21,53 +21,63 @@ from partpulse.functions.columns import computed_once, record
 # A double holds every integer below this.
 EXACT_DOUBLES = 2**53
 
-# The variance times the squared count, which is an integer. Only histories with millions of clicks
-# in a week pay for a pass in decimals.
-_SPREAD = """if(
-    squares is not null,
-    valued_weeks * bigint(squares) - total * total,
-    valued_weeks * aggregate(history, cast(0 as decimal(38)), (sum, x) -> sum + cast(x as decimal(19)) * x)
-        - cast(total as decimal(19)) * total)"""
-# A double holds only the leading digits of a large root; the exact remainder supplies the others.
-_ROOT_FRACTION = "if(root = 0, 0, (spread - cast(root as decimal(19)) * root) / (sqrt(spread) + root))"
-_STDEV = "root div valued_weeks + floor((root % valued_weeks + root_fraction) / valued_weeks * 10000 + 0.5) * 0.0001"
+_IS_EXACT = f"squares < {EXACT_DOUBLES}"
+# The variance times the squared count, which is an integer, from exact moments.
+_SPREAD = "valued_weeks * bigint(squares) - bigint(total) * bigint(total)"
+_LARGE_SPREAD = "valued_weeks * aggregate(history, 0D, (sum, x) -> sum + pow(x - total / valued_weeks, 2))"
+_ROUGH_STDEV = f"try_divide(sqrt(if({_IS_EXACT}, {_SPREAD}, {_LARGE_SPREAD})), valued_weeks)"
+_LARGE_TOTAL = "aggregate(history, cast(0 as decimal(38)), (sum, x) -> sum + x)"
+
+# The deviation is found as a whole ``guess`` and a correction. That follows from the exact ``excess`` of the spread
+# over what it would be if the guess were right. With c = x - whole_mean, the large form adds up
+# (c - guess) * (c + guess) in two halves, because a single such product can outgrow 38 digits though their sum is small.
+_SMALL_EXCESS = f"{_SPREAD} - valued_weeks * valued_weeks * guess * guess"
+_LARGE_EXCESS = """valued_weeks * aggregate(
+    transform(history, x -> cast(x as decimal(20)) - whole_mean - guess),
+    array_repeat(cast(0 as decimal(38)), 2),
+    (sums, y) -> array(sums[0] + y div 1000000000 * (y + guess + guess), sums[1] + y % 1000000000 * (y + guess + guess)),
+    sums -> sums[0] * 1000000000 + sums[1]) - mean_rest * mean_rest"""
+_ROOT = "double(guess) * valued_weeks"
+_CORRECTION = f"if(excess = 0, 0, excess / (sqrt(pow({_ROOT}, 2) + excess) + {_ROOT}) / valued_weeks)"
 
 
 def moments_of(history: str) -> dict[str, Column]:
     """The moments, by column name, of the array that the SQL expression ``history`` gives."""
-    if_exact = f"sum -> if(sum < {EXACT_DOUBLES}, sum, null)"
     return {
         "valued_weeks": F.expr(f"size({history})"),
-        "total": F.expr(f"aggregate({history}, 0L, (sum, x) -> sum + x)"),
-        "squares": F.expr(f"aggregate({history}, 0D, (sum, x) -> sum + pow(x, 2), {if_exact})"),
+        "total": F.expr(f"aggregate({history}, 0D, (sum, x) -> sum + x)"),
+        "squares": F.expr(f"aggregate({history}, 0D, (sum, x) -> sum + pow(x, 2))"),
     }
 
 
 def with_rough_figures(moments: DataFrame) -> DataFrame:
-    """Add ``rough_mean`` and ``rough_stdev`` as cheap doubles. The deviation is null where ``squares`` is."""
-    spread = "valued_weeks * bigint(squares) - try_multiply(total, total)"
-    return computed_once(
-        moments,
-        rough_mean=F.expr("try_divide(total, valued_weeks)"),
-        rough_stdev=F.expr(f"try_divide(sqrt({spread}), valued_weeks)"),
-    )
-
-
-def with_mean_and_stdev(moments: DataFrame) -> DataFrame:
-    """Add ``historic_mean`` and ``historic_stdev`` to a ``history`` with moments; both are null if it is empty."""
-    roots = moments.selectExpr(
-        "*",
-        f"if(valued_weeks > 0, {_SPREAD}, null) as spread",
-        "floor(sqrt(spread)) as root",
-        f"{_ROOT_FRACTION} as root_fraction",
+    """Add ``rough_mean`` and ``rough_stdev`` to a ``history`` with moments, as doubles; null if it is empty."""
+    return computed_once(moments, rough_mean=F.expr("try_divide(total, valued_weeks)"), rough_stdev=F.expr(_ROUGH_STDEV))
+
+
+def with_mean_and_stdev(rough: DataFrame) -> DataFrame:
+    """After ``with_rough_figures``, add the exact ``historic_mean`` and ``historic_stdev``."""
+    count = "nullif(valued_weeks, 0)"
+    steps = {
+        "large_total": f"if({_IS_EXACT}, null, {_LARGE_TOTAL})",
+        "whole_mean": f"if({_IS_EXACT}, bigint(total) div {count}, large_total div {count})",
+        "mean_rest": f"if({_IS_EXACT}, bigint(total) % {count}, bigint(large_total % {count}))",
+        # A hair less, so that the greatest possible deviation still fits.
+        "guess": "floor(rough_stdev * (1 - 1e-15))",
+        "excess": f"if({_IS_EXACT}, double({_SMALL_EXCESS}), double({_LARGE_EXCESS}))",
+    }
+    figures = computed_once(
+        rough.selectExpr("*", *(f"{step} as {name}" for name, step in steps.items())),
+        historic_mean=F.col("whole_mean") + rounded_ratio("mean_rest", "valued_weeks"),
+        historic_stdev=F.expr(f"guess + floor({_CORRECTION} * 10000 + 0.5) * 0.0001"),
     )
-    figures = computed_once(roots, historic_mean=rounded_ratio("total", "valued_weeks"), historic_stdev=F.expr(_STDEV))
-    return figures.drop("spread", "root", "root_fraction")
+    return figures.drop(*steps)
 
 
 def with_baseline(frame: DataFrame, history: Column) -> DataFrame:
     """Add ``history``, its moments, and its ``historic_mean`` and ``historic_stdev``."""
-    return with_mean_and_stdev(computed_once(frame.withColumn("history", history), **moments_of("history")))
+    moments = computed_once(frame.withColumn("history", history), **moments_of("history"))
+    return with_mean_and_stdev(with_rough_figures(moments))
 
 
 def rounded_ratio(total: str, count: str) -> Column:

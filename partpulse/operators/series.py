@@ -1,6 +1,6 @@
 """Weekly series: all weeks of a product in one row, so that looking back from any week is an array slice.
 
-A series is built by a single hash aggregation of fixed width. Its map-side combine absorbs busy
+A series is built by hash aggregation into a row of fixed width. The map-side combine absorbs busy
 products, and no later step joins, sorts or scans the facts again, however many as-of weeks there are.
 
 ``build`` gives one row per key and as-of ``week_ord``. Read such a row through the functions in the last
@@ -16,15 +16,16 @@ for a product with 5 clicks, no facts, only null clicks and 2 clicks in the four
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partpulse.functions.arrays import nulls_as_zeros
+from partpulse.functions.arrays import nulls_as_zeros, running
 from partpulse.functions.columns import computed_once, union_all
-from partpulse.functions.statistics import EXACT_DOUBLES, moments_of, with_mean_and_stdev
+from partpulse.functions.statistics import EXACT_DOUBLES, moments_of, with_mean_and_stdev, with_rough_figures
 from partpulse.periods import HALF_YEAR, Span
 from partpulse.session import shuffle_width
 from partpulse.sources.schemas import PAIR
@@ -54,7 +55,8 @@ def build(
     ``facts_in(weeks)`` gives the rows of those weeks, with ``keys``, ``week_ord`` and ``clicks``.
     A key may get rows for as-of weeks that see none of its facts.
     """
-    return slide(lambda weeks: collect(facts_in(weeks), weeks, keys), as_of, offsets, keys)
+    gather = collect if len(as_of) == 1 else collect_spread_out
+    return slide(lambda weeks: gather(facts_in(weeks), weeks, keys), as_of, offsets, keys)
 
 
 def slide(
@@ -65,21 +67,32 @@ def slide(
         weeks = as_of.reaching(offsets)
         return as_of_week(series_of(weeks), weeks, as_of.first)
     parts = []
-    for chunk in as_of.chunks(MAX_WEEKS - len(offsets) + 1):
+    for chunk in as_of_chunks(as_of, offsets):
         weeks = chunk.reaching(offsets)
-        collected = series_of(weeks)
-        # The next stage multiplies its rows, which adaptive execution cannot foresee when it merges
-        # partitions. With the keys in the aggregation's own order Spark would drop this step as redundant.
-        spread_out = collected.repartition(shuffle_width(collected.sparkSession), *reversed(keys))
-        parts.append(per_as_of_week(spread_out, weeks, chunk))
+        parts.append(per_as_of_week(_spread_out(series_of(weeks), keys), weeks, chunk))
     return union_all(parts)
 
 
+def as_of_chunks(as_of: Span, offsets: Span) -> list[Span]:
+    """Cut ``as_of`` into ranges of weeks that fit one series together with the weeks at ``offsets`` from them."""
+    return as_of.chunks(MAX_WEEKS - len(offsets) + 1)
+
+
 def collect(facts: DataFrame, weeks: Span, keys: Sequence[str] = PAIR, extra: Sequence[Column] = ()) -> DataFrame:
     """One row per key with ``week_sums``, ``week_flags`` and any ``extra`` aggregates. Works on streams too."""
     return pivot(facts, weeks, keys, [flags_by("week_ord", weeks).alias("week_flags"), *extra])
 
 
+def collect_spread_out(facts: DataFrame, weeks: Span, keys: Sequence[str] = PAIR) -> DataFrame:
+    """``collect`` for series that many as-of weeks will share, which need a shuffle of fixed width anyway.
+
+    Weeks are summed first and pivoted behind that shuffle. Facts stored by date hardly combine in their task, and
+    would otherwise each travel as a whole series.
+    """
+    weekly = facts.groupBy(*keys, "week_ord").agg(F.sum("clicks").alias("clicks"))
+    return collect(_spread_out(weekly, keys), weeks, keys)
+
+
 def pivot(facts: DataFrame, weeks: Span, keys: Sequence[str] = PAIR, extra: Sequence[Column] = ()) -> DataFrame:
     """One row per key with the array ``week_sums`` of any number of ``weeks``, and any ``extra`` aggregates."""
     # Facts come in date order. If each new week began a sum that no earlier row had used, the JVM would
@@ -100,7 +113,7 @@ def per_as_of_week(collected: DataFrame, weeks: Span, as_of: Span) -> DataFrame:
     """Repeat each series, collected over ``weeks``, for every ``week_ord`` of ``as_of``."""
     return (
         _with_values(collected)
-        .withColumns({"running_totals": _running_sums("x"), "running_squares": _running_sums("pow(x, 2)")})
+        .withColumns({"running_total": _running_sums("double(x)"), "running_squares": _running_sums("pow(x, 2)")})
         .selectExpr("*", f"explode(sequence({as_of.first}, {as_of.last})) as week_ord")
         .selectExpr("*", f"week_ord - {weeks.first} as week_place")
     )
@@ -173,23 +186,21 @@ def total(offsets: Offsets) -> Column:
 def moments(rows: DataFrame, offsets: Offsets) -> dict[str, Column]:
     """For ``rows``, the weeks' non-null sums as a history with its moments (see ``partpulse.functions.statistics``).
 
-    Where many as-of weeks share a series, the moments are differences of its running sums.
+    Where many as-of weeks share a series and its running sums are exact, their differences save summing again.
     """
-    if "running_totals" not in rows.columns:
-        return {"history": values(offsets), **moments_of(_values(offsets))}
-    start, end = _value_bounds(offsets)
-    squares = f"if(running_squares[{end}] < {EXACT_DOUBLES}, running_squares[{end}] - running_squares[{start}], null)"
-    return {
-        "history": values(offsets),
-        "valued_weeks": valued_weeks(offsets),
-        "total": F.expr(f"running_totals[{end}] - running_totals[{start}]"),
-        "squares": F.expr(squares),
-    }
+    columns = {"history": values(offsets), **moments_of(_values(offsets)), "valued_weeks": valued_weeks(offsets)}
+    if "running_squares" in rows.columns:
+        start, end = _value_bounds(offsets)
+        are_exact = F.expr(f"running_squares[{end}] < {EXACT_DOUBLES}")
+        for name in ("total", "squares"):
+            difference = F.expr(f"running_{name}[{end}] - running_{name}[{start}]")
+            columns[name] = F.when(are_exact, difference).otherwise(columns[name])
+    return columns
 
 
 def with_baseline(rows: DataFrame, offsets: Offsets) -> DataFrame:
     """Add ``historic_mean`` and ``historic_stdev`` of the weeks' non-null sums."""
-    return with_mean_and_stdev(computed_once(rows, **moments(rows, offsets)))
+    return with_mean_and_stdev(with_rough_figures(computed_once(rows, **moments(rows, offsets))))
 
 
 def valued_weeks(offsets: Offsets) -> Column:
@@ -217,6 +228,14 @@ def largest_magnitude() -> Column:
     return F.expr("greatest(array_max(week_values), -array_min(week_values))")
 
 
+def _spread_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition rows that will be multiplied, which adaptive execution cannot foresee when it merges partitions.
+
+    The keys are reversed so that Spark drops this step after another of its kind, but not after an aggregation.
+    """
+    return rows.repartition(shuffle_width(rows.sparkSession), *reversed(keys))
+
+
 def _bits_before(flags: str, offset: int | str) -> str:
     return f"({flags} & ~shiftleft(-1L, week_place + {offset}))"
 
@@ -245,11 +264,5 @@ def _with_values(collected: DataFrame) -> DataFrame:
 
 
 def _running_sums(term: str) -> Column:
-    """0, followed by the cumulative sums of ``term`` over the values ``x`` of a series.
-
-    Appending to an array copies it, so the sums are built in a few passes that each double their reach.
-    """
-    terms = f"concat(array(0), transform(week_values, x -> {term}))"
-    doubled = "transform(sums, (own, at) -> if(at < reach, own, own + sums[at - reach]))"
-    one_pass = f"(sums, reach) -> if(reach < size(sums), {doubled}, sums)"
-    return F.expr(f"aggregate(array(1, 2, 4, 8, 16, 32), {terms}, {one_pass})")
+    """0, followed by the cumulative sums of ``term`` over the values ``x`` of a series."""
+    return running(F.expr(f"concat(array(0), transform(week_values, x -> {term}))"), operator.add)

@@ -5,7 +5,7 @@ A row of evidence belongs to one key, as-of ordinal and ``report``. It holds:
 - the direction and windows of the report's rule (see ``partpulse.plans.rules.each_rule``)
 - ``active_weeks``: the history weeks that have facts
 - ``history``: their non-null click sums, with the moments of ``partpulse.functions.statistics``
-- ``rough_mean`` and ``rough_stdev``: their figures as doubles; the deviation is null for very large sums
+- ``rough_mean`` and ``rough_stdev``: their figures as doubles
 - ``bucket_0`` to ``bucket_3``: the click sums of the last four periods, oldest first
 - ``active_buckets``: how many of those periods have facts
 - ``recent_clicks`` and ``recent_periods``: the sum and the number of the non-null buckets that the rule looks at
@@ -77,11 +77,11 @@ def daily_evidence(facts: DataFrame, calendar: Calendar, days: Span, rules: Sequ
 
 def day_chunks(calendar: Calendar, days: Span) -> list[Span]:
     """Cut ``days`` into ranges that fit one series together with their history."""
-    weeks = calendar.weeks_of(days).chunks(series.MAX_WEEKS - len(_DAILY_OFFSETS) + 1)
+    weeks = series.as_of_chunks(calendar.weeks_of(days), _DAILY_OFFSETS)
     return [Span(max(whole.first, days.first), min(whole.last, days.last)) for whole in map(calendar.days_of, weeks)]
 
 
-def day_blocks(facts: DataFrame, calendar: Calendar, days: Span, extra_keys: Sequence[Column] = ()) -> DataFrame:
+def day_blocks(facts: DataFrame, calendar: Calendar, days: Span, extra_keys: Sequence[Column | str] = ()) -> DataFrame:
     """The trailing sums (see ``partpulse.operators.trailing``) of pairs that one of the ``day_chunks`` rests on.
 
     They are partitioned by pair, so that nothing done per pair afterwards needs another shuffle.
@@ -96,11 +96,23 @@ def evidence_of_blocks(
     blocks: DataFrame, calendar: Calendar, days: Span, rules: Sequence[Rule] = RULES, extra_keys: Sequence[str] = ()
 ) -> DataFrame:
     """Evidence for the as-of ``days`` from their ``day_blocks``; ``week_start`` is the first day of the week."""
-    as_of = calendar.weeks_of(days)
-    weeks = as_of.reaching(_DAILY_OFFSETS)
+    return evidence_of_series(day_series(blocks, calendar, days, extra_keys), calendar, days, days, rules)
+
+
+def day_series(blocks: DataFrame, calendar: Calendar, days: Span, extra_keys: Sequence[str] = ()) -> DataFrame:
+    """The ``day_blocks`` of each pair joined into one row."""
+    days_read = calendar.days_of(calendar.weeks_of(days).reaching(_DAILY_OFFSETS))
+    return trailing.collect(blocks, days_read, [*PART_FIRST, *extra_keys])
+
+
+def evidence_of_series(
+    collected: DataFrame, calendar: Calendar, collected_for: Span, days: Span, rules: Sequence[Rule] = RULES
+) -> DataFrame:
+    """Evidence for some of the ``days`` that a ``day_series`` was collected for."""
+    weeks = calendar.weeks_of(collected_for).reaching(_DAILY_OFFSETS)
     days_read = calendar.days_of(weeks)
     per_week = (
-        series.per_as_of_week(trailing.collect(blocks, days_read, [*PART_FIRST, *extra_keys]), weeks, as_of)
+        series.per_as_of_week(collected, weeks, calendar.weeks_of(days))
         .where(series.active_weeks(Span(LAST_FOUR_WEEKS.first, 0)) > 0)
         .selectExpr("*", f"{days_read.first} + {DAYS_PER_WEEK} * week_place as week_start")
     )

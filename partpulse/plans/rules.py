@@ -122,5 +122,5 @@ def _may_be_listed(deviations: Decimal | int) -> str:
     Its slack is far above both the rounding to four places and the error of a double.
     """
     shift = "direction * (try_divide(recent_clicks, recent_periods) - rough_mean)"
-    slack = f"{1 + deviations} * 1e-3 + 1e-12 * abs(rough_mean)"
-    return f"{shift} > {deviations} * coalesce(rough_stdev, 0) - ({slack})"
+    slack = f"{1 + deviations} * (1e-3 + 1e-12 * (abs(rough_mean) + rough_stdev))"
+    return f"{shift} > {deviations} * rough_stdev - {slack}"
