@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 PLACES = 6
 RIDGE = 1e-3
-MAX_ITERATIONS = 20
+# MLlib insists on a limit of iterations. With this one a fit ends by its tolerance alone.
+UNTIL_CONVERGED = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,7 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> Li
     if positive in (0, total):
         return LinearModel(math.log((positive + 1) / (total - positive + 1)), {})
     training = examples.select(_vector(features), F.col(label).cast("double").alias("label"))
-    fitted = LogisticRegression(regParam=RIDGE, maxIter=MAX_ITERATIONS).fit(training)
+    fitted = LogisticRegression(regParam=RIDGE, maxIter=UNTIL_CONVERGED).fit(training)
     return LinearModel.rounded(fitted.intercept, features, fitted.coefficients)
 
 

@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 
 from partpulse.functions.arrays import array_sum
 from partpulse.functions.columns import computed_once
+from partpulse.models.linear import UNTIL_CONVERGED
 from partpulse.operators import series
 from partpulse.operators.neighbours import nearest_neighbours
+from partpulse.operators.ordering import Ordering
 from partpulse.periods import HALF_YEAR, REPORT_WEEK, Span
 from partpulse.plans.rules import is_regular
 from partpulse.sinks.scratch import checkpointed
-from partpulse.sources.schemas import PAIR
+from partpulse.sources.schemas import PAIR, PART_FIRST
 from partpulse.sources.warehouse import Warehouse
 
 SEED = 7
-MAX_ITERATIONS = 15
 # Few shapes are still spread over some tasks; many get as many tasks as they need.
 MIN_SHAPES_PER_TASK = 25_000
 MAX_SHAPES_PER_TASK = 1_000_000
@@ -35,9 +36,9 @@ def similar_demand_neighbours(spark: SparkSession, source: str, week: int = REPO
     centred = F.transform("weekly_clicks", lambda clicks: len(HALF_YEAR) * clicks - F.col("total_clicks"))
     length = F.sqrt(array_sum(F.transform(centred, lambda value: F.pow(value, 2)), "double"))
     vector = F.transform(centred, lambda value: value / F.col("length")).alias("vector")
-    points = checkpointed(
-        computed_once(varying, length=length).select(*PAIR, vector, F.monotonically_increasing_id().alias("id"))
-    )
+    by_name = Ordering(PART_FIRST)
+    vectors = by_name.in_blocks(computed_once(varying, length=length).select(*PAIR, vector))
+    points = checkpointed(by_name.with_running_sums(vectors, id=F.lit(1)).select(*PAIR, "vector", "id"))
     others = points.selectExpr("id as neighbour_id", "mfr_name as neighbour_mfr", "part_number as neighbour_part")
     named = nearest_neighbours(points, top).join(points, "id").join(others, "neighbour_id")
     return named.selectExpr(
@@ -71,5 +72,5 @@ def _with_cluster_id(shapes: DataFrame, clusters: int) -> DataFrame:
     laid_out = shapes.repartition(tasks, *PAIR).sortWithinPartitions(*PAIR)
     features = array_to_vector("shape").alias("features")
     # The block solver fails when there are fewer different shapes than clusters.
-    k_means = KMeans(k=clusters, seed=SEED, maxIter=MAX_ITERATIONS, solver="row", predictionCol="cluster_id")
+    k_means = KMeans(k=clusters, seed=SEED, maxIter=UNTIL_CONVERGED, solver="row", predictionCol="cluster_id")
     return k_means.fit(laid_out.select(features)).transform(shapes.select("*", features))

@@ -3,12 +3,11 @@
 Vectors at a small angle tend to lie on the same side of a random hyperplane (Charikar 2002), so sorting by
 the sides of many hyperplanes brings them close together. The sorted vectors are cut into blocks of equal
 size and searched block by block, under several independent sets of hyperplanes. Because blocks are cut by
-position and not by code, a crowd of similar vectors makes more blocks, never a larger one.
+exact rank and not by code, a crowd of similar vectors makes more blocks, never a larger one.
 """
 
 from __future__ import annotations
 
-import math
 import sys
 from collections.abc import Iterator
 from functools import partial
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partpulse.operators.groups import top_per_group
-from partpulse.session import shuffle_width
+from partpulse.operators.ordering import Ordering
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,21 +33,20 @@ def nearest_neighbours(points: DataFrame, count: int, block_rows: int = BLOCK_RO
     """For each ``id`` the ``count`` most similar other points found: ``neighbour_id``, ``similarity`` and ``rank``.
 
     ``points`` has a unique ``id`` and a ``vector`` of unit length, and should be cheap to read again.
-    Similarities are exact. The neighbours are exact too while all points fit one block.
+    Similarities are exact. The result depends on the points alone, not on their partitions or the shuffle width.
     """
-    blocks = points.count() // block_rows
-    orderings = MIN_ORDERINGS + math.ceil(math.log2(blocks)) if blocks > 1 else 1
-    width = max(1, min(shuffle_width(points.sparkSession), orderings * blocks // 2))
-    found = (
-        points.select("id", "vector")
-        .mapInArrow(partial(_with_codes, orderings=orderings), "ordering int, code bigint, id bigint, vector binary")
-        .repartitionByRange(width, "ordering", "code", "id")
-        .sortWithinPartitions("ordering", "code", "id")
-        .mapInArrow(
-            partial(_search_blocks, count=count, block_rows=block_rows),
-            "id bigint, neighbour_id bigint, similarity double",
-        )
-    )
+    total = points.count()
+    blocks = max(total // block_rows, 1)
+    with_codes = partial(_with_codes, orderings=MIN_ORDERINGS + (blocks - 1).bit_length())
+    coded = points.select("id", "vector").mapInArrow(with_codes, "ordering int, code bigint, id bigint, vector binary")
+    by_code = Ordering(by=["code", "id"], group=["ordering"])
+    placed = by_code.with_running_sums(by_code.in_blocks(coded), place=F.lit(1))
+    in_blocks = placed.selectExpr("ordering", f"(place - 1) * {blocks} div place_total as block", "id", "vector")
+
+    def search(block: pa.Table) -> pa.Table:
+        return _search_block(block.sort_by("id"), count)
+
+    found = in_blocks.groupBy("ordering", "block").applyInArrow(search, "id long, neighbour_id long, similarity double")
     merged = found.repartition("id").groupBy("id", "neighbour_id").agg(F.max("similarity").alias("similarity"))
     return top_per_group(merged, ["id"], [F.desc("similarity"), "neighbour_id"], count, rank="rank")
 
@@ -67,29 +65,11 @@ def _with_codes(batches: Iterator[pa.RecordBatch], orderings: int) -> Iterator[p
             yield pa.record_batch(columns | {"id": batch["id"], "vector": packed})
 
 
-def _search_blocks(batches: Iterator[pa.RecordBatch], count: int, block_rows: int) -> Iterator[pa.RecordBatch]:
-    for block in _blocks(batches, block_rows):
-        # A block in which two orderings meet can hold a point twice.
-        ids, first_rows = np.unique(block["id"].to_numpy(), return_index=True)
-        vectors = np.frombuffer(b"".join(block["vector"].to_pylist())).reshape(len(block), -1)[first_rows]
-        similarity = vectors @ vectors.T
-        np.fill_diagonal(similarity, -np.inf)
-        rows = np.arange(len(ids))
-        for _ in range(min(count, len(ids) - 1)):
-            best = similarity.argmax(axis=1)
-            cosine = similarity[rows, best].clip(-1, 1)
-            yield pa.record_batch({"id": ids, "neighbour_id": ids[best], "similarity": cosine})
-            similarity[rows, best] = -np.inf
-
-
-def _blocks(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.Table]:
-    """Consecutive blocks of ``block_rows`` rows; the last one also takes the remainder."""
-    pending: list[pa.RecordBatch] = []
-    for batch in batches:
-        rows = pa.Table.from_batches([*pending, batch])
-        while len(rows) >= 2 * block_rows:
-            yield rows.slice(0, block_rows)
-            rows = rows.slice(block_rows)
-        pending = rows.to_batches()
-    if pending:
-        yield pa.Table.from_batches(pending)
+def _search_block(block: pa.Table, count: int) -> pa.Table:
+    ids = block["id"].to_numpy()
+    vectors = np.frombuffer(b"".join(block["vector"].to_pylist())).reshape(len(ids), -1)
+    similarity = vectors @ vectors.T
+    np.fill_diagonal(similarity, -np.inf)
+    count = min(count, len(ids) - 1)
+    rows, best = np.repeat(np.arange(len(ids)), count), np.argpartition(-similarity, count)[:, :count].ravel()
+    return pa.table({"id": ids[rows], "neighbour_id": ids[best], "similarity": similarity[rows, best].clip(-1, 1)})

@@ -114,6 +114,28 @@ def test_neighbours_have_their_true_correlations(spark, awkward_and_large):
         assert row[5] == pytest.approx(np.sort(own)[-row[2]])
 
 
+def test_neighbours_of_many_products_are_near_the_best_and_the_same_at_any_shuffle_width(spark, tmp_path):
+    clicks = np.random.default_rng(0).poisson(5, (2_100, len(HALF_YEAR)))
+    weeks = [dict(zip(HALF_YEAR, own, strict=True)) for own in clicks.tolist()]
+    facts = [row for part, own in enumerate(weeks) for row in weekly_facts("m", str(part), own)]
+    source, wider = write_warehouse(tmp_path, mfr_part_aggr=facts), spark.newSession()
+    wider.conf.set("spark.sql.shuffle.partitions", 7)
+    wider.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = rows_of(similar_demand_neighbours(spark, source))
+    assert rows == rows_of(similar_demand_neighbours(wider, source))
+    best = -np.sort(-np.corrcoef(clicks))
+    assert np.mean([row[5] >= best[int(row[1]), row[2]] - 0.05 for row in rows]) > 0.9
+
+
+def test_a_spike_before_the_history_changes_no_prediction(spark, sample, tmp_path):
+    weeks = {week: week % 7 for week in range(419, 445)} | {445: 30}
+    source = known_before(452, sample, tmp_path)
+    twins = weekly_facts("twin", "plain", weeks) + weekly_facts("twin", "spiked", weeks | {400: 5 * 10**9})
+    add_file(source, "mfr_part_aggr", twins)
+    plain, spiked = trend_persistence_model(spark, source).where("mfr_name = 'twin' and week_ord = 446").collect()
+    assert plain.probability == spiked.probability
+
+
 @pytest.fixture(scope="module")
 def traffic(tmp_path_factory):
     """A made-up click log: people who click in short visits, one crawler and one visitor who repeats a product."""
