@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partpulse.functions.columns import union_all
-from partpulse.sinks.scratch import written
-
-# Each pass makes every open walk four times as long.
-JUMPS_PER_PASS = 3
+from partpulse.operators.joins import key_salts, salted_join
+from partpulse.sinks.scratch import checkpointed, scratch_tables
 
 
 def follow_links(nodes: DataFrame, key: str, link: str) -> DataFrame:
@@ -27,16 +25,13 @@ def follow_links(nodes: DataFrame, key: str, link: str) -> DataFrame:
         f"if(false, {key}, null) as loop_id",
     )
     finished = []
-    while True:
-        finished.append(walks.where("next_id is null"))
-        open_walks = walks.where("next_id is not null")
-        if open_walks.isEmpty():
-            break
-        known = union_all([*finished, open_walks])
-        for _ in range(JUMPS_PER_PASS):
-            open_walks = _extend(open_walks, known)
-        walks = written(open_walks)
-    return union_all(finished).selectExpr(
+    with scratch_tables(nodes.sparkSession) as stored:
+        while not (open_walks := walks.where("next_id is not null")).isEmpty():
+            extended = stored(_extend(open_walks, known=union_all([*finished, walks])))
+            finished.append(walks.where("next_id is null"))
+            walks = extended
+        walks = checkpointed(union_all([*finished, walks]))
+    return walks.selectExpr(
         f"start_id as {key}",
         "if(loop_id is null, last_id, null) as end_id",
         "if(loop_id is null, hops, null) as hops",
@@ -50,11 +45,9 @@ def _extend(walks: DataFrame, known: DataFrame) -> DataFrame:
     Two consecutive stretches with the same least key have visited that node twice. All of a loop lies
     between those visits, so that key is the loop's least.
     """
-    onward = known.select(F.struct("*").alias("onward"))
-    # A finished walk meets its own row, which spreads such walks over all tasks where null would not.
-    # Where many walks stop at one node, adaptive execution splits that node's partition.
-    joined = walks.join(onward, F.expr("coalesce(next_id, start_id) = onward.start_id"), "left")
-    stepped = joined.selectExpr("* except (onward)", "if(next_id is null, null, onward) as onward")
+    onward = known.select(F.col("start_id").alias("next_id"), F.struct("*").alias("onward"))
+    # Chains merge, so many walks can stop at one node.
+    stepped = salted_join(walks, onward, "next_id", key_salts(walks.groupBy("next_id").count(), "next_id"), "left")
     loop_id = "coalesce(loop_id, onward.loop_id, if(least_id = onward.least_id, least_id, null))"
     return stepped.selectExpr(
         "start_id",

@@ -12,6 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from partpulse.functions.arrays import let, powers_of_two, running
+from partpulse.functions.columns import computed_once
+
 
 def within_one_edit(probes: DataFrame, entries: DataFrame, names: Sequence[str]) -> DataFrame:
     """Every probe with every entry whose edit distances in the non-null ``names`` add up to 0 or 1.
@@ -35,19 +38,47 @@ def within_one_edit(probes: DataFrame, entries: DataFrame, names: Sequence[str])
 
 
 def _filed(rows: DataFrame, names: Sequence[str], hash_name: str) -> DataFrame:
-    variants = F.array_distinct(F.concat(*(_deletions(names, shortened) for shortened in names)))
-    # Spark cannot tell that the generator multiplies the rows, and would broadcast them by the size of its input.
-    return rows.select(F.xxhash64(*names).alias(hash_name), F.explode(variants).alias("variant")).hint("merge")
+    hashed = computed_once(rows, row_hash=F.xxhash64(*names), **{f"{name}_hashes": _deletions(name) for name in names})
+
+    def shortening(shortened: str) -> Column:
+        def of_row(own: Column) -> Column:
+            return F.xxhash64(*(own if name == shortened else F.element_at(f"{name}_hashes", -1) for name in names))
 
+        return F.transform(f"{shortened}_hashes", of_row)
+
+    variants = F.array_distinct(F.concat(*map(shortening, names)))
+    # Spark cannot tell that the generator multiplies the rows, and would broadcast them by the size of its input.
+    return hashed.select(F.col("row_hash").alias(hash_name), F.explode(variants).alias("variant")).hint("merge")
 
-def _deletions(names: Sequence[str], shortened: str) -> Column:
-    """The row's hash for each character left out of ``shortened``; the place past its end leaves it whole."""
 
-    def without(place: Column) -> Column:
-        return F.xxhash64(*(F.overlay(name, F.lit(""), place, 1) if name == shortened else name for name in names))
+def _deletions(name: str) -> Column:
+    """The hash of a name without each of its characters in turn, and last that of the whole name.
 
-    return F.transform(F.sequence(F.lit(1), F.char_length(shortened) + 1), without)
+    A hash is the exclusive or of one term for each character and its place. Moving the gap on by one place changes
+    one term, so all hashes follow from a single scan.
+    """
+    characters = f"filter(split({name}, ''), letter -> letter != '')"
+    term = "if(at < size(letters), xxhash64(letters[at], at - 1), 0L)"
+    without_first = f"aggregate(transform(letters, (letter, at) -> if(at > 0, {term}, 0L)), 0L, (sum, x) -> sum ^ x)"
+    step = f"if(at = 0, {without_first}, {term} ^ xxhash64(letters[at - 1], at - 1))"
+    steps = f"transform(array({characters}), letters -> transform(sequence(0, size(letters)), at -> {step}))[0]"
+    return running(F.expr(steps), lambda own, before: own.bitwiseXOR(before))
 
 
 def _distance(left: Column, right: Column) -> Column:
-    return F.when(left == right, 0).otherwise(F.levenshtein(left, right))
+    """The edit distance if it is at most 1, else null.
+
+    Spark's ``levenshtein`` takes quadratic time even with a threshold. One edit can only lie at the first difference,
+    which is found by halving.
+    """
+
+    def longer_if_equal(known: Column, step: Column) -> Column:
+        is_equal = (known + step <= F.length(left)) & (F.left(left, known + step) == F.left(right, known + step))
+        return F.when(is_equal, known + step).otherwise(known)
+
+    def rest(own: Column, other: Column, common: Column) -> Column:
+        return F.substr(own, common + 1 + (F.length(own) >= F.length(other)).cast("int"))
+
+    prefix = F.aggregate(F.reverse(powers_of_two()), F.lit(0), longer_if_equal)
+    rests_agree = let(prefix, lambda common: rest(left, right, common) == rest(right, left, common))
+    return F.when(left == right, 0).when(rests_agree, 1)

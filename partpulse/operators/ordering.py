@@ -51,6 +51,12 @@ class Ordering:
         carried = self._with_carried(blocks, [F.min(value).alias(name)], [F.min(name).over(later).alias(name)])
         return carried.withColumn(name, F.least(F.min(value).over(from_here), name))
 
+    def with_previous(self, blocks: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add ``name``, the non-null ``value`` of the row before; null for the first row of a group."""
+        last = F.max_by(value, F.struct(*self.by)).alias(name)
+        carried = self._with_carried(blocks, [last], [F.lag(name).over(self._whole_group.orderBy("block")).alias(name)])
+        return carried.withColumn(name, F.coalesce(F.lag(value).over(self._own_block.orderBy(*self.by)), name))
+
     def _with_carried(self, blocks: DataFrame, subtotals: list[Column], carried: list[Column]) -> DataFrame:
         keys = ["block", *self.group]
         per_block = blocks.groupBy(*keys).agg(*subtotals)

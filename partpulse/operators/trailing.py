@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from partpulse.functions.columns import computed_once
@@ -35,12 +35,11 @@ def blocks(facts: DataFrame, first_day: int, keys: Sequence[Column | str]) -> Da
     )
 
 
-def add_up(block_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``blocks`` of coarser ``keys``, from those of finer ones."""
-    sums = (f"sum(day_sums[{at}])" for at in range(BLOCK_DAYS))
-    return block_rows.groupBy(*keys, "block").agg(
-        F.expr(f"array({', '.join(sums)}) as day_sums"), F.bit_or("day_flags").alias("day_flags")
-    )
+def accumulate(block_rows: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Add to each of the ``blocks`` those before it in a window, whose partitions must lie within one ``block``."""
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = F.array(*(F.expr(f"sum(day_sums[{at}])").over(so_far) for at in range(BLOCK_DAYS)))
+    return block_rows.withColumns({"day_sums": sums, "day_flags": F.bit_or("day_flags").over(so_far)})
 
 
 def per_day(block_rows: DataFrame, keys: Sequence[str]) -> DataFrame:

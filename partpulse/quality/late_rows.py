@@ -55,8 +55,7 @@ def known_and_final_reports(facts: DataFrame, calendar: Calendar, days: Span) ->
     arrival = F.expr(f"if(delay <= 1, {days.first}, least(greatest(date_ord + delay, {days.first}), {days.last + 1}))")
     arrivals = day_blocks(delayed, calendar, days, extra_keys=[arrival.alias("arrival")])
 
-    view = ["view_start", "view_end"]
-    evidence = evidence_of_blocks(trailing.add_up(_per_view(arrivals), [*PAIR, *view]), calendar, days, extra_keys=view)
+    evidence = evidence_of_blocks(blocks_per_view(arrivals), calendar, days, extra_keys=["view_start", "view_end"])
     is_final, is_known = F.col("view_end").isNull(), F.col("date_ord") >= F.col("view_start")
     # The first condition is implied by the second, but already applies before a week's history is summed.
     week_in_view = F.expr(f"week_start + {DAYS_PER_WEEK} > view_start and week_start < view_end")
@@ -65,13 +64,18 @@ def known_and_final_reports(facts: DataFrame, calendar: Calendar, days: Span) ->
     return listed(wanted).withColumns({"is_known": is_known, "is_final": is_final})
 
 
-def _per_view(arrivals: DataFrame) -> DataFrame:
-    """Repeat each block for every view that needs it. A view ends before ``view_end``; the final one never does."""
+def blocks_per_view(arrivals: DataFrame) -> DataFrame:
+    """Each view's blocks as known on its first day. A view ends before ``view_end``; the final one never does.
+
+    A block's sums are carried from one arrival to the next, so a view takes one row for each block that it needs.
+    """
+    same_block = Window.partitionBy(*PART_FIRST, "block").orderBy("arrival")
     starts = F.sort_array(F.collect_set("arrival").over(Window.partitionBy(*PART_FIRST)))
+    first, after = (f"int(array_position(starts, {start}))" for start in ("arrival", "next_arrival"))
     return (
-        arrivals.withColumn("starts", starts)
-        .selectExpr("*", "posexplode(starts) as (place, view_start)")
-        .selectExpr("*", "get(starts, place + 1) as view_end")
-        .where("view_start >= arrival")
+        trailing.accumulate(arrivals, same_block)
+        .withColumns({"next_arrival": F.lead("arrival").over(same_block), "starts": starts})
+        .selectExpr("*", f"explode(sequence({first}, coalesce({after} - 1, size(starts)))) as place")
+        .selectExpr("*", "starts[place - 1] as view_start", "get(starts, place) as view_end")
         .where(f"view_end is null or block between view_start - {trailing.BLOCK_DAYS + LOOK_BACK_DAYS} and view_end")
     )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from partpulse.functions.statistics import poisson_at_least, rounded_share, with_baseline
 from partpulse.operators.chains import follow_links
 from partpulse.operators.groups import with_group_totals
-from partpulse.operators.joins import narrow_to
+from partpulse.operators.joins import key_salts, narrow_to, salted_join
 from partpulse.operators.near_matches import within_one_edit
 from partpulse.operators.neighbours import nearest_neighbours
 from partpulse.operators.ordering import Ordering
@@ -40,6 +40,9 @@ def test_means_and_deviations_are_exact_at_every_magnitude(spark, rng):
     for digits, size in product(range(1, 18), [2, 3, 7, 25, 26] * 4):
         low = rng.choice([-(10**digits), 0, 10**digits - 3])
         histories.append([rng.randint(low, 10**digits) for _ in range(size)])
+    most = 2**63 - 1
+    histories += [[most] * 26, [most, -most] * 13, [most, most - 1, most], [2 * 10**18] + [1] * 25]
+    histories += [[rng.randint(low, most) for _ in range(26)] for low in (-most, 0, most - 5_000) * 20]
     baselines = with_baseline(frame_of(spark, "weeks array<bigint>", zip(histories)), F.col("weeks"))
     with decimal.localcontext(prec=80, rounding=decimal.ROUND_HALF_UP):
         for weeks, mean, stdev in baselines.select("weeks", "historic_mean", "historic_stdev").collect():
@@ -75,7 +78,8 @@ def test_running_aggregates_equal_plain_windows(spark, rng, group):
         blocks = ordering.in_blocks(frame)
     assert blocks.where("name = 'hot'").select("block").distinct().count() > 2
     summed = ordering.with_running_sums(blocks, sum=F.col("value"))
-    actual = ordering.with_least_from_here(summed, "least", F.col("value"))
+    least = ordering.with_least_from_here(summed, "least", F.col("value"))
+    actual = ordering.with_previous(least, "previous", F.col("value"))
 
     whole = Window.partitionBy(*group)
     expected = frame.select(
@@ -83,8 +87,9 @@ def test_running_aggregates_equal_plain_windows(spark, rng, group):
         F.sum("value").over(whole.orderBy(F.desc("score"), "key")),
         F.sum("value").over(whole),
         F.min("value").over(whole.orderBy("score", F.desc("key"))),
+        F.lag("value").over(whole.orderBy(F.desc("score"), "key")),
     )
-    assert rows_of(actual.select("key", "sum", "sum_total", "least")) == rows_of(expected)
+    assert rows_of(actual.select("key", "sum", "sum_total", "least", "previous")) == rows_of(expected)
 
 
 @pytest.mark.parametrize("small", [0, 60, 200])
@@ -97,11 +102,24 @@ def test_group_totals_are_the_same_by_broadcast_and_by_window(spark, rng, small)
     assert rows_of(actual) == in_order((*row, row[0] and totals[row[0]]) for row in rows)
 
 
-def test_narrowing_broadcasts_only_what_is_measured_to_be_small(spark):
+def test_narrowing_keeps_every_wanted_row_and_few_others_with_a_filter_far_smaller_than_the_keys(spark):
     rows = frame_of(spark, "name string", zip(["a", "b", None]))
     wanted = frame_of(spark, "name string", zip(["a", None]))
     assert rows_of(narrow_to(rows, wanted)) == [("a",), (None,)]
-    assert narrow_to(rows, wanted, max_bytes=10) is rows
+    many = spark.range(50_000).selectExpr("repeat(string(id), 20) as name", "id % 10 = 0 as is_wanted")
+    narrowed = narrow_to(many, many.where("is_wanted").select("name"), words=1_024)
+    kept = dict(narrowed.groupBy("is_wanted").count().collect())
+    assert kept[True] == 5_000 and kept[False] < 1_000
+
+
+def test_a_salted_join_spreads_a_frequent_key_over_tasks(spark):
+    rows = spark.range(9_000).selectExpr("id", "if(id % 3 = 0, 0, nullif(id, 1)) as key")
+    lookup = spark.range(5_000).selectExpr("id as key", "id + 1 as value")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with temporary_defaults(spark, settings):
+        joined = salted_join(rows, lookup, "key", key_salts(rows.groupBy("key").count(), "key"), "left")
+        assert joined.select("key", F.spark_partition_id()).where("key = 0").distinct().count() > 1
+        assert rows_of(joined) == rows_of(rows.join(lookup, "key", "left"))
 
 
 def test_links_are_followed_through_long_chains_merges_and_loops(spark, rng):
@@ -117,7 +135,7 @@ def test_near_matches_are_exactly_those_within_one_edit(spark, rng):
     def names():
         return {tuple("".join(rng.choices("aé𝒫", k=rng.randint(0, 3))) for _ in range(2)) for _ in range(150)}
 
-    probes, entries = names() | {("m", "x" * 2_000)}, names() | {("m", "x" * 1_000 + "y" + "x" * 1_000)}
+    probes, entries = names() | {("m", "x" * 60_000)}, names() | {("m", "x" * 30_000 + "y" + "x" * 30_000)}
     actual = within_one_edit(
         frame_of(spark, "first string, second string", probes),
         frame_of(spark, "first string, second string, entry array<string>", [(*entry, entry) for entry in entries]),

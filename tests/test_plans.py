@@ -5,12 +5,15 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from partpulse.commands import QUERIES
 from partpulse.periods import REPORT_DAYS, REPORT_WEEKS, Span
+from partpulse.plans.evidence import day_blocks
 from partpulse.plans.reports import daily_reports, weekly_reports
+from partpulse.quality.late_rows import blocks_per_view
 from partpulse.sources.warehouse import Warehouse
-from tests.support import plan_of
+from tests.support import date_of, fact, plan_of, write_warehouse
 
 
 def operators_of(plan):
@@ -44,3 +47,11 @@ def test_path_like_names_are_dropped_at_the_scan_where_no_report_keeps_them(spar
 @pytest.mark.parametrize("name", ["underperforming_still_falling", "mfr_change_drivers"])
 def test_top_rows_are_limited_before_the_shuffle(spark, sample, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(QUERIES[name](spark, sample)))
+
+
+def test_the_replay_of_late_rows_grows_in_line_with_their_arrivals(spark, tmp_path):
+    late_every_day = [fact(date_of(417, day), "m", "p", 1, hours=54) for day in range(200)]
+    warehouse = Warehouse(spark, write_warehouse(tmp_path, mfr_part_aggr=late_every_day))
+    arrivals = day_blocks(warehouse.facts, warehouse.calendar, REPORT_DAYS, [F.expr("date_ord + 3 as arrival")])
+    per_view = blocks_per_view(arrivals).select("view_start", "block")
+    assert per_view.count() == per_view.distinct().count() < 5 * len(late_every_day)
