@@ -36,6 +36,10 @@ class Table:
         """Make ``rows`` the whole content of the table."""
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.folder.path)
 
+    def clear(self) -> None:
+        """Leave the table without rows."""
+        self.replace(self._no_rows())
+
     def _no_rows(self) -> DataFrame:
         columns = (f"cast(null as {kind}) as {name}" for name, kind in column_types(self.schema).items())
         # The limit lets the optimizer see that there are no rows, and drop any join with them.
@@ -138,6 +142,34 @@ class AppendTable(PartitionedTable):
         self.replace_partitions(rows.withColumn("load_id", F.lit(load_id)), [load_id])
 
 
+class CountTable(PartitionedTable):
+    """A table of ``counts`` by all its other columns, to which the batches of a stream add.
+
+    Each row remembers the last ``batch_id`` that added to it, so a replayed batch is not counted again.
+    """
+
+    def __init__(self, folder: Folder, schema: str, partition_by: str, counts: Sequence[str]) -> None:
+        super().__init__(folder, f"{schema}, batch_id bigint", partition_by)
+        self.counts = counts
+        self.keys = [name for name in column_types(schema) if name not in counts]
+
+    def add(self, increments: DataFrame, batch_id: int) -> None:
+        """Add the ``increments`` of a batch, which have one row per key. Batches come in ascending order."""
+        fresh = conform(increments.withColumn("batch_id", F.lit(batch_id)), self.schema)
+        is_replay = f"bool_or(is_stored and batch_id = {batch_id})"
+        sums = [f"if({is_replay}, sum({name}) filter (where is_stored), sum({name})) as {name}" for name in self.counts]
+
+        def added(stored: DataFrame) -> DataFrame:
+            both = stored.withColumn("is_stored", F.lit(True)).unionByName(fresh.withColumn("is_stored", F.lit(False)))
+            return both.groupBy(*self.keys).agg(*map(F.expr, sums), F.max("batch_id").alias("batch_id"))
+
+        self.rewrite(fresh, added)
+
+    def totals(self) -> DataFrame:
+        """The keys and their counts."""
+        return self.read().drop("batch_id")
+
+
 class VersionedTable:
     """A table that is replaced at one stroke: every write is a new version, and readers see the last complete one.
 

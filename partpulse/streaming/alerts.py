@@ -1,18 +1,26 @@
-"""Alerts during the running week, at the click that takes a product over its trending threshold."""
+"""Alerts during the running week, at the click that takes a product over its trending threshold.
+
+Every product has a *tally*: its clicks in each hour of the week, and the click at which it crossed. The counts tell
+in which hour a crossing lies, and a crossing moves only when a click arrives for that hour or an earlier one. So a
+batch reads the tallies and the clicks of such hours, never those of the whole week.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partpulse.functions.arrays import array_sum
+from partpulse.functions.columns import computed_once
 from partpulse.functions.names import is_reportable
 from partpulse.functions.times import utc_date
 from partpulse.operators import series
+from partpulse.operators.joins import narrow_to
 from partpulse.operators.ordering import Ordering
 from partpulse.periods import CLICK_LOG_WEEK, Span
 from partpulse.plans.rules import MIN_REGULAR_WEEKS, TRENDING
 from partpulse.sinks.scratch import checkpointed, output_folder
-from partpulse.sinks.tables import PartitionedTable, VersionedTable
+from partpulse.sinks.tables import PartitionedTable, Table, VersionedTable
 from partpulse.sources.schemas import CLICK_LOG, PAIR
 from partpulse.sources.warehouse import Warehouse
 from partpulse.streaming.clicks import unique_clicks
@@ -22,7 +30,10 @@ ALERTS_TABLE = "threshold_alerts"
 
 _THRESHOLDS = "mfr_name string, part_number string, threshold decimal(20,4)"
 _ALERTS = f"{_THRESHOLDS}, click_id bigint, crossed_at timestamp, clicks_this_week bigint, week_ord int"
-_CLICKS = "mfr_name string, part_number string, click_id bigint, clicked_at timestamp, batch_id bigint"
+_TALLIES = f"{_THRESHOLDS}, by_hour map<int, bigint>, crossing struct<click_id: bigint, crossed_at: timestamp>"
+# Clicks are stored in a partition for each batch and hour.
+_CLICKS = "mfr_name string, part_number string, click_id bigint, clicked_at timestamp, batch_hour bigint"
+_HOURS_PER_BATCH = 1_000_000
 
 
 def stream_threshold_alerts(
@@ -40,20 +51,29 @@ def stream_threshold_alerts(
     """
     warehouse, folder = Warehouse(spark, source), output_folder(spark, output)
     state = folder / f"_threshold_alerts_{week}"
-    thresholds = VersionedTable(state / "thresholds", _THRESHOLDS)
-    if not thresholds.current_version():
-        thresholds.publish(trending_thresholds(warehouse, week))
-    seen = PartitionedTable(state / "clicks", _CLICKS, "batch_id")
+    first_tallies = VersionedTable(state / "first_tallies", _TALLIES)
+    if not first_tallies.current_version():
+        first_tallies.publish(trending_thresholds(warehouse, week).selectExpr("*", "map() by_hour", "null crossing"))
+    # Batches write to the two tables in turn, so a replayed batch finds the tallies before it intact.
+    tallies = [Table(state / f"tallies_{turn}", _TALLIES) for turn in range(2)]
+    seen = PartitionedTable(state / "clicks", _CLICKS, "batch_hour")
     alerts = PartitionedTable(folder / ALERTS_TABLE, _ALERTS, "week_ord")
+    dates = warehouse.calendar.dates("week_ord", Span.at(week))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        seen.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)), [batch_id])
-        touched = thresholds.read().join(batch.select(*PAIR).distinct(), list(PAIR), "left_semi")
-        revised = checkpointed(crossings(seen.read(), touched).withColumn("week_ord", F.lit(week)))
-        alerts.merge(revised, ["week_ord", *PAIR])
+        hour = F.pmod(F.floor(F.unix_seconds("clicked_at") / 3600), F.lit(_HOURS_PER_BATCH))
+        clicks, first = batch.withColumn("hour", hour.cast("int")), batch_id * _HOURS_PER_BATCH
+        if hours := _hours_in(clicks):
+            seen.replace_partitions(clicks.withColumn("batch_hour", hour + first), [first + own for own in hours])
+        before, after = tallies[(batch_id - 1) % 2] if batch_id else first_tallies, tallies[batch_id % 2]
+        all_clicks = seen.read().withColumn("hour", F.col("batch_hour") % _HOURS_PER_BATCH)
+        after.replace(_with_crossings(_tallied(before.read(), clicks), all_clicks))
+        crossed = after.read().where("crossing is not null").join(clicks.select(*PAIR).distinct(), list(PAIR))
+        total = array_sum(F.map_values("by_hour")).alias("clicks_this_week")
+        alerts.merge(crossed.select("*", "crossing.*", total, F.lit(week).alias("week_ord")), ["week_ord", *PAIR])
 
     log = warehouse.stream(CLICK_LOG, files_per_batch).where(is_reportable())
-    this_week = log.where(utc_date("clicked_at").isin(warehouse.calendar.dates("week_ord", Span.at(week))))
+    this_week = log.where(utc_date("clicked_at").isin(dates))
     run_stream(unique_clicks(this_week.select(*PAIR, "click_id", "clicked_at")), state, store, poll_seconds)
     return alerts.read().where(F.col("week_ord") == week).drop("week_ord")
 
@@ -66,11 +86,34 @@ def trending_thresholds(warehouse: Warehouse, week: int) -> DataFrame:
     return series.with_baseline(regular, TRENDING.history).select(*PAIR, threshold.alias("threshold")).dropna()
 
 
-def crossings(clicks: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """For each pair with more ``clicks`` than its threshold: their number, and the first click beyond it."""
-    counts = clicks.groupBy(*PAIR).agg(F.count("*").alias("clicks_this_week"))
-    crossed = checkpointed(counts.join(thresholds, list(PAIR)).where(F.col("clicks_this_week") > F.col("threshold")))
-    ordering = Ordering(by=["clicked_at", "click_id"], group=PAIR)
-    numbered = ordering.with_running_sums(ordering.in_blocks(clicks.join(crossed, list(PAIR))), place=F.lit(1))
-    first_beyond = numbered.where(F.col("place") == F.greatest(F.floor("threshold") + 1, F.lit(1)))
-    return first_beyond.selectExpr(*PAIR, "threshold", "click_id", "clicked_at as crossed_at", "clicks_this_week")
+def _tallied(tallies: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Count new clicks in. Where a crossing is new or may have moved, add its ``hour`` and its ``place`` in it."""
+    counts = clicks.groupBy(*PAIR, "hour").count()
+    new = counts.groupBy(*PAIR).agg(F.expr("map_from_entries(collect_list((hour, count))) as added"))
+    by_hour = "map_zip_with(by_hour, coalesce(added, map()), (hour, old, new) -> coalesce(old, 0) + coalesce(new, 0))"
+    crossing_click = """aggregate(
+        array_sort(map_entries(by_hour)),
+        (int(null) as hour, greatest(bigint(floor(threshold)) + 1, 1) as place),
+        (at, own) -> case
+            when at.hour is not null then at
+            when at.place <= own.value then (own.key as hour, at.place as place)
+            else (at.hour as hour, at.place - own.value as place) end)"""
+    counted = tallies.join(new, list(PAIR), "left").withColumn("by_hour", F.expr(by_hour))
+    located = computed_once(counted, at=F.expr(crossing_click))
+    moved = located.withColumn("at", F.expr("if(array_min(map_keys(added)) <= at.hour, at, null)"))
+    return checkpointed(moved.select(*tallies.columns, "at.*"))
+
+
+def _with_crossings(tallied: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Look up the click at each ``hour`` and ``place``."""
+    group = [*PAIR, "hour"]
+    sought = tallied.where("hour is not null").select(*group, "place")
+    ordering = Ordering(by=["clicked_at", "click_id"], group=group)
+    of_those_hours = narrow_to(clicks.where(F.col("hour").isin(_hours_in(sought))), sought.select(*group))
+    numbered = ordering.with_running_sums(ordering.in_blocks(of_those_hours), place=F.lit(1))
+    found = numbered.join(sought, sought.columns).selectExpr(*PAIR, "(click_id, clicked_at as crossed_at) as found")
+    return tallied.join(found, list(PAIR), "left").withColumn("crossing", F.coalesce("found", "crossing"))
+
+
+def _hours_in(rows: DataFrame) -> list[int]:
+    return [hour for (hour,) in rows.select("hour").distinct().collect()]

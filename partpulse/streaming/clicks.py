@@ -1,20 +1,16 @@
-"""Counts kept current from the stream of single clicks."""
+"""Counts kept current from the stream of single clicks. The streams' only state is the ids that they have seen."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partpulse.functions.names import is_reportable
 from partpulse.functions.times import utc_date
 from partpulse.sinks.scratch import output_folder
-from partpulse.sinks.tables import PartitionedTable
-from partpulse.sources.click_log import is_too_late
-from partpulse.sources.schemas import CLICK_LOG, DAILY_CLICKS, DAY_AND_PAIR, PAIR, SCHEMAS
+from partpulse.sinks.tables import CountTable, PartitionedTable
+from partpulse.sources.click_log import daily_counts, is_too_late
+from partpulse.sources.schemas import CLICK_LOG, DAILY_CLICKS, SCHEMAS
 from partpulse.sources.warehouse import Warehouse
 from partpulse.streaming.runner import FILES_PER_BATCH, run_stream
 
@@ -26,17 +22,8 @@ SLIDING_CLICKS = "window_start timestamp, window_end timestamp, mfr_name string,
 
 
 def unique_clicks(log: DataFrame) -> DataFrame:
-    """The stream with each ``click_id`` once, however far apart its deliveries are.
-
-    Spark sends all deliveries of a click to one task without combining them first. Copies that arrive
-    together are therefore dropped where they are read, so that a storm of redeliveries stays spread out.
-    """
-
-    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["click_id"], return_index=True)[1])
-
-    return log.mapInArrow(without_copies, log.schema).dropDuplicates(["click_id"])
+    """The stream with each ``click_id`` once, however far apart its deliveries are."""
+    return log.dropDuplicates(["click_id"])
 
 
 def stream_click_rollup(
@@ -51,21 +38,16 @@ def stream_click_rollup(
     Lateness is judged by each click's own two times and not by a watermark, so it does not depend on batches.
     """
     folder = output_folder(spark, output)
-    facts = PartitionedTable(folder / DAILY_FACTS_TABLE, DAILY_CLICKS, "date_key")
-    late = PartitionedTable(folder / LATE_CLICKS_TABLE, f"{SCHEMAS[CLICK_LOG]}, received_on date", "received_on")
-    clicks = unique_clicks(Warehouse(spark, source).stream(CLICK_LOG, files_per_batch))
-    # A late click is a group of its own, so one stream and one record of seen clicks serve both tables.
-    late_click = F.when(is_too_late(), F.struct(*clicks.columns)).alias("late_click")
-    date_key = utc_date("clicked_at").alias("date_key")
-    counts = clicks.groupBy(date_key, *PAIR, late_click).agg(F.count("*").alias("clicks"))
+    facts = CountTable(folder / DAILY_FACTS_TABLE, DAILY_CLICKS, "date_key", counts=["clicks"])
+    late = PartitionedTable(folder / LATE_CLICKS_TABLE, f"{SCHEMAS[CLICK_LOG]}, batch_id bigint", "batch_id")
 
-    def store(batch: DataFrame, _: int) -> None:
-        facts.merge(batch.where(F.col("late_click").isNull()), DAY_AND_PAIR)
-        set_aside = batch.where(F.col("late_click").isNotNull()).select("late_click.*")
-        late.merge(set_aside.withColumn("received_on", utc_date("received_at")), ["received_on", "click_id"])
+    def store(batch: DataFrame, batch_id: int) -> None:
+        facts.add(daily_counts(batch.where(~is_too_late()).withColumn("date_key", utc_date("clicked_at"))), batch_id)
+        late.replace_partitions(batch.where(is_too_late()).withColumn("batch_id", F.lit(batch_id)), [batch_id])
 
-    run_stream(counts, folder / "_click_rollup", store, poll_seconds)
-    return facts.read()
+    clicks = unique_clicks(Warehouse(spark, source).stream(CLICK_LOG, files_per_batch))
+    run_stream(clicks, folder / "_click_rollup", store, poll_seconds)
+    return facts.totals()
 
 
 def stream_mfr_sliding_clicks(
@@ -77,19 +59,19 @@ def stream_mfr_sliding_clicks(
 ) -> DataFrame:
     """Follow each manufacturer's clicks in windows of 24 hours that start every six hours from 00:00 UTC."""
     folder = output_folder(spark, output)
-    table = PartitionedTable(folder / SLIDING_CLICKS_TABLE, f"{SLIDING_CLICKS}, starts_on date", "starts_on")
+    schema, counts = f"{SLIDING_CLICKS}, starts_on date", ["clicks", "anonymous_clicks"]
+    table = CountTable(folder / SLIDING_CLICKS_TABLE, schema, "starts_on", counts)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        increments = (
+            batch.groupBy(F.window("clicked_at", "24 hours", "6 hours"), "mfr_name")
+            .agg(F.count("*").alias("clicks"), F.count_if(F.col("visitor_id").isNull()).alias("anonymous_clicks"))
+            .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+            .withColumn("starts_on", utc_date("window_start"))
+        )
+        table.add(increments, batch_id)
+
     log = Warehouse(spark, source).stream(CLICK_LOG, files_per_batch).where(is_reportable())
-    counts = (
-        unique_clicks(log.select("click_id", "clicked_at", "mfr_name", "visitor_id"))
-        .groupBy(F.window("clicked_at", "24 hours", "6 hours"), "mfr_name")
-        .agg(F.count("*").alias("clicks"), F.count_if(F.col("visitor_id").isNull()).alias("anonymous_clicks"))
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-        .withColumn("starts_on", utc_date("window_start"))
-        .drop("window")
-    )
-
-    def store(batch: DataFrame, _: int) -> None:
-        table.merge(batch, ["starts_on", "window_start", "mfr_name"])
-
-    run_stream(counts, folder / "_mfr_sliding_clicks", store, poll_seconds)
-    return table.read().drop("starts_on")
+    clicks = unique_clicks(log.select("click_id", "clicked_at", "mfr_name", "visitor_id"))
+    run_stream(clicks, folder / "_mfr_sliding_clicks", store, poll_seconds)
+    return table.totals().drop("starts_on")

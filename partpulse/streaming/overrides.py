@@ -29,23 +29,28 @@ def stream_corrections_upsert(
     The table is the only state. Deletes stay in it, so an older upsert that arrives later cannot revive a key.
     """
     warehouse, folder = Warehouse(spark, source), output_folder(spark, output)
-    overrides = PartitionedTable(folder / OVERRIDES_TABLE, f"{SCHEMAS[CORRECTIONS]}, month date", "month")
+    overrides = PartitionedTable(folder / OVERRIDES_TABLE, f"{SCHEMAS[CORRECTIONS]}, week date", "week")
     quarantine = PartitionedTable(folder / QUARANTINE_TABLE, f"{SCHEMAS[CORRECTIONS]}, batch_id bigint", "batch_id")
-    month = F.trunc("date_key", "month")
+    week = F.trunc("date_key", "week")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         quarantine.replace_partitions(batch.where(~is_valid()).withColumn("batch_id", F.lit(batch_id)), [batch_id])
-        valid = batch.where(is_valid()).withColumn("month", month)
-        overrides.rewrite(valid, lambda stored: winners(stored.unionByName(valid)).withColumn("month", month))
+        valid = batch.where(is_valid()).withColumn("week", week)
+        overrides.rewrite(valid, lambda stored: winners(stored.unionByName(valid)).withColumn("week", week))
 
     run_stream(warehouse.stream(CORRECTIONS, files_per_batch), folder / "_corrections_upsert", store, poll_seconds)
     return override_effects(overrides.read(), warehouse.facts)
 
 
+def overridden_facts(overrides: DataFrame, facts: DataFrame) -> DataFrame:
+    """The facts that ``overrides`` refer to, and a few others. Only their days are read, and nothing is shuffled."""
+    days = [day for (day,) in overrides.select("date_key").distinct().collect()]
+    return narrow_to(facts.where(F.col("date_key").isin(days)), overrides.select(*DAY_AND_PAIR))
+
+
 def override_effects(overrides: DataFrame, facts: DataFrame) -> DataFrame:
     """Each override with the clicks that its day and pair have in ``facts``, and the change it makes to them."""
-    overridden = narrow_to(facts, overrides.select(*DAY_AND_PAIR))
-    before = overridden.groupBy(*DAY_AND_PAIR).agg(F.sum("clicks").alias("old_clicks"))
+    before = overridden_facts(overrides, facts).groupBy(*DAY_AND_PAIR).agg(F.sum("clicks").alias("old_clicks"))
     new_clicks = F.when(F.col("op") == UPSERT, F.col("clicks"))
     return join_null_safe(overrides, before, DAY_AND_PAIR, "left").select(
         *DAY_AND_PAIR,

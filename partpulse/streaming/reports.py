@@ -34,7 +34,7 @@ def stream_weekly_reports(
 
     The state is one weekly series per pair. A batch judges again only the pairs that it has facts for, and
     inserts, updates or withdraws their rows. A row that overflows the report's columns waits in a side table,
-    since later facts may withdraw it; the run fails if any is left once the stream has caught up.
+    since later facts may withdraw it; the run fails if any is left whenever the stream has caught up.
     """
     warehouse, folder = Warehouse(spark, source), output_folder(spark, output)
     calendar, weeks, as_of = warehouse.calendar, HALF_YEAR.shift(week), Span.at(week)
@@ -49,8 +49,10 @@ def stream_weekly_reports(
         tables.merge(rows.where(publishable), outdated)
         oversized.merge(rows.where(~publishable), ["report", *tables.keys], outdated)
 
+    def fail_on_overflow() -> None:
+        if misfit := oversized.read().where(as_of.holds("week_ord")).first():
+            raise OverflowError(f"overflow: {misfit} does not fit the report's columns; see {oversized.folder.path}")
+
     facts = calendar.within(warehouse.stream(FACTS, files_per_batch).where(has_pair()), weeks)
-    run_stream(series.collect(facts, weeks), folder / f"_weekly_reports_{week}", store, poll_seconds)
-    if misfit := oversized.read().where(as_of.holds("week_ord")).first():
-        raise OverflowError(f"overflow: {misfit} does not fit the report's columns; see {oversized.folder.path}")
+    run_stream(series.collect(facts, weeks), folder / f"_weekly_reports_{week}", store, poll_seconds, fail_on_overflow)
     return tables.read(as_of)

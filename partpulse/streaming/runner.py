@@ -1,12 +1,13 @@
 """Run a stream into stored tables so that it can be stopped and resumed at any time.
 
 Spark's checkpoint holds the stream's offsets and state, and replays the batch that a stop interrupted.
-Every handler here only sets rows to values that the batch determines, so a replay changes nothing.
+Every handler here gives the same result when it gets a batch a second time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from time import sleep
 
 from pyspark.sql import DataFrame
 
@@ -26,12 +27,29 @@ _STATE_ON_DISK = {
 
 
 def run_stream(
-    updates: DataFrame, state: Folder, store: Callable[[DataFrame, int], None], poll_seconds: int | None = None
+    updates: DataFrame,
+    state: Folder,
+    store: Callable[[DataFrame, int], None],
+    poll_seconds: int | None = None,
+    when_caught_up: Callable[[], None] | None = None,
 ) -> None:
     """Call ``store(rows, batch_id)`` with the new and updated rows of each batch, keeping progress in ``state``.
 
     Without ``poll_seconds`` this returns once everything that has arrived is stored. With it, it runs on.
+    ``when_caught_up`` is called each time all that had arrived is stored, and can end the stream by raising.
     """
+    if when_caught_up is None:
+        return _run(updates, state, store, poll_seconds)
+    # A query with a timer cannot tell its last batch of a backlog from the others, so it is run once per poll.
+    while True:
+        _run(updates, state, store, None)
+        when_caught_up()
+        if not poll_seconds:
+            return None
+        sleep(poll_seconds)
+
+
+def _run(updates: DataFrame, state: Folder, store: Callable[[DataFrame, int], None], poll_seconds: int | None) -> None:
     spark = state.spark
     current = Table(state / "batch", updates.schema.toDDL())
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import io
 import math
+import os
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from itertools import count
@@ -66,7 +67,10 @@ def add_file(root: Path | str, table: str, rows: Iterable[Sequence]) -> None:
     schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in map(str.split, SCHEMAS[table].split(",")))
     folder = Path(root) / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_table_of(schema, rows), folder / f"part-{len(list(folder.iterdir())):04}.parquet")
+    number = len(list(folder.iterdir()))
+    pq.write_table(_table_of(schema, rows), file := folder / f"part-{number:04}.parquet")
+    # Streams take files in the order of their times, which must not tie.
+    os.utime(file, (file.stat().st_mtime + number,) * 2)
 
 
 def write_warehouse(root: Path, **tables: Iterable[Sequence]) -> str:

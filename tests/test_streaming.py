@@ -9,13 +9,25 @@ from pyspark.errors import StreamingQueryException
 
 from partpulse.commands import QUERIES
 from partpulse.folders import Folder
-from partpulse.streaming import runner
+from partpulse.operators.joins import narrow_to
+from partpulse.sources.warehouse import Warehouse
+from partpulse.streaming import alerts, runner
 from partpulse.streaming.alerts import stream_threshold_alerts
 from partpulse.streaming.clicks import stream_click_rollup
-from partpulse.streaming.overrides import stream_corrections_upsert
+from partpulse.streaming.overrides import overridden_facts, stream_corrections_upsert
 from partpulse.streaming.reports import stream_weekly_reports
 from tests.awkward import awkward_tables
-from tests.support import add_file, date_of, defined_rows, instant, rows_of, stopping_at, weekly_facts, write_warehouse
+from tests.support import (
+    add_file,
+    date_of,
+    defined_rows,
+    instant,
+    plan_of,
+    rows_of,
+    stopping_at,
+    weekly_facts,
+    write_warehouse,
+)
 
 STREAMED_TABLES = {
     "stream_weekly_reports": "mfr_part_aggr",
@@ -80,3 +92,31 @@ def test_an_older_upsert_does_not_revive_a_deleted_key(spark, tmp_path, output):
     add_file(source, "mfr_part_corrections", later)
     assert rows_of(stream_corrections_upsert(spark, source, output)) == [(day, "m", "p", 1, "delete", 7, None, -7)]
     assert rows_of(spark.read.parquet(f"{output}/quarantined_streamed_corrections").select("op")) == [("redo",)]
+
+
+def test_a_polling_stream_fails_on_a_listed_overflow_once_it_has_caught_up(spark, tmp_path, output, monkeypatch):
+    source = write_warehouse(tmp_path, mfr_part_aggr=weekly_facts("m", "p", {449: 1}))
+    arrivals = iter([weekly_facts("m", "p", {450: 20_000})])
+    monkeypatch.setattr(runner, "sleep", lambda _: add_file(source, "mfr_part_aggr", next(arrivals)))
+    with pytest.raises(OverflowError):
+        stream_weekly_reports(spark, source, output, poll_seconds=60)
+
+
+def test_the_clicks_that_a_batch_of_alerts_reads_do_not_grow_with_the_week(spark, tmp_path, output, monkeypatch):
+    parts = [str(hour) for hour in range(10)]
+    history = [row for part in parts for row in weekly_facts("m", part, dict.fromkeys(range(439, 452), int(part)))]
+    source = write_warehouse(tmp_path, mfr_part_aggr=history)
+    for hour in range(10):
+        add_file(source, "part_click_log", [(*click(100 * hour + int(part), hour)[:-1], part) for part in parts])
+    read = []
+    monkeypatch.setattr(alerts, "narrow_to", lambda rows, wanted: read.append(rows.count()) or narrow_to(rows, wanted))
+    result = stream_threshold_alerts(spark, source, output, files_per_batch=1)
+    assert rows_of(result.select("click_id", "clicks_this_week")) == [(101 * hour, 10) for hour in range(10)]
+    assert max(read) == 10
+
+
+def test_facts_without_an_override_are_dropped_before_any_shuffle(spark, sample):
+    warehouse = Warehouse(spark, sample)
+    kept = overridden_facts(warehouse.read("mfr_part_corrections"), warehouse.facts)
+    assert 0 < kept.count() < warehouse.facts.count() / 10
+    assert "In(date_key" in plan_of(kept) and "SortMergeJoin" not in plan_of(kept)
