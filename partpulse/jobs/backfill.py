@@ -1,8 +1,8 @@
 """Fill the daily or weekly report tables for a range of as-of days or weeks.
 
-A range is worked off in batches. Each batch reads the facts once for both reports and replaces its own
-partitions, so reruns and overlapping ranges never double a row. A run that was stopped goes on after its
-last finished batch when it is started again with the same range; after a finished run it starts afresh.
+A range is published in batches that replace their own partitions, so reruns and overlapping ranges never double
+a row. A run that was stopped and is started again with the same range writes only what the tables do not hold from
+it. After a finished run it starts afresh.
 """
 
 from __future__ import annotations
@@ -14,16 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from partpulse.folders import Folder
 from partpulse.periods import REPORT_DAYS, REPORT_WEEKS, Span
 from partpulse.plans.layouts import DAY, WEEK, Grain
-from partpulse.plans.reports import labelled_reports
-from partpulse.sinks.report_tables import ReportTables
+from partpulse.plans.reports import reports_in_batches
+from partpulse.sinks.report_tables import ReportTables, new_write_id
 from partpulse.sinks.scratch import output_folder
 from partpulse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# About as much as fits one weekly series together with half a year of history.
-WEEKS_PER_BATCH = 36
-DAYS_PER_BATCH = 252
+# Half of what one scan of the facts can serve.
+WEEKS_PER_BATCH = 18
+DAYS_PER_BATCH = 126
 
 
 def backfill_days(
@@ -59,12 +59,13 @@ def weekly_backfill(spark: SparkSession, source: str, weeks: Span = REPORT_WEEKS
 
 def _backfill(warehouse: Warehouse, output: Folder, grain: Grain, ordinals: Span, batch_size: int) -> list[int]:
     calendar, tables = warehouse.calendar, ReportTables(output, grain)
-    note = f"backfill_{grain.name}_{ordinals.first}_{ordinals.last}"
-    progress = output.read_note(note)
-    was_stopped = progress is not None and progress["finished_through"] < ordinals.last
-    remaining = Span(progress["finished_through"] + 1, ordinals.last) if was_stopped else ordinals
-    for batch in remaining.chunks(batch_size):
-        tables.replace_range(labelled_reports(warehouse.facts, calendar, grain, batch), batch)
-        output.write_note(note, {"finished_through": batch.last})
+    wanted, note = calendar.ordinals(grain.ordinal, ordinals), f"open_backfill_{grain.name}_{ordinals}"
+    write_id = output.read_note(note) or new_write_id()
+    output.write_note(note, write_id)
+    held = tables.held()
+    remaining = [ordinal for ordinal in wanted if held.get(ordinal) != write_id]
+    for batch, rows in reports_in_batches(warehouse.facts, calendar, grain, remaining, batch_size):
+        tables.replace_range(rows, batch, write_id)
         log.info("finished %s %s of %s", grain.ordinal, batch, ordinals)
-    return calendar.ordinals(grain.ordinal, ordinals)
+    output.write_note(note, None)
+    return sorted(tables.held().keys() & wanted)

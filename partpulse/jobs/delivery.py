@@ -38,6 +38,9 @@ def mfr_report_export(
     folder, warehouse = output_folder(spark, output), Warehouse(spark, source)
     reports = labelled_reports(warehouse.facts, warehouse.calendar, WEEK, Span.at(week))
     rows = checkpointed(conform(reports, combined_schema(WEEK, UNLIMITED)))
+    # A stop must not leave the old manifest pointing at folders that are gone.
+    manifest = Table(folder / MANIFEST_TABLE, MANIFEST)
+    manifest.clear()
     for layout in LAYOUTS:
         own = layout.own_rows(rows, WEEK, UNLIMITED).withColumn("mfr", folder_name())
         # Ranges give a small manufacturer one file and spread a large one over several tasks.
@@ -48,7 +51,6 @@ def mfr_report_export(
     counts = rows.groupBy("report", "mfr_name").agg(
         F.count("*").alias("row_count"), F.count_if("confidence_met").alias("confident_count")
     )
-    manifest = Table(folder / MANIFEST_TABLE, MANIFEST)
     manifest.replace(counts.withColumn("folder", F.concat("report", F.lit("/mfr="), folder_name())))
     return manifest.read()
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -33,6 +33,13 @@ class Span:
         """The shortest span that holds all ``spans``."""
         return cls(min(span.first for span in spans), max(span.last for span in spans))
 
+    @classmethod
+    def runs(cls, ordinals: Iterable[int]) -> list[Span]:
+        """The fewest spans that hold exactly the ``ordinals``, in order."""
+        given = set(ordinals)
+        firsts, lasts = (sorted(ordinal for ordinal in given if ordinal + step not in given) for step in (-1, 1))
+        return list(map(cls, firsts, lasts))
+
     def __str__(self) -> str:
         return f"{self.first}..{self.last}"
 
@@ -85,6 +92,10 @@ EARLY_WARNING_WEEK = 447
 NIGHTLY_RUN_DATES = (dt.date(2025, 8, 30), dt.date(2025, 8, 31), dt.date(2025, 9, 1))
 CLICK_LOG_REPORT_DATE = dt.date(2025, 9, 8)
 CLICK_LOG_WEEK = 452
+CLOSING_WEEK = 453
+# In the trial run of a catch-up: the day of a snapshot that discards the history, and the end of the run after it.
+SNAPSHOT_DAY = 4800
+INTERIM_DAY = 4899
 
 
 def utc_today() -> dt.date:

@@ -8,7 +8,7 @@ without facts are left out of every mean; ``confidence`` is the percentage of hi
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from decimal import Decimal
 from functools import partial
 
@@ -18,17 +18,25 @@ from pyspark.sql import functions as F
 from partpulse.functions.names import has_pair, is_path_like
 from partpulse.operators import series
 from partpulse.periods import LAST_WEEK, REPORT_DATE, REPORT_WEEK, Span
-from partpulse.plans.evidence import daily_evidence, weekly_evidence
+from partpulse.plans.evidence import (
+    daily_evidence,
+    day_blocks,
+    day_chunks,
+    day_series,
+    evidence_of_series,
+    weekly_evidence,
+)
 from partpulse.plans.layouts import DAY, TRENDING_LAYOUT, UNDERPERFORMING_LAYOUT, WEEK, Grain, Layout, labelled
 from partpulse.plans.rules import RULES, Rule, each_rule, listed, weeks_read
+from partpulse.sinks.scratch import checkpointed
 from partpulse.sources.calendar import Calendar
 from partpulse.sources.warehouse import Warehouse
 
 
 def daily_reports(facts: DataFrame, calendar: Calendar, days: Span, rules: Sequence[Rule] = RULES) -> DataFrame:
     """One ``scored`` row per ``report``, as-of ``date_ord`` and listed pair, with figures of unlimited size."""
-    evidence = daily_evidence(facts.where(has_pair()), calendar, days, rules).where(calendar.has("date_ord", days))
-    return listed(_drop_path_like(evidence, kept_by={rule.report for rule in rules if rule.daily_keeps_path_like}))
+    evidence = daily_evidence(facts.where(has_pair()), calendar, days, rules)
+    return _listed_daily(evidence.where(calendar.has("date_ord", days)), rules)
 
 
 def weekly_reports(
@@ -60,6 +68,26 @@ def labelled_reports(
     return labelled(reports(facts, calendar, as_of, rules), calendar, grain, as_of)
 
 
+def reports_in_batches(
+    facts: DataFrame, calendar: Calendar, grain: Grain, wanted: Collection[int], batch_size: int
+) -> Iterator[tuple[Span, DataFrame]]:
+    """The ``labelled_reports`` of ordinals that the calendar has, in ascending ranges of at most ``batch_size``.
+
+    The facts are read once for all that fits one series. Those series are checkpointed, and each batch is judged
+    from them, so small batches cost no further scan or shuffle of the facts.
+    """
+    if not wanted:
+        return
+    whole, named = Span(min(wanted), max(wanted)), facts.where(has_pair())
+    for chunk in day_chunks(calendar, whole) if grain is DAY else series.as_of_chunks(whole, weeks_read(RULES)):
+        batches = [batch for run in Span.runs(set(chunk) & set(wanted)) for batch in run.chunks(batch_size)]
+        if len(batches) == 1:
+            yield batches[0], labelled_reports(facts, calendar, grain, batches[0])
+        elif batches:
+            judge = (_daily_judge if grain is DAY else _weekly_judge)(named, calendar, Span.covering(*batches))
+            yield from ((batch, labelled(judge(batch), calendar, grain, batch)) for batch in batches)
+
+
 def days_and_reports(calendar: Calendar, days: Span) -> DataFrame:
     """``date_ord``, ``week_ord`` and ``report`` for every as-of day, to show reports that list nothing."""
     per_rule = calendar.frame.where(days.holds("date_ord")).select("*", each_rule())
@@ -91,6 +119,21 @@ def trending_week(spark: SparkSession, source: str, week: int = REPORT_WEEK) ->
     return _week_report(Warehouse(spark, source), TRENDING_LAYOUT, week)
 
 
+def _daily_judge(facts: DataFrame, calendar: Calendar, days: Span) -> Callable[[Span], DataFrame]:
+    collected = checkpointed(day_series(day_blocks(facts, calendar, days), calendar, days))
+    return lambda batch: _listed_daily(evidence_of_series(collected, calendar, days, batch), RULES)
+
+
+def _weekly_judge(facts: DataFrame, calendar: Calendar, as_of: Span) -> Callable[[Span], DataFrame]:
+    weeks = as_of.reaching(weeks_read(RULES))
+    collected = checkpointed(series.collect_spread_out(calendar.within(facts, weeks), weeks))
+    return lambda batch: weekly_reports_of_series(series.per_as_of_week(collected, weeks, batch))
+
+
+def _listed_daily(evidence: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    return listed(_drop_path_like(evidence, kept_by={rule.report for rule in rules if rule.daily_keeps_path_like}))
+
+
 def _drop_path_like(evidence: DataFrame, kept_by: set[str]) -> DataFrame:
     # Without a report that keeps such names, the condition reaches the scan.
     return evidence.where(F.col("report").isin(kept_by) | ~is_path_like())

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from partpulse.folders import Folder
@@ -18,6 +23,9 @@ class ReportTables:
 
     Writes take the ``labelled`` rows of both reports. These are computed once and checked against the
     column types before either table is touched, so a figure that overflows leaves both as they were.
+
+    Each table notes in its own folder which days or weeks it holds in full, and which write stored them. Replacing
+    or dropping a table therefore takes that knowledge along.
     """
 
     def __init__(self, output: Folder, grain: Grain) -> None:
@@ -34,17 +42,33 @@ class ReportTables:
         rows = conform(union_all(both, fill_missing=True), combined_schema(self.grain))
         return rows.where(ordinals.holds(self.grain.ordinal)) if ordinals else rows
 
+    def held(self) -> dict[int, str]:
+        """The days or weeks that one write has finished in both tables, even without rows, and that write's id."""
+        first, second = map(_held_by, self.tables.values())
+        return dict(first.items() & second.items())
+
     def reset_to(self, rows: DataFrame, ordinal: int) -> None:
         """Make the ``rows`` of one as-of day or week the whole content of both tables."""
-        checked = self._checked(rows)
-        for layout, table in self.tables.items():
-            table.reset_to(layout.own_rows(checked, self.grain), ordinal)
+        write_id = new_write_id()
 
-    def replace_range(self, rows: DataFrame, ordinals: Span) -> None:
+        def reset(table: PartitionedTable, own_rows: DataFrame) -> None:
+            _note_held(table, {})
+            table.reset_to(own_rows, ordinal)
+            _note_held(table, {ordinal: write_id})
+
+        self._write_both(rows, reset)
+
+    def replace_range(self, rows: DataFrame, ordinals: Span, write_id: str | None = None) -> None:
         """Make ``rows`` the content of the given as-of days or weeks, and leave all others alone."""
-        checked = self._checked(rows)
-        for layout, table in self.tables.items():
-            table.replace_partitions(layout.own_rows(checked, self.grain), ordinals)
+        written = dict.fromkeys(ordinals, write_id or new_write_id())
+
+        def replace(table: PartitionedTable, own_rows: DataFrame) -> None:
+            others = {ordinal: write for ordinal, write in _held_by(table).items() if ordinal not in ordinals}
+            _note_held(table, others)
+            table.replace_partitions(own_rows, ordinals)
+            _note_held(table, others | written)
+
+        self._write_both(rows, replace)
 
     def merge(self, rows: DataFrame, outdated: DataFrame) -> None:
         """Store ``rows`` in place of all stored rows with the ``report``, as-of ordinal and pair of ``outdated``."""
@@ -52,5 +76,30 @@ class ReportTables:
         for layout, table in self.tables.items():
             table.merge(layout.own_rows(checked, self.grain), self.keys, outdated.where(layout.rule.applies))
 
+    def _write_both(self, rows: DataFrame, write: Callable[[PartitionedTable, DataFrame], None]) -> None:
+        """The tables are written side by side, because much of a write is spent committing files one at a time."""
+        checked = self._checked(rows)
+        shares = [layout.own_rows(checked, self.grain) for layout in self.tables]
+        with ThreadPoolExecutor(len(self.tables)) as pool:
+            writes = [
+                pool.submit(inheritable_thread_target(rows.sparkSession)(write), table, own_rows)
+                for table, own_rows in zip(self.tables.values(), shares, strict=True)
+            ]
+        for finished in writes:
+            finished.result()
+
     def _checked(self, rows: DataFrame) -> DataFrame:
         return checkpointed(conform(rows, combined_schema(self.grain)))
+
+
+def new_write_id() -> str:
+    """A name for a write that no other has."""
+    return uuid.uuid4().hex
+
+
+def _held_by(table: PartitionedTable) -> dict[int, str]:
+    return dict(table.folder.read_note("held") or [])
+
+
+def _note_held(table: PartitionedTable, held: dict[int, str]) -> None:
+    table.folder.write_note("held", sorted(held.items()))
