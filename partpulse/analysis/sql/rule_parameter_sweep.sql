@@ -1,6 +1,6 @@
 WITH facts AS (FROM mfr_part_aggr),
 settings AS (
-    SELECT 417 AS first_week, *
+    SELECT 417 AS first_week, 451 AS last_week, *
     FROM unnest([8, 13, 26]) AS lookbacks (lookback), unnest([0.5, 1.0, 1.5, 2.0]) AS multiples (multiplier)
 )
 SELECT

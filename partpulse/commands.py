@@ -10,16 +10,17 @@ from partpulse.analysis import (
     catalog_links,
     drilldown,
     estimates,
+    flows,
     listings,
     rankings,
     rollups,
     slow_shifts,
     variants,
 )
-from partpulse.jobs import backfill, delivery, fact_tables, nightly, restatement, snapshot
+from partpulse.jobs import backfill, catch_up, closing, compaction, delivery, fact_tables, nightly, restatement, snapshot
 from partpulse.models import outlook, shapes, traffic
 from partpulse.plans import measures, reports
-from partpulse.quality import agreement, inputs, late_rows, repeated_rows
+from partpulse.quality import agreement, inputs, late_rows, lost_days, repeated_rows
 from partpulse.streaming import alerts, clicks, overrides
 from partpulse.streaming import reports as streamed_reports
 
@@ -34,6 +35,7 @@ JOBS = _by_name(
     snapshot.rebuild_with_click_log,
     backfill.backfill_days,
     backfill.backfill_weeks,
+    catch_up.catch_up_days,
     nightly.run_night,
     restatement.restate_daily_reports,
     restatement.restate_weekly_reports,
@@ -53,11 +55,15 @@ QUERIES = _by_name(
     measures.pair_scores_day,
     backfill.daily_backfill,
     backfill.weekly_backfill,
+    catch_up.daily_history_catch_up,
+    closing.weekly_close,
+    compaction.fact_history_compaction,
     delivery.mfr_report_export,
     fact_tables.fact_export_load,
     fact_tables.clean_fact_table,
     fact_tables.fact_corrections_merge,
     nightly.nightly_report_append,
+    restatement.daily_report_restatement,
     restatement.weekly_report_restatement,
     snapshot.daily_snapshot,
     snapshot.click_log_to_reports,
@@ -68,6 +74,7 @@ QUERIES = _by_name(
     inputs.daily_volume_monitor,
     inputs.report_range_check,
     late_rows.late_rows_report_drift,
+    lost_days.lost_day_report_impact,
     repeated_rows.repeated_rows_report_impact,
     blind_spots.silent_pairs,
     blind_spots.new_pairs,
@@ -79,6 +86,7 @@ QUERIES = _by_name(
     drilldown.flagged_pair_details,
     drilldown.trending_visitor_support,
     drilldown.year_over_year_check,
+    flows.product_click_flows,
     estimates.approx_active_products,
     estimates.approx_weekly_click_quantiles,
     estimates.approx_leading_products,

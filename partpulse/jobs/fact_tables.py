@@ -65,15 +65,19 @@ def fact_corrections_merge(spark: SparkSession, source: str, output: str | None
 
     The merged table goes into use only once it is complete. Corrections with an unknown ``op`` are quarantined.
     """
-    folder, warehouse = output_folder(spark, output), Warehouse(spark, source)
-    corrections = warehouse.read(CORRECTIONS)
-    Table(folder / BAD_CORRECTIONS_TABLE, SCHEMAS[CORRECTIONS]).replace(corrections.where(~is_valid()).distinct())
-    merged = merged_facts(folder)
-    rows = corrected_facts(warehouse.facts, winners(corrections))
+    folder = output_folder(spark, output)
+    merged, rows = merged_facts(folder), apply_corrections(Warehouse(spark, source), folder)
     merged.publish(rows.withColumn("month", F.trunc("date_key", "month")))
     return merged.read().drop("month")
 
 
+def apply_corrections(warehouse: Warehouse, output: Folder) -> DataFrame:
+    """Quarantine the invalid corrections below ``output``, and return the facts after the others."""
+    corrections = warehouse.read(CORRECTIONS)
+    Table(output / BAD_CORRECTIONS_TABLE, SCHEMAS[CORRECTIONS]).replace(corrections.where(~is_valid()).distinct())
+    return corrected_facts(warehouse.facts, winners(corrections))
+
+
 def merged_facts(output: Folder) -> VersionedTable:
     """The table that ``fact_corrections_merge`` maintains in ``output``; read it through this."""
     return VersionedTable(output / MERGED_FACTS_TABLE, f"{DAILY_CLICKS}, origin string, month date", "month")

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from partpulse.folders import Folder
 from partpulse.functions.columns import conform
 from partpulse.functions.names import has_pair
-from partpulse.jobs.backfill import backfill_weeks
+from partpulse.jobs.backfill import backfill_days, backfill_weeks
 from partpulse.operators.joins import narrow_to
-from partpulse.periods import HALF_YEAR, LOOK_BACK_DAYS, REPORT_WEEKS, Span
+from partpulse.periods import HALF_YEAR, LOOK_BACK_DAYS, REPORT_DAYS, REPORT_WEEKS, Span
 from partpulse.plans.layouts import DAY, WEEK, Grain, combined_schema
 from partpulse.plans.reports import labelled_reports
 from partpulse.sinks.report_tables import ReportTables
@@ -38,6 +38,13 @@ def restate_weekly_reports(spark: SparkSession, source: str, output: str, weeks:
     return _restate(Warehouse(spark, source), output_folder(spark, output), WEEK, weeks)
 
 
+def daily_report_restatement(spark: SparkSession, source: str, days: Span = REPORT_DAYS) -> DataFrame:
+    """The rows that ``restate_daily_reports`` changes in a new backfill of the uncorrected facts."""
+    output = output_folder(spark).path
+    backfill_days(spark, source, output, days)
+    return restate_daily_reports(spark, source, output, days)
+
+
 def weekly_report_restatement(spark: SparkSession, source: str, weeks: Span = REPORT_WEEKS) -> DataFrame:
     """The rows that ``restate_weekly_reports`` changes in a new backfill of the uncorrected facts."""
     output = output_folder(spark).path

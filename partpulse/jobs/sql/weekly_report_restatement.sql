@@ -1,16 +1,6 @@
 WITH facts AS ($fact_corrections_merge),
 restated AS (SELECT report, year, week_desc, week_ord, $_combined_columns FROM ($_weekly_reports_of_facts)),
 published AS ($weekly_backfill)
-SELECT
-    report, week_ord, mfr_name, part_number,
-    CASE
-        WHEN published.year IS NULL THEN 'added'
-        WHEN restated.year IS NULL THEN 'removed'
-        ELSE 'changed'
-    END AS change,
-    published.historic_mean::DECIMAL(20, 4) AS old_mean,
-    restated.historic_mean::DECIMAL(20, 4) AS new_mean,
-    coalesce(published.recent_mean_clicks_per_week, published.clicks_this_week)::DECIMAL(20, 4) AS old_recent,
-    coalesce(restated.recent_mean_clicks_per_week, restated.clicks_this_week)::DECIMAL(20, 4) AS new_recent
+SELECT report, week_ord, mfr_name, part_number, $_restated_figures
 FROM published FULL JOIN restated USING (report, week_ord, mfr_name, part_number)
 WHERE published IS DISTINCT FROM restated

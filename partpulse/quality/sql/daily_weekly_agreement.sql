@@ -1,5 +1,5 @@
 WITH facts AS (FROM mfr_part_aggr),
-settings AS (SELECT 416 AS first_week, 26 AS lookback, 1 AS multiplier),
+settings AS (SELECT 416 AS first_week, 451 AS last_week, 26 AS lookback, 1 AS multiplier),
 days AS (SELECT date_ord, report, week_ord FROM date_dim, ($_rules) WHERE date_ord BETWEEN 4744 AND 4990),
 pairs AS (
     SELECT date_ord, report, daily.margin IS NOT NULL AS by_day, weekly.margin IS NOT NULL AS by_week

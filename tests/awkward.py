@@ -13,6 +13,7 @@ PARTS = ["P1", "p1", " P1", "P11", "P2", "007", "7", " ", "", "µ,1", "𝒫1", "
 OWNERS = {1: None, 2: 1, 3: 2, 4: 99, 5: 7, 7: 8, 8: 9, 9: 7, 10: 10, 11: 4}
 # Hours from the start of a fact's day until it is loaded; a report at 06:00 the next day just misses 30.
 LOAD_HOURS = [26] * 12 + [-50, 3, 29.999, 30, 54, 100, 300, 1500, 9000]
+LOST_DAYS = [date_of(428, 4), date_of(429, 4)]
 EXPORT_LINES = [
     "2025-01-02,Acme,P1,3",
     '"2025-01-02","A, ""B""","",""',
@@ -52,7 +53,7 @@ def awkward_tables(largest: int, seed: int = 1) -> dict[str, list[tuple]]:
     facts += weekly_facts("Acme", "rebound", dict.fromkeys(range(400, 440), 20) | {440: 0, 441: 1, 442: 0, 443: 30})
     lines = ["\N{BYTE ORDER MARK}date_key,mfr_name,part_number,clicks", *EXPORT_LINES, *EXPORT_LINES[:3]]
     return {
-        "mfr_part_aggr": facts,
+        "mfr_part_aggr": [row for row in facts if row[0] not in LOST_DAYS],
         "part_click_log": _clicks(rng, pairs),
         "mfr_part_corrections": _corrections(rng, facts),
         "fact_export_lines": [(100 + at, "shop.csv", at, text) for at, text in enumerate(lines, start=1)],

@@ -10,19 +10,25 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
+from partpulse.commands import QUERIES
 from partpulse.folders import Folder
 from partpulse.jobs import snapshot
 from partpulse.jobs.backfill import backfill_days, backfill_weeks
+from partpulse.jobs.catch_up import Journal, catch_up_days
+from partpulse.jobs.closing import weekly_close
+from partpulse.jobs.compaction import fact_history_compaction
 from partpulse.jobs.delivery import mfr_report_export, read_delivery
 from partpulse.jobs.fact_tables import clean_fact_table, fact_corrections_merge, fact_export_load
 from partpulse.jobs.nightly import run_night
-from partpulse.jobs.restatement import restate_daily_reports, restate_weekly_reports
-from partpulse.periods import Span
+from partpulse.jobs.restatement import daily_report_restatement, restate_daily_reports, restate_weekly_reports
+from partpulse.periods import REPORT_DAYS, Span
 from partpulse.plans.layouts import DAY, TRENDING_LAYOUT, UNDERPERFORMING_LAYOUT, WEEK
 from partpulse.plans.reports import trending_week, underperforming_week
 from partpulse.sinks.report_tables import ReportTables
-from partpulse.sinks.tables import AppendTable, PartitionedTable
+from partpulse.sinks.tables import AppendTable, PartitionedTable, VersionedTable
+from partpulse.sources.warehouse import Warehouse
 from tests.support import (
     Stopped,
     add_file,
@@ -92,6 +98,81 @@ def test_a_stopped_backfill_goes_on_after_its_last_finished_batch(spark, awkward
     assert stored(spark, output, WEEK) == expected
 
 
+def test_a_default_range_resumes_midway_but_starts_again_after_a_snapshot(spark, tmp_path, output, caplog):
+    early = weekly_facts("m", "q", {416: 1, 418: 5})
+    source = write_warehouse(tmp_path, mfr_part_aggr=early + weekly_facts("m", "p", {447: 1, 449: 5}))
+    for interruption, batches in [(lambda *_: None, 1), (snapshot.rebuild_daily_reports, 2)]:
+        with stopping_at(ReportTables, "replace_range", call=2), pytest.raises(Stopped):
+            backfill_days(spark, source, output, REPORT_DAYS)
+        interruption(spark, source, output, date_of(430))
+        with caplog.at_level("INFO", "partpulse"):
+            caplog.clear()
+            assert backfill_days(spark, source, output, REPORT_DAYS) == list(REPORT_DAYS)
+        assert len(caplog.messages) == batches
+        assert stored(spark, output, DAY) == defined_rows(source, "daily_backfill")
+
+
+def test_a_stopped_catch_up_journals_each_day_once_and_leaves_held_days_alone(spark, tmp_path, output):
+    source, monday = write_warehouse(tmp_path, mfr_part_aggr=RISING), ordinal_of(date_of(430))
+    days = Span(monday - 5, monday + 3)
+    snapshot.rebuild_daily_reports(spark, source, output, date_of(430))
+    held_files = set(Path(output).glob(f"*/date_ord={monday}/*"))
+    with stopping_at(AppendTable, "append", call=3), pytest.raises(Stopped):
+        catch_up_days(spark, source, output, days, batch_size=3)
+    assert catch_up_days(spark, source, output, days) == [monday + 1, monday + 2, monday + 3]
+    assert catch_up_days(spark, source, output, days) == []
+    assert set(Path(output).glob(f"*/date_ord={monday}/*")) == held_files
+    assert stored(spark, output, DAY) == defined_rows(source, "daily_backfill")
+    journal = Journal(Folder(spark, output), Warehouse(spark, source).calendar).read()
+    expected = [(day, int(days.first < day < days.last), True) for day in days]
+    assert rows_of(journal.select("date_ord", "trending_rows", "is_current")) == expected
+
+
+def test_a_repeated_close_counts_each_source_once_and_keeps_other_weeks(spark, tmp_path, output):
+    day = date_of(452, 2)
+    source = write_warehouse(
+        tmp_path,
+        mfr_part_aggr=RISING + weekly_facts("m", "p", {452: 7}),
+        mfr_part_corrections=[(n, instant(day, n), op, day, "m", "p", 100) for n, op in enumerate(["upsert", "redo"])],
+        fact_export_lines=[(n, "a.csv", n, line) for n, line in enumerate(["head", f"{day},m,p,20", "bad"], 1)],
+        part_click_log=[(1, instant(day), instant(day), None, "m", "p")] * 2,
+    )
+    backfill_weeks(spark, source, output, Span.at(430))
+    with stopping_at(ReportTables, "replace_range"), pytest.raises(Stopped):
+        weekly_close(spark, source, output)
+    weekly_close(spark, source, output)
+    assert [(row[3], row[-3]) for row in stored(spark, output, WEEK)] == [(430, 5), (453, 121)]
+    assert [spark.read.parquet(f"{output}/quarantined_{n}").count() for n in ("export_lines", "corrections")] == [1, 1]
+
+
+def test_compacting_in_steps_archives_each_row_once_and_changes_no_report(spark, awkward, tmp_path, output):
+    with stopping_at(VersionedTable, "publish"), pytest.raises(Stopped):
+        fact_history_compaction(spark, awkward, output, run_day=4800)
+    compacted = rows_of(fact_history_compaction(spark, awkward, output))
+    assert compacted == defined_rows(awkward, "fact_history_compaction")
+    old = duck(awkward).sql(f"FROM mfr_part_aggr WHERE date_key BETWEEN '2024-01-01' AND '{date_of(446, 6)}'")
+    assert rows_of(spark.read.parquet(f"{output}/archived_facts").drop("load_id")) == rows_of(old.to_arrow_table())
+    smaller = write_warehouse(tmp_path, mfr_part_aggr=[row[:5] for row in compacted])
+    assert all(defined_rows(smaller, n) == defined_rows(awkward, n) for n in ("weekly_backfill", "daily_snapshot"))
+
+
+def test_a_stopped_delivery_leaves_no_manifest_of_the_earlier_one(spark, tmp_path, output):
+    source = write_warehouse(tmp_path, mfr_part_aggr=RISING)
+    assert mfr_report_export(spark, source, output, week=430).count() == 1
+    with stopping_at(DataFrameWriter, "csv", call=2), pytest.raises(Stopped):
+        mfr_report_export(spark, source, output, week=431)
+    assert spark.read.parquet(f"{output}/manifest").isEmpty()
+
+
+def test_a_corrected_day_restates_the_seven_daily_reports_that_count_it(spark, tmp_path):
+    wednesday = date_of(429, 2)
+    correction = (1, instant(date_of(440)), "upsert", wednesday, "m", "p", 6)
+    source = write_warehouse(tmp_path, mfr_part_aggr=RISING, mfr_part_corrections=[correction])
+    changes = daily_report_restatement(spark, source, Span(-3, 9).shift(ordinal_of(wednesday)))
+    days = Span(1, 7).shift(ordinal_of(wednesday))
+    assert rows_of(changes) == [("trending", day, "m", "p", "changed", 1, 1, 5, 6) for day in days]
+
+
 def test_a_rerun_empties_a_week_that_no_longer_lists_anything(spark, tmp_path, output):
     source = write_warehouse(tmp_path, mfr_part_aggr=RISING)
     backfill_weeks(spark, source, output, Span(429, 430))
@@ -206,3 +287,21 @@ def test_a_delivery_keeps_any_name_inside_its_root_and_reads_back_unchanged(spar
             assert [line["mfr_name"] for line in csv.DictReader(lines)] == [row.mfr_name] * row.row_count
     for layout, report in ((UNDERPERFORMING_LAYOUT, underperforming_week), (TRENDING_LAYOUT, trending_week)):
         assert rows_of(read_delivery(spark, str(root), layout)) == rows_of(report(spark, source, 430))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        *(f"{report}_{grain}" for report in ("underperforming", "trending") for grain in ("day", "week")),
+        *("daily_snapshot", "daily_backfill", "weekly_backfill", "click_log_to_reports", "nightly_report_append"),
+        *("weekly_report_restatement", "stream_weekly_reports"),
+    ],
+)
+def test_huge_counts_of_unlisted_products_fail_nothing(spark, tmp_path, name):
+    weeks = range(387, 453)
+    steady = weekly_facts("m", "steady", dict.fromkeys(weeks, 4 * 10**17))
+    one_fact = weekly_facts("m", "once", {440: 2 * 10**18})
+    old_fact = weekly_facts("m", "before", dict.fromkeys(weeks, 1) | {400: 2 * 10**18})
+    unchanged = (1, instant(date_of(452)), "upsert", *steady[50][:4])
+    source = write_warehouse(tmp_path, mfr_part_aggr=steady + one_fact + old_fact, mfr_part_corrections=[unchanged])
+    assert rows_of(QUERIES[name](spark, source)) == []
