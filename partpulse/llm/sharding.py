@@ -162,7 +162,7 @@ def write_shards(docs: DataFrame, manifest: DataFrame, path: str) -> None:
 
 
 def _edges(rows: DataFrame, stored: Store) -> DataFrame:
-    """Each link both ways, as ``unit`` and ``neighbour``. The units with one key are all linked to the least of them."""
+    """Each link both ways, as ``unit`` and ``neighbour``. Units with one key are linked to the least of them."""
     holders = stored(rows.select("unit", F.explode("keys").alias("key")).distinct())
     counted = holders.groupBy("key").agg(F.min("unit").alias("hub"), F.count("*").alias("count"))
     hubs = stored(counted.where("count > 1"))
