@@ -17,7 +17,17 @@ from partpulse.analysis import (
     slow_shifts,
     variants,
 )
-from partpulse.jobs import backfill, catch_up, closing, compaction, delivery, fact_tables, nightly, restatement, snapshot
+from partpulse.jobs import (
+    backfill,
+    catch_up,
+    closing,
+    compaction,
+    delivery,
+    fact_tables,
+    nightly,
+    restatement,
+    snapshot,
+)
 from partpulse.models import outlook, shapes, traffic
 from partpulse.plans import measures, reports
 from partpulse.quality import agreement, inputs, late_rows, lost_days, repeated_rows

@@ -30,12 +30,13 @@ _LARGE_TOTAL = "aggregate(history, cast(0 as decimal(38)), (sum, x) -> sum + x)"
 
 # The deviation is found as a whole ``guess`` and a correction. That follows from the exact ``excess`` of the spread
 # over what it would be if the guess were right. With c = x - whole_mean, the large form adds up
-# (c - guess) * (c + guess) in two halves, because a single such product can outgrow 38 digits though their sum is small.
+# (c - guess) * (c + guess) in two halves, because one such product can outgrow 38 digits though their sum is small.
 _SMALL_EXCESS = f"{_SPREAD} - valued_weeks * valued_weeks * guess * guess"
 _LARGE_EXCESS = """valued_weeks * aggregate(
     transform(history, x -> cast(x as decimal(20)) - whole_mean - guess),
     array_repeat(cast(0 as decimal(38)), 2),
-    (sums, y) -> array(sums[0] + y div 1000000000 * (y + guess + guess), sums[1] + y % 1000000000 * (y + guess + guess)),
+    (sums, y) -> array(
+        sums[0] + y div 1000000000 * (y + guess + guess), sums[1] + y % 1000000000 * (y + guess + guess)),
     sums -> sums[0] * 1000000000 + sums[1]) - mean_rest * mean_rest"""
 _ROOT = "double(guess) * valued_weeks"
 _CORRECTION = f"if(excess = 0, 0, excess / (sqrt(pow({_ROOT}, 2) + excess) + {_ROOT}) / valued_weeks)"
@@ -52,7 +53,7 @@ def moments_of(history: str) -> dict[str, Column]:
 
 def with_rough_figures(moments: DataFrame) -> DataFrame:
     """Add ``rough_mean`` and ``rough_stdev`` to a ``history`` with moments, as doubles; null if it is empty."""
-    return computed_once(moments, rough_mean=F.expr("try_divide(total, valued_weeks)"), rough_stdev=F.expr(_ROUGH_STDEV))
+    return computed_once(moments, rough_mean=F.try_divide("total", "valued_weeks"), rough_stdev=F.expr(_ROUGH_STDEV))
 
 
 def with_mean_and_stdev(rough: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def with_mean_and_stdev(rough: DataFrame) -> DataFrame:
     }
     figures = computed_once(
         rough.selectExpr("*", *(f"{step} as {name}" for name, step in steps.items())),
-        historic_mean=F.col("whole_mean") + rounded_ratio("mean_rest", "valued_weeks"),
+        historic_mean=F.expr(f"whole_mean + {_rounded_fraction('mean_rest', count)}"),
         historic_stdev=F.expr(f"guess + floor({_CORRECTION} * 10000 + 0.5) * 0.0001"),
     )
     return figures.drop(*steps)
@@ -82,12 +83,15 @@ def with_baseline(frame: DataFrame, history: Column) -> DataFrame:
 
 def rounded_ratio(total: str, count: str) -> Column:
     """``total / count`` of two integer columns to four places, halves away from zero; null if ``count`` is 0."""
-    rest = f"{total} % {count}"
-    # trunc(2x) - trunc(x) is x rounded half away from zero.
-    fraction = f"({rest} * 20000 div {count} - {rest} * 10000 div {count}) * 0.0001"
+    fraction = _rounded_fraction(f"{total} % {count}", count)
     return F.expr(f"if({count} = 0, null, {total} div {count} + {fraction})")
 
 
+def _rounded_fraction(rest: str, count: str) -> str:
+    # trunc(2x) - trunc(x) is x rounded half away from zero.
+    return f"({rest} * 20000 div {count} - {rest} * 10000 div {count}) * 0.0001"
+
+
 def rounded_share(part: Column, whole: Column) -> Column:
     """``part / whole`` of two decimal integers with ``0 <= part <= whole``, rounded half up to four places."""
     twenty_thousandths = F.call_function("div", F.try_multiply(part, F.lit(20_000)), whole)
