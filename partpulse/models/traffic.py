@@ -56,7 +56,7 @@ def trending_without_automated_traffic(
     warehouse = Warehouse(spark, source)
     calendar = warehouse.calendar
     day = calendar.day_of(as_of)
-    clicks = _visitor_clicks(warehouse.read(CLICK_LOG))
+    clicks = checkpointed(_visitor_clicks(warehouse.read(CLICK_LOG)))
     facts = with_click_facts(warehouse.facts, daily_counts(clicks))
     this_week = calendar.within(clicks, Span(day - DAYS_PER_WEEK, day - 1), "date_ord")
     by_pair = _join_automated(this_week, clicks, "left_semi").groupBy(*PAIR)
@@ -76,7 +76,7 @@ def trending_without_automated_traffic(
 
 def clicks_of_people(log: DataFrame) -> DataFrame:
     """The ``distinct_clicks`` of a click log without those of automated visitors. Anonymous clicks stay."""
-    clicks = _visitor_clicks(log)
+    clicks = checkpointed(_visitor_clicks(log))
     return _join_automated(clicks, clicks, "left_anti")
 
 

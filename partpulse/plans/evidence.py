@@ -101,18 +101,22 @@ def evidence_of_blocks(
 
 def day_series(blocks: DataFrame, calendar: Calendar, days: Span, extra_keys: Sequence[str] = ()) -> DataFrame:
     """The ``day_blocks`` of each pair joined into one row."""
-    days_read = calendar.days_of(calendar.weeks_of(days).reaching(_DAILY_OFFSETS))
-    return trailing.collect(blocks, days_read, [*PART_FIRST, *extra_keys])
+    return trailing.collect(blocks, _days_read(calendar, days), [*PART_FIRST, *extra_keys])
+
+
+def weeks_of_series(collected: DataFrame, calendar: Calendar, collected_for: Span, days: Span) -> DataFrame:
+    """A ``day_series`` as a weekly series, for the weeks of some of the ``days`` that it was collected for."""
+    weeks = calendar.weeks_of(collected_for).reaching(_DAILY_OFFSETS)
+    return series.per_as_of_week(collected, weeks, calendar.weeks_of(days))
 
 
 def evidence_of_series(
     collected: DataFrame, calendar: Calendar, collected_for: Span, days: Span, rules: Sequence[Rule] = RULES
 ) -> DataFrame:
     """Evidence for some of the ``days`` that a ``day_series`` was collected for."""
-    weeks = calendar.weeks_of(collected_for).reaching(_DAILY_OFFSETS)
-    days_read = calendar.days_of(weeks)
+    days_read = _days_read(calendar, collected_for)
     per_week = (
-        series.per_as_of_week(collected, weeks, calendar.weeks_of(days))
+        weeks_of_series(collected, calendar, collected_for, days)
         .where(series.active_weeks(Span(LAST_FOUR_WEEKS.first, 0)) > 0)
         .selectExpr("*", f"{days_read.first} + {DAYS_PER_WEEK} * week_place as week_start")
     )
@@ -130,6 +134,10 @@ def evidence_of_series(
     return _with_recent(per_day, [(trailing.sum_at(end), trailing.has_facts_at(end)) for end in ends])
 
 
+def _days_read(calendar: Calendar, days: Span) -> Span:
+    return calendar.days_of(calendar.weeks_of(days).reaching(_DAILY_OFFSETS))
+
+
 def _with_recent(rows: DataFrame, buckets: Sequence[tuple[Column, Column]]) -> DataFrame:
     """Add the recent half of the evidence, given each bucket's click sum and whether it has facts."""
     columns = {}

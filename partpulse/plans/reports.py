@@ -15,6 +15,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partpulse.functions.columns import union_all
 from partpulse.functions.names import has_pair, is_path_like
 from partpulse.operators import series
 from partpulse.periods import LAST_WEEK, REPORT_DATE, REPORT_WEEK, Span
@@ -25,6 +26,7 @@ from partpulse.plans.evidence import (
     day_series,
     evidence_of_series,
     weekly_evidence,
+    weeks_of_series,
 )
 from partpulse.plans.layouts import DAY, TRENDING_LAYOUT, UNDERPERFORMING_LAYOUT, WEEK, Grain, Layout, labelled
 from partpulse.plans.rules import RULES, Rule, each_rule, listed, weeks_read
@@ -60,6 +62,17 @@ def weekly_reports_of_series(
     return listed(_drop_path_like(weekly_evidence(recently_clicked, rules), kept_by), deviations)
 
 
+def daily_and_weekly_reports(facts: DataFrame, calendar: Calendar, days: Span) -> tuple[DataFrame, DataFrame]:
+    """The ``daily_reports`` of ``days`` and the ``weekly_reports`` of their weeks, which share a scan of the facts."""
+    daily, weekly = [], []
+    for chunk in day_chunks(calendar, days):
+        collected = _stored_day_series(facts.where(has_pair()), calendar, chunk)
+        daily.append(evidence_of_series(collected, calendar, chunk, chunk).where(calendar.has("date_ord", chunk)))
+        weekly.append(weeks_of_series(collected, calendar, chunk, chunk))
+    known_weeks = union_all(weekly).where(calendar.has("week_ord", calendar.weeks_of(days)))
+    return _listed_daily(union_all(daily), RULES), weekly_reports_of_series(known_weeks)
+
+
 def labelled_reports(
     facts: DataFrame, calendar: Calendar, grain: Grain, as_of: Span, rules: Sequence[Rule] = RULES
 ) -> DataFrame:
@@ -119,8 +132,12 @@ def trending_week(spark: SparkSession, source: str, week: int = REPORT_WEEK) ->
     return _week_report(Warehouse(spark, source), TRENDING_LAYOUT, week)
 
 
+def _stored_day_series(facts: DataFrame, calendar: Calendar, days: Span) -> DataFrame:
+    return checkpointed(day_series(day_blocks(facts, calendar, days), calendar, days))
+
+
 def _daily_judge(facts: DataFrame, calendar: Calendar, days: Span) -> Callable[[Span], DataFrame]:
-    collected = checkpointed(day_series(day_blocks(facts, calendar, days), calendar, days))
+    collected = _stored_day_series(facts, calendar, days)
     return lambda batch: _listed_daily(evidence_of_series(collected, calendar, days, batch), RULES)
 
 

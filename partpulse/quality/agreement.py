@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partpulse.functions.columns import union_all
 from partpulse.periods import DAYS_PER_WEEK, REPORT_DAYS, Span
-from partpulse.plans.reports import daily_reports, days_and_reports, weekly_reports
+from partpulse.plans.reports import daily_and_weekly_reports, days_and_reports
 from partpulse.sources.schemas import PAIR
 from partpulse.sources.warehouse import Warehouse
 
@@ -25,12 +24,8 @@ def daily_weekly_agreement(spark: SparkSession, source: str, days: Span = REPORT
     warehouse = Warehouse(spark, source)
     facts, calendar = warehouse.facts, warehouse.calendar
     keys = ["week_ord", "report", *PAIR]
-    listings = union_all(
-        [
-            daily_reports(facts, calendar, days).selectExpr(*keys, f"{_DAY_BIT} as bit"),
-            weekly_reports(facts, calendar, calendar.weeks_of(days)).selectExpr(*keys, f"{_WEEKLY_BIT} as bit"),
-        ]
-    )
+    by_day, by_week = daily_and_weekly_reports(facts, calendar, days)
+    listings = by_day.selectExpr(*keys, f"{_DAY_BIT} as bit").union(by_week.selectExpr(*keys, f"{_WEEKLY_BIT} as bit"))
     patterns = (
         listings.groupBy(*keys)
         .agg(F.expr("bit_or(shiftleft(1, bit)) as pattern"))
