@@ -6,7 +6,7 @@ import argparse
 import datetime as dt
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,7 @@ from partpulse.commands import JOBS, QUERIES
 from partpulse.periods import Span
 from partpulse.session import build_session
 
+COMMANDS = JOBS | QUERIES
 SHOWN_ROWS = 20
 SHOWN_CHARACTERS = 40
 
@@ -38,21 +39,21 @@ _HELP = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(commands: Mapping[str, Callable] = COMMANDS) -> argparse.ArgumentParser:
     """The parser of all subcommands."""
     parser = argparse.ArgumentParser(prog="partpulse", description="Part-demand analytics on Spark.")
-    commands = parser.add_subparsers(metavar="COMMAND", required=True)
-    for name, function in (JOBS | QUERIES).items():
+    subparsers = parser.add_subparsers(metavar="COMMAND", required=True)
+    for name, function in commands.items():
         text = inspect.getdoc(function).replace("``", "")
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        command = subparsers.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(function=function)
         _add_options(command, function)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, commands: Mapping[str, Callable] = COMMANDS) -> None:
     """Run one subcommand. Rows that it returns are saved if asked for, and otherwise the first few are shown."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(commands).parse_args(arguments))
     function, target = options.pop("function"), options.pop("save", None)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("partpulse").setLevel(logging.INFO)

@@ -35,12 +35,13 @@ from partpulse.streaming import alerts, clicks, overrides
 from partpulse.streaming import reports as streamed_reports
 
 
-def _by_name(*functions: Callable) -> dict[str, Callable]:
+def by_name(*functions: Callable) -> dict[str, Callable]:
+    """The functions as commands, each under its own name."""
     return {function.__name__: function for function in functions}
 
 
 # Jobs for a scheduler, which maintain the report tables in an output folder.
-JOBS = _by_name(
+JOBS = by_name(
     snapshot.rebuild_daily_reports,
     snapshot.rebuild_with_click_log,
     backfill.backfill_days,
@@ -52,7 +53,7 @@ JOBS = _by_name(
 )
 
 # Functions that need no further argument and return a DataFrame.
-QUERIES = _by_name(
+QUERIES = by_name(
     reports.underperforming_day,
     reports.trending_day,
     reports.underperforming_week,
