@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from partpulse.llm.corpus import text_or_empty, with_fields
+from partpulse.llm.corpus import decodable_text, with_fields
 from partpulse.workers import ship_package
 
 # Kernels need some tens of bytes for each byte of a chunk. A longer text is never cut; it makes its chunk longer.
@@ -56,4 +56,4 @@ def annotate(docs: DataFrame, kernel: Callable[..., Sequence], columns: str, *in
 
     # Kernels are deterministic. The mark keeps Spark from running one again for a filter on its result.
     function = F.arrow_udf(run_kernel, schema).asNondeterministic()
-    return with_fields(docs, function(text_or_empty(), *inputs))
+    return with_fields(docs, function(decodable_text(), *inputs))

@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partpulse.sources.warehouse import CATALOG_PREFIX
+
 FOLDS = 5
 
 
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """The Parquet file or folder ``<table>.parquet`` below ``source``."""
+    """The Parquet file or folder ``<table>.parquet`` below ``source``, or that table of a ``catalog:<namespace>``."""
+    if str(source).startswith(CATALOG_PREFIX):
+        return spark.read.table(f"{source.removeprefix(CATALOG_PREFIX)}.{table}")
     return spark.read.parquet(f"{str(source).rstrip('/')}/{table}.parquet")
 
 
@@ -18,6 +22,11 @@ def text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def decodable_text() -> Column:
+    """The text as Python gets it: null is read as empty, and bytes that are not UTF-8 as U+FFFD."""
+    return F.make_valid_utf8(text_or_empty()).alias("text")
+
+
 def is_held_out() -> Column:
     """Whether a document is in the fifth that no model learns from. One without an id is not."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0, F.lit(False))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partpulse.llm.batches import annotate, chunks, prepare_workers
+from partpulse.llm.corpus import decodable_text
 from partpulse.llm.viterbi import best_runs
 from partpulse.llm.words import Characters, character_class, group_sums
 from partpulse.sinks.scratch import checkpointed
@@ -59,7 +60,7 @@ class LanguageModel:
         ``max_languages`` of them are an error.
         """
         prepare_workers(docs.sparkSession)
-        labelled = docs.where(F.col("text").isNotNull() & (F.col("lang") != UNDETERMINED)).select("text", "lang")
+        labelled = docs.where(F.col("lang") != UNDETERMINED).select(decodable_text(), "lang")
         partial = labelled.mapInArrow(_feature_counts, "lang string, feature long, count long")
         totals = checkpointed(partial.groupBy("lang", "feature").agg(F.sum("count").alias("count")))
         languages = sorted(row.lang for row in totals.select("lang").distinct().take(max_languages + 1))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from partpulse.llm.batches import annotate
 from partpulse.llm.components import connected_components
-from partpulse.llm.corpus import document_key, id_of, text_or_empty, unused_name, with_results
+from partpulse.llm.corpus import decodable_text, document_key, id_of, unused_name, with_results
 from partpulse.llm.lonely_shingles import lonely_weights
 from partpulse.llm.prob_minhash import WeightedShingles
 from partpulse.llm.words import SHINGLE_WORDS
@@ -69,7 +69,7 @@ class NearDuplicates:
 
     def _firsts(self, docs: DataFrame) -> DataFrame:
         """The key of each ``document`` and of the ``first`` of its class."""
-        keyed = docs.select(document_key().alias("document"), text_or_empty().alias("text"))
+        keyed = docs.select(document_key().alias("document"), decodable_text())
         signed = annotate(keyed, self._signatures, "signature binary")
         with scratch_tables(docs.sparkSession) as stored:
             rows = stored(signed.select("document", F.unhex(F.sha2("text", 256)).alias("digest"), "signature"))

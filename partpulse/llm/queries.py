@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from partpulse.llm.corpus import is_held_out, read_table
 from partpulse.llm.decontamination import Decontaminator
+from partpulse.llm.fingerprints import Fingerprinter, as_hex
 from partpulse.llm.language_id import LanguageModel, identify_languages
 from partpulse.llm.line_dedup import remove_repeated_lines
 from partpulse.llm.line_quality import QualityModel, score_quality
@@ -90,3 +91,9 @@ def shard_manifest(spark: SparkSession, source: str) -> DataFrame:
     manifest = Sharder().plan(read_table(spark, source, "documents"), long_lines())
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return manifest.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+def document_fingerprints(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's fingerprint in hexadecimal digits."""
+    fingerprinted = Fingerprinter().fingerprint(read_table(spark, source, "documents"))
+    return fingerprinted.select("doc_id", as_hex("fingerprint").alias("fingerprint"))

@@ -6,6 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from partpulse import cli
+from partpulse.llm.__main__ import COMMANDS
 from partpulse.llm.fingerprints import Fingerprinter, as_hex
 from tests.llm.support import edited, in_order, numbered, prose, shingles
 
@@ -46,3 +48,10 @@ def test_agreement_below_chance_is_no_likeness(spark):
 def test_bins_must_fill_whole_words():
     with pytest.raises(ValueError, match="whole 64-bit words"):
         Fingerprinter(bins=10)
+
+
+def test_the_command_line_saves_the_fingerprints_of_a_catalog_table(spark, output, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    numbered(spark, ["one", "One", "two"]).createOrReplaceGlobalTempView("documents")
+    cli.main(["document_fingerprints", "--source", "catalog:global_temp", "--save", output], COMMANDS)
+    assert spark.read.parquet(output).select("fingerprint").distinct().count() == 2

@@ -49,7 +49,9 @@ OPERATORS = {
 
 def documents(spark, rows, clashing):
     extra = {name: F.lit("given") for name in [*EXTRA_COLUMNS, clashing]}
-    return table(spark, rows, "doc_id long, text string, lang string").withColumns(extra)
+    # The tie's text gets a byte that is not UTF-8, made up for the test.
+    text = F.expr("if(text = 'tie', text || cast(x'ff' as string), text)")
+    return table(spark, rows, "doc_id long, text string, lang string").withColumns({"text": text, **extra})
 
 
 @pytest.mark.parametrize("added", OPERATORS)
@@ -57,7 +59,7 @@ def test_every_row_gets_a_result_and_keeps_its_other_columns(spark, added):
     rows = [(number, text, "en") for number, text in enumerate(ODD_TEXTS)]
     rows += [(None, "no id", None), (None, None, None), (50, "twice", "en"), (50, "twice", "en"), (50, "tie", "de")]
     result = OPERATORS[added](documents(spark, rows, added))
-    found = result.collect()
+    found = result.withColumn("text", F.make_valid_utf8("text")).collect()
     assert len(set(result.columns)) == len(result.columns)
     assert Counter((row.doc_id, row.lang) for row in found) == Counter((doc_id, lang) for doc_id, _, lang in rows)
     assert all(row[added] not in (None, "given") for row in found)

@@ -59,6 +59,11 @@ def test_a_whole_run_ends_in_tokens_that_spell_the_clean_documents(spark, source
     assert clean == given and decoded.count() == len(given) + 3
 
 
+def test_without_any_known_language_only_texts_without_letters_go(spark, source):
+    docs = table(spark, [(1, "some words", None, None), (2, "1 + 2", None, None), (3, None, "ka", None)], DOCUMENTS)
+    assert [row.doc_id for row in corpus_pipeline.keep_identified_languages(spark, docs, source).collect()] == [1]
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_a_stage_passes_an_empty_table_on(spark, source, name):
     nothing = spark.read.parquet(f"{source}/documents.parquet").where("doc_id < 0")

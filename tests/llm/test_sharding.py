@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 from partpulse.llm.corpus import read_table
 from partpulse.llm.queries import shard_manifest
 from partpulse.llm.sharding import Sharder, long_lines, write_shards
+from partpulse.sinks import scratch
 from tests.llm.support import in_order, numbered, prose, table
+from tests.support import plan_of
 
 
 def loads(rows) -> list[int]:
@@ -37,7 +40,6 @@ def test_propagation_gathers_linked_documents_and_keeps_sizes_even(spark):
 def test_a_hub_and_a_text_that_outweigh_a_shard_are_spread(spark):
     docs = numbered(spark, ["the same text"] * 1000 + [f"own text {n:04}" for n in range(2000)])
     manifest = Sharder(8).plan(docs, F.expr("array(if(doc_id >= 2000, 'hub', null))"))
-    assert "Python" not in manifest._jdf.queryExecution().executedPlan().toString()
     sizes = loads(manifest.collect())
     assert len(sizes) == 8 and max(sizes) < 1.05 * min(sizes)
 
@@ -53,8 +55,12 @@ def test_odd_rows_are_placed_and_written(spark, output):
     assert Counter(stored.select("doc_id", "shard").collect()) == Counter(manifest.select("doc_id", "shard").collect())
 
 
-def test_no_documents_give_an_empty_manifest(spark):
-    assert Sharder(passes=1).plan(numbered(spark, []), long_lines()).count() == 0
+def test_no_documents_give_an_empty_manifest_and_no_step_runs_python(spark, monkeypatch):
+    plans, store = [], scratch._stored_in
+    monkeypatch.setattr(scratch, "_stored_in", lambda folder, rows: plans.append(plan_of(rows)) or store(folder, rows))
+    manifest = Sharder(passes=1).plan(spark.range(0).selectExpr("id as doc_id", "string(id) as text"), long_lines())
+    assert manifest.count() == 0
+    assert plans and not re.search("Python|Arrow|Pandas", " ".join([*plans, plan_of(manifest)]))
 
 
 def test_sample_shards_are_even_and_keep_equal_texts_together(spark, sample):
