@@ -26,11 +26,12 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are mostly in one of the languages learnt from their own ``lang`` column.
 
-    A null ``lang`` only keeps a document from being learnt from. Texts that are null or have no letter go, and so
-    does everything if no document names its language.
+    A null ``lang`` only keeps a document from being learnt from. Texts that are null or have no letter go. If no
+    document names its language, all other texts stay.
     """
-    identified = identify_languages(_wrapped(docs), LanguageModel.fit(docs))
-    return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("given.*")
+    model = LanguageModel.fit(docs)
+    is_kept = F.col("score") >= MIN_LANGUAGE_SCORE if model.languages else F.size("lang_spans") > 0
+    return identify_languages(_wrapped(docs), model).where(is_kept).select("given.*")
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
