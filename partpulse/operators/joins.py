@@ -33,7 +33,7 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, words: int = FILTER_WORDS) ->
     """
     word, bits = _filter_position([F.col(name).cast(rows.schema[name].dataType) for name in wanted.columns], words)
     key_filter = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
-    all_set = (word == F.col("filter_word")) & (F.col("filter_bits").bitwiseAND(bits) == bits)
+    all_set = (word == key_filter["filter_word"]) & (key_filter["filter_bits"].bitwiseAND(bits) == bits)
     return rows.join(F.broadcast(key_filter), all_set, "left_semi")
 
 
