@@ -31,7 +31,8 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, words: int = FILTER_WORDS) ->
     ``wanted``, whatever its size, is folded into a blocked Bloom filter of at most ``words`` words. That is
     broadcast and thins the rows as they are read. Null equals null. An exact join has to follow.
     """
-    word, bits = _filter_position([F.col(name).cast(rows.schema[name].dataType) for name in wanted.columns], words)
+    key = [F.col(name).cast(rows.schema[name].dataType.simpleString()) for name in wanted.columns]
+    word, bits = _filter_position(key, words)
     key_filter = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
     all_set = (word == key_filter["filter_word"]) & (key_filter["filter_bits"].bitwiseAND(bits) == bits)
     return rows.join(F.broadcast(key_filter), all_set, "left_semi")
