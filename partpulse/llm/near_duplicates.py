@@ -63,12 +63,16 @@ class NearDuplicates:
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """One row of the first document of each class."""
         key = unused_name(docs, "document")
-        firsts = self._firsts(docs).where("document = first").select(F.col("document").alias(key))
-        distinct = docs.withColumn(key, document_key()).dropDuplicates([key])
-        return distinct.join(firsts.hint("shuffle_hash"), key, "left_semi").drop(key)
+        keyed, firsts = docs.withColumn(key, document_key()), self._firsts(docs).where("document = first")
+        once, repeated = (firsts.where(rows).select(F.col("document").alias(key)) for rows in ("rows = 1", "rows > 1"))
+        kept = keyed.join(once.hint("shuffle_hash"), key, "left_semi")
+        # Choosing among repeated rows sorts their texts, so only they go that way.
+        if not repeated.isEmpty():
+            kept = kept.union(narrow_to(keyed, repeated).dropDuplicates([key]).join(repeated, key, "left_semi"))
+        return kept.drop(key)
 
     def _firsts(self, docs: DataFrame) -> DataFrame:
-        """The key of each ``document`` and of the ``first`` of its class."""
+        """The key of each ``document``, its number of ``rows``, and the key of the ``first`` of its class."""
         keyed = docs.select(document_key().alias("document"), decodable_text())
         signed = annotate(keyed, self._signatures, "signature binary")
         with scratch_tables(docs.sparkSession) as stored:
@@ -79,7 +83,7 @@ class NearDuplicates:
             links = self._links(self._candidates(keyed, texts, stored), stored)
             roots = connected_components(links, stored).withColumnRenamed("node", "document")
             firsts = texts.join(roots, "document", "left").selectExpr("digest", "coalesce(parent, document) as first")
-            copies = rows.select("document", "digest").distinct()
+            copies = rows.groupBy("document", "digest").agg(F.count("*").alias("rows"))
             return checkpointed(salted_join(copies, firsts, "digest", key_salts(texts, "digest")).drop("digest"))
 
     def _signatures(self, texts: list[str]) -> list[list[bytes]]:
