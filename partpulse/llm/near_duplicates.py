@@ -52,7 +52,7 @@ class NearDuplicates:
     shingle_words: int = SHINGLE_WORDS
     bands: int = 25
     band_registers: int = 5
-    block_bytes: int = 2**22
+    block_bytes: int = 2**21
 
     def classes(self, docs: DataFrame) -> DataFrame:
         """Add ``class_id``, the ``doc_id`` of the first document of the row's class, and whether it ``is_first``."""
