@@ -20,7 +20,7 @@ from partpulse.plans.evidence import day_blocks, day_chunks, evidence_of_blocks
 from partpulse.plans.reports import days_and_reports
 from partpulse.plans.rules import UNDERPERFORMING, listed
 from partpulse.sources.calendar import Calendar
-from partpulse.sources.schemas import PAIR, PART_FIRST
+from partpulse.sources.schemas import PART_FIRST
 from partpulse.sources.warehouse import Warehouse
 
 
