@@ -17,7 +17,7 @@ from partpulse.llm.corpus import decodable_text, with_fields
 from partpulse.workers import ship_package
 
 # Kernels need some tens of bytes for each byte of a chunk. A longer text is never cut; it makes its chunk longer.
-CHUNK_BYTES = 2**20
+CHUNK_BYTES = 2**19
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache, lru_cache
+from functools import lru_cache
 
 import numpy as np
 import regex
@@ -26,7 +26,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-@cache
+@lru_cache(maxsize=4)
 def character_class(pattern: str) -> np.ndarray:
     """For every code point, whether it matches ``pattern``."""
     everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
@@ -80,7 +80,7 @@ class Words:
         inside = character_class(pattern).take(characters.codes)
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         starts, ends = edges[::2], edges[1::2]
-        powers, inverses = _powers(max(len(inside).bit_length(), 21))
+        powers, inverses = _powers(max(len(inside).bit_length(), 20))
         terms = powers[: len(inside)] * ((characters.codes + np.uint32(1)) * inside)
         hashes = mix(np.add.reduceat(terms, starts) * inverses[starts])
         return cls(hashes, ends - starts, np.searchsorted(starts, characters.bounds))
