@@ -28,6 +28,13 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, str(8 * CHUNK_BYTES))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Workers are reused, and would else stay as large as they ever were."""
+    pa.default_memory_pool().release_unused()
+    # The system pool is the allocator that numpy uses too.
+    pa.system_memory_pool().release_unused()
+
+
 def chunks(texts: pa.Array) -> Iterator[slice]:
     """Consecutive ranges of non-null ``texts`` with about ``CHUNK_BYTES`` each."""
     # Sketches and other results of fixed size make even an empty text cost something.
@@ -52,6 +59,7 @@ def annotate(docs: DataFrame, kernel: Callable[..., Sequence], columns: str, *in
             results = kernel(texts[rows].to_pylist(), *(other[rows] for other in others))
             arrays = [pa.array(values, field.type) for values, field in zip(results, fields, strict=True)]
             parts.append(pa.StructArray.from_arrays(arrays, fields=fields))
+        release_memory()
         return pa.concat_arrays(parts)
 
     # Kernels are deterministic. The mark keeps Spark from running one again for a filter on its result.

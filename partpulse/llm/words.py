@@ -17,6 +17,7 @@ SHINGLE_WORDS = 5
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+_FINE_BITS = 10
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -80,9 +81,11 @@ class Words:
         inside = character_class(pattern).take(characters.codes)
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         starts, ends = edges[::2], edges[1::2]
-        powers, inverses = _powers(max(len(inside).bit_length(), 20))
-        terms = powers[: len(inside)] * ((characters.codes + np.uint32(1)) * inside)
-        hashes = mix(np.add.reduceat(terms, starts) * inverses[starts])
+        terms = np.multiply.outer(*_power_tables(int(GOLDEN), len(inside))).ravel()[: len(inside)]
+        terms *= (characters.codes + np.uint32(1)) * inside
+        # The inverse of the power at which a word starts frees its polynomial hash from its position.
+        coarse, fine = _power_tables(pow(int(GOLDEN), -1, 2**64), len(inside))
+        hashes = mix(np.add.reduceat(terms, starts) * coarse[starts >> _FINE_BITS] * fine[starts & (len(fine) - 1)])
         return cls(hashes, ends - starts, np.searchsorted(starts, characters.bounds))
 
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -100,8 +103,10 @@ class Words:
         return owners[:size][whole], mix(combined[whole] + GOLDEN)
 
 
-@lru_cache(maxsize=1)
-def _powers(size_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd base modulo 2^64, and their inverses, which free a polynomial hash from its position."""
-    base = int(GOLDEN)
-    return tuple(np.cumprod(np.full(2**size_bits, factor, np.uint64)) for factor in (base, pow(base, -1, 2**64)))
+def _power_tables(base: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two short tables whose outer product holds, row by row, the first ``count`` powers of ``base`` modulo 2^64."""
+
+    def powers(factor: int, size: int) -> np.ndarray:
+        return np.cumprod(np.insert(np.full(size - 1, factor, np.uint64), 0, 1))
+
+    return powers(pow(base, 2**_FINE_BITS, 2**64), (count >> _FINE_BITS) + 1), powers(base, 2**_FINE_BITS)
