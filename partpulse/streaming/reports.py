@@ -17,9 +17,11 @@ from partpulse.sinks.scratch import checkpointed, output_folder
 from partpulse.sinks.tables import PartitionedTable
 from partpulse.sources.schemas import FACTS, PAIR
 from partpulse.sources.warehouse import Warehouse
+from partpulse.streaming.backlog import Backlog
 from partpulse.streaming.runner import FILES_PER_BATCH, run_stream
 
 OVERSIZED_TABLE = "oversized_report_rows"
+STORED_ROWS_PER_UPDATE = 4
 
 
 def stream_weekly_reports(
@@ -35,13 +37,19 @@ def stream_weekly_reports(
     The state is one weekly series per pair. A batch judges again only the pairs that it has facts for, and
     inserts, updates or withdraws their rows. A row that overflows the report's columns waits in a side table,
     since later facts may withdraw it; the run fails if any is left whenever the stream has caught up.
+
+    Publishing rewrites the week. While more files are queued, small batches therefore wait in a backlog until there
+    is one update for every ``STORED_ROWS_PER_UPDATE`` stored rows. Nothing waits once the stream has caught up.
     """
     warehouse, folder = Warehouse(spark, source), output_folder(spark, output)
     calendar, weeks, as_of = warehouse.calendar, HALF_YEAR.shift(week), Span.at(week)
     tables = ReportTables(folder, WEEK)
     oversized = PartitionedTable(folder / OVERSIZED_TABLE, combined_schema(WEEK, UNLIMITED), "week_ord")
+    facts = calendar.within(warehouse.stream(FACTS, files_per_batch).where(has_pair()), weeks)
+    updates, state = series.collect(facts, weeks), folder / f"_weekly_reports_{week}"
+    backlog = Backlog(state / "backlog", updates.schema.toDDL(), PAIR)
 
-    def store(changed_series: DataFrame, _: int) -> None:
+    def publish(changed_series: DataFrame) -> None:
         reports = weekly_reports_of_series(series.as_of_week(changed_series, weeks, week))
         rows = checkpointed(conform(labelled(reports, calendar, WEEK, as_of), oversized.schema))
         outdated = changed_series.select(each_rule(), F.lit(week).alias("week_ord"), *PAIR)
@@ -49,10 +57,20 @@ def stream_weekly_reports(
         tables.merge(rows.where(publishable), outdated)
         oversized.merge(rows.where(~publishable), ["report", *tables.keys], outdated)
 
-    def fail_on_overflow() -> None:
+    def store(changed_series: DataFrame, batch_id: int) -> None:
+        waiting = backlog.read().count()
+        is_due = (waiting + changed_series.count()) * STORED_ROWS_PER_UPDATE >= tables.read(as_of).count()
+        if is_due and not waiting:
+            publish(changed_series)
+            return
+        backlog.add(changed_series, batch_id)
+        if is_due:
+            backlog.drain(publish)
+
+    def settle() -> None:
+        backlog.drain(publish)
         if misfit := oversized.read().where(as_of.holds("week_ord")).first():
             raise OverflowError(f"overflow: {misfit} does not fit the report's columns; see {oversized.folder.path}")
 
-    facts = calendar.within(warehouse.stream(FACTS, files_per_batch).where(has_pair()), weeks)
-    run_stream(series.collect(facts, weeks), folder / f"_weekly_reports_{week}", store, poll_seconds, fail_on_overflow)
+    run_stream(updates, state, store, poll_seconds, settle)
     return tables.read(as_of)

@@ -10,9 +10,12 @@ from pyspark.errors import StreamingQueryException
 from partpulse.commands import QUERIES
 from partpulse.folders import Folder
 from partpulse.operators.joins import narrow_to
+from partpulse.sinks.report_tables import ReportTables
+from partpulse.sinks.tables import Table
 from partpulse.sources.warehouse import Warehouse
 from partpulse.streaming import alerts, runner
 from partpulse.streaming.alerts import stream_threshold_alerts
+from partpulse.streaming.backlog import Backlog
 from partpulse.streaming.clicks import stream_click_rollup
 from partpulse.streaming.overrides import overridden_facts, stream_corrections_upsert
 from partpulse.streaming.reports import stream_weekly_reports
@@ -64,6 +67,34 @@ def test_a_report_row_is_inserted_held_back_while_it_overflows_and_withdrawn(spa
     assert stream_weekly_reports(spark, source, output).isEmpty()
 
 
+def test_small_batches_share_a_rewrite_of_the_week_and_survive_a_stop(spark, tmp_path, output, monkeypatch):
+    trending = [row for part in range(12) for row in weekly_facts("m", str(part), {449: 1, 450: 5})]
+    source = write_warehouse(tmp_path, mfr_part_aggr=trending)
+    stream_weekly_reports(spark, source, output)
+    for part, clicks in [("0", {450: 2}), ("1", {449: 90}), ("0", {450: 3}), ("new", {449: 1, 450: 7})]:
+        add_file(source, "mfr_part_aggr", weekly_facts("m", part, clicks))
+    with stopping_at(ReportTables, "merge"):
+        with pytest.raises(StreamingQueryException, match="Stopped"):
+            stream_weekly_reports(spark, source, output, files_per_batch=1)
+    rewrites, merge = [], ReportTables.merge
+    monkeypatch.setattr(ReportTables, "merge", lambda *arguments: rewrites.append(merge(*arguments)))
+    result = stream_weekly_reports(spark, source, output, files_per_batch=1)
+    assert rows_of(result) == defined_rows(source, "stream_weekly_reports")
+    assert len(rewrites) == 2
+
+
+def test_a_backlog_gives_the_latest_updates_once_even_if_a_stop_left_its_files(spark, output, monkeypatch):
+    folder, schema, published = Folder(spark, output), "key int, value string", []
+    backlog = Backlog(folder, schema, ["key"])
+    for batch_id, rows in enumerate([[(1, "old"), (2, "only")], [], [(1, "new")]]):
+        backlog.add(spark.createDataFrame(rows, schema), batch_id)
+    monkeypatch.setattr(Table, "clear", lambda _: None)
+    for _ in range(2):
+        backlog.drain(lambda updates: published.append(rows_of(updates)))
+        (folder / "_published.json").write_bytes(b"")
+    assert published == [[(1, "new"), (2, "only")]]
+
+
 def test_late_clicks_are_set_aside_once_with_the_state_on_disk(spark, tmp_path, output, monkeypatch):
     monkeypatch.setattr(runner, "is_local", lambda _: False)
     clicks = [click(1, 5), click(2, 5, delay_hours=48), click(3, 5, delay_hours=49)]
