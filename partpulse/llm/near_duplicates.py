@@ -2,12 +2,13 @@
 
 Equal texts are reduced to one first. Texts that share a band of their signatures share a bucket, and the buckets
 with the same least member, their *pivot*, make one neighbourhood. A task links the texts of a neighbourhood and
-returns one row for each, never pairs.
+returns at most one row for each, never all pairs.
 
 A crowded neighbourhood is cut into blocks that each get a copy of the pivot. That settles a group of near copies of
-any size in linear work. A crowd that only shares a passage drops out next: texts with too many shingles of their own
-can have no link. The remaining *strays*, which did not join the pivot, meet every block so that no link is lost.
-That work grows with their number times the size of their neighbourhood, and is spread over many tasks.
+any size in linear work, as long as one of its pivots belongs to it. A crowd that only shares a passage drops out
+next: texts with too many shingles of their own can have no link. The remaining *strays*, which no link so far connects
+to the largest class of their neighbourhood, meet every block so that no link is lost. That work grows with their
+number times the size of their neighbourhood, and is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -80,9 +81,8 @@ class NearDuplicates:
             one_each = F.min("document").alias("document"), F.first("signature").alias("signature")
             texts = stored(rows.groupBy("digest").agg(*one_each, F.count("*").alias("count")))
 
-            links = self._links(self._candidates(keyed, texts, stored), stored)
-            roots = connected_components(links, stored).withColumnRenamed("node", "document")
-            firsts = texts.join(roots, "document", "left").selectExpr("digest", "coalesce(parent, document) as first")
+            roots = self._roots(self._candidates(keyed, texts, stored), stored)
+            firsts = _with_first(texts, roots).select("digest", "first")
             copies = rows.groupBy("document", "digest").agg(F.count("*").alias("rows"))
             return checkpointed(salted_join(copies, firsts, "digest", key_salts(texts, "digest")).drop("digest"))
 
@@ -104,66 +104,80 @@ class NearDuplicates:
         likely = narrow_to(keyed.select("*", _member()), members.select("member")).dropDuplicates(["document"])
         return stored(likely.join(signed, "document").withColumn("load", F.octet_length("text") + _BYTES_PER_TEXT))
 
-    def _links(self, candidates: DataFrame, stored: Store) -> DataFrame:
-        """Enough verified links, from a ``node`` to a smaller ``parent``, to connect each class."""
+    def _roots(self, candidates: DataFrame, stored: Store) -> DataFrame:
+        """A link from each ``node`` to its ``parent``, the first text of its class, unless it is that text."""
         neighbours = candidates.select("document", "load", F.explode("pivots").alias("pivot"))
-        sizes = neighbours.groupBy("pivot").agg(self._blocks(F.lit(True)).alias("blocks"), F.count("*").alias("count"))
-        crowded = stored(sizes.where("blocks > 1"))
+        sizes = neighbours.groupBy("pivot").agg(F.sum("load").alias("load"), F.count("*").alias("count"))
+        crowded = stored(sizes.select("pivot", self._blocks("load").alias("blocks"), "count").where("blocks > 1"))
         sized = salted_join(neighbours, crowded, "pivot", key_salts(crowded, "pivot"), "left").fillna({"blocks": 1})
         own_block = F.array(F.pmod(F.hash("document"), "blocks"))
-        tiles = F.when(F.col("with_pivot"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own_block)
-        marked = sized.withColumn("with_pivot", _member() == F.col("pivot"))
-        linked = stored(self._link_tiles(marked, tiles, candidates))
-        if not crowded.isEmpty():
-            linked = linked.unionByName(self._link_strays(linked.where("blocks > 1"), candidates, stored))
-        return linked.select(F.col("document").alias("node"), "parent")
-
-    def _link_strays(self, linked: DataFrame, candidates: DataFrame, stored: Store) -> DataFrame:
-        """Each block of strays meets all blocks of its neighbourhood. Those that joined the pivot need not meet."""
-        crowd = linked.select("pivot", "document", "load", "with_pivot", _member()).distinct()
+        tiles = F.when(_member() == F.col("pivot"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own_block)
+        unlinked = sized.withColumn("first", F.col("document"))
+        roots = connected_components(self._link_tiles(unlinked, tiles, candidates), stored)
+        if crowded.isEmpty():
+            return roots
+        crowd = stored(_with_first(sized.where("blocks > 1").select("pivot", "document", "load", _member()), roots))
+        return self._with_strays_linked(roots, crowd, candidates, stored)
+
+    def _with_strays_linked(
+        self, roots: DataFrame, crowd: DataFrame, candidates: DataFrame, stored: Store
+    ) -> DataFrame:
+        """Each block of strays meets all blocks of its neighbourhood. Those of the largest class need not meet."""
+        if self._unsettled(crowd).isEmpty():
+            return roots
         lonely = lonely_weights(stored(candidates.join(crowd, "member", "left_semi")), self.shingle_words)
         loners = lonely.where(F.col("lonely_weight") > 1 - self.threshold + _ROUNDING)
         neighbours = stored(crowd.join(loners, "member", "left_anti"))
-        is_stray = ~F.col("with_pivot")
-        sizes = neighbours.groupBy("pivot").agg(
-            self._blocks(is_stray).alias("stray_blocks"),
-            (self._blocks(is_stray) + self._blocks(~is_stray)).alias("blocks"),
-            F.count("*").alias("count"),
-        )
-        unsettled = stored(sizes.where("stray_blocks > 0"))
+        unsettled = stored(self._unsettled(neighbours))
+        if unsettled.isEmpty():
+            return roots
+        is_stray = F.col("first") != F.col("largest")
         strays, blocks, lot = F.col("stray_blocks"), F.col("blocks"), F.hash("document")
         own = F.when(is_stray, F.pmod(lot, strays)).otherwise(strays + F.pmod(lot, blocks - strays))
         others = F.sequence(F.lit(0), F.when(is_stray, blocks).otherwise(strays) - 1)
         tiles = F.transform(others, lambda other: F.least(own, other) * blocks + F.greatest(own, other))
         sized = salted_join(neighbours, unsettled, "pivot", key_salts(unsettled, "pivot"))
-        return stored(self._link_tiles(sized, tiles, candidates))
+        return connected_components(roots.unionByName(self._link_tiles(sized, tiles, candidates)), stored)
+
+    def _unsettled(self, crowd: DataFrame) -> DataFrame:
+        """The neighbourhoods that have strays, with the first text of their ``largest`` class and their blocks."""
+        classes = crowd.groupBy("pivot", "first").agg(F.sum("load").alias("load"), F.count("*").alias("count"))
+        stray_blocks = self._blocks("sum(load) - max(load)")
+        sizes = classes.groupBy("pivot").agg(
+            F.max(F.struct("load", "first"))["first"].alias("largest"),
+            stray_blocks.alias("stray_blocks"),
+            (stray_blocks + self._blocks("max(load)")).alias("blocks"),
+            F.sum("count").alias("count"),
+        )
+        return sizes.where("stray_blocks > 0")
 
-    def _blocks(self, condition: Column) -> Column:
-        return F.ceil(F.sum(F.when(condition, F.col("load")).otherwise(0)) / self.block_bytes)
+    def _blocks(self, load: str) -> Column:
+        return F.ceil(F.expr(load) / self.block_bytes)
 
     def _link_tiles(self, neighbours: DataFrame, tiles: Column, candidates: DataFrame) -> DataFrame:
-        """Send each of the ``neighbours`` with its text to its ``tiles``, and link the texts of each tile."""
-        narrow = ["pivot", "blocks", "document", "load", "with_pivot"]
-        placed = neighbours.select(*narrow, F.explode(tiles).alias("tile"))
+        """Send each of the ``neighbours`` with its text to its ``tiles``, and link the classes that meet in a tile.
+
+        A class is known by its ``first`` text so far. The result links such a ``node`` to a smaller ``parent``.
+        """
+        placed = neighbours.select("pivot", "document", "first", F.explode(tiles).alias("tile"))
         filled = placed.join(candidates.select("document", "signature", "text"), "document")
-        schema = placed.select(*narrow, F.col("document").alias("parent")).schema.toNullable()
+        schema = placed.selectExpr("first as node", "first as parent").schema.toNullable()
 
         def link_tile(tile: pa.Table) -> pa.Table:
-            tile = tile.sort_by("document")
-            has_pivot = tile["with_pivot"].to_numpy()
-            parents = self._local_classes(tile["text"].to_pylist(), tile["signature"].to_pylist(), has_pivot)
-            joined = tile.select(narrow[:-1]).append_column("with_pivot", [np.isin(parents, parents[has_pivot])])
-            return joined.append_column("parent", tile["document"].take(parents))
+            tile = tile.sort_by("first")
+            _, starts, places = np.unique(tile["label"].to_numpy(), return_index=True, return_inverse=True)
+            parents = self._local_classes(tile["text"].to_pylist(), tile["signature"].to_pylist(), starts[places])
+            merged = starts[parents[starts] != starts]
+            return pa.table({"node": tile["first"].take(merged), "parent": tile["first"].take(parents[merged])})
 
-        return filled.groupBy("pivot", "tile").applyInArrow(link_tile, schema)
+        return filled.withColumn("label", F.xxhash64("first")).groupBy("pivot", "tile").applyInArrow(link_tile, schema)
 
-    def _local_classes(self, texts: list[str], packed: list[bytes], are_linked: np.ndarray) -> np.ndarray:
-        """For each text the first one that it is connected to, given some that are known to be linked."""
+    def _local_classes(self, texts: list[str], packed: list[bytes], known: np.ndarray) -> np.ndarray:
+        """For each text the first one that it is connected to, given the first one for which that is ``known``."""
         signatures = np.frombuffer(b"".join(packed), "<u2").reshape(len(texts), self.bands, self.band_registers)
         error = np.sqrt(self.threshold * (1 - self.threshold) / signatures[0].size)
         least = self.threshold - _ROUNDING
-        classes = np.where(are_linked, are_linked.argmax(), np.arange(len(texts)))
-        shingles = None
+        classes, shingles = known.copy(), None
         for own in range(1, len(texts)):
             others = np.flatnonzero(classes[:own] != classes[own])
             agree = signatures[others] == signatures[own]
@@ -181,6 +195,12 @@ class NearDuplicates:
         return classes
 
 
+def _with_first(texts: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add the key of the ``first`` text of each ``document``'s class."""
+    rooted = texts.join(roots.withColumnRenamed("node", "document"), "document", "left")
+    return rooted.withColumn("first", F.coalesce("parent", "document")).drop("parent")
+
+
 def _member() -> Column:
     """A short stand-in for the key of a document."""
     return F.xxhash64("document").alias("member")

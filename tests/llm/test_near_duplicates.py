@@ -7,9 +7,10 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from partpulse.llm.components import connected_components
-from partpulse.llm.corpus import read_table
+from partpulse.llm.corpus import document_key, read_table
 from partpulse.llm.lonely_shingles import lonely_weights
 from partpulse.llm.near_duplicates import NearDuplicates
 from partpulse.llm.prob_minhash import WeightedShingles
@@ -77,6 +78,24 @@ def test_classes_equal_those_of_all_pairs_whatever_the_block_size(spark, block_b
     assert all(row.is_first == (row.class_id == row.doc_id) for row in rows)
 
 
+def test_a_crowd_of_near_copies_stays_linear_when_its_pivot_is_an_outsider(spark, monkeypatch):
+    rng, sent, link_tiles = random.Random(18), [], NearDuplicates._link_tiles
+
+    def counting(self, neighbours, tiles, candidates):
+        sent.append(neighbours.select(F.explode(tiles)).count())
+        return link_tiles(self, neighbours, tiles, candidates)
+
+    monkeypatch.setattr(NearDuplicates, "_link_tiles", counting)
+    base = prose(rng, 300)
+    crowd = [(number, f"{base} own{number}") for number in range(600)]
+    # Of very many ids the outsider takes the one with the least hash, which makes it the pivot of all its buckets.
+    choices = spark.range(1000, 100_000).select(F.col("id").alias("doc_id"), F.lit(edited(rng, base, 10)).alias("text"))
+    outsider = choices.orderBy(F.xxhash64(document_key())).first()
+    rows = in_order(NearDuplicates(block_bytes=200_000).classes(table(spark, [*crowd, tuple(outsider)])))
+    assert [row.class_id for row in rows] == [0] * len(crowd) + [outsider.doc_id]
+    assert sum(sent) < 5 * len(crowd)
+
+
 def test_lonely_weights_equal_a_count_of_all_shingles(spark):
     rng = random.Random(17)
     template = prose(rng, 40)
