@@ -2,6 +2,9 @@ from __future__ import annotations
 
 import random
 import re
+from collections.abc import Iterator
+from contextlib import suppress
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -12,6 +15,7 @@ from partpulse.llm.corpus import read_table
 from partpulse.llm.decontamination import Decontaminator, Item
 from partpulse.llm.latent_space import TERMS, LatentSpace, Passages
 from partpulse.llm.queries import benchmark_leaks
+from partpulse.sinks.scratch import shared_folder
 from tests.llm.support import edited, in_order, numbered, prose, table
 
 ITEMS = "item_id long, text string"
@@ -26,6 +30,13 @@ def leaked_pairs(frame) -> set[tuple[int, int]]:
     return {(row.doc_id, leak.item_id) for row in frame.collect() for leak in row.leaks}
 
 
+def stored_files(spark) -> Iterator[bytes]:
+    for file in Path(shared_folder(spark).path).rglob("part-*"):
+        # Spark removes the checkpoints of earlier tests at any time.
+        with suppress(FileNotFoundError):
+            yield file.read_bytes()
+
+
 @settings(deadline=None)
 @given(SHORT_LISTS, SHORT_LISTS)
 def test_bit_vectors_find_the_longest_common_subsequence(question, words):
@@ -93,6 +104,18 @@ def test_retrieval_finds_the_rewordings_that_checking_every_pair_finds(spark, sa
     assert len(found & expected) >= 0.97 * len(found | expected)
 
 
+def test_many_blocks_store_no_text_and_report_a_repeated_row_like_any_other(spark):
+    rng, marker = random.Random(19), "a sentence that only this corpus has"
+    items = [prose(rng, 30, "el") for _ in range(3)]
+    leaking = f" {prose(rng, 60)} ".join([marker, *items])
+    docs = table(spark, [(1, leaking), (1, leaking), (1, marker), (None, leaking), (None, None)])
+    benchmark = table(spark, enumerate(items), ITEMS)
+    found = Decontaminator(block_bytes=100).find_leaks(docs.withColumn("leaks", docs.text), benchmark)
+    leaked = sorted((row.text == leaking, [leak.item_id for leak in row.leaks]) for row in found.collect())
+    assert leaked == [(False, [])] * 2 + [(True, [0, 1, 2])] * 3
+    assert not any(marker.encode() in content for content in stored_files(spark))
+
+
 def test_an_empty_benchmark_removes_nothing(spark):
     assert Decontaminator().remove_leaks(numbered(spark, ["some words", None]), table(spark, [], ITEMS)).count() == 2
 
