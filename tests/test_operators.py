@@ -8,6 +8,7 @@ import random
 from collections import Counter
 from decimal import Decimal
 from fractions import Fraction
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from partpulse.functions.statistics import poisson_at_least, rounded_share, with_baseline
+from partpulse.operators import chains
 from partpulse.operators.chains import follow_links
 from partpulse.operators.groups import with_group_totals
 from partpulse.operators.joins import key_salts, narrow_to, salted_join
@@ -131,6 +133,26 @@ def test_links_are_followed_through_long_chains_merges_and_loops(spark, rng):
     assert rows_of(actual) == in_order((key, *brute_force.follow(links, key)) for key in links)
 
 
+def test_a_successor_of_a_third_of_all_nodes_is_spread_over_tasks_without_adaptive_help(spark, monkeypatch, request):
+    tasks, extend = [], chains._extend
+
+    def observed(walks, known):
+        extended = extend(walks, known)
+        tasks.append(extended.select("last_id", F.spark_partition_id()).where("last_id = 1").distinct().count())
+        return extended
+
+    monkeypatch.setattr(chains, "_extend", observed)
+    # Spark's default width. Salts are placed by hash, so among four partitions they can all meet in one.
+    width = "spark.sql.shuffle.partitions"
+    request.addfinalizer(partial(spark.conf.set, width, spark.conf.get(width)))
+    spark.conf.set(width, 200)
+    nodes = spark.range(9_000).selectExpr("id as key", "if(id % 3 = 0, 1L, null) as link")
+    unaided = {f"spark.sql.adaptive.{feature}.enabled": False for feature in ("skewJoin", "coalescePartitions")}
+    with temporary_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, **unaided}):
+        assert follow_links(nodes, "key", "link").where("end_id = 1 and hops = 1").count() == 3_000
+    assert tasks[0] >= 10
+
+
 def test_near_matches_are_exactly_those_within_one_edit(spark, rng):
     def names():
         return {tuple("".join(rng.choices("aé𝒫", k=rng.randint(0, 3))) for _ in range(2)) for _ in range(150)}
