@@ -104,6 +104,35 @@ def test_retrieval_finds_the_rewordings_that_checking_every_pair_finds(spark, sa
     assert len(found & expected) >= 0.97 * len(found | expected)
 
 
+def test_every_short_verbatim_leak_is_found_among_thousands_of_items(spark):
+    rng = random.Random(20)
+    # The words of an item and which are copied: quotations, whole items, most of a question, half with the answer.
+    shapes = [(40, 0, 13), (40, 11, 24), (40, 27, 40), (8, 0, 8), (12, 0, 12), (16, 0, 16), (16, 2, 11), (16, 6, 16)]
+    items, hosts = [], []
+    for size, start, stop in shapes * 30:
+        items.append(prose(rng, size))
+        hosts.append(" ".join([prose(rng, rng.randint(20, 60)), *items[-1].split()[start:stop], prose(rng, 40)]))
+    items += [prose(rng, 30) for _ in range(3000)]
+    found = leaked_pairs(Decontaminator().find_leaks(numbered(spark, hosts), table(spark, enumerate(items), ITEMS)))
+    assert {(number, number) for number in range(len(hosts))} - found == set()
+    for doc_id, item_id in found:
+        item = tokens(items[item_id])
+        assert Decontaminator().evidence(Item(item, len(item) // 4), tokens(hosts[doc_id]))
+
+
+def test_a_quotation_needs_no_close_passage_and_leaks_every_item_that_has_it(spark):
+    rng = random.Random(21)
+    run = [f"word{place}" for place in range(13)]
+    quoted = " ".join(run)
+    items = [(size, f"{prose(rng, size, 'el')} {' '.join(run[:-1])}", run[-1]) for size in range(10, 90)]
+    benchmark = table(spark, [*items, (0, "again " * 500, None)], f"{ITEMS}, answer string")
+    texts = [quoted, f"{prose(rng, 99)} {quoted}", " ".join(run[:-1]), run[-1], "again " * 13, "again " * 12]
+    docs = numbered(spark, texts).coalesce(1).sortWithinPartitions("doc_id")
+    # No cosine reaches 2, so only shared runs of words can raise a candidate.
+    found = leaked_pairs(Decontaminator(min_cosine=2).find_leaks(docs, benchmark))
+    assert found == {(doc_id, item[0]) for doc_id in (0, 1) for item in items} | {(4, 0)}
+
+
 def test_many_blocks_store_no_text_and_report_a_repeated_row_like_any_other(spark):
     rng, marker = random.Random(19), "a sentence that only this corpus has"
     items = [prose(rng, 30, "el") for _ in range(3)]
