@@ -133,6 +133,31 @@ def test_a_quotation_needs_no_close_passage_and_leaks_every_item_that_has_it(spa
     assert found == {(doc_id, item[0]) for doc_id in (0, 1) for item in items} | {(4, 0)}
 
 
+def test_an_item_with_a_short_question_leaks_only_by_quotation_or_whole(spark):
+    rng = random.Random(22)
+    question, answer, unasked = "what is this story about", prose(rng, 100, "el"), prose(rng, 20, "ru")
+    items = [(0, question, answer), (1, "", unasked), (2, "who wrote it", "the old miller"), (3, "why not", "too late")]
+    insertions = [
+        f"{question}? {answer}",
+        " ".join(answer.split()[50:63]),
+        unasked,
+        "Who wrote it? The old miller.",
+        question,
+        " ".join(answer.split()[50:62]),
+        "Who wrote to the old miller?",
+        "Why not? Too late.",
+    ]
+    docs = numbered(spark, [f"{prose(rng, 70)} {part} {prose(rng, 70)}" for part in insertions])
+    rows = in_order(Decontaminator().find_leaks(docs, table(spark, items, f"{ITEMS}, answer string")))
+    assert [[tuple(leak) for leak in row.leaks] for row in rows] == [
+        [(0, 1.0, True, True)],
+        [(0, 0.0, False, True)],
+        [(1, 0.0, True, True)],
+        [(2, 1.0, True, False)],
+        *[[]] * 4,
+    ]
+
+
 def test_many_blocks_store_no_text_and_report_a_repeated_row_like_any_other(spark):
     rng, marker = random.Random(19), "a sentence that only this corpus has"
     items = [prose(rng, 30, "el") for _ in range(3)]
