@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from partpulse.functions.columns import union_all
 from partpulse.llm.batches import annotate
 from partpulse.llm.corpus import document_key, with_results
-from partpulse.llm.latent_space import PASSAGE_WORDS, RANK, SAMPLE_PASSAGES, STRIDE_WORDS, LatentSpace, Passages
+from partpulse.llm.latent_space import PASSAGE_WORDS, RANK, STRIDE_WORDS, LatentSpace, Passages
 from partpulse.llm.word_runs import RunIndex
 from partpulse.llm.words import LETTER_OR_DIGIT, Words
 from partpulse.operators.ordering import Ordering
@@ -72,7 +72,7 @@ class Decontaminator:
 
     An unbroken piece of an item that is long enough for one of these rules is always found. Other stretches, such
     as rewordings, are checked if they reach ``min_cosine``, which short ones do less often in a large benchmark.
-    ``rank`` and ``sample_passages`` shape the latent space.
+    The latent space has ``rank`` dimensions and is fitted on every passage of the documents and the benchmark.
 
     Case and punctuation are ignored. Fewer than ``min_words`` words would match by chance. So an item that short is
     not sought, and if only its question is, a copy of the whole item takes the place of the first two rules.
@@ -86,7 +86,6 @@ class Decontaminator:
     min_words: int = 6
     min_cosine: float = 0.5
     rank: int = RANK
-    sample_passages: int = SAMPLE_PASSAGES
     block_bytes: int = 2**22
 
     def find_leaks(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -100,7 +99,7 @@ class Decontaminator:
         answer = F.coalesce(F.col("answer").cast("string"), F.lit("")) if "answer" in benchmark.columns else F.lit("")
         items = benchmark.where(F.col("text").isNotNull()).select("item_id", "text", answer.alias("answer")).distinct()
         sought = items.select(F.concat_ws(" ", "text", "answer").alias("text"))
-        space = LatentSpace.fit(docs, sought, self.rank, self.sample_passages)
+        space = LatentSpace.fit(docs, sought, self.rank)
         placed = self._in_blocks(items)
         numbers = sorted(number for (number,) in placed.select("number").distinct().collect())
 

@@ -6,30 +6,30 @@ that product, whose size is fixed, comes back to be orthogonalised (Halko, Marti
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partpulse.llm.batches import chunks, prepare_workers
-from partpulse.llm.corpus import decodable_text, document_key
+from partpulse.llm.batches import chunks, prepare_workers, release_memory
+from partpulse.llm.corpus import decodable_text
 from partpulse.llm.words import LETTER_OR_DIGIT, Words, bounds_of, owners_of
-from partpulse.sinks.scratch import checkpointed
+from partpulse.sinks.scratch import scratch_tables
 
 TERMS = 2**14
 STRIDE_WORDS = 16
 PASSAGE_WORDS = 2 * STRIDE_WORDS
 RANK = 128
-SAMPLE_PASSAGES = 20_000
 
 _PADDING = 0
 _OVERSAMPLING = 8
-_POWER_ITERATIONS = 1
-_PASSAGES_PER_TASK, _MAX_TASKS = 8_000, 256
-_ROWS_AT_ONCE = 2_000
+_STRIDES_AT_ONCE = 2**14
+_CACHED_ROWS = 512
+_STRIDE_BYTES = 2 * STRIDE_WORDS
 
 
 class Passages:
@@ -61,34 +61,27 @@ class LatentSpace:
     term_vectors: np.ndarray
 
     @classmethod
-    def fit(
-        cls, docs: DataFrame, sought: DataFrame, rank: int = RANK, sample_passages: int = SAMPLE_PASSAGES
-    ) -> LatentSpace:
+    def fit(cls, docs: DataFrame, sought: DataFrame, rank: int = RANK) -> LatentSpace:
         """The space in which to look among ``docs`` for the texts ``sought``.
 
         Term frequencies are counted over all documents. The SVD covers all passages sought and, with the same total
-        weight, those of documents chosen by hash so that they have about ``sample_passages``.
+        weight, all passages of all documents. Texts are cut into terms once, and those are stored for its passes.
         """
         prepare_workers(docs.sparkSession)
-        frequencies = _stride_frequencies(docs)
-        total = frequencies[_PADDING]
-        idf = np.log((total + 2) / (frequencies + 1)) * (np.arange(TERMS) != _PADDING)
-
-        sample = docs.where(F.pmod(F.xxhash64(document_key()), F.lit(int(total) + 1)) < sample_passages)
-        parts = [checkpointed(_term_rows(frame)) for frame in (sought, sample)]
-        sizes = [part.count() for part in parts]
-        first, second = (part.withColumn("weight", F.lit(1 / max(n, 1))) for part, n in zip(parts, sizes, strict=True))
-        matrix = checkpointed(first.union(second).repartition(min(sum(sizes) // _PASSAGES_PER_TASK + 1, _MAX_TASKS)))
-
-        product = _gram_product(matrix, idf, np.random.default_rng(0).standard_normal((TERMS, rank + _OVERSAMPLING)))
-        for _ in range(_POWER_ITERATIONS):
-            basis = np.linalg.qr(product).Q
-            product = _gram_product(matrix, idf, basis)
-        squares, rotation = np.linalg.eigh(basis.T @ product)
+        with scratch_tables(docs.sparkSession) as stored:
+            texts = stored(_stride_rows(sought, is_sought=True).union(_stride_rows(docs, is_sought=False)))
+            frequencies = _stride_frequencies(texts.where("not is_sought"))
+            idf = np.log((frequencies[_PADDING] + 2) / (frequencies + 1)) * (np.arange(TERMS) != _PADDING)
+
+            sizes = {True: 1, False: 1} | dict(texts.groupBy("is_sought").sum("passages").collect())
+            weight = F.when(F.col("is_sought"), 1 / sizes[True]).otherwise(1 / sizes[False])
+            matrix = texts.select("strides", weight.alias("weight"))
+            basis = np.linalg.qr(_sketched_gram(matrix, idf, rank + _OVERSAMPLING)).Q
+            squares, rotation = np.linalg.eigh(_projected_gram(matrix, idf, basis))
         kept = np.flatnonzero(squares > 1e-6 * squares.max())[-rank:]
         # The few strong directions of common words would decide every cosine, so they are damped to the strength
         # of one passage sought. Weaker directions are not raised, or they would drown a small benchmark.
-        damping = np.sqrt(np.maximum(squares[kept] * sizes[0], 1))
+        damping = np.sqrt(np.maximum(squares[kept] * sizes[True], 1))
         return cls((idf[:, None] * (basis @ rotation[:, kept]) / damping).astype(np.float32))
 
     def embed(self, passages: Passages) -> np.ndarray:
@@ -102,65 +95,130 @@ class LatentSpace:
 def _row_sums(table: np.ndarray, terms: np.ndarray) -> np.ndarray:
     """For each row of ``terms`` the sum of those rows of ``table``, a cache's worth at a time."""
     sums = np.empty((len(terms), table.shape[1]), table.dtype)
-    for start in range(0, len(terms), 64):
-        table.take(terms[start : start + 64].T, axis=0).sum(axis=0, out=sums[start : start + 64])
+    columns, step = terms.T.astype(np.intp), max(_CACHED_ROWS // terms.shape[1], 1)
+    for start in range(0, len(terms), step):
+        np.add.reduce(table.take(columns[:, start : start + step], axis=0), out=sums[start : start + step])
     return sums
 
 
-def _passages_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Passages]:
-    for batch in batches:
-        yield from (Passages(batch[0][rows].to_pylist()) for rows in chunks(batch[0]))
+def _add_by_term(totals: np.ndarray, strides: np.ndarray, vectors: np.ndarray) -> None:
+    """Add the vector of each stride to the ``totals`` of its terms: the transpose of ``_row_sums``."""
+    holders = np.argsort(strides.ravel(), kind="stable") // STRIDE_WORDS
+    counts = np.bincount(strides.ravel(), minlength=TERMS)
+    starts = bounds_of(counts)
+    counts[_PADDING] = 0
+    # Terms that are equally frequent form a rectangle of strides, which is summed at once.
+    by_count = np.argsort(counts)
+    for first, end in pairwise([*np.flatnonzero(np.diff(counts[by_count], prepend=0)), TERMS]):
+        terms = by_count[first:end]
+        sums = _row_sums(vectors, holders[starts[terms, None] + np.arange(counts[terms[0]])])
+        sums += totals.take(terms, axis=0)
+        totals[terms] = sums
 
 
-def _stride_frequencies(docs: DataFrame) -> np.ndarray:
+def _stride_rows(docs: DataFrame, is_sought: bool) -> DataFrame:
+    """For each text that has words its ``strides``, at two bytes a term, and how many ``passages`` they make."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for passages in (Passages(batch[0][rows].to_pylist()) for batch in batches for rows in chunks(batch[0])):
+            counts = np.unique_counts(passages.owners).counts
+            offsets = (bounds_of(counts + 1) * _STRIDE_BYTES).astype(np.int32)
+            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(passages.strides.astype("<u2").tobytes())]
+            strides = pa.Array.from_buffers(pa.binary(), len(counts), buffers)
+            yield pa.record_batch({"strides": strides, "passages": counts})
+
+    rows = docs.select(decodable_text()).mapInArrow(cut, "strides binary, passages long")
+    return rows.withColumn("is_sought", F.lit(is_sought))
+
+
+def _strides_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The strides in a batch of ``_stride_rows``, and the row that each belongs to."""
+    packed = batch["strides"].to_pylist()
+    owners = owners_of(bounds_of([len(own) // _STRIDE_BYTES for own in packed]))
+    return np.frombuffer(b"".join(packed), "<u2").reshape(-1, STRIDE_WORDS), owners
+
+
+def _stride_frequencies(texts: DataFrame) -> np.ndarray:
     """In how many strides each term occurs, and in the place of the padding how many strides there are."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(TERMS, np.int64)
-        for passages in _passages_of(batches):
-            counts += np.bincount(passages.strides[passages.strides != _PADDING], minlength=TERMS)
-            counts[_PADDING] += len(passages.strides)
+        for strides, _ in map(_strides_of, batches):
+            counts += np.bincount(strides[strides != _PADDING], minlength=TERMS)
+            counts[_PADDING] += len(strides)
         yield pa.record_batch({"term": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    partial = docs.select(decodable_text()).mapInArrow(count, "term long, count long")
+    partial = texts.select("strides").mapInArrow(count, "term long, count long")
     table = partial.groupBy("term").sum("count").toArrow()
     return np.bincount(table[0].to_numpy(), table[1].to_numpy(), TERMS)
 
 
-def _term_rows(docs: DataFrame) -> DataFrame:
-    """The ``terms`` of each passage."""
+def _passage_scales(strides: np.ndarray, weights: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """For every two strides in a row, their weight over the squared length of their TF-IDF row."""
+    terms = np.sort(np.hstack([strides[:-1], strides[1:]]).astype(np.int32))
+    squares = (idf**2).astype(np.float32).take(terms)
+    # A term of both strides counts twice, and so four times in the square.
+    shared = np.einsum("ij,ij->i", squares[:, 1:], terms[:, 1:] == terms[:, :-1])
+    return (weights / (squares.sum(axis=1) + 2 * shared)).astype(np.float32)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for passages in _passages_of(batches):
-            terms = np.hstack([passages.strides[passages.firsts], passages.strides[passages.firsts + 1]])
-            offsets = np.arange(len(terms) + 1) * PASSAGE_WORDS
-            yield pa.record_batch({"terms": pa.ListArray.from_arrays(offsets, terms.ravel())})
 
-    return docs.select(decodable_text()).mapInArrow(cut, "terms array<int>")
+def _sketched_gram(matrix: DataFrame, idf: np.ndarray, width: int) -> np.ndarray:
+    """``A'A`` times ``width`` random vectors. ``A`` has each passage's TF-IDF row, its weight as squared length."""
+    sketch = idf[:, None] * np.random.default_rng(0).standard_normal((TERMS, width))
+    # Rounded vectors are as random, and the sums of a passage then fit 16 bits, which are faster to gather.
+    sketch = np.rint(sketch * (np.iinfo(np.int16).max // PASSAGE_WORDS / np.abs(sketch).max())).astype(np.int16)
 
+    def add(totals: np.ndarray, strides: np.ndarray, passages: np.ndarray, scales: np.ndarray) -> None:
+        passages = passages * scales[:, None]
+        vectors = np.empty((len(strides), passages.shape[1]), passages.dtype)
+        vectors[0], vectors[-1] = passages[0], passages[-1]
+        np.add(passages[:-1], passages[1:], out=vectors[1:-1])
+        _add_by_term(totals, strides, vectors)
 
-def _gram_product(matrix: DataFrame, idf: np.ndarray, sketch: np.ndarray) -> np.ndarray:
-    """``A'A`` times ``sketch``, where ``A`` has the TF-IDF rows of ``matrix`` with their weights as squared lengths."""
-    shared = matrix.sparkSession.sparkContext.broadcast((idf[:, None] * sketch).astype(np.float32))
+    return idf[:, None] * _sum_over_passages(matrix, idf, sketch, TERMS, add)
+
+
+def _projected_gram(matrix: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """``A'A`` within ``basis``, for which the passages need only be projected."""
+
+    def add(totals: np.ndarray, strides: np.ndarray, passages: np.ndarray, scales: np.ndarray) -> None:
+        passages *= np.sqrt(scales)[:, None]
+        totals += passages.T @ passages
+
+    return _sum_over_passages(matrix, idf, (idf[:, None] * basis).astype(np.float32, order="C"), basis.shape[1], add)
+
+
+def _sum_over_passages(
+    matrix: DataFrame, idf: np.ndarray, term_vectors: np.ndarray, height: int, add: Callable[..., None]
+) -> np.ndarray:
+    """Totals of ``height`` rows that are as wide as ``term_vectors``.
+
+    ``add`` gets them with some strides, the vectors of the passages of those, and their ``_passage_scales``.
+    """
+    shared = matrix.sparkSession.sparkContext.broadcast(term_vectors)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = np.zeros(shared.value.shape[::-1])
-        for batch in (rows.slice(at, _ROWS_AT_ONCE) for rows in batches for at in range(0, len(rows), _ROWS_AT_ONCE)):
-            terms = np.sort(batch["terms"].flatten().to_numpy().reshape(-1, PASSAGE_WORDS)).astype(np.intp)
-            occurrences = (terms[:, :, None] == terms[:, None, :]).sum(axis=2)
-            scales = batch["weight"].to_numpy() / (idf[terms] ** 2 * occurrences).sum(axis=1)
-            for column, values in zip(columns, _row_sums(shared.value, terms).T * scales, strict=True):
-                column += np.bincount(terms.ravel(), np.repeat(values, PASSAGE_WORDS), TERMS)
-        for number, column in enumerate(columns):
-            yield pa.record_batch({"column": [number], "values": [column.astype(np.float32).tobytes()]})
+        totals = np.zeros((height, shared.value.shape[1]), np.float32)
+        for batch in batches:
+            all_strides, owners = _strides_of(batch)
+            # Neighbouring strides of different texts are no passage.
+            weights = batch["weight"].to_numpy()[owners[1:]] * (owners[:-1] == owners[1:])
+            for at in range(0, len(weights), _STRIDES_AT_ONCE):
+                strides = all_strides[at : at + _STRIDES_AT_ONCE + 1]
+                vectors = _row_sums(shared.value, strides)
+                scales = _passage_scales(strides, weights[at : at + _STRIDES_AT_ONCE], idf)
+                add(totals, strides, vectors[:-1] + vectors[1:], scales)
+        for number, column in enumerate(totals.T):
+            yield pa.record_batch({"column": [number], "values": [column.tobytes()]})
+        release_memory()
 
     def add_up(parts: pa.Table) -> pa.Table:
         return pa.table({"column": parts["column"][:1], "values": [unpacked(parts).sum(axis=0).astype("f").tobytes()]})
 
     def unpacked(table: pa.Table) -> np.ndarray:
-        return np.frombuffer(b"".join(table["values"].to_pylist()), np.float32).reshape(-1, TERMS).astype(np.float64)
+        return np.frombuffer(b"".join(table["values"].to_pylist()), np.float32).reshape(-1, height).astype(np.float64)
 
     schema = "column long, values binary"
-    product = matrix.mapInArrow(multiply, schema).groupBy("column").applyInArrow(add_up, schema).toArrow()
+    columns = matrix.mapInArrow(multiply, schema).groupBy("column").applyInArrow(add_up, schema).toArrow()
     shared.destroy()
-    return idf[:, None] * unpacked(product.sort_by("column")).T
+    return unpacked(columns.sort_by("column")).T

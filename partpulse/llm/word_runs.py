@@ -30,7 +30,7 @@ class RunIndex:
         is_new[1:] = (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])
         self.hashes, self.sources = hashes[is_new], np.column_stack([owners, places - words.bounds[owners]])[is_new]
         # The leading bits of a hash rule out most runs without a binary search.
-        bits = max(len(self.hashes).bit_length() + 4, 16)
+        bits = max(len(self.hashes).bit_length() + 4, 19)
         self.shift, self.is_used = np.uint64(64 - bits), np.zeros(2**bits, bool)
         self.is_used[self.hashes >> self.shift] = True
 

@@ -57,6 +57,17 @@ def test_the_randomised_svd_finds_the_leading_directions_of_an_exact_one(spark):
     assert np.linalg.svd(exact @ np.linalg.qr(space.term_vectors).Q).S == pytest.approx(np.ones(4), abs=0.02)
 
 
+def test_every_document_of_a_large_corpus_shapes_the_space(spark):
+    rng = random.Random(23)
+    common = " ".join(f"word{place}" for place in range(16))
+    rare = [prose(rng, 32, "el") for _ in range(12)]
+    docs = numbered(spark, [*[f"{common} " * 20_000] * 3, *rare])
+    space = LatentSpace.fit(docs, numbered(spark, []))
+    terms = np.setdiff1d(Passages(rare).strides, [0, *Passages([common]).strides.ravel()])
+    assert np.linalg.norm(space.term_vectors[terms], axis=1).min() > 1
+    assert space.term_vectors.shape[1] == len(rare) + 1
+
+
 @pytest.mark.parametrize("block_bytes", [Decontaminator.block_bytes, 500])
 def test_each_kind_of_evidence(spark, block_bytes):
     rng = random.Random(13)
