@@ -48,7 +48,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the table ``benchmark``. Null and empty texts contain none."""
+    """Drop the documents that contain an item of the table ``benchmark``. Null and empty texts contain none.
+
+    The latent space of the search is fitted on every passage of all documents that reach this stage.
+    """
     return Decontaminator().remove_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 

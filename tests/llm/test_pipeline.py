@@ -2,10 +2,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from partpulse.llm.latent_space import LatentSpace, Passages
 from partpulse.llm.piece_dropout import decode
 from partpulse.llm.piece_model import PieceModel
 from partpulse.sinks.scratch import written
@@ -64,6 +66,16 @@ def test_without_any_known_language_only_texts_without_letters_go(spark, source)
     assert [row.doc_id for row in corpus_pipeline.keep_identified_languages(spark, docs, source).collect()] == [1]
 
 
+def test_leaks_are_sought_in_a_space_that_knows_every_document(spark, source, monkeypatch):
+    rng, fit, spaces = random.Random(24), LatentSpace.fit, []
+    monkeypatch.setattr(LatentSpace, "fit", lambda *arguments: spaces.append(fit(*arguments)) or spaces[-1])
+    rare = [prose(rng, 32, "el") for _ in range(12)]
+    docs = table(spark, enumerate([*["again " * 320_000] * 3, *rare]))
+    assert corpus_pipeline.drop_benchmark_leaks(spark, docs, source).count() == 15
+    terms = np.setdiff1d(Passages(rare).strides, Passages(["again"]).strides)
+    assert np.linalg.norm(spaces[0].term_vectors[terms], axis=1).min() > 1
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_a_stage_passes_an_empty_table_on(spark, source, name):
     nothing = spark.read.parquet(f"{source}/documents.parquet").where("doc_id < 0")
