@@ -32,6 +32,11 @@ class Folder:
         files, path = self._resolve()
         return files.isFile(path)
 
+    def file_size(self) -> int:
+        """The bytes of the single file at this path."""
+        files, path = self._resolve()
+        return files.getFileStatus(path).getLen()
+
     def names(self, pattern: str = "*") -> Iterator[str]:
         """The names directly inside that match a Hadoop glob pattern, in order. Each one is fetched when needed."""
         files, matching = (self / pattern)._resolve()

@@ -6,14 +6,17 @@ was stopped is completed by the next one, and the rows as they were published st
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partpulse.folders import Folder
-from partpulse.functions.columns import conform
+from partpulse.functions.columns import conform, union_all
 from partpulse.functions.names import has_pair
 from partpulse.jobs.backfill import backfill_days, backfill_weeks
 from partpulse.operators.joins import narrow_to
+from partpulse.operators.partitions import spread_out, width_for
 from partpulse.periods import HALF_YEAR, LOOK_BACK_DAYS, REPORT_DAYS, REPORT_WEEKS, Span
 from partpulse.plans.layouts import DAY, WEEK, Grain, combined_schema
 from partpulse.plans.reports import labelled_reports
@@ -21,7 +24,7 @@ from partpulse.sinks.report_tables import ReportTables
 from partpulse.sinks.scratch import checkpointed, output_folder
 from partpulse.sinks.tables import VersionedTable
 from partpulse.sources.corrections import corrected_facts, winners
-from partpulse.sources.schemas import CORRECTIONS, PAIR
+from partpulse.sources.schemas import CORRECTIONS, PAIR, PART_FIRST
 from partpulse.sources.warehouse import Warehouse
 
 # The ordinals, as offsets from a report's own, in which a correction can change it.
@@ -64,15 +67,19 @@ def _restate(warehouse: Warehouse, output: Folder, grain: Grain, as_of: Span) ->
 
 
 def _changes(warehouse: Warehouse, tables: ReportTables, as_of: Span) -> DataFrame:
-    calendar, grain, keys = warehouse.calendar, tables.grain, ["report", *tables.keys]
+    calendar, grain, keys = warehouse.calendar, tables.grain, [*PART_FIRST, "report", tables.grain.ordinal]
     corrections = warehouse.read(CORRECTIONS).where(has_pair())
     winning = checkpointed(winners(calendar.within(corrections, as_of.reaching(_REACH[grain]), grain.ordinal)))
     corrected_pairs = winning.select(*PAIR).distinct()
-    facts = corrected_facts(narrow_to(warehouse.facts, corrected_pairs), winning)
+    # All inputs are dealt out alike, so a pair is corrected, judged and compared in one task, after one shuffle.
+    by_pair = partial(spread_out, width=width_for(warehouse.facts))
+    facts = corrected_facts(by_pair(narrow_to(warehouse.facts, corrected_pairs)), by_pair(winning))
     fresh = conform(labelled_reports(facts, calendar, grain, as_of), combined_schema(grain))
-    old = tables.read(as_of).select(*keys, F.struct("*").alias("old"))
+    old = by_pair(narrow_to(tables.read(as_of), corrected_pairs)).select(*keys, F.struct("*").alias("old"))
     new = fresh.select(*keys, F.struct("*").alias("new"))
-    return old.join(new, keys, "full").where("not old <=> new").join(corrected_pairs, list(PAIR), "left_semi")
+    sides = (F.first(side, ignorenulls=True).alias(side) for side in ("old", "new"))
+    compared = union_all([old, new], fill_missing=True).groupBy(*keys).agg(*sides)
+    return compared.where("not old <=> new").join(corrected_pairs, list(PART_FIRST), "left_semi")
 
 
 def _apply(journal: VersionedTable, tables: ReportTables) -> DataFrame:

@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from partpulse.functions.columns import computed_once, union_all
 from partpulse.functions.statistics import with_rough_figures
 from partpulse.operators import series, trailing
+from partpulse.operators.partitions import spread_out
 from partpulse.periods import DAYS_PER_WEEK, HALF_YEAR, LAST_FOUR_WEEKS, Span
 from partpulse.plans.rules import OWN_HISTORY, RULES, Rule, each_rule, weeks_read
-from partpulse.session import shuffle_width
 from partpulse.sources.calendar import Calendar
 from partpulse.sources.schemas import PAIR, PART_FIRST
 
@@ -84,12 +84,12 @@ def day_chunks(calendar: Calendar, days: Span) -> list[Span]:
 def day_blocks(facts: DataFrame, calendar: Calendar, days: Span, extra_keys: Sequence[Column | str] = ()) -> DataFrame:
     """The trailing sums (see ``partpulse.operators.trailing``) of pairs that one of the ``day_chunks`` rests on.
 
-    They are partitioned by pair, so that nothing done per pair afterwards needs another shuffle.
+    They are partitioned by pair, so that nothing done per pair afterwards needs another shuffle. Large ``facts``
+    should come ``spread_out``, which saves that shuffle and keeps the blocks out of the tasks of the scan.
     """
     weeks = calendar.weeks_of(days).reaching(_DAILY_OFFSETS)
     blocks = trailing.blocks(calendar.within(facts, weeks), calendar.days_of(weeks).first, [*PAIR, *extra_keys])
-    # A fixed width, because the rows are multiplied next, which adaptive execution cannot foresee.
-    return blocks.repartition(shuffle_width(facts.sparkSession), *PAIR)
+    return spread_out(blocks)
 
 
 def evidence_of_blocks(

@@ -5,12 +5,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Collection, Iterator, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from partpulse.folders import Folder
-from partpulse.functions.columns import column_types, conform
-from partpulse.operators.joins import join_null_safe
+from partpulse.functions.columns import column_types, conform, union_all
+from partpulse.operators.partitions import width_for
 from partpulse.session import shuffle_width, temporary_defaults
 
 
@@ -74,35 +74,47 @@ class PartitionedTable(Table):
 
         ``keys`` include the partition column, and null equals null. Repeating a merge changes nothing.
         """
-        gone = (rows if outdated is None else outdated).select(*keys)
-        fresh = conform(rows, self.schema)
-        self.rewrite(gone, lambda stored: join_null_safe(stored, gone, keys, "left_anti").unionByName(fresh))
-
-    def rewrite(self, touching: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        gone = (rows if outdated is None else outdated).select(*keys, F.lit(True).alias("is_gone"))
+        fresh = conform(rows, self.schema).withColumn("is_fresh", F.lit(True))
+        ranges = [self.partition_by, *(key for key in keys if key != self.partition_by)]
+        same_key = Window.partitionBy(*ranges)
+
+        def merged(stored: DataFrame) -> DataFrame:
+            # One shuffle brings equal keys together and also lays the rows out for their files.
+            marked = union_all([stored, fresh, gone], fill_missing=True)
+            width = width_for(stored)
+            is_large = width > shuffle_width(self.folder.spark)
+            laid_out = marked.repartitionByRange(width, *ranges) if is_large else marked.repartitionByRange(*ranges)
+            return laid_out.withColumn("is_gone", F.max("is_gone").over(same_key)).where("is_fresh or is_gone is null")
+
+        self.rewrite(gone, merged, is_laid_out=True)
+
+    def rewrite(self, touching: DataFrame, change: Callable[[DataFrame], DataFrame], is_laid_out: bool = False) -> None:
         """Replace the partitions that occur in ``touching`` by ``change`` of their stored rows.
 
         Spark removes a partition before it moves the new files in. The new rows are therefore staged
         first, so that after a stop the next write can complete the change and no row is lost.
+        If the result of ``change`` ``is_laid_out`` in ranges of the partition column, it is not shuffled again.
         """
         self._publish_staged()
         values = self._values_in(touching)
         if any(self._stored(values)):
             self._staged.replace(change(self.read().where(F.col(self.partition_by).cast("string").isin(values))))
             self.folder.write_note("staged_partitions", sorted(values))
-            self._publish_staged()
+            self._publish_staged(is_laid_out)
         elif values:
-            self._overwrite(change(self._no_rows()), values)
+            self._overwrite(change(self._no_rows()), values, is_laid_out)
 
-    def _publish_staged(self) -> None:
+    def _publish_staged(self, is_laid_out: bool = False) -> None:
         """Publish staged rows, if there are any that were not yet published in full."""
         if values := self.folder.read_note("staged_partitions"):
-            self._overwrite(self._staged.read(), set(values))
+            self._overwrite(self._staged.read(), set(values), is_laid_out)
             self.folder.write_note("staged_partitions", [])
 
-    def _overwrite(self, rows: DataFrame, values: set[str]) -> None:
+    def _overwrite(self, rows: DataFrame, values: set[str], is_laid_out: bool = False) -> None:
         replaced = set(self._stored(values))
         emptied = replaced - self._values_in(rows) if replaced else set()
-        if len(values) > 1:
+        if len(values) > 1 and not is_laid_out:
             # Few files per partition, while a large partition is still written by many tasks.
             rows = rows.repartitionByRange(shuffle_width(self.folder.spark), self.partition_by, F.hash(*rows.columns))
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
