@@ -62,3 +62,7 @@ def test_a_restatement_shuffles_the_rows_of_each_table_once_to_rewrite_it(plans_
         *_, staging, publishing = (plan for plan in plans if layout_column in plan)
         assert (staging.count(") Exchange"), publishing.count(") Exchange")) == (1, 0)
         assert "Join" not in staging
+
+
+def test_rolling_sums_are_not_held_by_the_scan(plans_of):
+    assert_dealt_out_once_before_any_sum(plans_of("rolling_7d_clicks"))
