@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from partpulse.functions.columns import union_all
 from partpulse.functions.names import has_pair, is_path_like
 from partpulse.operators import series
+from partpulse.operators.partitions import spread_out
 from partpulse.periods import LAST_WEEK, REPORT_DATE, REPORT_WEEK, Span
 from partpulse.plans.evidence import (
     daily_evidence,
@@ -36,11 +37,21 @@ from partpulse.sources.warehouse import Warehouse
 
 
 def daily_reports(facts: DataFrame, calendar: Calendar, days: Span, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """One ``scored`` row per ``report``, as-of ``date_ord`` and listed pair, with figures of unlimited size."""
+    """One ``scored`` row per ``report``, as-of ``date_ord`` and listed pair, with figures of unlimited size.
+
+    The facts are summed in the tasks that hold them. For many facts and days use ``daily_reports_spread_out``.
+    """
     evidence = daily_evidence(facts.where(has_pair()), calendar, days, rules)
     return _listed_daily(evidence.where(calendar.has("date_ord", days)), rules)
 
 
+def daily_reports_spread_out(
+    facts: DataFrame, calendar: Calendar, days: Span, rules: Sequence[Rule] = RULES
+) -> DataFrame:
+    """``daily_reports`` for facts of any size: a task holds the daily sums of its own share of the pairs only."""
+    return daily_reports(spread_out(facts) if len(days) > 1 else facts, calendar, days, rules)
+
+
 def weekly_reports(
     facts: DataFrame, calendar: Calendar, weeks: Span, rules: Sequence[Rule] = RULES, also_see: Span = LAST_WEEK
 ) -> DataFrame:
@@ -77,7 +88,7 @@ def labelled_reports(
     facts: DataFrame, calendar: Calendar, grain: Grain, as_of: Span, rules: Sequence[Rule] = RULES
 ) -> DataFrame:
     """The daily or weekly reports of the ``as_of`` ordinals, ``labelled`` for storing."""
-    reports = daily_reports if grain is DAY else weekly_reports
+    reports = daily_reports_spread_out if grain is DAY else weekly_reports
     return labelled(reports(facts, calendar, as_of, rules), calendar, grain, as_of)
 
 
@@ -133,7 +144,7 @@ def trending_week(spark: SparkSession, source: str, week: int = REPORT_WEEK) ->
 
 
 def _stored_day_series(facts: DataFrame, calendar: Calendar, days: Span) -> DataFrame:
-    return checkpointed(day_series(day_blocks(facts, calendar, days), calendar, days))
+    return checkpointed(day_series(day_blocks(spread_out(facts), calendar, days), calendar, days))
 
 
 def _daily_judge(facts: DataFrame, calendar: Calendar, days: Span) -> Callable[[Span], DataFrame]:

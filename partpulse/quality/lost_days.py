@@ -10,6 +10,7 @@ from partpulse.functions.columns import conform, union_all
 from partpulse.functions.names import is_reportable
 from partpulse.operators import series
 from partpulse.operators.joins import narrow_to
+from partpulse.operators.partitions import spread_out
 from partpulse.periods import DAYS_PER_WEEK, REPORT_DAYS, Span
 from partpulse.plans.evidence import day_blocks, day_chunks, evidence_of_blocks
 from partpulse.plans.rules import listed
@@ -38,7 +39,7 @@ def lost_day_report_impact(spark: SparkSession, source: str, days: Span = REPORT
     estimates = checkpointed(lost_day_estimates(warehouse.facts, calendar).where(is_reportable()))
     given = narrow_to(warehouse.facts.where(is_reportable()), estimates.select(*PAIR))
     both_sides = given.selectExpr(*estimates.columns, "explode(array(false, true)) as is_filled")
-    facts = both_sides.unionByName(estimates.withColumn("is_filled", F.lit(True)))
+    facts = spread_out(both_sides.unionByName(estimates.withColumn("is_filled", F.lit(True))))
     evidence = union_all(
         evidence_of_blocks(day_blocks(facts, calendar, chunk, ["is_filled"]), calendar, chunk, extra_keys=["is_filled"])
         for chunk in day_chunks(calendar, days)

@@ -66,3 +66,7 @@ def test_a_restatement_shuffles_the_rows_of_each_table_once_to_rewrite_it(plans_
 
 def test_rolling_sums_are_not_held_by_the_scan(plans_of):
     assert_dealt_out_once_before_any_sum(plans_of("rolling_7d_clicks"))
+
+
+def test_the_sums_of_a_daily_backfill_are_not_held_by_the_scan(plans_of):
+    assert_dealt_out_once_before_any_sum(plans_of("daily_backfill"))
