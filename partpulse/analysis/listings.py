@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from partpulse.functions.columns import conform, one_row_each, record
 from partpulse.periods import REPORT_DAYS, REPORT_WEEKS, Span
-from partpulse.plans.reports import daily_reports, weekly_reports
+from partpulse.plans.reports import daily_reports_spread_out, weekly_reports
 from partpulse.plans.rules import RULES, TRENDING, UNDERPERFORMING
 from partpulse.sources.schemas import PAIR, PART_FIRST
 from partpulse.sources.warehouse import Warehouse
@@ -121,7 +121,7 @@ def weekly_status_transitions(spark: SparkSession, source: str, weeks: Span = RE
 
 def _daily(spark: SparkSession, source: str, days: Span) -> DataFrame:
     warehouse = Warehouse(spark, source)
-    return daily_reports(warehouse.facts, warehouse.calendar, days)
+    return daily_reports_spread_out(warehouse.facts, warehouse.calendar, days)
 
 
 def _weekly(spark: SparkSession, source: str, weeks: Span) -> DataFrame:

@@ -70,3 +70,7 @@ def test_rolling_sums_are_not_held_by_the_scan(plans_of):
 
 def test_the_sums_of_a_daily_backfill_are_not_held_by_the_scan(plans_of):
     assert_dealt_out_once_before_any_sum(plans_of("daily_backfill"))
+
+
+def test_the_sums_behind_alerts_are_not_held_by_the_scan(plans_of):
+    assert_dealt_out_once_before_any_sum(plans_of("alerts_with_cooldown"))
