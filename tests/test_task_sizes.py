@@ -74,3 +74,7 @@ def test_the_sums_of_a_daily_backfill_are_not_held_by_the_scan(plans_of):
 
 def test_the_sums_behind_alerts_are_not_held_by_the_scan(plans_of):
     assert_dealt_out_once_before_any_sum(plans_of("alerts_with_cooldown"))
+
+
+def test_the_sums_behind_the_agreement_are_not_held_by_the_scan(plans_of):
+    assert_dealt_out_once_before_any_sum(plans_of("daily_weekly_agreement"))
