@@ -82,3 +82,7 @@ def test_the_sums_behind_the_agreement_are_not_held_by_the_scan(plans_of):
 
 def test_the_sums_behind_rebounds_are_not_held_by_the_scan(plans_of):
     assert_dealt_out_once_before_any_sum(plans_of("flagged_in_both_reports"))
+
+
+def test_the_sums_behind_the_change_feed_are_not_held_by_the_scan(plans_of):
+    assert_dealt_out_once_before_any_sum(plans_of("daily_report_changes"))
