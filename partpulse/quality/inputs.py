@@ -9,6 +9,7 @@ from partpulse.functions.columns import conform, one_row_each, record
 from partpulse.functions.names import verdict
 from partpulse.functions.times import utc_date
 from partpulse.operators import series
+from partpulse.operators.partitions import spread_out
 from partpulse.periods import DAYS_PER_WEEK, HALF_YEAR, REPORT_DAYS, REPORT_WEEKS, Span
 from partpulse.plans.rules import RULES
 from partpulse.sources.schemas import DAY_AND_PAIR, PAIR
@@ -80,9 +81,9 @@ def fact_quality_audit(spark: SparkSession, source: str) -> DataFrame:
     """Account for every fact row by day and by whether, or why not, the reports use it."""
     warehouse = Warehouse(spark, source)
     is_late = F.datediff(utc_date("loaded_at"), "date_key") > 1
-    alike = warehouse.facts.groupBy(*DAY_AND_PAIR, "clicks").agg(
-        F.count("*").alias("copies"), F.count_if(is_late).alias("late_copies")
-    )
+    keys = [*DAY_AND_PAIR, "clicks"]
+    facts = spread_out(warehouse.facts.select(*keys, is_late.alias("is_late")), keys)
+    alike = facts.groupBy(*keys).agg(F.count("*").alias("copies"), F.count_if("is_late").alias("late_copies"))
     copies = F.col("copies")
     return (
         warehouse.calendar.attach(alike, "left")

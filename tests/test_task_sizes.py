@@ -86,3 +86,8 @@ def test_the_sums_behind_rebounds_are_not_held_by_the_scan(plans_of):
 
 def test_the_sums_behind_the_change_feed_are_not_held_by_the_scan(plans_of):
     assert_dealt_out_once_before_any_sum(plans_of("daily_report_changes"))
+
+
+def test_the_audit_counts_copies_behind_a_shuffle(plans_of):
+    operators = operators_on_facts(plans_of("fact_quality_audit"))
+    assert operators.index("Exchange") < operators.index("HashAggregate")
