@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from partpulse.functions.arrays import nulls_as_zeros, running
 from partpulse.functions.columns import computed_once, union_all
 from partpulse.functions.statistics import EXACT_DOUBLES, moments_of, with_mean_and_stdev, with_rough_figures
+from partpulse.operators.partitions import spread_out
 from partpulse.periods import HALF_YEAR, Span
-from partpulse.session import shuffle_width
 from partpulse.sources.schemas import PAIR
 
 # The weeks that have facts are kept as the bits of one signed 64-bit integer.
@@ -229,11 +229,8 @@ def largest_magnitude() -> Column:
 
 
 def _spread_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition rows that will be multiplied, which adaptive execution cannot foresee when it merges partitions.
-
-    The keys are reversed so that Spark drops this step after another of its kind, but not after an aggregation.
-    """
-    return rows.repartition(shuffle_width(rows.sparkSession), *reversed(keys))
+    """Partition rows that will be multiplied. Several series of one pair stay in one task."""
+    return spread_out(rows, PAIR if set(PAIR) <= set(keys) else keys)
 
 
 def _bits_before(flags: str, offset: int | str) -> str:
