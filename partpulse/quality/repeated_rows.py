@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partpulse.functions.columns import one_row_each, record
+from partpulse.functions.names import has_pair
 from partpulse.operators import series
+from partpulse.operators.partitions import spread_out
 from partpulse.periods import REPORT_WEEKS, Span
 from partpulse.plans.reports import weekly_reports_of_series
 from partpulse.sources.schemas import DAY_AND_PAIR, PAIR
@@ -23,10 +25,12 @@ def repeated_rows_report_impact(spark: SparkSession, source: str, weeks: Span =
     warehouse = Warehouse(spark, source)
 
     def counted_both_ways(span: Span) -> DataFrame:
-        alike = warehouse.named_facts(span).groupBy(*DAY_AND_PAIR, "week_ord", "clicks").count()
-        with_repeats = record(with_repeats=F.lit(True), clicks=F.col("clicks") * F.col("count"))
-        without = record(with_repeats=F.lit(False), clicks=F.col("clicks"))
-        return alike.select(*PAIR, "week_ord", one_row_each(with_repeats, without))
+        alike = spread_out(warehouse.facts.where(has_pair())).groupBy(*DAY_AND_PAIR, "clicks").count()
+        per_week = warehouse.calendar.within(alike, span).groupBy(*PAIR, "week_ord")
+        sums = per_week.agg(F.sum(F.col("clicks") * F.col("count")).alias("repeated"), F.sum("clicks").alias("once"))
+        with_repeats = record(with_repeats=F.lit(True), clicks=F.col("repeated"))
+        without = record(with_repeats=F.lit(False), clicks=F.col("once"))
+        return sums.select(*PAIR, "week_ord", one_row_each(with_repeats, without))
 
     effect = F.when(F.bool_and("with_repeats"), "caused").when(~F.bool_or("with_repeats"), "hidden")
     return (

@@ -97,3 +97,7 @@ def test_a_restatement_shuffles_no_facts_after_correcting_them(plans_of):
     (plan,) = (plan for plan in plans_of("weekly_report_restatement") if "is_upsert" in plan)
     shuffled = re.findall(r"^\(\d+\) Exchange\nInput (.*)", plan, flags=re.MULTILINE)
     assert shuffled and not any(re.search(r"\b(sum|old|new)#", columns) for columns in shuffled)
+
+
+def test_repeated_rows_are_counted_judged_and_compared_after_one_shuffle(plans_of):
+    assert_dealt_out_once_before_any_sum(plans_of("repeated_rows_report_impact"))
