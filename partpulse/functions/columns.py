@@ -24,9 +24,11 @@ def computed_once(frame: DataFrame, /, **columns: Column) -> DataFrame:
     """Add costly columns that later filters read instead of recomputing.
 
     Spark copies the expression of an ordinary column into every filter that mentions it. It leaves
-    the output of a generator alone, so the columns are emitted by a generator of one row.
+    the output of a generator alone, so the columns are emitted by a generator of one row. They are computed just
+    before it, because a generator that holds a lambda is interpreted as a whole.
     """
-    return frame.select("*", one_row_each(record(**columns)))
+    computed = frame.select("*", record(**columns).alias("_computed"))
+    return computed.select("*", one_row_each(F.col("_computed"))).drop("_computed")
 
 
 def conform(frame: DataFrame, schema: str) -> DataFrame:

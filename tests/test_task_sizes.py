@@ -101,3 +101,9 @@ def test_a_restatement_shuffles_no_facts_after_correcting_them(plans_of):
 
 def test_repeated_rows_are_counted_judged_and_compared_after_one_shuffle(plans_of):
     assert_dealt_out_once_before_any_sum(plans_of("repeated_rows_report_impact"))
+
+
+def test_a_catch_up_computes_its_statistics_outside_generators(plans_of):
+    plans = "\n".join(plans_of("daily_history_catch_up"))
+    generators = re.findall(r"^Arguments: inline\(.*", plans, flags=re.MULTILINE)
+    assert generators and not any("lambdafunction" in generator for generator in generators)
