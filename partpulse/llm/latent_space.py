@@ -166,7 +166,9 @@ def _sketched_gram(matrix: DataFrame, idf: np.ndarray, width: int) -> np.ndarray
     """``A'A`` times ``width`` random vectors. ``A`` has each passage's TF-IDF row, its weight as squared length."""
     sketch = idf[:, None] * np.random.default_rng(0).standard_normal((TERMS, width))
     # Rounded vectors are as random, and the sums of a passage then fit 16 bits, which are faster to gather.
-    sketch = np.rint(sketch * (np.iinfo(np.int16).max // PASSAGE_WORDS / np.abs(sketch).max())).astype(np.int16)
+    # They are rounded away from zero, or a term that nearly all strides have would drop out.
+    sizes = np.ceil(np.abs(sketch) / np.abs(sketch).max() * (np.iinfo(np.int16).max // PASSAGE_WORDS))
+    sketch = np.copysign(sizes, sketch).astype(np.int16)
 
     def add(totals: np.ndarray, strides: np.ndarray, passages: np.ndarray, scales: np.ndarray) -> None:
         passages = passages * scales[:, None]
