@@ -15,6 +15,7 @@ from partpulse.functions.columns import union_all
 from partpulse.functions.names import is_reportable
 from partpulse.functions.times import first_report_date
 from partpulse.operators import trailing
+from partpulse.operators.partitions import spread_out
 from partpulse.periods import DAYS_PER_WEEK, LOOK_BACK_DAYS, REPORT_DAYS, Span
 from partpulse.plans.evidence import day_blocks, day_chunks, evidence_of_blocks
 from partpulse.plans.reports import days_and_reports
@@ -53,7 +54,7 @@ def known_and_final_reports(facts: DataFrame, calendar: Calendar, days: Span) ->
     delayed = facts.where(is_reportable()).withColumn("delay", F.datediff(first_report_date(), "date_key"))
     # The first as-of day that sees the fact. Facts seen in time all count as there from the start.
     arrival = F.expr(f"if(delay <= 1, {days.first}, least(greatest(date_ord + delay, {days.first}), {days.last + 1}))")
-    arrivals = day_blocks(delayed, calendar, days, extra_keys=[arrival.alias("arrival")])
+    arrivals = day_blocks(spread_out(delayed), calendar, days, extra_keys=[arrival.alias("arrival")])
 
     evidence = evidence_of_blocks(blocks_per_view(arrivals), calendar, days, extra_keys=["view_start", "view_end"])
     is_final, is_known = F.col("view_end").isNull(), F.col("date_ord") >= F.col("view_start")

@@ -53,7 +53,7 @@ def test_more_stored_bytes_make_more_tasks(spark, source, monkeypatch):
     monkeypatch.setattr(partitions, "STORED_BYTES_PER_TASK", 100)
     dealt = partitions.spread_out(facts).select("part_number", F.spark_partition_id().alias("task")).collect()
     assert len({row.task for row in dealt}) > least
-    assert len(set(dealt)) == 20
+    assert len(set(dealt)) == 21
 
 
 def test_a_restatement_shuffles_the_rows_of_each_table_once_to_rewrite_it(plans_of):
@@ -107,3 +107,8 @@ def test_a_catch_up_computes_its_statistics_outside_generators(plans_of):
     plans = "\n".join(plans_of("daily_history_catch_up"))
     generators = re.findall(r"^Arguments: inline\(.*", plans, flags=re.MULTILINE)
     assert generators and not any("lambdafunction" in generator for generator in generators)
+
+
+def test_the_sums_of_late_rows_are_not_held_by_the_scan(plans_of):
+    operators = operators_on_facts(plans_of("late_rows_report_drift"))
+    assert operators.index("Exchange") < operators.index("HashAggregate")
