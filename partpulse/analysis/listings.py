@@ -21,18 +21,20 @@ COOLDOWN_DAYS = 14
 
 def flagged_in_both_reports(spark: SparkSession, source: str, days: Span = REPORT_DAYS) -> DataFrame:
     """Rebounds: products that are underperforming and trending on the same day."""
-    underperforming, trending = UNDERPERFORMING.applies, TRENDING.applies
-    per_day = _daily(spark, source, days).groupBy(*PAIR, "date_ord")
-    both = per_day.agg(
-        F.count("*").alias("reports"),
-        F.max(F.when(underperforming, F.col("recent_value"))).alias("recent_mean_clicks_per_week"),
-        F.max(F.when(underperforming, F.col("recent_drop"))).alias("recent_drop_in_clicks"),
-        F.max(F.when(trending, F.col("recent_clicks"))).alias("clicks_this_week"),
-        F.max(F.when(trending, F.col("margin"))).alias("delta_more_than_one_stddev"),
-        F.bool_and("confidence_met").alias("both_confident"),
-    ).where(F.col("reports") == len(RULES))
+    # Where a day has two rows, the underperforming one comes first and reads the trending one as its successor.
+    in_time = Window.partitionBy(*PART_FIRST).orderBy("date_ord", "direction")
+    with_next = _daily(spark, source, days).select(
+        "date_ord",
+        *PAIR,
+        F.col("recent_value").alias("recent_mean_clicks_per_week"),
+        F.col("recent_drop").alias("recent_drop_in_clicks"),
+        F.lead("date_ord").over(in_time).alias("next_listed"),
+        F.lead("recent_clicks").over(in_time).alias("clicks_this_week"),
+        F.lead("margin").over(in_time).alias("delta_more_than_one_stddev"),
+        (F.col("confidence_met") & F.lead("confidence_met").over(in_time)).alias("both_confident"),
+    )
     return conform(
-        both,
+        with_next.where("next_listed = date_ord"),
         "date_ord int, mfr_name string, part_number string, recent_mean_clicks_per_week decimal(20,4), "
         "recent_drop_in_clicks bigint, clicks_this_week bigint, delta_more_than_one_stddev decimal(20,4), "
         "both_confident boolean",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partpulse.operators.partitions import spread_out, width_for
 from partpulse.periods import DAYS_PER_WEEK, REPORT_DAYS, Span
 from partpulse.plans.reports import daily_and_weekly_reports, days_and_reports
 from partpulse.sources.schemas import PAIR
@@ -26,8 +27,10 @@ def daily_weekly_agreement(spark: SparkSession, source: str, days: Span = REPORT
     keys = ["week_ord", "report", *PAIR]
     by_day, by_week = daily_and_weekly_reports(facts, calendar, days)
     listings = by_day.selectExpr(*keys, f"{_DAY_BIT} as bit").union(by_week.selectExpr(*keys, f"{_WEEKLY_BIT} as bit"))
+    # The listings come from a checkpoint, so only the facts can tell how many tasks they need.
     patterns = (
-        listings.groupBy(*keys)
+        spread_out(listings, width=width_for(facts))
+        .groupBy(*keys)
         .agg(F.expr("bit_or(shiftleft(1, bit)) as pattern"))
         .groupBy("week_ord", "report", "pattern")
         .agg(F.count("*").alias("pairs"))
