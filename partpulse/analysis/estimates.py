@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partpulse.operators.groups import with_group_totals
+from partpulse.operators.partitions import in_small_scans
 from partpulse.periods import HALF_YEAR, REPORT_DAYS, REPORT_WEEKS, Span
 from partpulse.plans.reports import daily_reports_spread_out, days_and_reports
 from partpulse.sinks.scratch import output_folder
@@ -85,6 +86,6 @@ def sampled_report_sizes(
     sample.replace(warehouse.facts.where(F.pmod(F.xxhash64(*PAIR), one_in) == 0))
     keys = ["date_ord", "report"]
     reports = daily_reports_spread_out(sample.read(), warehouse.calendar, days)
-    counts = reports.groupBy(*keys).agg(F.count("*").alias("sample_rows"))
+    counts = in_small_scans(reports.groupBy(*keys).agg(F.count("*").alias("sample_rows")))
     every_day = days_and_reports(warehouse.calendar, days).join(counts, keys, "left").fillna(0)
     return every_day.select(*keys, "sample_rows", (F.col("sample_rows") * one_in).alias("estimated_rows"))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from partpulse.functions.columns import conform, one_row_each, record
+from partpulse.operators.partitions import in_small_scans
 from partpulse.periods import REPORT_DAYS, REPORT_WEEKS, Span
 from partpulse.plans.reports import daily_reports_spread_out, weekly_reports
 from partpulse.plans.rules import RULES, TRENDING, UNDERPERFORMING
@@ -70,9 +71,10 @@ def alerts_with_cooldown(
     alert_days = F.aggregate("listed_days", F.array().cast("array<int>"), add_if_due)
     alert_day = F.col("date_ord")
     held_back = F.filter("listed_days", lambda day: (day > alert_day) & (day < alert_day + cooldown_days))
-    return per_pair.select("*", F.posexplode(alert_days).alias("place", "date_ord")).select(
+    alerts = per_pair.select("*", F.posexplode(alert_days).alias("place", "date_ord")).select(
         "report", *PAIR, "date_ord", (F.col("place") + 1).alias("alert_no"), F.size(held_back).alias("suppressed")
     )
+    return in_small_scans(alerts)
 
 
 def flag_episodes(spark: SparkSession, source: str, weeks: Span = REPORT_WEEKS) -> DataFrame:

@@ -12,6 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from partpulse.folders import Folder
+from partpulse.operators.partitions import small_scans
 from partpulse.periods import REPORT_DAYS, REPORT_WEEKS, Span
 from partpulse.plans.layouts import DAY, WEEK, Grain
 from partpulse.plans.reports import reports_in_batches
@@ -30,7 +31,8 @@ def backfill_days(
     spark: SparkSession, source: str, output: str, days: Span, batch_size: int = DAYS_PER_BATCH
 ) -> list[int]:
     """Write both daily reports for every ``date_ord`` in a range, and return the finished days."""
-    return _backfill(Warehouse(spark, source), output_folder(spark, output), DAY, days, batch_size)
+    with small_scans(spark):
+        return _backfill(Warehouse(spark, source), output_folder(spark, output), DAY, days, batch_size)
 
 
 def backfill_weeks(

@@ -12,6 +12,7 @@ from partpulse.folders import Folder
 from partpulse.functions.columns import conform
 from partpulse.jobs.backfill import DAYS_PER_BATCH
 from partpulse.jobs.snapshot import rebuild_daily_reports
+from partpulse.operators.partitions import small_scans
 from partpulse.periods import INTERIM_DAY, REPORT_DAYS, SNAPSHOT_DAY, Span
 from partpulse.plans.layouts import DAY
 from partpulse.plans.reports import reports_in_batches
@@ -78,7 +79,8 @@ def catch_up_days(
     journal.record(journal.next_run())
     run_no, missing = journal.next_run(), sorted(calendar.ordinals("date_ord", days) - tables.held().keys())
     for batch, rows in reports_in_batches(warehouse.facts, calendar, DAY, missing, batch_size):
-        tables.replace_range(rows, batch)
+        with small_scans(spark):
+            tables.replace_range(rows, batch)
         journal.record(run_no)
         log.info("finished date_ord %s of %s", batch, days)
     return missing

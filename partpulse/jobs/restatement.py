@@ -16,7 +16,7 @@ from partpulse.functions.columns import conform, union_all
 from partpulse.functions.names import has_pair
 from partpulse.jobs.backfill import backfill_days, backfill_weeks
 from partpulse.operators.joins import narrow_to
-from partpulse.operators.partitions import spread_out, width_for
+from partpulse.operators.partitions import small_scans, spread_out, width_for
 from partpulse.periods import HALF_YEAR, LOOK_BACK_DAYS, REPORT_DAYS, REPORT_WEEKS, Span
 from partpulse.plans.layouts import DAY, WEEK, Grain, combined_schema
 from partpulse.plans.reports import labelled_reports
@@ -62,7 +62,8 @@ def _restate(warehouse: Warehouse, output: Folder, grain: Grain, as_of: Span) ->
         f"report string, {grain.ordinal} int, mfr_name string, part_number string, old {row}, new {row}",
     )
     left_over = _apply(journal, tables)
-    journal.publish(_changes(warehouse, tables, as_of))
+    with small_scans(warehouse.spark):
+        journal.publish(_changes(warehouse, tables, as_of))
     return _summary(left_over.unionByName(_apply(journal, tables)))
 
 

@@ -1,23 +1,32 @@
 """Deal rows over tasks by key, in as many partitions as their size asks for.
 
 Facts take a few bytes each on disk, so one task of a scan reads millions. Stored by date they hardly combine, and
-an aggregation in that task holds a row for every product that it meets. Dealt out first, they stream through the
-scan, and each task aggregates only its own share of the products.
+an aggregation in that task holds a row for every product that it meets. Dealt out first, they leave each task only
+its own share of the products to aggregate.
+
+A task that feeds more than 200 partitions buffers all the rows that it sends. So the scan must be cut small as well:
+run what was ``spread_out`` under ``small_scans``, or hand it on through ``in_small_scans``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from partpulse.folders import Folder
 from partpulse.session import shuffle_width
+from partpulse.sinks.scratch import checkpointed
 from partpulse.sources.schemas import PAIR
 
 # Well-compressed Parquet holds up to a million facts in this.
 STORED_BYTES_PER_TASK = 2**22
+# In the buffer of a shuffle, facts take about twenty times their stored size.
+SCANNED_BYTES_PER_TASK = 2**24
+SCAN_SETTING = "spark.sql.files.maxPartitionBytes"
 # Only the session's own setting makes a shuffle wider.
 MAX_WIDTH = 2**14
 _FILES_MEASURED = 100
@@ -34,8 +43,42 @@ def spread_out(rows: DataFrame, keys: Sequence[str] = PAIR, width: int | None =
 
 def width_for(rows: DataFrame) -> int:
     """The multiple of ``shuffle_width`` that leaves a task ``STORED_BYTES_PER_TASK`` of the files behind ``rows``."""
-    least, files = shuffle_width(rows.sparkSession), sorted(rows.inputFiles())
+    least, tasks = shuffle_width(rows.sparkSession), _stored_bytes(rows) // STORED_BYTES_PER_TASK
+    return least * max(min(tasks // least + 1, MAX_WIDTH // least), 1)
+
+
+@contextmanager
+def small_scans(spark: SparkSession) -> Iterator[None]:
+    """For the length of a ``with`` block, a task reads ``SCANNED_BYTES_PER_TASK``, or less if the session says so."""
+    own = spark.conf.get(SCAN_SETTING, None)
+    spark.conf.set(SCAN_SETTING, min(SCANNED_BYTES_PER_TASK, _bytes_in(spark.conf.get(SCAN_SETTING))))
+    try:
+        yield
+    finally:
+        if own is None:
+            spark.conf.unset(SCAN_SETTING)
+        else:
+            spark.conf.set(SCAN_SETTING, own)
+
+
+def in_small_scans(rows: DataFrame) -> DataFrame:
+    """``rows``, checkpointed under ``small_scans`` unless all the files behind them fit one such task.
+
+    Spark cuts files into tasks only when a query runs, so rows that are handed on unevaluated cannot carry the bound.
+    """
+    if _stored_bytes(rows) <= SCANNED_BYTES_PER_TASK:
+        return rows
+    with small_scans(rows.sparkSession):
+        return checkpointed(rows)
+
+
+def _stored_bytes(rows: DataFrame) -> int:
+    files = sorted(rows.inputFiles())
     measured = files[:: len(files) // _FILES_MEASURED + 1]
     size = sum(Folder(rows.sparkSession, unquote(file)).file_size() for file in measured)
-    tasks = size * len(files) // max(len(measured), 1) // STORED_BYTES_PER_TASK
-    return least * max(min(tasks // least + 1, MAX_WIDTH // least), 1)
+    return size * len(files) // max(len(measured), 1)
+
+
+def _bytes_in(setting: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")

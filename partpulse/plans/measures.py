@@ -12,7 +12,7 @@ from partpulse.functions.columns import conform
 from partpulse.functions.names import is_reportable
 from partpulse.functions.statistics import rounded_ratio, with_mean_and_stdev
 from partpulse.operators import series, trailing
-from partpulse.operators.partitions import spread_out
+from partpulse.operators.partitions import in_small_scans, spread_out
 from partpulse.periods import LAST_FOUR_WEEKS, REPORT_DATE, REPORT_WEEK, REPORT_WEEKS, Span
 from partpulse.plans.evidence import RECENT_DAYS, day_evidence, histories, weekly_evidence
 from partpulse.plans.rules import UNDERPERFORMING, scored, with_confidence
@@ -40,7 +40,7 @@ def rolling_7d_clicks(spark: SparkSession, source: str) -> DataFrame:
     """Every product's clicks in the seven days up to each calendar day, where those days have a fact."""
     warehouse = Warehouse(spark, source)
     days = warehouse.calendar.extent("date_ord")
-    blocks = trailing.blocks(spread_out(warehouse.reportable_facts()), days.first, PAIR)
+    blocks = in_small_scans(trailing.blocks(spread_out(warehouse.reportable_facts()), days.first, PAIR))
     return trailing.per_day(blocks, PAIR).where(warehouse.calendar.has("date_ord", days))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from partpulse.functions.columns import union_all
 from partpulse.functions.names import has_pair, is_path_like
 from partpulse.operators import series
-from partpulse.operators.partitions import spread_out
+from partpulse.operators.partitions import small_scans, spread_out
 from partpulse.periods import LAST_WEEK, REPORT_DATE, REPORT_WEEK, Span
 from partpulse.plans.evidence import (
     daily_evidence,
@@ -144,7 +144,8 @@ def trending_week(spark: SparkSession, source: str, week: int = REPORT_WEEK) ->
 
 
 def _stored_day_series(facts: DataFrame, calendar: Calendar, days: Span) -> DataFrame:
-    return checkpointed(day_series(day_blocks(spread_out(facts), calendar, days), calendar, days))
+    with small_scans(facts.sparkSession):
+        return checkpointed(day_series(day_blocks(spread_out(facts), calendar, days), calendar, days))
 
 
 def _daily_judge(facts: DataFrame, calendar: Calendar, days: Span) -> Callable[[Span], DataFrame]:

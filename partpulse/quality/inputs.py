@@ -9,7 +9,7 @@ from partpulse.functions.columns import conform, one_row_each, record
 from partpulse.functions.names import verdict
 from partpulse.functions.times import utc_date
 from partpulse.operators import series
-from partpulse.operators.partitions import spread_out
+from partpulse.operators.partitions import in_small_scans, spread_out
 from partpulse.periods import DAYS_PER_WEEK, HALF_YEAR, REPORT_DAYS, REPORT_WEEKS, Span
 from partpulse.plans.rules import RULES
 from partpulse.sources.schemas import DAY_AND_PAIR, PAIR
@@ -85,7 +85,7 @@ def fact_quality_audit(spark: SparkSession, source: str) -> DataFrame:
     facts = spread_out(warehouse.facts.select(*keys, is_late.alias("is_late")), keys)
     alike = facts.groupBy(*keys).agg(F.count("*").alias("copies"), F.count_if("is_late").alias("late_copies"))
     copies = F.col("copies")
-    return (
+    return in_small_scans(
         warehouse.calendar.attach(alike, "left")
         .groupBy("date_key", verdict().alias("verdict"))
         .agg(

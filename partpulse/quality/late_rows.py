@@ -15,7 +15,7 @@ from partpulse.functions.columns import union_all
 from partpulse.functions.names import is_reportable
 from partpulse.functions.times import first_report_date
 from partpulse.operators import trailing
-from partpulse.operators.partitions import spread_out
+from partpulse.operators.partitions import in_small_scans, spread_out
 from partpulse.periods import DAYS_PER_WEEK, LOOK_BACK_DAYS, REPORT_DAYS, Span
 from partpulse.plans.evidence import day_blocks, day_chunks, evidence_of_blocks
 from partpulse.plans.reports import days_and_reports
@@ -36,7 +36,7 @@ def late_rows_report_drift(spark: SparkSession, source: str, days: Span = REPORT
     same_listing = Window.partitionBy(*PART_FIRST, "date_ord", "report").orderBy("is_final")
     as_known = F.when(F.col("is_known") & F.col("is_final"), figures).otherwise(F.lag(figures).over(same_listing))
     in_both = F.count("differs")
-    counts = (
+    counts = in_small_scans(
         rows.withColumn("differs", as_known != figures)
         .groupBy("date_ord", "report")
         .agg(

@@ -10,7 +10,7 @@ from partpulse.functions.columns import conform, union_all
 from partpulse.functions.names import is_reportable
 from partpulse.operators import series
 from partpulse.operators.joins import narrow_to
-from partpulse.operators.partitions import spread_out
+from partpulse.operators.partitions import in_small_scans, spread_out
 from partpulse.periods import DAYS_PER_WEEK, REPORT_DAYS, Span
 from partpulse.plans.evidence import day_blocks, day_chunks, evidence_of_blocks
 from partpulse.plans.rules import listed
@@ -47,7 +47,8 @@ def lost_day_report_impact(spark: SparkSession, source: str, days: Span = REPORT
     effect = F.when(F.bool_and("is_filled"), "hidden").when(~F.bool_or("is_filled"), "caused").alias("effect")
     figures = (F.max(name).alias(name) for name in ("historic_mean", "historic_stdev", "confidence", "recent_value"))
     rows = listed(evidence.where(calendar.has("date_ord", days)))
-    return conform(rows.groupBy("report", "date_ord", *PAIR).agg(effect, *figures).where("effect is not null"), _IMPACT)
+    affected = rows.groupBy("report", "date_ord", *PAIR).agg(effect, *figures).where("effect is not null")
+    return in_small_scans(conform(affected, _IMPACT))
 
 
 def lost_days(facts: DataFrame, calendar: Calendar) -> list[int]:

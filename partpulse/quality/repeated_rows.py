@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from partpulse.functions.columns import one_row_each, record
 from partpulse.functions.names import has_pair
 from partpulse.operators import series
-from partpulse.operators.partitions import spread_out
+from partpulse.operators.partitions import in_small_scans, spread_out
 from partpulse.periods import REPORT_WEEKS, Span
 from partpulse.plans.reports import weekly_reports_of_series
 from partpulse.sources.schemas import DAY_AND_PAIR, PAIR
@@ -33,7 +33,7 @@ def repeated_rows_report_impact(spark: SparkSession, source: str, weeks: Span =
         return sums.select(*PAIR, "week_ord", one_row_each(with_repeats, without))
 
     effect = F.when(F.bool_and("with_repeats"), "caused").when(~F.bool_or("with_repeats"), "hidden")
-    return (
+    return in_small_scans(
         weekly_reports_of_series(series.build(counted_both_ways, weeks, keys=["with_repeats", *PAIR]))
         .groupBy("report", "week_ord", *PAIR)
         .agg(effect.alias("effect"), F.max("confidence").alias("confidence"))

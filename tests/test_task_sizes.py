@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from partpulse.commands import QUERIES
 from partpulse.operators import partitions
 from partpulse.session import shuffle_width
+from partpulse.sources.schemas import FACTS
 from partpulse.sources.warehouse import Warehouse
-from tests.support import date_of, instant, plan_of, weekly_facts, write_warehouse
+from tests.support import Stopped, date_of, defined_rows, instant, plan_of, rows_of, weekly_facts, write_warehouse
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +38,25 @@ def plans_of(spark, source, monkeypatch):
     return lambda name: plans.append(plan_of(QUERIES[name](spark, source))) or plans
 
 
+@pytest.fixture
+def assert_scanned_in_pieces(spark, awkward, monkeypatch, tmp_path):
+    """A function that checks a query's rows and the tasks of its scan, on facts of 40 times what a task may read."""
+    (file,) = Path(awkward, f"{FACTS}.parquet").iterdir()
+    monkeypatch.setattr(partitions, "SCANNED_BYTES_PER_TASK", file.stat().st_size // 40)
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+
+    def check(name):
+        assert rows_of(QUERIES[name](spark, awkward)) == defined_rows(awkward, name) != []
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(tmp_path.name))
+        stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+        assert max(stage.numTasks for stage in stages if stage) >= 40
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+    context.setLocalProperty("spark.jobGroup.id", tmp_path.name)
+    yield check
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def operators_on_facts(plans):
     (plan,) = (plan for plan in plans if "clicks:bigint" in plan and "correction_id:bigint" not in plan)
     return re.findall(r"^\(\d+\) (\w+)", plan, flags=re.MULTILINE)
@@ -112,3 +133,37 @@ def test_a_catch_up_computes_its_statistics_outside_generators(plans_of):
 def test_the_sums_of_late_rows_are_not_held_by_the_scan(plans_of):
     operators = operators_on_facts(plans_of("late_rows_report_drift"))
     assert operators.index("Exchange") < operators.index("HashAggregate")
+
+
+def test_the_scan_behind_the_agreement_is_cut_by_size(assert_scanned_in_pieces):
+    assert_scanned_in_pieces("daily_weekly_agreement")
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "alerts_with_cooldown",
+        "rolling_7d_clicks",
+        "fact_quality_audit",
+        "late_rows_report_drift",
+        "lost_day_report_impact",
+        "repeated_rows_report_impact",
+    ],
+)
+def test_other_scans_of_facts_to_deal_out_are_cut_by_size(assert_scanned_in_pieces, name):
+    assert_scanned_in_pieces(name)
+
+
+@pytest.mark.parametrize(("own", "applied"), [("1g", 2**24), ("134217728", 2**24), ("2MB", 2**21), ("500b", 500)])
+def test_small_scans_only_lower_the_setting_of_the_session_and_restore_it(spark, own, applied):
+    session = spark.newSession()
+    session.conf.set(partitions.SCAN_SETTING, own)
+    with pytest.raises(Stopped), partitions.small_scans(session):
+        assert session.conf.get(partitions.SCAN_SETTING) == str(applied)
+        raise Stopped
+    assert session.conf.get(partitions.SCAN_SETTING) == own
+
+
+def test_rows_from_small_files_stay_unevaluated(spark, source):
+    facts = Warehouse(spark, source).facts
+    assert partitions.in_small_scans(facts) is facts
