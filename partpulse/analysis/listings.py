@@ -35,7 +35,7 @@ def flagged_in_both_reports(spark: SparkSession, source: str, days: Span = REPOR
         (F.col("confidence_met") & F.lead("confidence_met").over(in_time)).alias("both_confident"),
     )
     return conform(
-        with_next.where("next_listed = date_ord"),
+        in_small_scans(with_next.where("next_listed = date_ord")),
         "date_ord int, mfr_name string, part_number string, recent_mean_clicks_per_week decimal(20,4), "
         "recent_drop_in_clicks bigint, clicks_this_week bigint, delta_more_than_one_stddev decimal(20,4), "
         "both_confident boolean",

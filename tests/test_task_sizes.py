@@ -139,6 +139,10 @@ def test_the_scan_behind_the_agreement_is_cut_by_size(assert_scanned_in_pieces):
     assert_scanned_in_pieces("daily_weekly_agreement")
 
 
+def test_the_scan_behind_rebounds_is_cut_by_size(assert_scanned_in_pieces):
+    assert_scanned_in_pieces("flagged_in_both_reports")
+
+
 @pytest.mark.parametrize(
     "name",
     [
