@@ -54,7 +54,7 @@ def daily_report_changes(spark: SparkSession, source: str, days: Span = REPORT_D
     )
     changes = edges.unpivot(["report", *PAIR, "confidence"], ["entered", "left"], "change", "date_ord")
     in_range = changes.where(day.between(days.first + 1, days.last))
-    return in_range.select("report", "date_ord", *PAIR, "change", "confidence")
+    return in_small_scans(in_range.select("report", "date_ord", *PAIR, "change", "confidence"))
 
 
 def alerts_with_cooldown(

@@ -143,6 +143,10 @@ def test_the_scan_behind_rebounds_is_cut_by_size(assert_scanned_in_pieces):
     assert_scanned_in_pieces("flagged_in_both_reports")
 
 
+def test_the_scan_behind_the_change_feed_is_cut_by_size(assert_scanned_in_pieces):
+    assert_scanned_in_pieces("daily_report_changes")
+
+
 @pytest.mark.parametrize(
     "name",
     [
