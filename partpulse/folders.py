@@ -37,6 +37,11 @@ class Folder:
         files, path = self._resolve()
         return files.getFileStatus(path).getLen()
 
+    def total_size(self) -> int:
+        """The bytes of all files below this path; 0 if it does not exist."""
+        files, path = self._resolve()
+        return files.getContentSummary(path).getLength() if files.exists(path) else 0
+
     def names(self, pattern: str = "*") -> Iterator[str]:
         """The names directly inside that match a Hadoop glob pattern, in order. Each one is fetched when needed."""
         files, matching = (self / pattern)._resolve()

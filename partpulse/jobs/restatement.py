@@ -88,7 +88,8 @@ def _apply(journal: VersionedTable, tables: ReportTables) -> DataFrame:
     version, changes = journal.current_version(), journal.read()
     if version == (journal.folder.read_note("applied_version") or 0):
         return changes.limit(0)
-    tables.merge(changes.where("new is not null").select("new.*"), outdated=changes)
+    removed = checkpointed(changes.where("new.report is null").select("report", *tables.keys))
+    tables.merge(changes.where("new is not null").select("new.*"), outdated=removed)
     journal.folder.write_note("applied_version", version)
     return changes
 

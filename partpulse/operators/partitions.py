@@ -10,12 +10,16 @@ run what was ``spread_out`` under ``small_scans``, or hand it on through ``in_sm
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from partpulse.folders import Folder
 from partpulse.session import shuffle_width
@@ -41,6 +45,25 @@ def spread_out(rows: DataFrame, keys: Sequence[str] = PAIR, width: int | None =
     return rows.repartition(width or width_for(rows), *reversed(keys))
 
 
+def spread_by_load(
+    rows: DataFrame, column: str, loads: Mapping[str, float], keys: Sequence[str], max_width: int
+) -> DataFrame:
+    """Partition ``rows`` into even ranges of ``column``, without reading them for a sample as Spark's ranges do.
+
+    ``loads`` has every value of ``column``, as text, with the number of tasks that its rows would fill. Light values
+    share a task, and a heavy one is split by the hash of ``keys``. The rows gain the column ``task``; a grouping or
+    window that includes it needs no other shuffle.
+    """
+    total = sum(loads.values())
+    width = min(math.ceil(total), max_width)
+    edges = F.lit([width * edge / total for edge in accumulate(loads.values(), initial=0)])
+    values = F.lit(list(loads)).cast(ArrayType(rows.schema[column].dataType))
+    place = F.array_position(values, F.col(column)).cast("int")
+    start, end = edges[place - 1], edges[place]
+    fraction = F.hash(*keys) / 2**32 + 0.5
+    return rows.withColumn("task", (start + (end - start) * fraction).cast("int")).repartitionById(width, "task")
+
+
 def width_for(rows: DataFrame) -> int:
     """The multiple of ``shuffle_width`` that leaves a task ``STORED_BYTES_PER_TASK`` of the files behind ``rows``."""
     least, tasks = shuffle_width(rows.sparkSession), _stored_bytes(rows) // STORED_BYTES_PER_TASK

@@ -71,7 +71,7 @@ class ReportTables:
         self._write_both(rows, replace)
 
     def merge(self, rows: DataFrame, outdated: DataFrame) -> None:
-        """Store ``rows`` in place of all stored rows with the ``report``, as-of ordinal and pair of ``outdated``."""
+        """Store ``rows`` in place of those with their ``report``, as-of ordinal and pair, or that of ``outdated``."""
         checked = self._checked(rows)
         for layout, table in self.tables.items():
             table.merge(layout.own_rows(checked, self.grain), self.keys, outdated.where(layout.rule.applies))

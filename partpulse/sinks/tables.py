@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, Window
@@ -10,9 +11,12 @@ from pyspark.sql import functions as F
 
 from partpulse.folders import Folder
 from partpulse.functions.columns import column_types, conform, union_all
-from partpulse.operators.partitions import width_for
+from partpulse.operators.partitions import STORED_BYTES_PER_TASK, spread_by_load, width_for
 from partpulse.session import shuffle_width, temporary_defaults
 
+# The new and outdated rows that fill one task of a merge. At a few hundred bytes each, it sorts some tens of MB.
+CHANGED_ROWS_PER_TASK = 2**16
+
 
 class Table:
     """A folder of Parquet files with a declared schema, optionally split by one column that is never null."""
@@ -70,50 +74,65 @@ class PartitionedTable(Table):
         self._keep_schema(min(names))
 
     def merge(self, rows: DataFrame, keys: Sequence[str], outdated: DataFrame | None = None) -> None:
-        """Store ``rows`` in place of the rows with the same ``keys``, or with those of ``outdated`` if given.
+        """Store ``rows`` in place of the rows with the same ``keys``, and of those with the keys of ``outdated``.
 
         ``keys`` include the partition column, and null equals null. Repeating a merge changes nothing.
         """
-        gone = (rows if outdated is None else outdated).select(*keys, F.lit(True).alias("is_gone"))
-        fresh = conform(rows, self.schema).withColumn("is_fresh", F.lit(True))
-        ranges = [self.partition_by, *(key for key in keys if key != self.partition_by)]
-        same_key = Window.partitionBy(*ranges)
+        fresh = conform(rows, self.schema).selectExpr("*", "true as is_fresh", "true as is_change")
+        gone = (self._no_rows() if outdated is None else outdated).selectExpr(*keys, "true as is_change")
+        filled = self._values_in(fresh)
+        changed = filled + self._values_in(gone)
+        same_key = Window.partitionBy(self.partition_by, *(key for key in keys if key != self.partition_by), "task")
 
         def merged(stored: DataFrame) -> DataFrame:
             # One shuffle brings equal keys together and also lays the rows out for their files.
             marked = union_all([stored, fresh, gone], fill_missing=True)
-            width = width_for(stored)
-            is_large = width > shuffle_width(self.folder.spark)
-            laid_out = marked.repartitionByRange(width, *ranges) if is_large else marked.repartitionByRange(*ranges)
-            return laid_out.withColumn("is_gone", F.max("is_gone").over(same_key)).where("is_fresh or is_gone is null")
-
-        self.rewrite(gone, merged, is_laid_out=True)
-
-    def rewrite(self, touching: DataFrame, change: Callable[[DataFrame], DataFrame], is_laid_out: bool = False) -> None:
-        """Replace the partitions that occur in ``touching`` by ``change`` of their stored rows.
+            loads = {value: self._load(value, count) for value, count in sorted(changed.items())}
+            laid_out = spread_by_load(marked, self.partition_by, loads, keys, width_for(stored))
+            is_gone = F.max("is_change").over(same_key)
+            return laid_out.withColumn("is_gone", is_gone).where("is_fresh or is_gone is null")
+
+        self.rewrite(changed, merged, is_laid_out=True, filled=filled)
+
+    def rewrite(
+        self,
+        touching: DataFrame | Collection[str],
+        change: Callable[[DataFrame], DataFrame],
+        is_laid_out: bool = False,
+        filled: Collection[str] = (),
+    ) -> None:
+        """Replace the partitions that occur in ``touching``, rows or values, by ``change`` of their stored rows.
 
         Spark removes a partition before it moves the new files in. The new rows are therefore staged
         first, so that after a stop the next write can complete the change and no row is lost.
         If the result of ``change`` ``is_laid_out`` in ranges of the partition column, it is not shuffled again.
+        Nor is it searched for emptied partitions if all are known to be ``filled`` by it.
         """
         self._publish_staged()
-        values = self._values_in(touching)
+        values = set(self._values_in(touching) if isinstance(touching, DataFrame) else touching)
         if any(self._stored(values)):
             self._staged.replace(change(self.read().where(F.col(self.partition_by).cast("string").isin(values))))
             self.folder.write_note("staged_partitions", sorted(values))
-            self._publish_staged(is_laid_out)
+            self._publish_staged(is_laid_out, filled)
         elif values:
             self._overwrite(change(self._no_rows()), values, is_laid_out)
 
-    def _publish_staged(self, is_laid_out: bool = False) -> None:
+    def _load(self, value: str, changed_rows: int) -> float:
+        """How many tasks a merge into the partition ``value`` fills."""
+        stored_bytes = (self.folder / f"{self.partition_by}={value}").total_size()
+        return stored_bytes / STORED_BYTES_PER_TASK + changed_rows / CHANGED_ROWS_PER_TASK
+
+    def _publish_staged(self, is_laid_out: bool = False, filled: Collection[str] = ()) -> None:
         """Publish staged rows, if there are any that were not yet published in full."""
         if values := self.folder.read_note("staged_partitions"):
-            self._overwrite(self._staged.read(), set(values), is_laid_out)
+            self._overwrite(self._staged.read(), set(values), is_laid_out, filled)
             self.folder.write_note("staged_partitions", [])
 
-    def _overwrite(self, rows: DataFrame, values: set[str], is_laid_out: bool = False) -> None:
-        replaced = set(self._stored(values))
-        emptied = replaced - self._values_in(rows) if replaced else set()
+    def _overwrite(
+        self, rows: DataFrame, values: set[str], is_laid_out: bool = False, filled: Collection[str] = ()
+    ) -> None:
+        in_doubt = set(self._stored(values)).difference(filled)
+        emptied = in_doubt.difference(self._values_in(rows)) if in_doubt else set()
         if len(values) > 1 and not is_laid_out:
             # Few files per partition, while a large partition is still written by many tasks.
             rows = rows.repartitionByRange(shuffle_width(self.folder.spark), self.partition_by, F.hash(*rows.columns))
@@ -135,8 +154,9 @@ class PartitionedTable(Table):
         prefix, any_value = f"{self.partition_by}=", "{" + ",".join(sorted(values)) + "}"
         return (name.removeprefix(prefix) for name in self.folder.names(prefix + any_value))
 
-    def _values_in(self, rows: DataFrame) -> set[str]:
-        return {value for (value,) in rows.selectExpr(f"string({self.partition_by})").distinct().collect()}
+    def _values_in(self, rows: DataFrame) -> Counter[str]:
+        """How many of the ``rows`` each partition has."""
+        return Counter(dict(rows.groupBy(F.col(self.partition_by).cast("string")).count().collect()))
 
 
 class AppendTable(PartitionedTable):

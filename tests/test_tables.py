@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from partpulse.folders import Folder
-from partpulse.sinks import scratch
+from partpulse.sinks import scratch, tables
 from partpulse.sinks.tables import PartitionedTable, VersionedTable
-from tests.support import Stopped, frame_of, rows_of, stopping_at
+from tests.support import Stopped, frame_of, plan_of, rows_of, stopping_at
 
 SCHEMA = "week_ord int, name string, clicks bigint"
 KEYS = ["week_ord", "name"]
@@ -29,6 +29,45 @@ def test_a_merge_inserts_updates_and_deletes_only_in_its_own_partitions(spark, t
     assert list((table.folder / "week_ord=3").names()) == untouched
 
 
+def test_a_merge_reads_the_stored_and_the_staged_rows_only_to_write_them(spark, table, monkeypatch):
+    rows, collected, written = frame_of(spark, SCHEMA, [(1, None, 20), (2, "b", 5)]), [], []
+    kind = type(rows)
+    collect, write = kind.collect, kind.write.fget
+    monkeypatch.setattr(kind, "collect", lambda frame: collected.append(plan_of(frame)) or collect(frame))
+    monkeypatch.setattr(kind, "write", property(lambda frame: written.append(plan_of(frame)) or write(frame)))
+    table.merge(rows, KEYS)
+    assert not any("Scan parquet" in plan for plan in collected)
+    assert [plan.count(") Scan parquet") for plan in written] == [1, 1]
+    # Spark would read all rows once more to choose the ranges.
+    assert not any("rangepartitioning" in plan for plan in written)
+
+
+def test_a_merge_handles_null_and_repeated_keys_and_no_rows_at_any_width(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "STORED_BYTES_PER_TASK", 100)
+    table.replace(frame_of(spark, SCHEMA, [(1, None, 1), (1, "", 2), (1, "a", 3), (2, None, 4)] * 2))
+    before, nothing = rows_of(table.read()), frame_of(spark, SCHEMA, [])
+    table.merge(nothing, KEYS, outdated=nothing)
+    assert rows_of(table.read()) == before
+    rows = frame_of(spark, SCHEMA, [(1, None, None)] * 2)
+    table.merge(rows, KEYS, outdated=rows.union(frame_of(spark, SCHEMA, [(1, "a", 0), (2, None, 0)] * 2)))
+    assert rows_of(table.read()) == [(1, "", 2), (1, "", 2), (1, None, None), (1, None, None)]
+
+
+@pytest.mark.parametrize("is_stored", [True, False])
+def test_a_merge_splits_only_a_large_partition_over_tasks(spark, table, monkeypatch, is_stored):
+    monkeypatch.setattr(tables, "STORED_BYTES_PER_TASK", 20_000)
+    monkeypatch.setattr(tables, "CHANGED_ROWS_PER_TASK", 1000)
+    large = spark.range(20_000).selectExpr("9 as week_ord", "string(id) as name", "id as clicks")
+    rows = frame_of(spark, SCHEMA, [(1, "a", 5), (9, "a", 5)])
+    if is_stored:
+        table.replace_partitions(large, [9])
+    table.merge(rows if is_stored else rows.union(large), KEYS)
+    per_file = table.read().selectExpr("week_ord", "input_file_name() as file").groupBy("week_ord", "file").count()
+    small, *pieces = rows_of(per_file.where("week_ord in (1, 9)").drop("file"))
+    assert small == (1, 2)
+    assert len(pieces) == 4 and all(4500 < count < 5500 for _, count in pieces)
+
+
 def test_a_partition_lost_in_the_middle_of_a_merge_is_restored(spark, table):
     rows = frame_of(spark, SCHEMA, [(1, None, 20)])
     with stopping_at(DataFrameWriter, "parquet", call=2), pytest.raises(Stopped):
