@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import string
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +13,8 @@ from partpulse.sources.schemas import PAIR
 
 USABLE = "usable"
 FOLDED_PAIR = ("folded_mfr_name", "folded_part_number")
+# The manufacturers of this many rows get a code. The bound is what makes it safe to collect and broadcast them.
+ROWS_FOR_CODES = 20_000
 
 
 def has_pair() -> Column:
@@ -49,6 +52,20 @@ def with_folded_names(frame: DataFrame) -> DataFrame:
     return computed_once(frame, **dict(zip(FOLDED_PAIR, map(_folded, PAIR), strict=True)))
 
 
+def with_coded_manufacturers(frame: DataFrame) -> DataFrame:
+    """Replace ``mfr_name`` by a stand-in that is cheaper to shuffle, for results that need not show the name.
+
+    The names of the first ``ROWS_FOR_CODES`` rows become numbers, and any other name stays whole behind a colon.
+    So two rows have the same stand-in exactly if they had the same name, whichever rows come first.
+    """
+    name = F.col("mfr_name")
+    seen = sorted({row.mfr_name for row in frame.select(name).take(ROWS_FOR_CODES)} - {None})
+    codes = pa.table({"mfr_name": pa.array(seen, pa.string()), "mfr_code": pa.array(range(len(seen)), pa.int32())})
+    coded = frame.join(F.broadcast(frame.sparkSession.createDataFrame(codes)), "mfr_name", "left")
+    stand_in = F.coalesce(F.col("mfr_code").cast("string"), F.concat(F.lit(":"), name))
+    return coded.withColumn("mfr_name", stand_in).select(frame.columns)
+
+
 def _folded(column: str) -> Column:
     name = F.col(column)
     letter_by_letter = F.translate(name, string.ascii_lowercase, string.ascii_uppercase)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from partpulse.functions.columns import union_all
-from partpulse.functions.names import is_reportable
+from partpulse.functions.names import is_reportable, with_coded_manufacturers
 from partpulse.functions.times import first_report_date
 from partpulse.operators import trailing
 from partpulse.operators.partitions import in_small_scans, spread_out
@@ -21,7 +21,7 @@ from partpulse.plans.evidence import day_blocks, day_chunks, evidence_of_blocks
 from partpulse.plans.reports import days_and_reports
 from partpulse.plans.rules import UNDERPERFORMING, listed
 from partpulse.sources.calendar import Calendar
-from partpulse.sources.schemas import PART_FIRST
+from partpulse.sources.schemas import PAIR, PART_FIRST
 from partpulse.sources.warehouse import Warehouse
 
 
@@ -29,7 +29,9 @@ def late_rows_report_drift(spark: SparkSession, source: str, days: Span = REPORT
     """Per as-of day and report: how many listed pairs late-loaded facts added, removed or changed."""
     warehouse = Warehouse(spark, source)
     calendar = warehouse.calendar
-    rows = union_all(known_and_final_reports(warehouse.facts, calendar, chunk) for chunk in day_chunks(calendar, days))
+    # Pairs are only counted, so once their names have passed the filter they need only be told apart.
+    facts = with_coded_manufacturers(warehouse.facts.where(is_reportable()))
+    rows = union_all(known_and_final_reports(facts, calendar, chunk) for chunk in day_chunks(calendar, days))
     drop = F.when(UNDERPERFORMING.applies, F.col("recent_drop")).alias("recent_drop")
     figures = F.struct("historic_mean", "historic_stdev", "confidence", "recent_value", drop)
     # A final row is itself the known one, or follows the row of the view that knew the day, or has none.
@@ -54,7 +56,9 @@ def known_and_final_reports(facts: DataFrame, calendar: Calendar, days: Span) ->
     delayed = facts.where(is_reportable()).withColumn("delay", F.datediff(first_report_date(), "date_key"))
     # The first as-of day that sees the fact. Facts seen in time all count as there from the start.
     arrival = F.expr(f"if(delay <= 1, {days.first}, least(greatest(date_ord + delay, {days.first}), {days.last + 1}))")
-    arrivals = day_blocks(spread_out(delayed), calendar, days, extra_keys=[arrival.alias("arrival")])
+    # Neighbouring facts mostly share their day and delay, which compress better side by side.
+    by_pair = spread_out(delayed.select("date_key", "delay", *PAIR, "clicks"))
+    arrivals = day_blocks(by_pair, calendar, days, extra_keys=[arrival.alias("arrival")])
 
     evidence = evidence_of_blocks(blocks_per_view(arrivals), calendar, days, extra_keys=["view_start", "view_end"])
     is_final, is_known = F.col("view_end").isNull(), F.col("date_ord") >= F.col("view_start")
