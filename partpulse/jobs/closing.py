Bound what a task of weekly_close holds

Symptom: weekly_close spilled to disk on large fact tables while it applied corrections.
Evidence: Scan tasks summed facts by day and product, which hardly combine: 8.3 M rows went in and 7.9 M came out, with 117 MB in a task. The next stage held 235 MB a task, at a width that did not follow the data.
Fix: Facts and corrections are dealt out by product and month before they are summed. The width grows with the stored facts, and a scan task reads at most 8 MB. fact_corrections_merge shares this step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 888 -> 910 s, shuffle 3.14 -> 2.84 GB, spill 1.34 -> 0.00 GB, read 1.13 -> 1.15 GB, longest task 31 -> 6 s, peak JVM execution memory of a task 973 -> 185 MB; at 6 GB of input CPU 4400 -> 3446 s, shuffle 21.62 -> 15.56 GB, spill 9.27 -> 0.00 GB, read 6.73 -> 6.30 GB, longest task 32 -> 15 s, peak JVM execution memory of a task 885 -> 1019 MB; with hot keys, at 1 GB of input CPU 985 -> 918 s, shuffle 3.21 -> 2.95 GB, spill 1.33 -> 0.00 GB, read 1.13 -> 1.21 GB, longest task 32 -> 6 s, peak JVM execution memory of a task 1007 -> 268 MB.

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from partpulse.folders import Folder
 from partpulse.functions.columns import conform, union_all
-from partpulse.jobs.fact_tables import apply_corrections, fact_export_load
+from partpulse.jobs.fact_tables import CORRECTING_WEIGHT, apply_corrections, fact_export_load
+from partpulse.operators.partitions import small_scans
 from partpulse.periods import CLOSING_WEEK, Span
 from partpulse.plans.layouts import WEEK
 from partpulse.plans.reports import labelled_reports
@@ -37,7 +38,8 @@ def weekly_close(spark: SparkSession, source: str, output: str | None = None, we
     }
     rows = union_all(conform(part, DAILY_CLICKS).withColumn("origin", F.lit(name)) for name, part in parts.items())
     closed = closed_facts(folder)
-    closed.publish(rows.withColumn("month", F.trunc("date_key", "month")))
+    with small_scans(spark, CORRECTING_WEIGHT):
+        closed.publish(rows.withColumn("month", F.trunc("date_key", "month")))
 
     months = {date.replace(day=1) for date in warehouse.calendar.dates("week_ord", as_of.reaching(weeks_read(RULES)))}
     in_reach = closed.read().where(F.col("month").isin(months))

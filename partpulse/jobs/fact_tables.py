@@ -9,11 +9,12 @@ from partpulse.folders import Folder
 from partpulse.functions.columns import union_all
 from partpulse.functions.names import USABLE, verdict
 from partpulse.operators.joins import narrow_to
+from partpulse.operators.partitions import small_scans, spread_out, width_for
 from partpulse.sinks.scratch import checkpointed, output_folder
 from partpulse.sinks.tables import AppendTable, Table, VersionedTable
 from partpulse.sources import exports
 from partpulse.sources.corrections import corrected_facts, is_valid, winners
-from partpulse.sources.schemas import CORRECTIONS, DAILY_CLICKS, EXPORT_LINES, FACTS, SCHEMAS
+from partpulse.sources.schemas import CORRECTIONS, DAILY_CLICKS, EXPORT_LINES, FACTS, PAIR, SCHEMAS
 from partpulse.sources.warehouse import Warehouse
 
 EXPORTED_FACTS_TABLE = "exported_facts"
@@ -26,6 +27,9 @@ BAD_CORRECTIONS_TABLE = "quarantined_corrections"
 EXPORTED_FACTS = f"line_id bigint, file_name string, line_no int, {DAILY_CLICKS}"
 CLEAN_FACTS = "date_key date, date_ord int, week_ord int, mfr_name string, part_number string, clicks bigint"
 
+# A task that applies corrections holds a row for nearly every fact that it gets, so it gets half the usual share.
+CORRECTING_WEIGHT = 2
+
 
 def fact_export_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Append the good lines of CSV exports to a typed fact table and quarantine the others.
@@ -67,15 +71,25 @@ def fact_corrections_merge(spark: SparkSession, source: str, output: str | None
     """
     folder = output_folder(spark, output)
     merged, rows = merged_facts(folder), apply_corrections(Warehouse(spark, source), folder)
-    merged.publish(rows.withColumn("month", F.trunc("date_key", "month")))
+    with small_scans(spark, CORRECTING_WEIGHT):
+        merged.publish(rows.withColumn("month", F.trunc("date_key", "month")))
     return merged.read().drop("month")
 
 
 def apply_corrections(warehouse: Warehouse, output: Folder) -> DataFrame:
-    """Quarantine the invalid corrections below ``output``, and return the facts after the others."""
+    """Quarantine the invalid corrections below ``output``, and return the facts after the others.
+
+    They are ``spread_out``, so store them under ``small_scans`` of ``CORRECTING_WEIGHT``.
+    """
     corrections = warehouse.read(CORRECTIONS)
     Table(output / BAD_CORRECTIONS_TABLE, SCHEMAS[CORRECTIONS]).replace(corrections.where(~is_valid()).distinct())
-    return corrected_facts(warehouse.facts, winners(corrections))
+    # A product's month stays in one task, and so in one file, while a busy product is split over its months.
+    width = width_for(warehouse.facts, CORRECTING_WEIGHT)
+    facts, winning = (
+        spread_out(rows.withColumn("month", F.trunc("date_key", "month")), [*PAIR, "month"], width)
+        for rows in (warehouse.facts, winners(corrections))
+    )
+    return corrected_facts(facts, winning, extra_keys=["month"])
 
 
 def merged_facts(output: Folder) -> VersionedTable:

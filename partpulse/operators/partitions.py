@@ -64,17 +64,23 @@ def spread_by_load(
     return rows.withColumn("task", (start + (end - start) * fraction).cast("int")).repartitionById(width, "task")
 
 
-def width_for(rows: DataFrame) -> int:
-    """The multiple of ``shuffle_width`` that leaves a task ``STORED_BYTES_PER_TASK`` of the files behind ``rows``."""
-    least, tasks = shuffle_width(rows.sparkSession), _stored_bytes(rows) // STORED_BYTES_PER_TASK
+def width_for(rows: DataFrame, weight: int = 1) -> int:
+    """The multiple of ``shuffle_width`` that leaves a task ``STORED_BYTES_PER_TASK`` of the files behind ``rows``.
+
+    For work that holds more of its rows than most, a byte counts ``weight`` times.
+    """
+    least, tasks = shuffle_width(rows.sparkSession), weight * _stored_bytes(rows) // STORED_BYTES_PER_TASK
     return least * max(min(tasks // least + 1, MAX_WIDTH // least), 1)
 
 
 @contextmanager
-def small_scans(spark: SparkSession) -> Iterator[None]:
-    """For the length of a ``with`` block, a task reads ``SCANNED_BYTES_PER_TASK``, or less if the session says so."""
+def small_scans(spark: SparkSession, weight: int = 1) -> Iterator[None]:
+    """For the length of a ``with`` block, a task reads ``SCANNED_BYTES_PER_TASK``, or less if the session says so.
+
+    A byte counts ``weight`` times, as in ``width_for``.
+    """
     own = spark.conf.get(SCAN_SETTING, None)
-    spark.conf.set(SCAN_SETTING, min(SCANNED_BYTES_PER_TASK, _bytes_in(spark.conf.get(SCAN_SETTING))))
+    spark.conf.set(SCAN_SETTING, min(SCANNED_BYTES_PER_TASK // weight, _bytes_in(spark.conf.get(SCAN_SETTING))))
     try:
         yield
     finally:

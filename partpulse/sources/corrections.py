@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,20 +25,22 @@ def winners(corrections: DataFrame) -> DataFrame:
     return corrections.where(is_valid()).groupBy(*DAY_AND_PAIR).agg(latest).select(*DAY_AND_PAIR, "winner.*")
 
 
-def corrected_facts(facts: DataFrame, winning: DataFrame) -> DataFrame:
+def corrected_facts(facts: DataFrame, winning: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
     """One row per day and pair after the ``winners``, with its ``origin``: kept, updated or inserted.
 
     Both inputs go through one aggregation rather than a join, which treats null names as equal and sums
-    the rows of a busy product before they are shuffled.
+    the rows of a busy product before they are shuffled. Inputs that are dealt out alike are not shuffled again;
+    they may also be dealt by ``extra_keys``, columns of both that follow from the day and pair.
     """
+    keys = [*DAY_AND_PAIR, *extra_keys]
     both = union_all(
         [
-            facts.selectExpr(*DAY_AND_PAIR, "clicks as counted", "true as is_fact"),
-            winning.selectExpr(*DAY_AND_PAIR, "clicks as restated", f"op = '{UPSERT}' as is_upsert"),
+            facts.selectExpr(*keys, "clicks as counted", "true as is_fact"),
+            winning.selectExpr(*keys, "clicks as restated", f"op = '{UPSERT}' as is_upsert"),
         ],
         fill_missing=True,
     )
-    per_key = both.groupBy(*DAY_AND_PAIR).agg(
+    per_key = both.groupBy(*keys).agg(
         F.sum("counted").alias("counted"),
         F.max("restated").alias("restated"),
         F.max("is_fact").alias("is_fact"),

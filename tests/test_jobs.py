@@ -17,7 +17,7 @@ from partpulse.folders import Folder
 from partpulse.jobs import snapshot
 from partpulse.jobs.backfill import backfill_days, backfill_weeks
 from partpulse.jobs.catch_up import Journal, catch_up_days
-from partpulse.jobs.closing import weekly_close
+from partpulse.jobs.closing import closed_facts, weekly_close
 from partpulse.jobs.compaction import fact_history_compaction
 from partpulse.jobs.delivery import mfr_report_export, read_delivery
 from partpulse.jobs.fact_tables import clean_fact_table, fact_corrections_merge, fact_export_load
@@ -145,6 +145,13 @@ def test_a_repeated_close_counts_each_source_once_and_keeps_other_weeks(spark, t
     assert [spark.read.parquet(f"{output}/quarantined_{n}").count() for n in ("export_lines", "corrections")] == [1, 1]
 
 
+def test_a_close_stores_one_corrected_row_per_day_and_pair_even_for_null_names_and_repeats(spark, awkward, output):
+    weekly_close(spark, awkward, output)
+    closed = closed_facts(Folder(spark, output)).read().where("origin = 'facts' and month = trunc(date_key, 'month')")
+    expected = [row[:4] for row in defined_rows(awkward, "fact_corrections_merge")]
+    assert rows_of(closed.drop("origin", "month")) == expected
+
+
 def test_compacting_in_steps_archives_each_row_once_and_changes_no_report(spark, awkward, tmp_path, output):
     with stopping_at(VersionedTable, "publish"), pytest.raises(Stopped):
         fact_history_compaction(spark, awkward, output, run_day=4800)

@@ -135,6 +135,19 @@ def test_the_sums_of_late_rows_are_not_held_by_the_scan(plans_of):
     assert operators.index("Exchange") < operators.index("HashAggregate")
 
 
+def test_a_close_sums_the_facts_behind_one_shuffle_that_widens_with_them(spark, source, plans_of, monkeypatch):
+    monkeypatch.setattr(partitions, "STORED_BYTES_PER_TASK", 400)
+    (plan,) = (plan for plan in plans_of("weekly_close") if "is_upsert" in plan)
+    shuffles = re.findall(r"^\(\d+\) Exchange\nInput (.*)\nArguments: hashpartitioning.*, (\d+)\)", plan, re.MULTILINE)
+    assert not any(re.search(r"\bsum#", columns) for columns, _ in shuffles)
+    (width,) = {int(width) for columns, width in shuffles if "month#" in columns}
+    assert width > partitions.width_for(Warehouse(spark, source).facts) > shuffle_width(spark)
+
+
+def test_the_scan_behind_a_close_is_cut_by_size(assert_scanned_in_pieces):
+    assert_scanned_in_pieces("weekly_close")
+
+
 def test_the_scan_behind_the_agreement_is_cut_by_size(assert_scanned_in_pieces):
     assert_scanned_in_pieces("daily_weekly_agreement")
 
